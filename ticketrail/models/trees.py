@@ -1,0 +1,189 @@
+"""Boosted trees and random forests, fitted by MLlib on the rows of all stores together."""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketrail.concurrency import side_by_side
+from ticketrail.models.task import Task
+from ticketrail.operators.grouping import stack
+from ticketrail.sources.outputs import read_json, write_json
+from ticketrail.sources.scratch import shared_folder
+
+# Thresholds that a branch may choose from, per input.
+_BINS = 64
+
+_FEATURES = "_features"
+_KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient-boosted trees on squared error."""
+
+    depth: int
+    min_leaf: int
+    trees: int = 2000
+    learning_rate: float = 0.1
+
+    def estimator(self) -> GBTRegressor:
+        """MLlib fits each tree to twice the residual, so its step size is half the learning rate."""
+        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate / 2, lossType="squared")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest in which every input is eligible at every branch."""
+
+    depth: int
+    min_leaf: int
+    trees: int = 1500
+
+    def estimator(self) -> RandomForestRegressor:
+        """Each tree sees its own bootstrap sample."""
+        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="all")
+
+
+def capped(ensemble: Boosting | Forest, max_trees: int | None) -> Boosting | Forest:
+    """The ensemble with at most so many trees."""
+    return ensemble if max_trees is None else replace(ensemble, trees=min(ensemble.trees, max_trees))
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted ensemble and the column of each of its inputs. Trees need no scaling.
+
+    `ensemble` is None if there was nothing to learn from; such a model predicts null.
+    """
+
+    ensemble: GBTRegressionModel | RandomForestRegressionModel | None
+    inputs: Mapping[str, str]
+
+    def bound_to(self, available: Mapping[str, str]) -> "TreeModel":
+        """The same model reading its inputs, by name, from the columns of other data. All must be there."""
+        missing = [name for name in self.inputs if name not in available]
+        if missing:
+            raise ValueError(f"The data lacks these inputs of the model: {', '.join(missing)}.")
+        return replace(self, inputs={name: available[name] for name in self.inputs})
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted_seconds`."""
+        return _predicted(self, _assembled(rows, self.inputs)).drop(_FEATURES)
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each input's share of the error reduction, with its `place` from the most important down."""
+        shares = self.ensemble.featureImportances.toArray().tolist() if self.ensemble else [0.0] * len(self.inputs)
+        ranked = sorted(zip(self.inputs, shares), key=lambda entry: (-entry[1], entry[0]))
+        rows = [(name, share, place) for place, (name, share) in enumerate(ranked, start=1)]
+        return spark.createDataFrame(rows, "feature string, importance double, place int").coalesce(1)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the ensemble and its input list."""
+        if self.ensemble:
+            self.ensemble.write().overwrite().save(f"{path}/ensemble")
+        kind = type(self.ensemble).__name__ if self.ensemble else None
+        write_json(spark, f"{path}/description", {"kind": kind, "inputs": dict(self.inputs)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        """Read what `save` wrote."""
+        description = read_json(spark, f"{path}/description")
+        ensemble = _KINDS[description["kind"]].load(f"{path}/ensemble") if description["kind"] else None
+        return cls(ensemble, description["inputs"])
+
+
+def fit_trees(rows: DataFrame, task: Task, ensemble: Boosting | Forest, seed: int) -> TreeModel:
+    """Fit one ensemble to all the rows."""
+    with _training_set(rows, task) as training:
+        return _fit(training, task, ensemble, seed)
+
+
+def predict_across_folds(
+    rows: DataFrame, task: Task, boosting: Boosting, leaf_sizes: Sequence[int], folds: int, seed: int
+) -> DataFrame:
+    """Each row once per `min_leaf`, predicted by the model of that leaf size that was fitted without its `fold`.
+
+    A model whose leaves all turn out large enough for the next size is that size's model too, so on large data,
+    where small leaves are rare, most of the grid needs no fit of its own.
+    """
+
+    def predict_fold(fold: int) -> DataFrame:
+        held_out = _assembled(rows.where(f"fold = {fold}"), task.inputs).select("fold", task.target, _FEATURES)
+        with _training_set(rows.where(f"fold <> {fold}"), task) as training:
+            smallest_leaf = 0
+            for size in sorted(leaf_sizes):
+                if smallest_leaf < size:
+                    model = _fit(training, task, replace(boosting, min_leaf=size), seed)
+                    smallest_leaf = _smallest_leaf(model, training)
+                    held_out = _predicted(model, held_out.drop("predicted_seconds"))
+                held_out = held_out.withColumn(str(size), F.col("predicted_seconds"))
+        sizes = [f"`{size}`" for size in leaf_sizes]
+        return held_out.unpivot(["fold", task.target], sizes, "min_leaf", "predicted_seconds")
+
+    predictions = side_by_side(rows.sparkSession, *[lambda fold=fold: predict_fold(fold) for fold in range(folds)])
+    return stack(predictions).withColumn("min_leaf", F.col("min_leaf").cast("int"))
+
+
+def _assembled(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(inputs.values()), outputCol=_FEATURES).transform(rows)
+
+
+def _predicted(model: TreeModel, assembled: DataFrame) -> DataFrame:
+    if model.ensemble is None:
+        return assembled.withColumn("predicted_seconds", F.lit(None).cast("double"))
+    return model.ensemble.transform(assembled)
+
+
+@contextmanager
+def _training_set(rows: DataFrame, task: Task) -> Iterator[DataFrame | None]:
+    """The assembled rows, or None without any.
+
+    MLlib's sampling depends on which partition a row is in and where, so both are derived from the rows alone.
+    """
+    size = rows.count()
+    if size == 0:
+        yield None
+        return
+    shared_folder(rows.sparkSession)
+    partitions = max(min(math.ceil(size / 20_000), 16), math.ceil(size / 1_000_000))
+    narrow = _assembled(rows, task.inputs).select(task.row_id, task.target, _FEATURES)
+    training = narrow.repartition(partitions, task.row_id).sortWithinPartitions(task.row_id)
+    training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield training
+    finally:
+        training.unpersist()
+
+
+def _fit(training: DataFrame | None, task: Task, ensemble: Boosting | Forest, seed: int) -> TreeModel:
+    if training is None:
+        return TreeModel(None, task.inputs)
+    estimator = ensemble.estimator().setParams(
+        featuresCol=_FEATURES,
+        labelCol=task.target,
+        predictionCol="predicted_seconds",
+        maxDepth=ensemble.depth,
+        minInstancesPerNode=ensemble.min_leaf,
+        maxBins=_BINS,
+        seed=seed,
+    )
+    return TreeModel(estimator.fit(training), task.inputs)
+
+
+def _smallest_leaf(model: TreeModel, training: DataFrame | None) -> float:
+    if model.ensemble is None:
+        return math.inf
+    placed = model.ensemble.transform(training, {model.ensemble.leafCol: "leaves"})
+    return placed.select(F.posexplode("leaves")).groupBy("pos", "col").count().agg(F.min("count")).first()[0]
