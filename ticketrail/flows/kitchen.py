@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.base import Flow, built_once
 from ticketrail.functions.channels import stated_party_size
-from ticketrail.keys import ORDER, STORE_PRODUCT
+from ticketrail.keys import DAY, ORDER, STORE_PRODUCT
+from ticketrail.operators.intervals import crowded_keys
 from ticketrail.operators.trimming import Trimming
 from ticketrail.plans import cleaning, items, load, orders, outliers, week
 from ticketrail.sources.scratch import materialize
@@ -27,7 +28,7 @@ _ITEM_FACTS = [
     "order_start_at",
 ]
 _AS_RECORDED = ["sent_time", "normal_at", "bumped_at", "ticket_time", "table_open_minutes"]
-_AS_REPAIRED = ["ticket_seconds", "ticket_fill_step", "repaired_bump_at", "table_minutes", "table_fill_step"]
+_AS_REPAIRED = ["ticket_seconds", "repaired_bump_at", "table_minutes"]
 
 
 class Kitchen(Flow):
@@ -103,9 +104,14 @@ class Kitchen(Flow):
         """The dine-in parties with the times they sat down and left."""
         return orders.seat_tables(self.cleaned_items)
 
+    @built_once
+    def crowded_days(self) -> DataFrame | None:
+        """The store-days that are too dense for one task to count their load."""
+        return crowded_keys(self.cleaned_items, DAY)
+
     def with_load(self, per_order: DataFrame) -> DataFrame:
-        """Add the concurrent load to rows that are unique per order."""
-        return load.with_concurrent_load(per_order, self.cleaned_items, self.orders, self.tables)
+        """Add the concurrent load to rows of orders."""
+        return load.with_concurrent_load(per_order, self.cleaned_items, self.orders, self.tables, self.crowded_days)
 
     @built_once
     def order_load(self) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -186,4 +187,5 @@ def _smallest_leaf(model: TreeModel, training: DataFrame | None) -> float:
     if model.ensemble is None:
         return math.inf
     placed = model.ensemble.transform(training, {model.ensemble.leafCol: "leaves"})
-    return placed.select(F.posexplode("leaves")).groupBy("pos", "col").count().agg(F.min("count")).first()[0]
+    sizes = placed.select(F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")).groupBy("tree", "leaf").count()
+    return sizes.agg(F.min("count")).first()[0]

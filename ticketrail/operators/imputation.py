@@ -2,11 +2,11 @@
 
 Each step treats earlier fills as known values, so the steps cannot run side by side. Done on rows, every step would
 sort the whole table again. But rows that agree on all the columns the steps look at, a *cell*, are filled alike. So
-Spark counts each value per cell, one small task per key runs all the steps on those counts, and only the rows with a
-missing value are joined to the result. The task's input is bounded by cells times distinct values, not by rows.
+Spark counts each value per cell, all the steps run at once on each key's counts, and only the rows with a missing
+value need the result. A key's counts are bounded by its cells times the distinct values, however many rows it has.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -43,12 +43,14 @@ def plan_fills(rows: DataFrame, column: str, keys: Sequence[str], steps: Sequenc
     counts = count_values(rows.dropna(subset=[*keys, *cell]), [*keys, *cell], f"CAST({column} AS DOUBLE)")
     schema = counts.select(*keys, *cell).schema.add("fill_value", "double").add("fill_step", "integer")
 
-    def fill_one_key(table: pa.Table) -> pa.Table:
-        values, filled_at = _run_steps({name: table[name].to_numpy() for name in (*cell, "value", "weight")}, steps)
-        cells = table.select([*keys, *cell]).append_column("fill_value", pa.array(values))
-        return cells.append_column("fill_step", pa.array(filled_at)).filter(filled_at > 0)
+    def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_keys(batches, keys):
+            columns = {name: table[name].to_numpy() for name in (*cell, "value", "weight")}
+            values, filled_at = _run_steps(_number_keys(table, keys), columns, steps)
+            cells = table.select([*keys, *cell]).append_column("fill_value", pa.array(values))
+            yield from cells.append_column("fill_step", pa.array(filled_at)).filter(filled_at > 0).to_batches()
 
-    return counts.groupBy(*keys).applyInArrow(fill_one_key, schema)
+    return counts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fill_partition, schema)
 
 
 def apply_fills(rows: DataFrame, column: str, fills: DataFrame) -> DataFrame:
@@ -58,16 +60,41 @@ def apply_fills(rows: DataFrame, column: str, fills: DataFrame) -> DataFrame:
     return join_for_missing(rows, column, fills, cell).withColumns(filled).drop("fill_value")
 
 
-def _run_steps(counts: Mapping[str, np.ndarray], steps: Sequence[FillStep]) -> tuple[np.ndarray, np.ndarray]:
+def _whole_keys(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by key so that no key is split. Small keys are then handled many at a time."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        numbers = _number_keys(batch, keys)
+        last_key_starts = int(np.searchsorted(numbers, numbers[-1]))
+        if last_key_starts > 0:
+            yield pa.Table.from_batches([*unfinished, batch[:last_key_starts]])
+            unfinished = []
+        unfinished.append(batch[last_key_starts:])
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _number_keys(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    starts = np.zeros(len(rows), dtype=bool)
+    for name in keys:
+        values = rows[name].to_numpy(zero_copy_only=False)
+        starts[1:] |= values[1:] != values[:-1]
+    return np.cumsum(starts)
+
+
+def _run_steps(
+    key: np.ndarray, counts: Mapping[str, np.ndarray], steps: Sequence[FillStep]
+) -> tuple[np.ndarray, np.ndarray]:
     """The value of each entry after all steps, and the step that filled it or 0. Missing values are NaN."""
     values, weights = counts["value"].copy(), counts["weight"]
     filled_at = np.zeros(len(values), dtype=np.int32)
-    codes = {name: np.unique(counts[name], return_inverse=True)[1] for step in steps for name in step.by}
+    grouping = {name for step in steps for name in step.by}
+    codes = {name: np.unique(counts[name], return_inverse=True)[1] for name in grouping}
     for number, step in enumerate(steps, start=1):
         member = np.ones(len(values), dtype=bool)
         for name, wanted in step.among.items():
             member &= counts[name] == wanted
-        group = np.zeros(len(values), dtype=np.int64)
+        group = key
         for name in step.by:
             group = group * (codes[name].max() + 1) + codes[name]
 

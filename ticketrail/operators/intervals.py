@@ -1,56 +1,42 @@
 """Counting the intervals that are open at given moments, without ever pairing a moment with an interval.
 
 An interval adds its weight where it starts and takes it away where it ends, so the running sum of these changes is
-the amount open. `levels_at` does this on a grid of ticks, such as minutes, and `count_open` for exact timestamps.
+the amount open. `count_open` does this for exact timestamps, and `levels_at` on a coarse grid of ticks.
 """
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.operators.grouping import aggregate, stack
+from ticketrail.sources.scratch import materialize
 
-# How many intervals and probes of one group a single task should have to sort.
-ROWS_PER_SLICE = 100_000
+# How many rows of one key a single task should have to put in order.
+ROWS_PER_SLICE = 50_000
 
-# Slices are sized as if a group's rows fell within this many seconds, about the length of a day's two meal peaks.
+# Slices are sized as if a key's rows fell within this many seconds, about the length of a day's two meal peaks.
 _BUSY_SECONDS = 6 * 3600
 
 
-def tick_changes(
-    intervals: DataFrame, keys: Sequence[str], first: Column, stop: Column, weights: Mapping[str, str]
-) -> DataFrame:
-    """Two rows per interval: its weights at tick `first`, and their negatives at tick `stop`.
-
-    The interval covers the ticks from `first` up to but excluding `stop`. If that is none, or a bound is null, it
-    gives no rows. Weights are SQL expressions.
-    """
-
-    def change(tick: str, sign: int) -> str:
-        fields = ", ".join(f"'{name}', {sign}L * ({weight})" for name, weight in weights.items())
-        return f"named_struct('tick', {tick}, {fields})"
-
-    bounded = intervals.withColumns({"_first": first, "_stop": stop})
-    return bounded.selectExpr(*keys, f"inline(if(_first < _stop, array({change('_first', 1)}, {change('_stop', -1)}), NULL))")
-
-
-def net_changes(changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add up the changes to one row per key and tick."""
-    return aggregate(changes, [*keys, "tick"], **{name: f"sum({name})" for name in measures})
+@dataclass(frozen=True)
+class Count:
+    """The summed `weight`, a SQL expression, of the open intervals that also share the `same` columns with a probe."""
 
+    weight: str = "1"
+    same: tuple[str, ...] = ()
 
-def levels_at(probes: DataFrame, changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add to each probe the amount of each measure that is open at its `tick` within its key; 0 if none.
 
-    Probes should be unique per key and tick. Changes are netted per tick first, so the running sum sees at most two
-    rows per tick however many intervals the key has.
-    """
-    running = Window.partitionBy(*keys).orderBy("tick", "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = stack([probes.withColumn("_is_probe", F.lit(True)), net_changes(changes, keys, measures)])
-    levels = timeline.withColumns({name: F.coalesce(F.sum(name).over(running), F.lit(0)) for name in measures})
-    return levels.where("_is_probe").drop("_is_probe")
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame | None:
+    """The keys with too many rows for one task and how finely to slice their time, or None if there is none."""
+    crowded = aggregate(rows, keys, size="count(*)").where(f"size > {rows_per_slice}")
+    if crowded.isEmpty():
+        return None
+    seconds = f"greatest({_BUSY_SECONDS}L * {rows_per_slice} div size, 1) AS _slice_seconds"
+    return materialize(crowded.selectExpr(*keys, seconds), "crowded-keys")
 
 
 def count_open(
@@ -59,61 +45,102 @@ def count_open(
     intervals: DataFrame,
     bounds: tuple[str, str],
     keys: Sequence[str],
-    counts: Mapping[str, Sequence[str]],
+    counts: Mapping[str, Count],
     *,
     include_start: bool,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    crowded: DataFrame | None,
 ) -> DataFrame:
-    """Add to each probe the number of intervals that are open at its timestamp `at`.
+    """Add to each probe the named counts of the intervals of its key that are open at its timestamp `at`.
 
-    Each entry of `counts` names a result and the columns that, besides `keys`, an interval must share with the
-    probe. An interval is open from its start, if `include_start`, or from just after it, until just before its end.
-    Null timestamps and reversed intervals match nothing.
+    An interval is open from its start, if `include_start`, or from just after it, until just before its end. Null
+    timestamps and reversed intervals match nothing.
 
-    The largest key is measured first. If it is too large for one task, time is cut into slices that are summed
-    independently, each starting from the balance carried over from the slices before it. Both inputs are read more
-    than once, so they should be stored tables.
+    Each key is summed by one task, except the `crowded` ones that `crowded_keys` found. Their time is cut into slices
+    that are summed independently, each starting from the balance of the slices before it.
     """
     start, end = bounds
-    details = list(dict.fromkeys(name for shared in counts.values() for name in shared))
-    payload = [name for name in probes.columns if name not in (*keys, *details)]
-    intervals = intervals.where(f"{start} < {end}")
+    details = list(dict.fromkeys(name for count in counts.values() for name in count.same))
+    weights = {weight: f"_change{place}" for place, weight in enumerate({count.weight: 0 for count in counts.values()})}
+    payload = ", ".join(name for name in probes.columns if name not in (*keys, *details))
+
+    def edge(moment: str, turn: int, sign: int) -> str:
+        changes = ", ".join(f"'{change}', {sign}L * ({weight})" for weight, change in weights.items())
+        return f"named_struct('_at', {moment}, '_turn', {turn}, {changes})"
 
     # `_turn` orders what happens at the same instant: a probe, on turn 1, sees turn 0 but not turn 2.
-    edges = intervals.selectExpr(
-        *keys,
-        *details,
-        f"inline(array(named_struct('_at', {start}, '_turn', {0 if include_start else 2}, '_change', 1L),"
-        f" named_struct('_at', {end}, '_turn', 0, '_change', -1L)))",
-    )
-    questions = probes.selectExpr(
-        *keys, *details, f"{at} AS _at", "1 AS _turn", "0L AS _change", f"struct({', '.join(payload)}) AS _probe"
-    )
-    timeline = stack([questions, edges])
+    edges = f"inline(if({start} < {end}, array({edge(start, 0 if include_start else 2, 1)}, {edge(end, 0, -1)}), NULL))"
+    questions = probes.selectExpr(*keys, *details, f"{at} AS _at", "1 AS _turn", f"struct({payload}) AS _probe")
+    timeline = stack([questions, intervals.selectExpr(*keys, *details, edges)])
 
-    slices = math.ceil(_largest_group(stack([probes.select(*keys), intervals.select(*keys)]), keys) / rows_per_slice)
+    changes = {name: weights[count.weight] for name, count in counts.items()}
     partition = list(keys)
-    changes = {name: F.col("_change") for name in counts}
-    if slices > 1:
+    if crowded is not None:
+        timeline = _with_opening_balances(timeline, crowded, keys, counts, changes)
+        changes = {name: f"coalesce({change}, {name})" for name, change in changes.items()}
         partition.append("_slice")
-        timeline = timeline.withColumn("_slice", F.expr(f"unix_timestamp(_at) div {max(_BUSY_SECONDS // slices, 1)}"))
-        balances = [_opening_balances(timeline, [*keys, *shared], name) for name, shared in counts.items()]
-        timeline = stack([timeline, *balances])
-        changes = {name: F.expr(f"coalesce(_change, {name}, 0)") for name in counts}
 
-    timeline = timeline.repartition(*partition)
-    for name, shared in counts.items():
-        ordered = Window.partitionBy(*partition, *shared).orderBy("_at", "_turn")
-        timeline = timeline.withColumn(name, F.sum(changes[name]).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return timeline.where("_turn = 1").select(*keys, *details, "_probe.*", *counts)
+    def running_sum(name: str) -> Column:
+        ordered = Window.partitionBy(*partition, *counts[name].same).orderBy("_at", "_turn")
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.expr(f"sum({changes[name]})").over(so_far)
 
+    summed = timeline.repartition(*partition).withColumns({name: running_sum(name) for name in counts})
+    return summed.where("_turn = 1").selectExpr(
+        *keys, *details, "_probe.*", *[f"coalesce({name}, 0) AS {name}" for name in counts]
+    )
 
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
+def _with_opening_balances(
+    timeline: DataFrame, crowded: DataFrame, keys: Sequence[str], counts: Mapping[str, Count], changes: Mapping[str, str]
+) -> DataFrame:
+    """Number the slices, and add rows with what is open when each begins. Having no timestamp, those sort first."""
+    sliced = timeline.join(crowded, list(keys), "left").selectExpr(
+        *timeline.columns, "unix_timestamp(_at) div _slice_seconds AS _slice"
+    )
+    levels = list(dict.fromkeys(count.same for count in counts.values()))
+    finest = [*keys, *dict.fromkeys(name for same in levels for name in same), "_slice"]
+    sums = {name: f"sum({change})" for name, change in changes.items()}
+    net = materialize(aggregate(sliced.where("_slice IS NOT NULL"), finest, **sums), "slice-changes")
 
-def _opening_balances(timeline: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """What is open when each slice begins. These rows have no timestamp, so they sort first in their slice."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = aggregate(timeline, [*keys, "_slice"], _net="sum(_change)")
-    return per_slice.select(*keys, "_slice", F.sum("_net").over(earlier).alias(name)).where(f"{name} <> 0")
+    balances = []
+    for same in levels:
+        names = [name for name, count in counts.items() if count.same == same]
+        earlier = Window.partitionBy(*keys, *same).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        per_slice = aggregate(net, [*keys, *same, "_slice"], **{name: f"sum({name})" for name in names})
+        carried = per_slice.withColumns({name: F.sum(name).over(earlier) for name in names})
+        balances.append(carried.where(" OR ".join(f"{name} <> 0" for name in names)))
+    return stack([sliced, *balances])
+
+
+def tick_changes(
+    intervals: DataFrame, keys: Sequence[str], first: Column, stop: Column, weights: Mapping[str, str]
+) -> DataFrame:
+    """Two rows per interval: its weights at tick `first`, and their negatives at tick `stop`.
+
+    The interval covers the ticks from `first` up to but excluding `stop`. If that is none, or a bound is null, it
+    gives no rows. Weights are SQL expressions.
+    """
+
+    def change(tick: str, sign: int) -> str:
+        fields = ", ".join(f"'{name}', {sign}L * ({weight})" for name, weight in weights.items())
+        return f"named_struct('tick', {tick}, {fields})"
+
+    both = f"inline(if(_first < _stop, array({change('_first', 1)}, {change('_stop', -1)}), NULL))"
+    return intervals.withColumns({"_first": first, "_stop": stop}).selectExpr(*keys, both)
+
+
+def net_changes(changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add up the changes to one row per key and tick."""
+    return aggregate(changes, [*keys, "tick"], **{name: f"sum({name})" for name in measures})
+
+
+def levels_at(probes: DataFrame, changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add to each probe the amount of each measure that is open at its `tick` within its key; 0 if none.
+
+    Probes should be unique per key and tick, and the changes netted, so that the running sum sees a few rows per tick
+    however many intervals the key has.
+    """
+    running = Window.partitionBy(*keys).orderBy("tick", "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = stack([probes.withColumn("_is_probe", F.lit(True)), changes.select(*keys, "tick", *measures)])
+    levels = timeline.withColumns({name: F.coalesce(F.sum(name).over(running), F.lit(0)) for name in measures})
+    return levels.where("_is_probe").drop("_is_probe")

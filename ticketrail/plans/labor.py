@@ -11,8 +11,9 @@ from ticketrail.functions.clock import hour_from_label
 from ticketrail.functions.stations import PASS_STATION, matching_stations, station_entry
 from ticketrail.keys import DAY, LABOR_HOUR, STORE
 from ticketrail.operators.grouping import aggregate, aggregate_for_join
-from ticketrail.operators.intervals import count_open
+from ticketrail.operators.intervals import Count, count_open, crowded_keys
 from ticketrail.sources.scope import Dates
+from ticketrail.sources.scratch import materialize
 
 # The dates for which each labor feed is complete.
 SCHEDULE_DATES = Dates(date(2018, 1, 10), date(2019, 7, 11))
@@ -179,10 +180,19 @@ def primary_punches(shifts: DataFrame, stations: DataFrame, calendar: DataFrame)
 
 def staff_on_clock(orders: DataFrame, punches: DataFrame) -> DataFrame:
     """Per order and staffed station of its store, how many people were punched in when the order started."""
-    stations = punches.select(*STORE, "station_name").distinct()
+    stations = materialize(punches.select(*STORE, "station_name").distinct(), "staffed-stations")
     probes = orders.select("order_id", *DAY, "order_start_at").join(stations, STORE)
-    shift = ("actual_start", "actual_end")
-    counted = count_open(probes, "order_start_at", punches, shift, DAY, {"staff": ["station_name"]}, include_start=True)
+    dated = punches.where("business_date IS NOT NULL")
+    counted = count_open(
+        probes,
+        "order_start_at",
+        dated,
+        ("actual_start", "actual_end"),
+        DAY,
+        {"staff": Count(same=("station_name",))},
+        include_start=True,
+        crowded=crowded_keys(stack([probes.select(*DAY), dated.select(*DAY)]), DAY),
+    )
     checked = "coalesce(staff, raise_error('An order has no staff count.')) AS staff"
     return counted.selectExpr("order_id", "station_name", *DAY, checked)
 

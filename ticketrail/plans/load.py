@@ -1,12 +1,14 @@
 """How busy the restaurant is: orders, items and seated guests, at the minute of each order and per quarter hour."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions import clock
 from ticketrail.keys import CHECK, DAY, SLOT
-from ticketrail.operators.grouping import aggregate, stack
-from ticketrail.operators.intervals import levels_at, net_changes, tick_changes
+from ticketrail.operators.grouping import aggregate, named, stack
+from ticketrail.operators.intervals import Count, count_open, levels_at, net_changes, tick_changes
 from ticketrail.plans.items import with_time_of_week
 
 ORDER_COUNTS = {"on_site_orders": "1 - off_site", "off_site_orders": "off_site"}
@@ -25,39 +27,42 @@ def with_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _minutes_covered(start: str, end: str) -> tuple[Column, Column]:
-    """The whole minutes t with start <= t < end."""
-    return clock.tick_at_or_after(start, clock.MINUTE), clock.tick_at_or_after(end, clock.MINUTE)
-
-
-def _slots_touched(start: str, end: str) -> tuple[Column, Column]:
-    """The quarter hours that end after the start and begin before the end."""
-    return clock.tick_at_or_before(start, clock.QUARTER_HOUR), clock.tick_at_or_after(end, clock.QUARTER_HOUR)
-
-
-def with_concurrent_load(probes: DataFrame, items: DataFrame, orders: DataFrame, tables: DataFrame) -> DataFrame:
-    """Add to rows that are unique per order the load at their `order_minute`.
+def with_concurrent_load(
+    probes: DataFrame, items: DataFrame, orders: DataFrame, tables: DataFrame, crowded_days: DataFrame | None
+) -> DataFrame:
+    """Add to rows of orders the load at their `order_minute`.
 
-    The orders and items of the row's own check are left out, while its own table counts. Orders are placed on whole
-    minutes, so the store's level is needed only once per minute, however dense the day; the check's own level is
-    worked out the same way and subtracted.
+    The orders and items of the row's own check are left out, while its own table counts. A check can have several
+    orders open, so its own load is summed like the store's and then subtracted.
     """
-    kitchen = stack(
-        [
-            tick_changes(orders, CHECK, *_minutes_covered("order_start_at", "finished_at"), ORDER_COUNTS),
-            tick_changes(items, CHECK, *_minutes_covered("order_start_at", "repaired_bump_at"), ITEM_COUNTS),
-        ]
-    )
-    guests = tick_changes(tables, DAY, *_minutes_covered("open_at", "close_at"), GUEST_COUNTS)
 
-    minute = clock.tick_at_or_before("order_minute", clock.MINUTE).alias("tick")
-    store_level = levels_at(items.select(*DAY, minute).distinct(), stack([kitchen, guests]), DAY, LOAD_COUNTS)
-    own_level = levels_at(probes.select("*", minute), kitchen, CHECK, KITCHEN_COUNTS)
-    both = own_level.withColumnsRenamed({name: f"own_{name}" for name in KITCHEN_COUNTS}).join(
-        store_level, [*DAY, "tick"], "left"
+    def spans(rows: DataFrame, start: str, end: str, weights: Mapping[str, str]) -> DataFrame:
+        return rows.select(*CHECK, *named({"open_from": start, "open_until": end, **weights}))
+
+    intervals = [
+        spans(items, "order_start_at", "repaired_bump_at", ITEM_COUNTS),
+        spans(orders, "order_start_at", "finished_at", ORDER_COUNTS),
+        spans(tables, "open_at", "close_at", GUEST_COUNTS),
+    ]
+    in_store = {name: Count(name) for name in LOAD_COUNTS}
+    on_own_check = {f"own_{name}": Count(name, same=("check_num",)) for name in KITCHEN_COUNTS}
+    counted = count_open(
+        probes,
+        "order_minute",
+        stack(intervals),
+        ("open_from", "open_until"),
+        DAY,
+        {**on_own_check, **in_store},
+        include_start=True,
+        crowded=crowded_days,
     )
     others = [f"{name} - own_{name} AS {name}" for name in KITCHEN_COUNTS]
-    return with_totals(both.selectExpr(*probes.columns, *others, *GUEST_COUNTS))
+    return with_totals(counted.selectExpr(*probes.columns, *others, *GUEST_COUNTS))
+
+
+def _slots_touched(start: str, end: str) -> tuple[Column, Column]:
+    """The quarter hours that end after the start and begin before the end."""
+    return clock.tick_at_or_before(start, clock.QUARTER_HOUR), clock.tick_at_or_after(end, clock.QUARTER_HOUR)
 
 
 def observed_slots(items: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def station_slot_changes(items: DataFrame, orders: DataFrame) -> DataFrame:
 def load_per_slot(slots: DataFrame, station_changes: DataFrame, tables: DataFrame) -> DataFrame:
     """The orders, items and guests that were active at any time in each observed slot."""
     guests = tick_changes(tables, DAY, *_slots_touched("open_at", "close_at"), GUEST_COUNTS)
-    levels = levels_at(slots, stack([station_changes, guests]), DAY, LOAD_COUNTS)
+    levels = levels_at(slots, stack([station_changes, net_changes(guests, DAY, GUEST_COUNTS)]), DAY, LOAD_COUNTS)
     slot_start = clock.tick_start(F.col("tick"), clock.QUARTER_HOUR).alias("slot_start")
     return with_totals(with_time_of_week(levels)).select(
         *SLOT, slot_start, "quarter_hour", "day_of_week", "holiday", *LOAD_COLUMNS

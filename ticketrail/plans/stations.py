@@ -1,5 +1,6 @@
 """Entrées at the cooking stations: what else was on when each went on, and what that did to its times."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -10,10 +11,11 @@ from ticketrail.functions.dates import strict_holiday_flag
 from ticketrail.functions.stations import PASS_STATION
 from ticketrail.keys import CHECK, DAY, WAREHOUSE_CHECK
 from ticketrail.operators.grouping import aggregate, in_segments
-from ticketrail.operators.intervals import count_open
+from ticketrail.operators.intervals import Count, count_open, crowded_keys
 from ticketrail.operators.quantiles import quantile_of_each
 from ticketrail.plans.items import extract_items
 from ticketrail.sources.scope import Dates
+from ticketrail.sources.scratch import materialize
 
 REPORT_QUARTER = Dates(date(2019, 4, 1), date(2019, 6, 30))
 ENTREE_COURSE = "ENTREES"
@@ -72,24 +74,27 @@ def count_items_cooking(entrees: DataFrame, keep_idle: bool = False) -> DataFram
 
     Items that found their station idle are left out unless `keep_idle` is set.
     """
-    counts = {"items_at_station": ["station_name"], "total_items": []}
-    probes = entrees.select(*ITEM_COLUMNS, "cooking_at")
-    counted = count_open(probes, "cooking_at", entrees, COOKING, DAY, counts, include_start=False)
+    counts = {"items_at_station": Count(same=("station_name",)), "total_items": Count()}
+    counted = _count_cooking(entrees.select(*ITEM_COLUMNS, "cooking_at"), entrees, counts)
     return counted.where("true" if keep_idle else "items_at_station > 0").select(*ITEM_COLUMNS, *counts)
 
 
 def count_at_every_station(entrees: DataFrame) -> DataFrame:
     """One row per item and per station that was cooking something when the item went on."""
-    stations = entrees.select(*DAY, "station_name").distinct()
+    stations = materialize(entrees.select(*DAY, "station_name").distinct(), "stations-by-day")
     probes = entrees.selectExpr("line_id", *DAY, "station_name AS own_station", "cooking_at").join(stations, DAY)
-    counts = {"items_cooking": ["station_name"]}
     return (
-        count_open(probes, "cooking_at", entrees, COOKING, DAY, counts, include_start=False)
+        _count_cooking(probes, entrees, {"items_cooking": Count(same=("station_name",))})
         .where("items_cooking > 0")
         .selectExpr("line_id", "station_name AS busy_station", "store_key", "own_station", "items_cooking")
     )
 
 
+def _count_cooking(probes: DataFrame, entrees: DataFrame, counts: Mapping[str, Count]) -> DataFrame:
+    crowded = crowded_keys(entrees, DAY)
+    return count_open(probes, "cooking_at", entrees, COOKING, DAY, counts, include_start=False, crowded=crowded)
+
+
 def mean_times_by_load(counted: DataFrame) -> DataFrame:
     """Mean durations per station and station load, for holidays, other days and all days."""
     days = in_segments(counted, "day_type", DAY_TYPES)
