@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -27,21 +28,30 @@ def at(time: str, day: str = "2019-06-14") -> datetime:
 
 
 class SqlWarehouse:
-    """A warehouse in DuckDB, which computes each SQL definition once, on first use."""
+    """A warehouse in DuckDB, which computes each SQL definition once, on first use.
 
-    def __init__(self, folder: str) -> None:
+    The tables are copied in, because on a view DuckDB trusts Parquet's statistics, which do not show NaN.
+    `only` gives conditions on the rows to copy, by table.
+    """
+
+    def __init__(self, folder: str, only: Mapping[str, str] | None = None) -> None:
         self._connection = duckdb.connect()
         self._definitions = definitions()
         for table in WAREHOUSE_TABLES:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
-                self._connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
+                condition = (only or {}).get(table, "true")
+                self._connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{source}' WHERE {condition}")
 
     def query(self, sql: str) -> pa.Table:
         """Run a query that may read the warehouse tables and any definition."""
         for name in prerequisites(sql, self._definitions):
             self._connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {self._definitions[name]}")
+        return self.execute(sql)
+
+    def execute(self, sql: str) -> pa.Table:
+        """Run a query as it stands."""
         return pa.table(self._connection.sql(sql))
 
     def result(self, name: str) -> pa.Table:
@@ -49,6 +59,49 @@ class SqlWarehouse:
         return self.query(f"SELECT * FROM {name}")
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples. Nulls sort first."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    listed = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(listed, key=lambda row: [(value is not None, value) for value in row])
+
+
+def read_csv(folder: Path) -> list[dict[str, str]]:
+    """The rows of a written report, in the order of its part files."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_settled(points: np.ndarray, labels: np.ndarray, k: int) -> None:
+    """Clusters are numbered from 0 without gaps, and no point is nearer to another cluster's mean than to its own."""
+    clusters = min(k, len(np.unique(points.round(9), axis=0)))
+    assert sorted(set(labels)) == list(range(clusters))
+    means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(clusters)])
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    assert (distances[np.arange(len(points)), labels] <= distances.min(axis=1) + 1e-6).all()
+
+
+def standardized(values: pd.DataFrame) -> np.ndarray:
+    """The columns as z-scores, 0 for a constant one."""
+    return ((values - values.mean()) / values.std(ddof=0).replace(0, np.inf)).to_numpy()
+
+
+def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """The same rows in any order, in the columns of `actual`, whose first columns must identify a row."""
+    columns = list(actual.columns)
+    left, right = (rows[columns].sort_values(columns).reset_index(drop=True) for rows in (actual, expected))
+    pd.testing.assert_frame_equal(left, right, check_dtype=False, check_names=False, check_exact=False, rtol=1e-9)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any order. Floating-point values may differ by the tolerance."""
     left, right = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

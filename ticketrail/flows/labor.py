@@ -28,7 +28,7 @@ class Labor(Flow):
     @built_once
     def service_hours(self) -> DataFrame:
         """Hours per store and hour of the categories that serve a dish."""
-        return labor.service_hours(self.categories)
+        return materialize(labor.service_hours(self.categories), "service-hours")
 
     @built_once
     def stations(self) -> DataFrame:

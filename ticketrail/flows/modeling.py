@@ -75,7 +75,8 @@ class Modeling(Flow):
     @built_once
     def orders_with_service_hours(self) -> DataFrame:
         """The modeling orders with the labor of the service categories only."""
-        return with_hourly_labor(self.orders, "clock_hour", self.labor.service_hours)
+        orders, hours = side_by_side(self.spark, lambda: self.orders, lambda: self.labor.service_hours)
+        return with_hourly_labor(orders, "clock_hour", hours)
 
     @built_once
     def orders_with_labor(self) -> DataFrame:

@@ -37,7 +37,8 @@ class Stations(Flow):
     @built_once
     def with_service_hours(self) -> DataFrame:
         """The counted entrées with the store's labor per category."""
-        return efficiency.with_service_hours(efficiency.in_minutes(self.counted), self.labor.service_hours)
+        counted, hours = side_by_side(self.spark, lambda: self.counted, lambda: self.labor.service_hours)
+        return efficiency.with_service_hours(efficiency.in_minutes(counted), hours)
 
     @built_once
     def with_station_labor(self) -> DataFrame:
@@ -48,4 +49,5 @@ class Stations(Flow):
     @built_once
     def with_all_labor(self) -> DataFrame:
         """The counted entrées with both kinds of labor."""
-        return efficiency.with_service_hours(self.with_station_labor, self.labor.service_hours)
+        items, hours = side_by_side(self.spark, lambda: self.with_station_labor, lambda: self.labor.service_hours)
+        return efficiency.with_service_hours(items, hours)

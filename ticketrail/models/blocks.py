@@ -8,7 +8,7 @@ run and after any retried task.
 import io
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ BLOCK_ROWS = 50_000
 # How many summaries one task merges.
 FAN_IN = 32
 
+# A pass has at most this many tasks per core.
+_MAX_WAVES = 8
+
 Merge = Callable[[list[np.ndarray]], np.ndarray]
 
 
@@ -56,78 +59,103 @@ def with_results(table: pa.Table, keys: Sequence[str], **results: Sequence | pa.
 
 @dataclass(frozen=True)
 class Blocks:
-    """`rows` with their `block` and their key's number of `blocks`; the `total` of blocks, and the `most` per key."""
+    """`rows` with their `block` and their key's number of `blocks`, of which no key has more than `most`."""
 
     rows: DataFrame
     keys: Sequence[str]
     row_id: str
-    total: int
     most: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str, block_rows: int = BLOCK_ROWS) -> "Blocks":
         """Count each key's rows and give it as many blocks as it needs."""
-        sizes = materialize(aggregate(rows, keys, blocks=f"ceil(count(*) / {block_rows})"), "block-counts")
-        total, most = sizes.agg(F.sum("blocks"), F.max("blocks")).first()
-        blocked = rows.join(sizes, list(keys)).withColumn("block", F.expr(f"pmod(xxhash64({row_id}), blocks)"))
-        return cls(blocked, keys, row_id, total or 0, most or 0)._spread()
+        sizes = materialize(aggregate(rows, keys, n_rows="count(*)"), "block-counts")
+        return cls.sized(rows, sizes, keys, row_id, block_rows)
 
-    def where(self, condition: str) -> "Blocks":
-        """The blocks of the keys that meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
+    @classmethod
+    def sized(cls, rows: DataFrame, sizes: DataFrame, keys: Sequence[str], row_id: str, block_rows: int) -> "Blocks":
+        """The blocks of the keys in `sizes`, a stored table with the `n_rows` of each."""
+        counts = sizes.withColumn("blocks", F.expr(f"ceil(n_rows / {block_rows})"))
+        n_rows, total, most = counts.selectExpr("sum(n_rows)", "sum(blocks)", "max(blocks)").fillna(0).first()
+        # A task per full block's worth of rows. A few blocks get spare tasks, as hashing would double some up.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(min(4 * total, 2 * cores), min(n_rows // block_rows, _MAX_WAVES * cores), 1)
+        blocked = rows.join(counts.select(*keys, "blocks"), list(keys))
+        blocked = blocked.withColumn("block", F.expr(f"pmod(xxhash64({row_id}), blocks)"))
+        return cls(blocked.repartition(partitions, *keys, "block"), keys, row_id, most)
+
+    def summarize(self, summarize_block: Callable[[pa.Table], np.ndarray], merge: Merge) -> DataFrame:
+        """One row per key with the packed `summary` of all its blocks."""
+        summaries = self._map("summary", lambda table: pack(summarize_block(table)))
+        return _merged(summaries, self.keys, self.most, merge)
 
     @contextmanager
-    def cached(self) -> Iterator["Blocks"]:
+    def cached(self) -> Iterator["CachedBlocks"]:
         """Keep the blocks on the executors for repeated passes. A lost block is rebuilt from its stored source."""
-        rows = self.rows.sortWithinPartitions(*self.keys, "block").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self._map("content", _serialize).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            yield replace(self, rows=rows)
+            yield CachedBlocks(rows, self.keys, self.most)
         finally:
             rows.unpersist()
 
-    def summarize(self, summarize_block: Callable[[pa.Table], np.ndarray], merge: Merge = sum) -> DataFrame:
-        """One row per key with the packed `summary` of all its blocks."""
+    def _map(self, name: str, convert: Callable[[pa.Table], bytes]) -> DataFrame:
         group, row_id = [*self.keys, "block"], self.row_id
 
         def one_block(table: pa.Table) -> pa.Table:
-            return with_results(table, group, summary=[pack(summarize_block(table.sort_by(row_id)))])
+            return with_results(table, group, **{name: [convert(table.sort_by(row_id))]})
 
-        return self._merged(self.rows.groupBy(*group).applyInArrow(one_block, self._summary_schema()), merge)
+        return self.rows.groupBy(*group).applyInArrow(one_block, _with_binary(self.rows, group, name))
 
-    def summarize_given(
-        self, states: DataFrame, summarize_block: Callable[[pa.Table, np.ndarray], np.ndarray]
-    ) -> DataFrame:
-        """The summed `summary` for each key in `states`, whose packed `state` is handed to each of its blocks."""
-        group, row_id = [*self.keys, "block"], self.row_id
-        copies = states.selectExpr(*self.keys, "explode(sequence(0L, blocks - 1)) AS block", "state")
-
-        def one_block(table: pa.Table, given: pa.Table) -> pa.Table:
-            ordered = table.sort_by(row_id)
-            summaries = [pack(summarize_block(ordered, unpack(state))) for state in given["state"].to_pylist()]
-            return with_results(given, group, summary=pa.array(summaries, pa.binary()))
-
-        pairs = self.rows.groupBy(*group).cogroup(copies.groupBy(*group))
-        return self._merged(pairs.applyInArrow(one_block, self._summary_schema()), sum)
-
-    def _spread(self) -> "Blocks":
-        """Aim at one block per task. Few blocks get spare partitions, since hashing would double some up."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(4 * self.total, 2 * cores), min(self.total, 64 * cores), 1)
-        return replace(self, rows=self.rows.repartition(partitions, *self.keys, "block"))
-
-    def _summary_schema(self) -> StructType:
-        return StructType(self.rows.select(*self.keys, "block").schema.fields).add("summary", "binary")
-
-    def _merged(self, summaries: DataFrame, merge: Merge) -> DataFrame:
-        group = [*self.keys, "block"]
-
-        def merge_some(table: pa.Table) -> pa.Table:
-            parts = [unpack(part) for part in table.sort_by("part")["summary"].to_pylist()]
-            return with_results(table, group, summary=[pack(merge(parts))])
-
-        merged = 1
-        while merged < self.most:
-            coarser = summaries.selectExpr(*self.keys, f"block div {FAN_IN} AS block", "block AS part", "summary")
-            summaries = coarser.groupBy(*group).applyInArrow(merge_some, self._summary_schema())
-            merged *= FAN_IN
-        return summaries.drop("block")
+
+@dataclass(frozen=True)
+class CachedBlocks:
+    """One row per block, holding the block's rows in Arrow form so that a pass need not convert them again."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    most: int
+
+    def total(self, summarize_block: Callable[..., np.ndarray], states: DataFrame | None = None) -> DataFrame:
+        """One row per key with the packed sum of its blocks' summaries as `summary`.
+
+        With `states`, only its keys take part, and each one's packed `state` is handed to all its `blocks`.
+        """
+        group, rows = [*self.keys, "block"], self.rows
+        if states is not None:
+            rows = rows.join(states.selectExpr(*self.keys, "explode(sequence(0L, blocks - 1)) AS block", "state"), group)
+        arguments = [] if states is None else ["state"]
+
+        def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                table = pa.ipc.open_stream(block["content"][0].as_buffer()).read_all()
+                summary = summarize_block(table, *[unpack(block[name][0].as_py()) for name in arguments])
+                yield block.select(group).append_column("summary", pa.array([pack(summary)]))
+
+        return _merged(rows.mapInArrow(summarize_all, _with_binary(rows, group, "summary")), self.keys, self.most, sum)
+
+
+def _serialize(table: pa.Table) -> bytes:
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(table)
+    return sink.getvalue()
+
+
+def _with_binary(rows: DataFrame, columns: Sequence[str], name: str) -> StructType:
+    return StructType([rows.schema[column] for column in columns]).add(name, "binary")
+
+
+def _merged(summaries: DataFrame, keys: Sequence[str], most: int, merge: Merge) -> DataFrame:
+    """Merge each key's summaries in a tree, so that no task sees more than `FAN_IN` of them."""
+    group = [*keys, "block"]
+
+    def merge_some(table: pa.Table) -> pa.Table:
+        parts = [unpack(part) for part in table.sort_by("part")["summary"].to_pylist()]
+        return with_results(table, group, summary=[pack(merge(parts))])
+
+    merged = 1
+    while merged < most:
+        coarser = summaries.selectExpr(*keys, f"block div {FAN_IN} AS block", "block AS part", "summary")
+        summaries = coarser.groupBy(*group).applyInArrow(merge_some, _with_binary(coarser, group, "summary"))
+        merged *= FAN_IN
+    return summaries.drop("block")

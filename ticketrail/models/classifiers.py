@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.keys import STORE
-from ticketrail.models.blocks import BLOCK_ROWS, Blocks, pack, unpack, with_results
+from ticketrail.models.blocks import BLOCK_ROWS, Blocks, CachedBlocks, pack, unpack, with_results
 from ticketrail.models.design import Design
 from ticketrail.models.solvers import minimize_quadratic
 from ticketrail.operators.grouping import aggregate, stack
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 MAX_PASSES = 500
 
 # A fit is done when a Newton step promises to lower the objective by less than this share.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-11
 
 # Every pass also tries these fractions of the proposed step.
 _FRACTIONS = np.append(0.5 ** np.arange(24), 0.0)
@@ -73,8 +73,8 @@ def fit_classifier(
     """
     only_label = f"if(min({label}) = max({label}), min({label}), NULL)"
     stores = materialize(aggregate(rows, STORE, n_rows="count(*)", only_label=only_label), "label-counts")
-    mixed = rows.join(stores.where("only_label IS NULL"), STORE, "left_semi")
-    blocks = Blocks.of(mixed.select(*STORE, row_id, label, *design.columns), STORE, row_id, block_rows)
+    small, large = (stores.where(f"only_label IS NULL AND n_rows {side} {block_rows}") for side in ("<=", ">"))
+    narrow = rows.select(*STORE, row_id, label, *design.columns)
 
     def signed_terms(table: pa.Table) -> np.ndarray:
         return design.matrix(table) * (2.0 * table[label].to_numpy() - 1)[:, None]
@@ -88,16 +88,18 @@ def fit_classifier(
                 break
         return with_results(table, STORE, weights=[state[0]])
 
-    small = blocks.rows.where("blocks = 1").groupBy(*STORE, "block")
-    models = small.applyInArrow(fit_in_task, "store_key bigint, weights array<double>")
-    if blocks.most > 1:
-        with blocks.where("blocks > 1").cached() as large:
-            models = models.unionByName(_fit_in_passes(large, signed_terms, len(design.terms), objective))
+    single_blocks = Blocks.sized(narrow, small, STORE, row_id, block_rows).rows.groupBy(*STORE, "block")
+    models = single_blocks.applyInArrow(fit_in_task, "store_key bigint, weights array<double>")
+    if not large.isEmpty():
+        start = F.lit(pack(np.zeros((2, len(design.terms)))))
+        states = large.selectExpr(*STORE, f"ceil(n_rows / {block_rows}) AS blocks").withColumn("state", start)
+        with Blocks.sized(narrow, large, STORE, row_id, block_rows).cached() as blocks:
+            models = models.unionByName(_fit_in_passes(blocks, states, signed_terms, objective))
     return materialize(stores.join(models, STORE, "left"), "classifiers")
 
 
 def _fit_in_passes(
-    blocks: Blocks, signed_terms: Callable[[pa.Table], np.ndarray], width: int, objective: Objective
+    blocks: CachedBlocks, states: DataFrame, signed_terms: Callable[[pa.Table], np.ndarray], objective: Objective
 ) -> DataFrame:
     def measure_block(table: pa.Table, state: np.ndarray) -> np.ndarray:
         return _measure(signed_terms(table), state, objective)
@@ -107,12 +109,10 @@ def _fit_in_passes(
         return with_results(table, [*STORE, "blocks"], state=[pack(state)], weights=[state[0]], done=[done])
 
     schema = "store_key bigint, blocks bigint, state binary, weights array<double>, done boolean"
-    states = blocks.rows.select(*STORE, "blocks").distinct()
-    states = states.withColumns({"state": F.lit(pack(np.zeros((2, width)))), "done": F.lit(False)})
-    states = materialize(states, "classifier-states")
+    states = states.withColumn("done", F.lit(False))
     for _ in range(MAX_PASSES):
         running = states.where("NOT done")
-        measured = blocks.summarize_given(running, measure_block).join(running, STORE)
+        measured = blocks.total(measure_block, running).join(running, STORE)
         advanced = measured.groupBy(*STORE).applyInArrow(advance_store, schema)
         states = materialize(stack([advanced, states.where("done")]).repartition(*STORE), "classifier-states")
         if states.where("NOT done").isEmpty():

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.keys import STORE
-from ticketrail.operators.grouping import aggregate, by_measure
+from ticketrail.operators.grouping import aggregate, by_measure, named
 from ticketrail.operators.selection import continuous_quantiles
+from ticketrail.sources.scratch import materialize
 
 
 def regression_errors(scored: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
@@ -74,7 +75,8 @@ def confusion(classified: DataFrame, keys: Sequence[str], label: str) -> DataFra
 def predicted_vs_actual(scored: DataFrame, dimensions: Mapping[str, str], target: str) -> DataFrame:
     """Per store and value `x` of each dimension, the mean and the 90th percentile of target and prediction."""
     keys = [*STORE, "dimension", "x"]
-    points = by_measure(scored, "dimension", "x", dimensions, "BIGINT")
+    stored = materialize(scored.select(*STORE, target, "predicted_seconds", *named(dimensions)), "predictions")
+    points = by_measure(stored, "dimension", "x", {name: name for name in dimensions}, "BIGINT")
     means = aggregate(
         points, keys, n_rows="count(*)", actual_mean=f"avg({target})", predicted_mean="avg(predicted_seconds)"
     )

@@ -113,7 +113,7 @@ def _fit_many(
                 trained = [_train(start, batches, shape.alpha, rate) for start, shape in zip(starts, shapes)]
                 return len(data) * np.concatenate([[1.0], *trained])
 
-            for number, summary in blocks.summarize(train_block).collect():
+            for number, summary in blocks.total(train_block).collect():
                 total = unpack(summary)
                 current[number] = (total[1:] / total[0]).astype(np.float32)
 

@@ -23,8 +23,8 @@ from ticketrail.operators.grouping import stack
 from ticketrail.sources.outputs import read_json, write_json
 from ticketrail.sources.scratch import shared_folder
 
-# Thresholds that a branch may choose from, per input.
-_BINS = 64
+# Boosting cuts its lineage in the shared checkpoint folder after this many trees.
+_TREES_PER_CHECKPOINT = 25
 
 _FEATURES = "_features"
 _KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
@@ -177,7 +177,7 @@ def _fit(training: DataFrame | None, task: Task, ensemble: Boosting | Forest, se
         predictionCol="predicted_seconds",
         maxDepth=ensemble.depth,
         minInstancesPerNode=ensemble.min_leaf,
-        maxBins=_BINS,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=seed,
     )
     return TreeModel(estimator.fit(training), task.inputs)

@@ -16,8 +16,8 @@ from ticketrail.sources.scratch import materialize
 # How many rows of one key a single task should have to put in order.
 ROWS_PER_SLICE = 50_000
 
-# Slices are sized as if a key's rows fell within this many seconds, about the length of a day's two meal peaks.
-_BUSY_SECONDS = 6 * 3600
+# Rows bunch up at meal times, so slices are sized as if all of a key's rows fell within this many seconds.
+_BUSY_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -28,14 +28,12 @@ class Count:
     same: tuple[str, ...] = ()
 
 
-def crowded_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task and how finely to slice their time, or None if there is none."""
-    crowded = aggregate(rows, keys, size="count(*)").where(f"size > {rows_per_slice}")
+    crowded = aggregate(rows, keys, size="count(*)").where(f"size > {ROWS_PER_SLICE}")
     if crowded.isEmpty():
         return None
-    seconds = f"greatest({_BUSY_SECONDS}L * {rows_per_slice} div size, 1) AS _slice_seconds"
+    seconds = f"greatest({_BUSY_SECONDS}L * {ROWS_PER_SLICE} div size, 1) AS _slice_seconds"
     return materialize(crowded.selectExpr(*keys, seconds), "crowded-keys")
 
 
@@ -94,13 +92,16 @@ def _with_opening_balances(
     timeline: DataFrame, crowded: DataFrame, keys: Sequence[str], counts: Mapping[str, Count], changes: Mapping[str, str]
 ) -> DataFrame:
     """Number the slices, and add rows with what is open when each begins. Having no timestamp, those sort first."""
-    sliced = timeline.join(crowded, list(keys), "left").selectExpr(
-        *timeline.columns, "unix_timestamp(_at) div _slice_seconds AS _slice"
-    )
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        numbered = "unix_timestamp(_at) div _slice_seconds AS _slice"
+        return rows.join(crowded, list(keys), "left").selectExpr(*timeline.columns, numbered)
+
     levels = list(dict.fromkeys(count.same for count in counts.values()))
     finest = [*keys, *dict.fromkeys(name for same in levels for name in same), "_slice"]
     sums = {name: f"sum({change})" for name, change in changes.items()}
-    net = materialize(aggregate(sliced.where("_slice IS NOT NULL"), finest, **sums), "slice-changes")
+    of_crowded_keys = sliced(timeline.join(crowded, list(keys), "left_semi")).where("_slice IS NOT NULL")
+    net = materialize(aggregate(of_crowded_keys, finest, **sums), "slice-changes")
 
     balances = []
     for same in levels:
@@ -109,7 +110,7 @@ def _with_opening_balances(
         per_slice = aggregate(net, [*keys, *same, "_slice"], **{name: f"sum({name})" for name in names})
         carried = per_slice.withColumns({name: F.sum(name).over(earlier) for name in names})
         balances.append(carried.where(" OR ".join(f"{name} <> 0" for name in names)))
-    return stack([sliced, *balances])
+    return stack([sliced(timeline), *balances])
 
 
 def tick_changes(

@@ -44,20 +44,21 @@ def values_at_ranks(
     return aggregate(ranked, keys, size="max(size)", **picks)
 
 
-def draw_exactly(rows: DataFrame, keys: Sequence[str], row_id: str, how_many: str, seed: int) -> DataFrame:
-    """Add `drawn`, true for a uniform random choice of exactly `how_many` rows per key.
+def draw_exactly(
+    rows: DataFrame, keys: Sequence[str], row_id: str, how_many: str, seed: int, among: str = "true"
+) -> DataFrame:
+    """Add `drawn`, true for a uniform random choice of exactly `how_many` of each key's rows that meet `among`.
 
-    `how_many` is a SQL expression over the key's `size`. The choice depends only on the seed and on the unique
+    `how_many` is a SQL expression over their number, `size`. The choice depends only on the seed and on the unique
     `row_id`, so it is the same however the rows are ordered or split, and after any task is retried.
     """
     ticket = F.xxhash64(F.lit(seed), row_id)
-    order = F.struct(ticket.alias("ticket"), row_id)
-    cuts = values_at_ranks(
-        rows, keys, order, F.shiftright(ticket, 64 - _DRAW_BITS), {"_last_drawn": f"least({how_many}, size) - 1"}
-    )
+    order, bucket = F.struct(ticket.alias("ticket"), row_id), F.shiftright(ticket, 64 - _DRAW_BITS)
+    cuts = values_at_ranks(rows.where(among), keys, order, bucket, {"_last_drawn": f"least({how_many}, size) - 1"})
     cuts = materialize(cuts.drop("size"), "draw-cuts")
     marked = rows.join(cuts, list(keys), "left") if keys else rows.withColumn("_last_drawn", cuts.scalar())
-    return marked.withColumn("drawn", F.coalesce(order <= F.col("_last_drawn"), F.lit(False))).drop("_last_drawn")
+    drawn = F.expr(among) & (order <= F.col("_last_drawn"))
+    return marked.withColumn("drawn", drawn.eqNullSafe(True)).drop("_last_drawn")
 
 
 def sample_exactly(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:
@@ -67,12 +68,17 @@ def sample_exactly(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFr
     return draw_exactly(rows, [], row_id, str(size), seed).where("drawn").drop("drawn")
 
 
-def consecutive_folds(rows: DataFrame, keys: Sequence[str], order: Column, bucket: Column, folds: int) -> DataFrame:
-    """Add `fold`: each key's rows in a unique `order`, cut into equal runs, the first ones a row longer if need be."""
-    starts = {f"_start{fold}": f"{fold} * (size div {folds}) + least({fold}, size % {folds})" for fold in range(1, folds)}
-    cuts = materialize(values_at_ranks(rows, keys, order, bucket, starts).drop("size"), "fold-cuts")
+def consecutive_folds(
+    rows: DataFrame, keys: Sequence[str], order: Column, bucket: Column, folds: int, among: str = "true"
+) -> DataFrame:
+    """Add `fold`: each key's rows that meet `among`, in a unique `order`, cut into equal runs. Other rows get null.
+
+    If the rows do not divide evenly, the first folds are a row longer.
+    """
+    starts = {f"_start{n}": f"{n} * (size div {folds}) + least({n}, size % {folds})" for n in range(1, folds)}
+    cuts = materialize(values_at_ranks(rows.where(among), keys, order, bucket, starts).drop("size"), "fold-cuts")
     fold = sum((F.when(order >= F.col(start), 1).otherwise(0) for start in starts), F.lit(0))
-    return rows.join(cuts, list(keys), "left").withColumn("fold", fold).drop(*starts)
+    return rows.join(cuts, list(keys), "left").withColumn("fold", F.when(F.expr(among), fold)).drop(*starts)
 
 
 def continuous_quantiles(
@@ -85,7 +91,7 @@ def continuous_quantiles(
     """
     group = [*keys, "_measure"]
     long = by_measure(rows, "_measure", "_value", measures, "DOUBLE").where("_value IS NOT NULL")
-    counts = aggregate(long, [*group, "_value"], _rows="count(*)").withColumn(
+    counts = materialize(aggregate(long, [*group, "_value"], _rows="count(*)"), "value-counts").withColumn(
         "_bucket", F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_VALUE_STEPS})")
     )
     ascending = Window.partitionBy(*group).orderBy("_bucket")

@@ -14,7 +14,7 @@ from ticketrail.operators.grouping import aggregate, by_measure, stack
 from ticketrail.operators.quantiles import describe
 from ticketrail.operators.selection import consecutive_folds, draw_exactly
 from ticketrail.plans.items import with_time_of_week
-from ticketrail.plans.labor import HOURS_TYPE, SERVICE_CATEGORIES, STAFFING_MIX
+from ticketrail.plans.labor import HUNDREDTHS, SERVICE_CATEGORIES, STAFFING_MIX, hours_where
 from ticketrail.plans.load import LOAD_COUNTS
 from ticketrail.plans.week import with_time_class
 from ticketrail.sources.scope import Dates
@@ -85,12 +85,9 @@ def labor_columns(variables: Iterable[str]) -> dict[str, str]:
 
 
 def labor_entries(categories: DataFrame, stations: DataFrame) -> DataFrame:
-    """Category `hours` and station `minutes` per store and hour, each under the name of its `variable`."""
-    by_category = categories.where("labor_category IS NOT NULL").select(
-        *LABOR_HOUR,
-        F.concat(F.lit(CATEGORY_PREFIX), "labor_category").alias("variable"),
-        F.col("labor_hours").alias("hours"),
-        F.col("labor_category").isin(*QUOTING_CATEGORIES).alias("listed"),
+    """Category labor in `hundredths` of an hour and station labor in `minutes`, each under its `variable`."""
+    by_category = categories.where("labor_category IS NOT NULL").selectExpr(
+        *LABOR_HOUR, f"concat('{CATEGORY_PREFIX}', labor_category) AS variable", HUNDREDTHS
     )
     by_station = stations.selectExpr(*LABOR_HOUR, f"concat('{STATION_PREFIX}', station_name) AS variable", "minutes")
     return stack([by_category, by_station])
@@ -112,25 +109,24 @@ def quoting_variables(variables: Mapping[str, str]) -> dict[str, str]:
 
 def labor_per_hour(entries: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     """One row per store and hour, with the staffing mix, the totals of each kind and a column per variable."""
-    mix = {
-        column: f"CAST(sum(if(variable = '{CATEGORY_PREFIX}{SERVICE_CATEGORIES[column]}', hours, 0)) AS {HOURS_TYPE})"
-        for column in STAFFING_MIX
-    }
-    each = {
-        column: f"sum(if(place = {place}, minutes, 0)) / 60"
-        if name.startswith(STATION_PREFIX)
-        else f"CAST(sum(if(place = {place}, hours, 0)) AS DOUBLE)"
-        for place, (name, column) in enumerate(variables.items(), start=1)
-    }
-    names = F.lit(list(variables)).cast("array<string>")
+    places = {name: place for place, name in enumerate(variables, start=1)}
+
+    def among(*names: str) -> str:
+        return f"place IN ({', '.join(str(places.get(name, 0)) for name in names)})"
+
+    def hours_of(name: str) -> str:
+        amount, per_hour = ("minutes", 60) if name.startswith(STATION_PREFIX) else ("hundredths", 100)
+        return f"sum(if({among(name)}, {amount}, 0)) / {per_hour}"
+
+    place = F.array_position(F.lit(list(variables)).cast("array<string>"), F.col("variable"))
     return aggregate(
-        entries.withColumn("place", F.array_position(names, F.col("variable"))),
+        entries.withColumn("place", place),
         LABOR_HOUR,
-        **mix,
-        all_category_hours=f"CAST(sum(hours) AS {HOURS_TYPE})",
-        listed_category_hours=f"CAST(sum(if(listed, hours, 0)) AS {HOURS_TYPE})",
+        **{column: hours_where(among(CATEGORY_PREFIX + SERVICE_CATEGORIES[column])) for column in STAFFING_MIX},
+        all_category_hours=hours_where("true"),
+        listed_category_hours=hours_where(among(*[CATEGORY_PREFIX + name for name in QUOTING_CATEGORIES])),
         all_station_hours="sum(minutes) / 60",
-        **each,
+        **{column: hours_of(name) for name, column in variables.items()},
     )
 
 
@@ -149,16 +145,15 @@ def of_stores_with_history(rows: DataFrame, history: DataFrame) -> DataFrame:
 def with_split(orders: DataFrame, seed: int) -> DataFrame:
     """Add `split`: a repeatable random 80% of each store's in-time orders train, and the rest of them test."""
     nearest_whole = f"({TRAIN_PERCENT} * size + 50) div 100"
-    drawn = draw_exactly(orders.where(IN_TIME), STORE, "order_id", nearest_whole, seed)
-    in_time = drawn.selectExpr(*orders.columns, "if(drawn, 'train', 'test') AS split")
-    return in_time.unionByName(orders.where(f"NOT {IN_TIME}").selectExpr("*", "period AS split"))
+    drawn = draw_exactly(orders, STORE, "order_id", nearest_whole, seed, among=IN_TIME)
+    split = f"CASE WHEN drawn THEN 'train' WHEN {IN_TIME} THEN 'test' ELSE period END AS split"
+    return drawn.selectExpr(*orders.columns, split)
 
 
 def with_folds(rows: DataFrame, time: str, row_id: str) -> DataFrame:
     """Add `fold`: each store's in-time rows in order of time, cut into five runs. Holdout rows get null."""
     bucket = tick_at_or_before(time, QUARTER_HOUR)
-    folded = consecutive_folds(rows.where(IN_TIME), STORE, F.struct(time, row_id), bucket, FOLDS)
-    return stack([folded, rows.where(f"NOT {IN_TIME}")])
+    return consecutive_folds(rows, STORE, F.struct(time, row_id), bucket, FOLDS, among=IN_TIME)
 
 
 def interaction_terms(orders: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketrail.functions.clock import hour_from_label
 from ticketrail.functions.stations import PASS_STATION, matching_stations, station_entry
 from ticketrail.keys import DAY, LABOR_HOUR, STORE
-from ticketrail.operators.grouping import aggregate, aggregate_for_join
+from ticketrail.operators.grouping import aggregate, stack
 from ticketrail.operators.intervals import Count, count_open, crowded_keys
 from ticketrail.sources.scope import Dates
 from ticketrail.sources.scratch import materialize
@@ -35,7 +35,9 @@ SERVICE_CATEGORIES = {
     "bar_hours": "Bar",
 }
 STAFFING_MIX = ["cook_hours", "prep_hours", "server_hours"]
-HOURS_TYPE = "DECIMAL(18, 2)"
+
+# Labor hours are summed as whole hundredths, which is exact and several times faster than summing decimals.
+HUNDREDTHS = "CAST(labor_hours * 100 AS BIGINT) AS hundredths"
 
 
 @dataclass(frozen=True)
@@ -96,14 +98,16 @@ def employee_labor(labor: DataFrame, dates: Dates = EMPLOYEE_LABOR_DATES, catego
     )
 
 
+def hours_where(condition: str) -> str:
+    """SQL for the exact hours in the `hundredths` of the rows that meet a condition."""
+    return f"CAST(sum(if({condition}, hundredths, 0)) * 0.01 AS DECIMAL(18, 2))"
+
+
 def service_hours(categories: DataFrame) -> DataFrame:
     """Per store and hour, the hours worked in each of the `SERVICE_CATEGORIES`."""
     relevant = categories.where(F.col("labor_category").isin(*SERVICE_CATEGORIES.values()))
-    sums = {
-        column: f"CAST(sum(if(labor_category = '{name}', labor_hours, NULL)) AS {HOURS_TYPE})"
-        for column, name in SERVICE_CATEGORIES.items()
-    }
-    return aggregate_for_join(relevant, LABOR_HOUR, **sums)
+    sums = {column: hours_where(f"labor_category = '{name}'") for column, name in SERVICE_CATEGORIES.items()}
+    return aggregate(relevant.selectExpr("*", HUNDREDTHS), LABOR_HOUR, **sums)
 
 
 def with_hourly_labor(rows: DataFrame, hour: str, labor: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
