@@ -54,6 +54,10 @@ class SqlWarehouse:
         """Run a query as it stands."""
         return pa.table(self._connection.sql(sql))
 
+    def frame(self, sql: str) -> pd.DataFrame:
+        """The rows of `query` in pandas."""
+        return self.query(sql).to_pandas()
+
     def result(self, name: str) -> pa.Table:
         """The rows of one definition."""
         return self.query(f"SELECT * FROM {name}")
