@@ -108,7 +108,8 @@ def _labor(chance: random.Random) -> dict[str, list[tuple]]:
     shifts = []
     for shift_id in range(500):
         store, date_key = store_day()
-        planned_and_punched = [_after(_midnight(date_key), pick([36_000, 64_800, 65_100, 99_000, None])) for _ in range(4)]
+        offsets = chance.choices([36_000, 64_800, 65_100, 99_000, None], k=4)
+        planned_and_punched = [_after(_midnight(date_key), seconds) for seconds in offsets]
         job = (pick(["Line", "Line", None]), pick(CATEGORIES), pick(LOCATIONS))
         shifts.append((shift_id, store, date_key, pick(range(4)), None, "Late", *job, *planned_and_punched))
     minutes = [

@@ -1,14 +1,13 @@
 """The Spark session and the warehouses that tests share."""
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import SqlWarehouse, data_folder
+from tests.support import Configure, Result, SqlWarehouse, data_folder
 from ticketrail.cli import all_jobs
 from ticketrail.flows.base import Flow
 from ticketrail.session import build_session
@@ -22,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -41,7 +41,7 @@ def shared_flows() -> Iterator[None]:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+def configure(spark: SparkSession) -> Iterator[Configure]:
     """Change session settings for the length of one test."""
     before: dict[str, str] = {}
 
@@ -79,6 +79,6 @@ def small_sql(small: str) -> SqlWarehouse:
 
 
 @pytest.fixture(scope="session")
-def result(spark: SparkSession, sample: str) -> Callable[[str], pd.DataFrame]:
+def result(spark: SparkSession, sample: str) -> Result:
     """The rows of a job, by name, on the sample warehouse. Each job runs once."""
     return functools.cache(lambda name: all_jobs()[name](spark, sample).toArrow().to_pandas())

@@ -2,7 +2,7 @@
 
 import csv
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from ticketrail.jobs.sql import definitions, prerequisites
 from ticketrail.sources.schemas import WAREHOUSE_TABLES
 
+Configure = Callable[[str, str], None]
+Result = Callable[[str], pd.DataFrame]
+
 
 def data_folder(name: str) -> str:
     """One of the sample warehouses."""
@@ -71,9 +74,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def read_csv(folder: Path) -> list[dict[str, str]]:
-    """The rows of a written report, in the order of its part files."""
+    """The rows of a report's latest version, in the order of its part files."""
     rows = []
-    for part in sorted(folder.glob("*.csv")):
+    for part in sorted(max(folder.iterdir()).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows

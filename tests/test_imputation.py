@@ -1,13 +1,13 @@
 """The cascade on value counts gives what filling row by row, step by step, gives."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import tuples
+from tests.support import Configure, tuples
 from ticketrail.operators.imputation import FillStep, apply_fills, plan_fills
 from ticketrail.plans.cleaning import TABLE_STEPS, TICKET_STEPS, ValidityLimits, with_valid_times
 from ticketrail.sources.scratch import materialize
@@ -31,7 +31,7 @@ def fill_row_by_row(rows: pd.DataFrame, steps: Sequence[FillStep]) -> pd.DataFra
 
 @pytest.mark.parametrize("steps", [TICKET_STEPS, TABLE_STEPS], ids=["tickets", "tables"])
 def test_cascade_equals_filling_row_by_row(
-    spark: SparkSession, configure: Callable[[str, str], None], steps: Sequence[FillStep]
+    spark: SparkSession, configure: Configure, steps: Sequence[FillStep]
 ) -> None:
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     random, size = np.random.default_rng(5), 12_000

@@ -90,15 +90,17 @@ def test_scoring_in_spark_equals_the_design_matrix(orders: DataFrame, planted: p
 
 def test_p_values_match_the_table_of_students_t(spark: SparkSession) -> None:
     estimates = [(12.706205, 1.0, 1), (-4.456278, 2.0, 10), (2.575829, 1.0, 10**9), (0.0, 1.0, 5), (3.0, 0.0, 5)]
-    tested = linear.with_significance(spark.createDataFrame(estimates, "coefficient double, std_error double, freedom long"))
-    np.testing.assert_allclose(tested.toPandas().p_value, [0.05, 0.05, 0.01, 1, np.nan], rtol=1e-5)
+    terms = spark.createDataFrame(estimates, "coefficient double, std_error double, freedom long")
+    p_values = linear.with_significance(terms).toPandas().p_value
+    np.testing.assert_allclose(p_values, [0.05, 0.05, 0.01, 1, np.nan], rtol=1e-5)
 
 
 def test_lasso_reaches_its_minimum_and_leaves_constants_at_zero(orders: DataFrame, planted: pd.DataFrame) -> None:
     models = by_store(linear.fit_lasso(linear.factorize(orders, PLAIN, "seconds", "id", block_rows=500), alpha=200.0))
     store = planted[planted.store_key == 1]
     assert abs(lasso_gap(terms_of(PLAIN, store), store.seconds.to_numpy(), models.weights[1], 200.0)) < 1e-6
-    assert [term for term, weight in zip(PLAIN.terms, models.weights[1]) if weight] == ["intercept", "items", "double_cooks"]
+    kept = [term for term, weight in zip(PLAIN.terms, models.weights[1]) if weight]
+    assert kept == ["intercept", "items", "double_cooks"]
     np.testing.assert_allclose(models.weights[3], [planted.seconds[0], 0, 0, 0, 0, 0])
 
 
@@ -114,7 +116,8 @@ def test_validation_scores_equal_refitting_on_the_rows(orders: DataFrame, plante
 
     factors = materialize(linear.factorize(orders, PLAIN, "seconds", "id", by=["fold"]), "factors")
     lasso = linear.validate_lasso(factors, [0.0, 1e9]).toPandas().set_index(["store_key", "alpha"]).mean_r2
-    np.testing.assert_allclose([lasso[2, 0.0], lasso[2, 1e9], lasso[3, 0.0]], [mean_r2([0, 1, 2, 3]), mean_r2([0]), np.nan])
+    np.testing.assert_allclose([lasso[2, 0.0], lasso[2, 1e9]], [mean_r2([0, 1, 2, 3]), mean_r2([0])])
+    assert np.isnan(lasso[3, 0.0])
 
     shrunk = by_store(linear.eliminate_terms(factors))
     by_size = [mean_r2(columns) for columns in ([0, 2], [0, 2, 1], [0, 2, 1, 3])]
@@ -146,7 +149,8 @@ def test_trees_generalize_repeat_and_survive_saving(
     assert sum(share for *_, share in ranked) == pytest.approx(1)
 
     model.save(spark, str(tmp_path))
-    for twin in (TreeModel.load(spark, str(tmp_path)), trees.fit_trees(training.repartition(3), TASK, ensemble, seed=0)):
+    refitted = trees.fit_trees(training.repartition(3), TASK, ensemble, seed=0)
+    for twin in (TreeModel.load(spark, str(tmp_path)), refitted):
         assert_same_rows(twin.predict(held_out), model.predict(held_out), tolerance=0)
     with pytest.raises(ValueError, match="cooks"):
         model.bound_to({"items": "items", "noise": "noise", "constant": "constant"})
@@ -193,7 +197,8 @@ def test_the_best_setting_has_the_highest_mean_score_and_ties_go_to_the_least(sp
         for fold, seconds in [(0, 0.0), (0, 4.0), (1, 5.0), (1, 5.0)]
     ]
     predictions = spark.createDataFrame(rows, "leaf int, fold int, seconds double, predicted_seconds double")
-    assert tuples(metrics.rank_settings(predictions, ["leaf"], "seconds"), "leaf", "fold", "r2", "mean_r2", "is_best") == [
+    ranked = metrics.rank_settings(predictions, ["leaf"], "seconds")
+    assert tuples(ranked, "leaf", "fold", "r2", "mean_r2", "is_best") == [
         (10, 0, 0.0, 0.0, False),
         (10, 1, None, 0.0, False),
         (20, 0, 0.75, 0.75, True),

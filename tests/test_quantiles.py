@@ -1,5 +1,7 @@
 """Exact quantiles, histograms and rank selection against NumPy."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -32,7 +34,7 @@ def test_descriptions_equal_pandas(spark: SparkSession, values: pd.DataFrame) ->
 
 
 @pytest.mark.parametrize("operator", [quantile_of_each, selection.continuous_quantiles])
-def test_quantiles_of_several_measures_equal_pandas(spark: SparkSession, values: pd.DataFrame, operator) -> None:
+def test_several_quantiles_equal_pandas(spark: SparkSession, values: pd.DataFrame, operator: Callable) -> None:
     found = operator(spark.createDataFrame(values), ["key"], {"a": "whole", "b": "real"}, 0.9).toPandas()
     np.testing.assert_allclose(found.sort_values("key")[["a", "b"]], values.groupby("key").quantile(0.9), atol=1e-9)
 
@@ -49,7 +51,8 @@ def test_counted_values_behave_like_repeated_ones(entries: list[tuple[int, int,
 
 def test_the_greatest_value_falls_in_the_last_bin_and_a_constant_in_the_first(spark: SparkSession) -> None:
     rows = spark.createDataFrame([(1, 0), (1, 2), (1, 3), (1, 10), (1, None), (2, 7), (2, 7)], "key int, x int")
-    assert tuples(histogram(rows, ["key"], "x", 5)) == [(1, 0, 0, 2, 1), (1, 1, 2, 4, 2), (1, 4, 8, 10, 1), (2, 0, 7, 7, 2)]
+    bins = tuples(histogram(rows, ["key"], "x", 5))
+    assert bins == [(1, 0, 0, 2, 1), (1, 1, 2, 4, 2), (1, 4, 8, 10, 1), (2, 0, 7, 7, 2)]
 
 
 def test_a_sample_is_exact_uniform_and_independent_of_partitioning(spark: SparkSession) -> None:

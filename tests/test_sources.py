@@ -1,5 +1,6 @@
 """Reading the warehouse and item files, writing outputs, and intermediate tables."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,9 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import SqlWarehouse, assert_same_rows, at, final_plan, read_csv, tuples
+from tests.support import Configure, SqlWarehouse, assert_same_rows, at, final_plan, read_csv, tuples
 from ticketrail.jobs import extracts
-from ticketrail.settings import Settings
+from ticketrail.jobs.channels import off_premise_share_report
+from ticketrail.jobs.efficiency import item_labor_efficiency
+from ticketrail.jobs.stations import station_item_counts
+from ticketrail.settings import Settings, StoredInputs
+from ticketrail.sources import scratch
+from ticketrail.sources.csv_format import WRITE_OPTIONS
+from ticketrail.sources.folders import Folder
 from ticketrail.sources.item_files import read_item_files
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.schemas import ITEMS, SchemaError
@@ -43,7 +50,7 @@ def test_an_extract_covers_exactly_the_chosen_stores_and_dates(
     assert [folder.name for folder in (tmp_path / "items").glob("store_key=*")] == ["store_key=100"]
 
 
-def test_limits_on_stores_and_dates_reach_the_scan(spark: SparkSession, small: str, configure) -> None:
+def test_limits_on_stores_and_dates_reach_the_scan(spark: SparkSession, small: str, configure: Configure) -> None:
     configure("spark.sql.maxMetadataStringLength", "1000")
     warehouse = Warehouse(spark, small, Stores(only=(101,))).between(Dates(date(2019, 6, 1)))
     plan = final_plan(warehouse.table("kitchen_lines").select("line_id"))
@@ -59,10 +66,54 @@ def test_a_schema_check_names_every_problem(spark: SparkSession, tmp_path: Path)
         Warehouse(spark, str(tmp_path)).check_schemas(["stores", "menu_products"])
 
 
+def test_a_warehouse_may_hold_csv_and_stack_further_files(
+    spark: SparkSession, small: str, small_sql: SqlWarehouse, tmp_path: Path
+) -> None:
+    daily = Warehouse(spark, small).table("daily_channel_orders")
+    warehouse, more = tmp_path / "warehouse", str(tmp_path / "more.parquet")
+    daily.where("store_key = 100").write.options(**WRITE_OPTIONS).csv(str(warehouse / "daily_channel_orders.csv"))
+    daily.where("store_key <> 100").write.parquet(more)
+
+    Warehouse(spark, str(warehouse)).check_schemas(["daily_channel_orders"])
+    shares = off_premise_share_report(spark, str(warehouse), more_files=[more])
+    assert_same_rows(shares, small_sql.result("off_premise_share_report"))
+
+
+def test_a_job_can_start_from_what_earlier_jobs_wrote(
+    spark: SparkSession, small: str, small_sql: SqlWarehouse, tmp_path: Path
+) -> None:
+    written, bare = tmp_path / "written", tmp_path / "bare"
+    for job in (extracts.schedule_extract, extracts.category_labor_extract, extracts.cook_labor_extract):
+        job(spark, small, output_dir=str(written))
+    station_item_counts(spark, small, output_dir=str(written))
+
+    # Only the mapping of shifts to stations needs the warehouse. Without a calendar nothing else could be rebuilt.
+    bare.mkdir()
+    for table in ("kitchen_lines", "labor_shifts"):
+        shutil.copy(Path(small) / f"{table}.parquet", bare)
+
+    outputs = Outputs(spark, str(written))
+    inputs = StoredInputs(
+        station_items=str(written / "station_items"),
+        cook_labor=str(written / "cook_labor"),
+        schedule=outputs.latest_version("schedule"),
+        category_labor=outputs.latest_version("category_labor"),
+    )
+    items = item_labor_efficiency(spark, str(bare), Settings(inputs=inputs))
+    assert_same_rows(items, small_sql.result("item_labor_efficiency"))
+
+
+def test_a_rerun_adds_a_version_of_each_report(spark: SparkSession, tmp_path: Path) -> None:
+    for run in (1, 2):
+        Outputs(spark, str(tmp_path)).write_csv("report", spark.range(run, run + 1))
+    assert len(list((tmp_path / "report").iterdir())) == 2
+    assert read_csv(tmp_path / "report") == [{"id": "2"}]
+
+
 def test_a_rerun_replaces_only_the_stores_that_it_covers(spark: SparkSession, small: str, tmp_path: Path) -> None:
     outputs, schema = Outputs(spark, str(tmp_path), small), "store_key long, run string"
     outputs.write_by_store("orders", spark.createDataFrame([(1, "first"), (1, "first"), (2, "first")], schema))
-    stored = outputs.write_by_store("orders", spark.createDataFrame([(1, "second")], schema))
+    stored = outputs.publish("orders", spark.createDataFrame([(1, "second")], schema))
     assert tuples(stored) == [(1, "second"), (2, "first")]
 
 
@@ -107,9 +158,20 @@ def test_a_header_without_a_column_is_refused_by_name(spark: SparkSession, tmp_p
         read_item_files(spark, str(tmp_path))
 
 
+def test_discarding_intermediates_removes_only_the_applications_own_folder(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    of_another_application = materialize(spark.range(3), "numbers")
+    monkeypatch.setattr(scratch, "_application_folders", {})
+    own_file = Folder(spark, materialize(spark.range(3), "numbers").inputFiles()[0])
+    scratch.discard_intermediates(spark)
+    assert not own_file.exists()
+    assert of_another_application.count() == 3
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_a_workspace_is_cleared(spark: SparkSession) -> None:
-    with workspace(spark) as scratch:
-        assert materialize(spark.range(3), "numbers", scratch).count() == 3
-        assert scratch.overlaps(shared_folder(spark))
-    assert not scratch.exists()
+    with workspace(spark) as folder:
+        assert materialize(spark.range(3), "numbers", folder).count() == 3
+        assert folder.overlaps(shared_folder(spark))
+    assert not folder.exists()
     assert shared_folder(spark).exists()

@@ -20,7 +20,8 @@ def outliers_of(values: pd.Series, tail_min_rows: int) -> pd.Series:
 def test_passes_equal_trimming_the_rows(spark: SparkSession) -> None:
     random, size = np.random.default_rng(6), 9000
     store = random.choice([1, 2, 3], size)
-    rows = pd.DataFrame({"id": range(size), "store": store, "dish": random.zipf(1.5, size) % np.choose(store - 1, [2, 20, 900])})
+    menu_size = np.choose(store - 1, [2, 20, 900])
+    rows = pd.DataFrame({"id": range(size), "store": store, "dish": random.zipf(1.5, size) % menu_size})
     rows["seconds"] = (400 + 40 * random.standard_t(3, size)).round()
 
     expected = pd.Series(np.nan, rows.index)

@@ -7,7 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 from typing import Any
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from ticketrail import jobs
 from ticketrail.session import build_session
-from ticketrail.settings import DEFAULTS, Settings
+from ticketrail.settings import DEFAULTS, Settings, StoredInputs
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.scope import Dates, Stores
 from ticketrail.streaming.live_tables import OffPremiseShare, OrderCompletion, StationSlotLoad
@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="where to write; the job's rows go to results/<job> instead of the screen")
     run.add_argument("--stores", type=_stores, default=DEFAULTS.stores, help="a range, 100..160, or a list, 100,102")
     run.add_argument("--dates", type=_dates, help="business dates, such as 2019-04-01..2019-06-30")
+    run.add_argument("--input", type=_stored_input, action="append", default=[], help="an earlier output, as name=path")
     run.add_argument("--seed", type=int, default=DEFAULTS.seed)
     run.add_argument("--max-trees", type=int, default=DEFAULTS.max_trees, help="0 grows the full ensembles")
     run.add_argument("--set", type=_assignment, action="append", default=[], help="a job parameter, as name=JSON")
@@ -81,6 +82,14 @@ def _dates(text: str) -> Dates:
     return Dates(*[date.fromisoformat(bound) if bound else None for bound in (first, last if separator else first)])
 
 
+def _stored_input(text: str) -> tuple[str, str]:
+    name, path = text.split("=", 1)
+    known = asdict(DEFAULTS.inputs)
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(known)}")
+    return name, path
+
+
 def _assignment(text: str) -> tuple[str, Any]:
     name, value = text.split("=", 1)
     return name, json.loads(value)
@@ -103,13 +112,14 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session(f"ticketrail {options.job}")
     rows = job(spark, options.data_dir, **{**parameters, **dict(options.set)})
     if options.output:
-        Outputs(spark, options.output, options.data_dir).write_table(f"results/{options.job}", rows)
+        rows.write.parquet(Outputs(spark, options.output, options.data_dir).new_version(f"results/{options.job}"))
     else:
         rows.show(truncate=False)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    settings = replace(DEFAULTS, stores=options.stores, seed=options.seed, max_trees=options.max_trees or None)
+    inputs = StoredInputs(**dict(options.input))
+    settings = Settings(options.stores, inputs, seed=options.seed, max_trees=options.max_trees or None)
     return replace(settings, item_dates=options.dates, station_dates=options.dates) if options.dates else settings
 
 

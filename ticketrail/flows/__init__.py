@@ -2,5 +2,5 @@
 
 A flow exposes the tables of one subject as properties. Each is built on first use, and those that several later
 steps read are stored in the shared checkpoint folder, so a job pays only for the tables that it needs, and once.
-Assigning to a property substitutes a table that was written earlier.
+Where `Settings.inputs` names a table that an earlier job wrote, it is read instead of built.
 """

@@ -1,23 +1,18 @@
 """What all flows share."""
 
+import functools
 import threading
-from functools import cached_property
+from collections.abc import Callable
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticketrail.settings import DEFAULTS, Settings
+from ticketrail.sources.outputs import read_parquet
 from ticketrail.sources.warehouse import Warehouse
 
-
-class built_once(cached_property):
-    """A cached property that is built a single time even when several threads ask for it together."""
-
-    def __get__(self, instance: object, owner: type | None = None) -> Any:
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+Reader = Callable[[SparkSession, str, StructType], DataFrame]
 
 
 class Flow:
@@ -32,3 +27,34 @@ class Flow:
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
         """The flow over the warehouse in `data_dir`, limited to the stores of the settings."""
         return cls(Warehouse(spark, data_dir, settings.stores), settings)
+
+    def read_stored(self, path: str, schema: StructType, reader: Reader = read_parquet) -> DataFrame:
+        """The chosen stores' rows of a table that an earlier job wrote."""
+        return reader(self.spark, path, schema).where(self.settings.stores.condition())
+
+
+class _LockedProperty(functools.cached_property):
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
+
+
+def built_once(build: Callable[[Any], Any]) -> functools.cached_property:
+    """A property that is built on first use, a single time even when several threads ask for it together."""
+    return _LockedProperty(build)
+
+
+def stored_as(name: str, schema: StructType, reader: Reader = read_parquet) -> Callable:
+    """Like `built_once`, for a table that is read instead where `Settings.inputs` has a path under this name."""
+
+    def decorate(build: Callable[[Any], DataFrame]) -> functools.cached_property:
+        @functools.wraps(build)
+        def read_or_build(flow: Flow) -> DataFrame:
+            path = getattr(flow.settings.inputs, name)
+            return flow.read_stored(path, schema, reader) if path else build(flow)
+
+        return built_once(read_or_build)
+
+    return decorate

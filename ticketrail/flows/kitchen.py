@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ticketrail.concurrency import side_by_side
-from ticketrail.flows.base import Flow, built_once
+from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.functions.channels import stated_party_size
 from ticketrail.keys import DAY, ORDER, STORE_PRODUCT
 from ticketrail.operators.intervals import crowded_keys
 from ticketrail.operators.trimming import Trimming
 from ticketrail.plans import cleaning, items, load, orders, outliers, week
+from ticketrail.sources import schemas
 from ticketrail.sources.scratch import materialize
 
 # What is stored of an item. Its time of week is cheaper to work out again than to store.
@@ -34,12 +35,17 @@ _AS_REPAIRED = ["ticket_seconds", "repaired_bump_at", "table_minutes"]
 class Kitchen(Flow):
     """The item, order and slot tables of the chosen stores and dates."""
 
-    @built_once
+    @stored_as("items", schemas.ITEMS)
     def items(self) -> DataFrame:
         """Every item as extracted."""
         tables = self.warehouse.between(self.settings.item_dates)
         return items.extract_items(*map(tables.table, ("kitchen_lines", "guest_checks", "calendar_days")))
 
+    @built_once
+    def item_extract(self) -> DataFrame:
+        """Every item with its menu codes, as the extract stores it."""
+        return self._with_menu_codes(self.items).select(*schemas.ITEMS.names)
+
     @built_once
     def timed_items(self) -> DataFrame:
         """Every item with its time features, whether the store was open, and its believable times."""
@@ -86,13 +92,15 @@ class Kitchen(Flow):
     @built_once
     def cleaned_items(self) -> DataFrame:
         """The repaired items without what they replaced: the table that all later steps read."""
+        if self.settings.inputs.filled_items:
+            return items.with_time_of_week(self.filled_items)
         stored = materialize(self.repaired_items.select(*_ITEM_FACTS, *_AS_REPAIRED), "cleaned-items")
         return items.with_time_of_week(stored)
 
     @built_once
     def entrees(self) -> DataFrame:
         """The cleaned items without appetizers and modifiers, with their menu codes."""
-        return items.keep_entrees(items.with_menu_codes(self.cleaned_items, self.warehouse.table("menu_products")))
+        return items.keep_entrees(self._with_menu_codes(self.cleaned_items))
 
     @built_once
     def orders(self) -> DataFrame:
@@ -110,7 +118,9 @@ class Kitchen(Flow):
         return crowded_keys(self.cleaned_items, DAY)
 
     def with_load(self, per_order: DataFrame) -> DataFrame:
-        """Add the concurrent load to rows of orders."""
+        """Add the concurrent load to rows of orders, unless they bring it along from stored filled items."""
+        if set(load.LOAD_COUNTS) <= set(per_order.columns):
+            return load.with_totals(per_order)
         return load.with_concurrent_load(per_order, self.cleaned_items, self.orders, self.tables, self.crowded_days)
 
     @built_once
@@ -118,11 +128,16 @@ class Kitchen(Flow):
         """The load that each order met."""
         return self.with_load(self.cleaned_items.select(*ORDER).distinct())
 
-    @built_once
-    def filled_items(self) -> DataFrame:
+    @stored_as("filled_items", schemas.STORED_FILLED_ITEMS)
+    def items_with_load(self) -> DataFrame:
         """The cleaned items, each with the load that its order met."""
         return self.cleaned_items.join(self.order_load, ORDER, "left")
 
+    @stored_as("filled_items", schemas.STORED_FILLED_ITEMS)
+    def filled_items(self) -> DataFrame:
+        """The items with their load and menu codes, as the cleaning job stores them."""
+        return self._with_menu_codes(self.items_with_load).select(*schemas.STORED_FILLED_ITEMS.names)
+
     @built_once
     def timed_orders(self) -> DataFrame:
         """The orders timed by their entrées, whether or not the caps keep them."""
@@ -133,10 +148,15 @@ class Kitchen(Flow):
         """The timed orders with their load."""
         return self.with_load(self.timed_orders)
 
-    @built_once
+    @stored_as("orders", schemas.TIMED_ORDERS)
     def kept_orders(self) -> DataFrame:
-        """The timed orders within the caps."""
-        return self.order_file.where("kept")
+        """The timed orders within the caps, with their load."""
+        return self.order_file.where("kept").select(*schemas.TIMED_ORDERS.names)
+
+    @stored_as("orders", schemas.TIMED_ORDERS)
+    def kept_order_times(self) -> DataFrame:
+        """The same orders, for the steps that can do without their load."""
+        return self.timed_orders.where("kept")
 
     @built_once
     def slots(self) -> DataFrame:
@@ -148,12 +168,12 @@ class Kitchen(Flow):
         """Each station's change in load from slot to slot, which both slot tables are summed from."""
         return materialize(load.station_slot_changes(self.cleaned_items, self.orders), "station-changes")
 
-    @built_once
+    @stored_as("slot_load", schemas.SLOT_LOAD)
     def slot_load(self) -> DataFrame:
         """The load per slot."""
         return materialize(load.load_per_slot(self.slots, self.station_changes, self.tables), "slot-load")
 
-    @built_once
+    @stored_as("slot_station_load", schemas.SLOT_STATION_LOAD)
     def slot_station_load(self) -> DataFrame:
         """The load per slot and station."""
         return materialize(load.station_load_per_slot(self.slots, self.station_changes), "slot-station-load")
@@ -177,7 +197,7 @@ class Kitchen(Flow):
         """The features behind the time classes."""
         return materialize(self.cluster_features(week.BY_LOAD), "load-features")
 
-    @built_once
+    @stored_as("time_classes", schemas.TIME_CLASSES)
     def time_classes(self) -> DataFrame:
         """The load class of each store's times of week."""
         return materialize(week.classify_times(self.load_features, week.BY_LOAD, self.settings.seed), "time-classes")
@@ -202,3 +222,8 @@ class Kitchen(Flow):
     def trimming(self) -> Trimming:
         """The tiered entrées with the pass that removed them, if any."""
         return outliers.trim_tickets(self.tiered_entrees)
+
+    def _with_menu_codes(self, rows: DataFrame) -> DataFrame:
+        if "major_code_name" in rows.columns:
+            return rows
+        return items.with_menu_codes(rows, self.warehouse.table("menu_products"))

@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from ticketrail.flows.base import Flow, built_once
+from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.plans import features, labor
+from ticketrail.sources import schemas
+from ticketrail.sources.csv_format import read_csv
 from ticketrail.sources.scratch import materialize
 
 
 class Labor(Flow):
     """The labor tables of the chosen stores."""
 
-    @built_once
+    @stored_as("schedule", schemas.SCHEDULE, read_csv)
     def schedule(self) -> DataFrame:
         """Who was scheduled where."""
         return labor.schedule(self.warehouse.dated("labor_shifts"))
 
-    @built_once
+    @stored_as("category_labor", schemas.CATEGORY_LABOR, read_csv)
     def categories(self) -> DataFrame:
         """Hours per labor category."""
         return labor.category_labor(self.warehouse.dated("category_labor"))
 
-    @built_once
+    @stored_as("cook_labor", schemas.COOK_LABOR)
     def cooks(self) -> DataFrame:
         """Minutes per cook and hour."""
         return labor.employee_labor(self.warehouse.dated("employee_labor"))

@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.base import Flow, built_once
 from ticketrail.flows.kitchen import Kitchen
 from ticketrail.flows.labor import Labor
+from ticketrail.keys import STORE
 from ticketrail.models import linear
 from ticketrail.models.design import Design
 from ticketrail.models.task import Task
 from ticketrail.models.trees import Boosting, Forest, TreeModel, capped, fit_trees
 from ticketrail.plans import features, week
-from ticketrail.plans.features import IN_TIME, LOAD_VARIABLES, SLOT_LOAD_VARIABLES
+from ticketrail.plans.features import CATEGORY_PREFIX, IN_TIME, LOAD_VARIABLES, SLOT_LOAD_VARIABLES, STATION_PREFIX
 from ticketrail.plans.labor import with_hourly_labor
+from ticketrail.plans.orders import long_order_flag
+from ticketrail.settings import Settings
+from ticketrail.sources.schemas import DOUBLE, ORDER_FEATURES, WALL_CLOCK, extended
 from ticketrail.sources.scratch import materialize
+from ticketrail.sources.warehouse import Warehouse
 
 ORDER_BOOSTING = Boosting(depth=6, min_leaf=60)
 SLOT_BOOSTING = Boosting(depth=6, min_leaf=50)
@@ -24,7 +30,6 @@ _ORDER_COLUMNS = [
     "store_key",
     "business_date",
     "order_minute",
-    "time_key",
     "day_of_week",
     "quarter_hour",
     "clock_hour",
@@ -38,15 +43,10 @@ _ORDER_COLUMNS = [
 class Modeling(Flow):
     """The per-order and per-slot modeling tables of the chosen stores, and the models that several jobs share."""
 
-    @built_once
-    def kitchen(self) -> Kitchen:
-        """The kitchen tables of the same stores."""
-        return Kitchen.open(self.spark, self.warehouse.root, self.settings)
-
-    @built_once
-    def labor(self) -> Labor:
-        """The labor tables of the same stores."""
-        return Labor.open(self.spark, self.warehouse.root, self.settings)
+    def __init__(self, warehouse: Warehouse, settings: Settings, labor: Labor | None = None) -> None:
+        super().__init__(warehouse, settings)
+        self.kitchen = Kitchen.open(self.spark, warehouse.root, settings)
+        self.labor = labor or Labor.open(self.spark, warehouse.root, settings)
 
     @built_once
     def kept_orders(self) -> DataFrame:
@@ -61,7 +61,7 @@ class Modeling(Flow):
     @built_once
     def order_times(self) -> DataFrame:
         """The same orders without their load, for the steps that do not need it."""
-        return features.in_periods(self.kitchen.timed_orders.where("kept"), self.settings.periods)
+        return features.in_periods(self.kitchen.kept_order_times, self.settings.periods)
 
     def with_labor(self, rows: DataFrame) -> DataFrame:
         """Add every labor variable at each row's hour."""
@@ -79,10 +79,13 @@ class Modeling(Flow):
         return with_hourly_labor(orders, "clock_hour", hours)
 
     @built_once
-    def orders_with_labor(self) -> DataFrame:
-        """The modeling orders with every labor variable."""
+    def order_features(self) -> DataFrame:
+        """The modeling orders with both targets and every labor variable."""
+        stored = self.settings.inputs.order_features
+        if stored:
+            return self.read_stored(stored, self._feature_schema)
         orders, _ = side_by_side(self.spark, lambda: self.orders, lambda: self.labor.hourly)
-        return self.with_labor(orders)
+        return self.with_labor(orders).withColumn("long_order", long_order_flag()).select(*self._feature_schema.names)
 
     @built_once
     def orders_with_class(self) -> DataFrame:
@@ -91,15 +94,17 @@ class Modeling(Flow):
         return self.with_class(orders)
 
     @built_once
-    def order_inputs(self) -> DataFrame:
-        """The modeling orders with all model inputs."""
-        orders, _ = side_by_side(self.spark, lambda: self.orders_with_class, lambda: self.labor.hourly)
-        return self.with_labor(orders)
+    def modeled_stores(self) -> DataFrame:
+        """The stores that have in-time orders."""
+        return features.stores_with_history(self.orders)
 
     @built_once
     def order_rows(self) -> DataFrame:
-        """The orders that models score: those with all inputs, of the stores that have in-time orders."""
-        return materialize(features.of_stores_with_history(self.order_inputs, self.orders), "order-rows")
+        """The orders of the modeled stores with all model inputs."""
+        orders, stores, _ = side_by_side(
+            self.spark, lambda: self.order_features, lambda: self.modeled_stores, lambda: self.kitchen.time_classes
+        )
+        return materialize(self.with_class(orders).join(stores, STORE, "left_semi"), "order-rows")
 
     @built_once
     def split_rows(self) -> DataFrame:
@@ -142,9 +147,17 @@ class Modeling(Flow):
         """Fit an ensemble under the settings' seed and cap on trees."""
         return fit_trees(rows, task, capped(ensemble, self.settings.max_trees), self.settings.seed)
 
+    def load_model(self, path: str, task: Task) -> TreeModel:
+        """A saved model, checked against this data's inputs. A labor variable that no longer occurs is 0."""
+        model = TreeModel.load(self.spark, path)
+        no_labor = {name: None for name in model.inputs if name.startswith((CATEGORY_PREFIX, STATION_PREFIX))}
+        return model.bound_to({**no_labor, **task.inputs})
+
     @built_once
     def order_model(self) -> TreeModel:
         """The boosted model of order time."""
+        if self.settings.inputs.order_time_model:
+            return self.load_model(self.settings.inputs.order_time_model, self.order_task)
         return self.fit(self.order_rows.where(IN_TIME), self.order_task, ORDER_BOOSTING)
 
     @built_once
@@ -166,7 +179,7 @@ class Modeling(Flow):
     @built_once
     def slot_rows(self) -> DataFrame:
         """The slot inputs of the stores that have in-time slots."""
-        return features.of_stores_with_history(self.slot_inputs, self.slot_inputs)
+        return self.slot_inputs.join(features.stores_with_history(self.slot_inputs), STORE, "left_semi")
 
     @built_once
     def slot_task(self) -> Task:
@@ -177,4 +190,10 @@ class Modeling(Flow):
     @built_once
     def slot_model(self) -> TreeModel:
         """The boosted model of the time within which nine orders in ten finish."""
+        if self.settings.inputs.quoted_wait_model:
+            return self.load_model(self.settings.inputs.quoted_wait_model, self.slot_task)
         return self.fit(self.slot_rows.where(IN_TIME), self.slot_task, SLOT_BOOSTING)
+
+    @property
+    def _feature_schema(self) -> StructType:
+        return extended(ORDER_FEATURES, order_minute=WALL_CLOCK, **dict.fromkeys(self.labor.variables.values(), DOUBLE))

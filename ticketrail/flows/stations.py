@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from ticketrail.concurrency import side_by_side
-from ticketrail.flows.base import Flow, built_once
+from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.flows.labor import Labor
 from ticketrail.plans import efficiency, stations
+from ticketrail.sources.schemas import STATION_ITEMS
 from ticketrail.sources.scratch import materialize
 
 
@@ -29,7 +30,7 @@ class Stations(Flow):
         """The entrées with just what counting needs."""
         return materialize(self.entrees.select(*stations.ITEM_COLUMNS, *stations.COOKING), "station-items")
 
-    @built_once
+    @stored_as("station_items", STATION_ITEMS)
     def counted(self) -> DataFrame:
         """The entrées that found their station busy, with the number of items cooking."""
         return stations.count_items_cooking(self.cooking)

@@ -31,7 +31,7 @@ def source_coverage_report(spark: SparkSession, data_dir: str, settings: Setting
 def filled_item_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile each store's cleaned items: remaining nulls, distinct values, and extremes such as peak load."""
     columns = ["party_size", "quarter_hour", "ticket_seconds", "table_minutes", *LOAD_COUNTS]
-    return profile_columns(Kitchen.open(spark, data_dir, settings).filled_items, STORE, columns)
+    return profile_columns(Kitchen.open(spark, data_dir, settings).items_with_load, STORE, columns)
 
 
 def store_histograms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,7 +40,7 @@ def store_histograms(spark: SparkSession, data_dir: str, settings: Settings = DE
     measures = [
         (kitchen.entrees, "ticket_seconds", 200),
         (kitchen.timed_orders, "order_seconds", 100),
-        (kitchen.timed_orders.where("kept AND off_site = 0"), "party_size", 25),
+        (kitchen.kept_order_times.where("off_site = 0"), "party_size", 25),
     ]
     return stack(
         histogram(rows.withColumn("measure", F.lit(column)), [*STORE, "measure"], column, bins)
@@ -53,7 +53,7 @@ def value_frequencies(spark: SparkSession, data_dir: str, settings: Settings = D
     kitchen = Kitchen.open(spark, data_dir, settings)
     of_orders = {"party_size": "if(off_site = 0, party_size, NULL)", "bottleneck_station": "bottleneck_station"}
     dimensions = [
-        (kitchen.timed_orders.where("kept"), of_orders),
+        (kitchen.kept_order_times, of_orders),
         (kitchen.cleaned_items, {"station_name": "station_name"}),
     ]
     return stack(

@@ -94,16 +94,11 @@ def filled_items_job(
     """
     outputs = Outputs(spark, output_dir, data_dir)
     kitchen = Kitchen.open(spark, data_dir, settings)
-
-    def write_items() -> DataFrame:
-        filled = items.with_menu_codes(kitchen.filled_items, kitchen.warehouse.table("menu_products"))
-        return outputs.write_by_store("filled_items", filled.select(*FILLED_ITEMS.names))
-
     written, *_ = side_by_side(
         spark,
-        write_items,
+        lambda: outputs.publish("filled_items", kitchen.filled_items),
         lambda: outputs.write_by_store("slot_load", kitchen.slot_load),
         lambda: outputs.write_by_store("slot_station_load", kitchen.slot_station_load),
         lambda: outputs.write_csv("cleaning_steps", audits.cleaning_steps(kitchen.timed_items, kitchen.repaired_items)),
     )
-    return written
+    return written.select(*FILLED_ITEMS.names)

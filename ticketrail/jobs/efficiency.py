@@ -43,7 +43,7 @@ def item_labor_efficiency(
     )
     written, _ = side_by_side(
         spark,
-        lambda: outputs.write_by_store("item_labor", items),
+        lambda: outputs.publish("item_labor", items),
         lambda: outputs.write_by_store("shift_stations", flow.labor.shift_stations),
     )
     return written

@@ -72,9 +72,9 @@ def long_order_feature_selection(
     flow = Modeling.open(spark, data_dir, settings)
     orders = flow.order_rows.where(IN_TIME).withColumn("long_order", long_order_flag(minutes))
     models = fit_classifier(orders, flow.order_design, "long_order", "order_id", sparse_svm(cost))
-    return flow.order_design.by_term(models.where("only_label IS NULL"), flow.order_rows).selectExpr(
-        *STORE, "term", "n_rows AS n_orders", "weights[place] AS weight", "place > 0 AND weights[place] <> 0 AS selected"
-    )
+    terms = flow.order_design.by_term(models.where("only_label IS NULL"), flow.order_rows)
+    selected = "place > 0 AND weights[place] <> 0 AS selected"
+    return terms.selectExpr(*STORE, "term", "n_rows AS n_orders", "weights[place] AS weight", selected)
 
 
 def _classify(flow: Modeling, minutes: int, threshold: float) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.kitchen import Kitchen
-from ticketrail.keys import ORDER, STORE
+from ticketrail.keys import STORE
 from ticketrail.plans import audits, order_curves, orders, outliers
-from ticketrail.plans.load import LOAD_COLUMNS
 from ticketrail.plans.week import with_time_class
 from ticketrail.settings import DEFAULTS, Settings
 from ticketrail.sources.outputs import Outputs
@@ -51,7 +50,7 @@ def order_time_by_guests(spark: SparkSession, data_dir: str, settings: Settings
 
 def order_time_by_time_of_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tabulate each store's mean order seconds by time of day and weekday."""
-    return order_curves.by_time_of_day(Kitchen.open(spark, data_dir, settings).timed_orders.where("kept"))
+    return order_curves.by_time_of_day(Kitchen.open(spark, data_dir, settings).kept_order_times)
 
 
 def cluster_load_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

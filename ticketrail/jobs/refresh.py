@@ -12,14 +12,13 @@ from ticketrail.plans import stations
 from ticketrail.settings import DEFAULTS, Settings
 from ticketrail.sources.folders import Folder
 from ticketrail.sources.outputs import Outputs
+from ticketrail.sources.schemas import STATION_ITEMS
 from ticketrail.sources.scratch import materialize, workspace
 from ticketrail.sources.warehouse import Warehouse
 from ticketrail.streaming.stored_table import StoredTable, among_dates_of
 
-_COLUMNS = (
-    "line_id bigint, store_key bigint, business_date date, station_name string, ticket_time bigint,"
-    " items_at_station bigint, total_items bigint"
-)
+_COLUMNS = ["line_id", *DAY, "station_name", "ticket_time", "items_at_station", "total_items"]
+_SCHEMA = StructType([STATION_ITEMS[name] for name in _COLUMNS])
 _STORE_DAY = [*STORE, "date_key"]
 
 
@@ -39,7 +38,7 @@ def station_counts_refresh(
     """
     warehouse = Warehouse(spark, data_dir, settings.stores)
     folder = Outputs(spark, output_dir, data_dir).folder / "station_counts"
-    table = StoredTable(folder, StructType.fromDDL(_COLUMNS), "business_date")
+    table = StoredTable(folder, _SCHEMA, "business_date")
     table.recover()
 
     after = max(map(date.fromisoformat, table.applied_batches()), default=date.min)
@@ -50,7 +49,8 @@ def station_counts_refresh(
     warehouse = warehouse.between(settings.station_dates)
     for end in sorted(ends):
         with workspace(spark) as scratch:
-            table.merge(end.isoformat(), partial(_recount, warehouse, after, end, scratch), _replace_store_days)
+            counts = _recount(warehouse, after, end, scratch)
+            table.merge(end.isoformat(), counts, partial(_replace_store_days, counts=counts))
         after = end
     return table.read()
 
@@ -68,9 +68,9 @@ def _recount(warehouse: Warehouse, after: date, through: date, scratch: Folder)
     relevant = [rows.where(on_touched_dates).join(touched, _STORE_DAY, "left_semi") for rows in facts]
     entrees = stations.guest_entrees(*relevant, warehouse.table("calendar_days"))
     cooking = materialize(entrees.select(*stations.ITEM_COLUMNS, *stations.COOKING), "station-items", scratch)
-    return materialize(stations.count_items_cooking(cooking), "counts", scratch)
+    return materialize(stations.count_items_cooking(cooking).select(*_COLUMNS), "counts", scratch)
 
 
 def _replace_store_days(stored: DataFrame, counts: DataFrame) -> DataFrame:
     untouched = stored.join(counts.select(*DAY).distinct(), DAY, "left_anti")
-    return untouched.unionByName(counts.select(*stored.columns))
+    return untouched.unionByName(counts)

@@ -35,11 +35,19 @@ def station_item_extract(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def station_item_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    keep_idle: bool = False,
 ) -> DataFrame:
-    """Count what was cooking at each entrée's station, and in the whole kitchen, when it went on; write it per store."""
+    """Count what was cooking at each entrée's station, and in the whole kitchen, when it went on.
+
+    The counts are written per store. Entrées that found their station idle are left out unless `keep_idle` is set.
+    """
     outputs = Outputs(spark, output_dir, data_dir)
-    return outputs.write_by_store("station_items", Stations.open(spark, data_dir, settings).counted)
+    entrees = Stations.open(spark, data_dir, settings).cooking
+    return outputs.publish("station_items", stations.count_items_cooking(entrees, keep_idle))
 
 
 def cross_station_concurrency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,7 +82,7 @@ def station_item_sample(
     output_dir: str | None = None,
     size: int = 2_000_000,
 ) -> DataFrame:
-    """Export as CSV a uniform sample of at most `size` counted entrées. The same `settings.seed` gives the same rows."""
+    """Export as CSV a uniform sample of at most `size` counted entrées, drawn by `settings.seed`."""
     outputs = Outputs(spark, output_dir, data_dir)
     counted = Stations.open(spark, data_dir, settings).counted.drop("sent_time", "total_items")
     sample = sample_exactly(materialize(counted, "counted-items"), "line_id", size, settings.seed)

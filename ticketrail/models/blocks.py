@@ -122,7 +122,8 @@ class CachedBlocks:
         """
         group, rows = [*self.keys, "block"], self.rows
         if states is not None:
-            rows = rows.join(states.selectExpr(*self.keys, "explode(sequence(0L, blocks - 1)) AS block", "state"), group)
+            copies = states.selectExpr(*self.keys, "explode(sequence(0L, blocks - 1)) AS block", "state")
+            rows = rows.join(copies, group)
         arguments = [] if states is None else ["state"]
 
         def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

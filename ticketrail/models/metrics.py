@@ -81,4 +81,5 @@ def predicted_vs_actual(scored: DataFrame, dimensions: Mapping[str, str], target
         points, keys, n_rows="count(*)", actual_mean=f"avg({target})", predicted_mean="avg(predicted_seconds)"
     )
     tails = continuous_quantiles(points, keys, {"actual_p90": target, "predicted_p90": "predicted_seconds"}, 0.9)
-    return means.join(tails, keys).select(*keys, "n_rows", "actual_mean", "actual_p90", "predicted_mean", "predicted_p90")
+    figures = ["n_rows", "actual_mean", "actual_p90", "predicted_mean", "predicted_p90"]
+    return means.join(tails, keys).select(*keys, *figures)

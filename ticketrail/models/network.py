@@ -53,7 +53,7 @@ class Network:
         return rows.withColumn("predicted_seconds", _predictions([self])[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the network with its input list and its scaling."""
+        """Write the network with its input list and its scaling to a new folder."""
         write_json(spark, path, asdict(self))
 
     @classmethod

@@ -6,8 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -64,15 +63,20 @@ def capped(ensemble: Boosting | Forest, max_trees: int | None) -> Boosting | For
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and the column of each of its inputs. Trees need no scaling.
+    """A fitted ensemble and the column of each of its inputs, or None for an input that is 0. Trees need no scaling.
 
     `ensemble` is None if there was nothing to learn from; such a model predicts null.
     """
 
     ensemble: GBTRegressionModel | RandomForestRegressionModel | None
-    inputs: Mapping[str, str]
+    inputs: Mapping[str, str | None]
 
-    def bound_to(self, available: Mapping[str, str]) -> "TreeModel":
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the model reads."""
+        return [column for column in self.inputs.values() if column]
+
+    def bound_to(self, available: Mapping[str, str | None]) -> "TreeModel":
         """The same model reading its inputs, by name, from the columns of other data. All must be there."""
         missing = [name for name in self.inputs if name not in available]
         if missing:
@@ -91,9 +95,9 @@ class TreeModel:
         return spark.createDataFrame(rows, "feature string, importance double, place int").coalesce(1)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the ensemble and its input list."""
+        """Write the ensemble and its input list to a new folder."""
         if self.ensemble:
-            self.ensemble.write().overwrite().save(f"{path}/ensemble")
+            self.ensemble.save(f"{path}/ensemble")
         kind = type(self.ensemble).__name__ if self.ensemble else None
         write_json(spark, f"{path}/description", {"kind": kind, "inputs": dict(self.inputs)})
 
@@ -137,8 +141,9 @@ def predict_across_folds(
     return stack(predictions).withColumn("min_leaf", F.col("min_leaf").cast("int"))
 
 
-def _assembled(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(inputs.values()), outputCol=_FEATURES).transform(rows)
+def _assembled(rows: DataFrame, inputs: Mapping[str, str | None]) -> DataFrame:
+    values = ", ".join(f"CAST({column or 0} AS DOUBLE)" for column in inputs.values())
+    return rows.withColumn(_FEATURES, array_to_vector(F.expr(f"array({values})")))
 
 
 def _predicted(model: TreeModel, assembled: DataFrame) -> DataFrame:

@@ -89,7 +89,11 @@ def count_open(
 
 
 def _with_opening_balances(
-    timeline: DataFrame, crowded: DataFrame, keys: Sequence[str], counts: Mapping[str, Count], changes: Mapping[str, str]
+    timeline: DataFrame,
+    crowded: DataFrame,
+    keys: Sequence[str],
+    counts: Mapping[str, Count],
+    changes: Mapping[str, str],
 ) -> DataFrame:
     """Number the slices, and add rows with what is open when each begins. Having no timestamp, those sort first."""
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.clock import QUARTER_HOUR, tick_at_or_before
-from ticketrail.keys import DAY, LABOR_HOUR, SLOT, STORE
+from ticketrail.keys import DAY, LABOR_HOUR, STORE
 from ticketrail.operators.grouping import aggregate, by_measure, stack
 from ticketrail.operators.quantiles import describe
 from ticketrail.operators.selection import consecutive_folds, draw_exactly
-from ticketrail.plans.items import with_time_of_week
 from ticketrail.plans.labor import HUNDREDTHS, SERVICE_CATEGORIES, STAFFING_MIX, hours_where
 from ticketrail.plans.load import LOAD_COUNTS
 from ticketrail.plans.week import with_time_class
@@ -136,10 +135,9 @@ def in_periods(orders: DataFrame, periods: ModelPeriods) -> DataFrame:
     return orders.where(Dates(periods.first, periods.last_holdout).condition()).selectExpr("*", period)
 
 
-def of_stores_with_history(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of the stores that have an in-time row in `history`."""
-    stores = materialize(history.where(IN_TIME).select(*STORE).distinct(), "stores-with-history")
-    return rows.join(stores, STORE, "left_semi")
+def stores_with_history(rows: DataFrame) -> DataFrame:
+    """The stores that have an in-time row, as a stored table."""
+    return materialize(rows.where(IN_TIME).select(*STORE).distinct(), "stores-with-history")
 
 
 def with_split(orders: DataFrame, seed: int) -> DataFrame:
@@ -170,16 +168,18 @@ def slot_percentiles(orders: DataFrame, slot_load: DataFrame, classes: DataFrame
 
     `model_class` is 0 on holidays and otherwise one more than the time class. `row_id` identifies a row.
     """
-    times = describe(orders, [*SLOT, "party_size", "period"], "order_seconds", {"p90_seconds": quantile})
-    load = slot_load.selectExpr(*SLOT, "slot_start", "holiday", *[f"{name} AS slot_{name}" for name in LOAD_COUNTS])
-    rows = times.selectExpr(*SLOT, "party_size", "period", "n_rows AS n_orders", "p90_seconds").join(load, SLOT)
+    slot = [*DAY, "quarter_hour"]
+    group = [*slot, "clock_hour", "party_size", "period"]
+    times = describe(orders, group, "order_seconds", {"p90_seconds": quantile})
+    counts = [f"{name} AS slot_{name}" for name in LOAD_COUNTS]
+    load = slot_load.selectExpr(*slot, "slot_start", "day_of_week", "holiday", *counts)
     return (
-        with_time_class(with_time_of_week(rows), classes)
+        with_time_class(times.selectExpr(*group, "n_rows AS n_orders", "p90_seconds").join(load, slot), classes)
         .where("time_class IS NOT NULL")
         .withColumns(
             {
                 "model_class": F.expr("if(holiday = 1, 0, time_class + 1)"),
-                "row_id": F.xxhash64(*DAY, "time_key", "party_size"),
+                "row_id": F.xxhash64(*slot, "party_size"),
             }
         )
     )

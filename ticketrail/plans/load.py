@@ -67,7 +67,8 @@ def _slots_touched(start: str, end: str) -> tuple[Column, Column]:
 
 def observed_slots(items: DataFrame) -> DataFrame:
     """The quarter hours in which an item was rung, with their holiday flag and their tick."""
-    return aggregate(items, SLOT, holiday="max(holiday)").withColumn("tick", clock.slot_tick("business_date", "time_key"))
+    slots = aggregate(items, SLOT, holiday="max(holiday)")
+    return slots.withColumn("tick", clock.slot_tick("business_date", "time_key"))
 
 
 def station_slot_changes(items: DataFrame, orders: DataFrame) -> DataFrame:

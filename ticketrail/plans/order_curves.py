@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.functions.clock import half_hour_of
 from ticketrail.functions.dates import BUSY_HOLIDAYS, holiday_flag, holiday_name
 from ticketrail.keys import STORE
-from ticketrail.operators.curves import mean_curve
+from ticketrail.operators.curves import mean_curve, median_curve
 from ticketrail.operators.grouping import aggregate, by_measure
 from ticketrail.operators.quantiles import describe
 from ticketrail.plans.week import by_weekday
@@ -34,6 +35,14 @@ def by_load(orders: DataFrame, more_than: int = 20) -> DataFrame:
     return _mean_minutes(by_measure(orders, "measure", "x", LOAD_MEASURES, "BIGINT"), ["measure", "x"], more_than)
 
 
+def median_by_items(orders: DataFrame, more_than: int = 5) -> DataFrame:
+    """Median order minutes at each number of items already in the kitchen."""
+    keys = [*STORE, "total_items"]
+    return median_curve(
+        orders, keys, "order_seconds / 60", count_as="n_orders", median_as="median_minutes", more_than=more_than
+    )
+
+
 def by_guests(orders: DataFrame, party_size: int = 2) -> DataFrame:
     """Mean order minutes by seated guests, by party size, and by load for parties of one size."""
     curves = {
@@ -62,7 +71,8 @@ def by_time_class(orders: DataFrame) -> DataFrame:
 def by_time_of_day(orders: DataFrame) -> DataFrame:
     """Mean order seconds as a table of quarter hours, and of half hours, by weekday."""
     grains = {"quarter_hour": "quarter_hour", "half_hour": "half_hour"}
-    clocked = by_measure(orders, "grain", "clock", grains, "DOUBLE")
+    halved = orders.withColumn("half_hour", half_hour_of(F.col("quarter_hour")))
+    clocked = by_measure(halved, "grain", "clock", grains, "DOUBLE")
     return by_weekday(clocked, [*STORE, "grain", "clock"], "avg", "order_seconds")
 
 
@@ -81,7 +91,8 @@ def by_holiday_name(orders: DataFrame, holiday_days: DataFrame) -> DataFrame:
 
 def by_holiday_segment(orders: DataFrame, holiday_days: DataFrame, more_than: int = 15) -> DataFrame:
     """The load curves of ordinary days, busy holidays and other holidays. Holidays that are not listed drop."""
-    segment = "CASE WHEN holiday = 0 THEN 'non_holiday' WHEN busy THEN 'busy_holiday' WHEN NOT busy THEN 'other_holiday' END"
-    segmented = orders.join(holiday_days, "business_date", "left").withColumn("segment", F.expr(segment))
+    busy = F.col("busy")
+    segment = F.when(F.col("holiday") == 0, "non_holiday").when(busy, "busy_holiday").when(~busy, "other_holiday")
+    segmented = orders.join(holiday_days, "business_date", "left").withColumn("segment", segment)
     points = by_measure(segmented.where("segment IS NOT NULL"), "measure", "x", LOAD_MEASURES, "BIGINT")
     return _mean_minutes(points, ["segment", "measure", "x"], more_than)

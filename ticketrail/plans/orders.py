@@ -82,7 +82,8 @@ def time_orders(entrees: DataFrame, caps: OrderCaps = OrderCaps()) -> DataFrame:
     """
     load = [name for name in LOAD_COUNTS if name in entrees.columns]
     details = ["line_id", "station_name", "time_key", "holiday", "off_site", "party_size", "order_start_at"]
-    last = last_per_key(entrees.select(*ORDER, *details, "repaired_bump_at", *load), ORDER, finish_order("repaired_bump_at"))
+    narrow = entrees.select(*ORDER, *details, "repaired_bump_at", *load)
+    last = last_per_key(narrow, ORDER, finish_order("repaired_bump_at"))
     within_caps = f"order_seconds BETWEEN 0 AND {caps.minutes * 60} AND party_size <= {caps.party_size}"
     return (
         with_time_of_week(last)

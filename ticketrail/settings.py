@@ -9,9 +9,28 @@ from ticketrail.plans.stations import REPORT_QUARTER
 from ticketrail.sources.scope import ALL_DATES, ALL_STORES, Dates, Stores
 
 
+@dataclass(frozen=True)
+class StoredInputs:
+    """Folders that earlier jobs wrote, by the name of the output. A job starts from those given, as they are."""
+
+    items: str | None = None
+    filled_items: str | None = None
+    slot_load: str | None = None
+    slot_station_load: str | None = None
+    time_classes: str | None = None
+    orders: str | None = None
+    station_items: str | None = None
+    schedule: str | None = None
+    category_labor: str | None = None
+    cook_labor: str | None = None
+    order_features: str | None = None
+    order_time_model: str | None = None
+    quoted_wait_model: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Scope, thresholds and model effort.
+    """Scope, stored inputs, thresholds and model effort.
 
     `item_dates` limits the kitchen analyses and `station_dates` the station and efficiency reports. `seed` fixes
     samples, splits, clusterings and fits. `max_trees` caps the size of tree ensembles, so that a run takes minutes;
@@ -19,6 +38,7 @@ class Settings:
     """
 
     stores: Stores = ALL_STORES
+    inputs: StoredInputs = StoredInputs()
     item_dates: Dates = ALL_DATES
     station_dates: Dates = REPORT_QUARTER
     limits: ValidityLimits = ValidityLimits()

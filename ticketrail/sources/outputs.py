@@ -3,31 +3,28 @@
 import json
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketrail.sources.csv_format import WRITE_OPTIONS
 from ticketrail.sources.folders import Folder
 from ticketrail.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 quoting, with white space and microseconds kept, so that a CSV file gives back exactly what was written.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table with a declared schema, in its column order even where folders hold one of the columns."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Write one small document, such as the description of a model, to a folder of its own."""
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.mode("overwrite").text(path)
+    """Write one small document, such as the description of a model, to a new folder."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.text(path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -36,45 +33,48 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 class Outputs:
-    """An output folder with one subfolder per table or report.
+    """An output folder with one subfolder per table, report or model.
 
-    Without a path, a new folder is made under `spark.checkpoint.dir`. A path that overlaps the input is refused.
+    Per-store tables are kept current store by store. Reports and models are never replaced: each run adds a version,
+    named for the time it started. Without a path, a new folder is made under `spark.checkpoint.dir`. A path that
+    overlaps an input is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, input_dir: str) -> None:
+    def __init__(self, spark: SparkSession, path: str | None, *input_dirs: str) -> None:
         self.spark = spark
-        if path is None:
-            self.folder = shared_folder(spark).unique_child("ticketrail-output")
-        else:
-            self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path) if path else shared_folder(spark).unique_child("ticketrail-output")
+        self._version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        for input_dir in input_dirs if path else ():
             if self.folder.overlaps(Folder(spark, input_dir)):
                 raise ValueError(f"The output folder {path} overlaps the input folder {input_dir}.")
         log.info("Writing outputs to %s", self.folder.path)
 
-    def path(self, name: str) -> str:
-        """The folder of one output."""
-        return (self.folder / name).path
-
-    def write_by_store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write Parquet with one folder per store, and return the stored table.
+    def write_by_store(self, name: str, rows: DataFrame) -> None:
+        """Write Parquet with one folder per store. A store's earlier rows are replaced and other stores' are kept.
 
-        A store's earlier output is replaced and other stores are left alone. Rebalancing gives each small store one
-        file and spreads a large store over several tasks.
+        Rebalancing gives each small store one file and spreads a large store over several tasks.
         """
         writer = rows.hint("rebalance", "store_key").write.partitionBy("store_key")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), mode="overwrite")
-        return self.read(name, rows.schema)
+        writer.option("partitionOverwriteMode", "dynamic").parquet((self.folder / name).path, mode="overwrite")
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a chain-wide Parquet table, and return the stored table."""
-        rows.write.parquet(self.path(name), mode="overwrite")
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """`write_by_store`, and return the stored table."""
+        self.write_by_store(name, rows)
         return self.read(name, rows.schema)
 
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """Read a per-store table."""
+        return read_parquet(self.spark, (self.folder / name).path, schema)
+
     def write_csv(self, name: str, rows: DataFrame, order_by: Sequence[str | Column] = ()) -> None:
-        """Write CSV with a header. With `order_by`, the part files in name order hold the rows in that order."""
+        """Write a report as CSV with a header. With `order_by`, its part files hold the rows in that order."""
         ordered = rows.orderBy(*order_by) if order_by else rows
-        ordered.write.options(**CSV_OPTIONS).csv(self.path(name), mode="overwrite")
+        ordered.write.options(**WRITE_OPTIONS).csv(self.new_version(name))
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """Read a stored Parquet table with a declared schema."""
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+    def new_version(self, name: str) -> str:
+        """The folder for this run's version of a report or model."""
+        return (self.folder / name / self._version).path
+
+    def latest_version(self, name: str) -> str:
+        """The folder of the newest version of a report or model."""
+        return (self.folder / name / max((self.folder / name).children())).path

@@ -181,6 +181,9 @@ FILLED_ITEMS = _schema(
     seated_guests=BIGINT,
 )
 
+# Later jobs rebuild orders and tables from the stored items, which takes a few more columns.
+STORED_FILLED_ITEMS = extended(FILLED_ITEMS, time_key=INT, order_start_at=WALL_CLOCK, open_hour=INT, open_minute=INT)
+
 SLOT_LOAD = _schema(
     store_key=BIGINT,
     business_date=DATE,
@@ -220,9 +223,59 @@ TIMED_ORDERS = _schema(
     **_LOAD,
 )
 
-ORDER_STAFF = _schema(order_id=BIGINT, station_name=TEXT, store_key=BIGINT, business_date=DATE, staff=BIGINT)
+STATION_ITEMS = _schema(
+    line_id=BIGINT,
+    store_key=BIGINT,
+    business_date=DATE,
+    full_hour=INT,
+    holiday=INT,
+    check_num=BIGINT,
+    product_key=BIGINT,
+    station_name=TEXT,
+    sent_time=INT,
+    ticket_time=BIGINT,
+    cook_time=BIGINT,
+    order_time=BIGINT,
+    items_at_station=BIGINT,
+    total_items=BIGINT,
+)
+
+SCHEDULE = _schema(
+    shift_id=BIGINT,
+    business_date=DATE,
+    store_key=BIGINT,
+    employee_key=BIGINT,
+    employee_num=BIGINT,
+    shift_name=TEXT,
+    job_name=TEXT,
+    labor_category=TEXT,
+    location_name=TEXT,
+    schedule_start=WALL_CLOCK,
+    schedule_end=WALL_CLOCK,
+    start_hour=INT,
+    end_hour=INT,
+)
+
+CATEGORY_LABOR = _schema(
+    store_key=BIGINT,
+    business_date=DATE,
+    labor_category=TEXT,
+    hour_label=TEXT,
+    labor_hour=INT,
+    labor_hours=DecimalType(9, 2),
+)
 
-# The written table has one more column for each labor variable.
+COOK_LABOR = _schema(
+    store_key=BIGINT,
+    business_date=DATE,
+    labor_hour=INT,
+    employee_key=BIGINT,
+    job_name=TEXT,
+    labor_category=TEXT,
+    labor_minutes=INT,
+)
+
+# The stored table also has the order minute and a column for each labor variable.
 ORDER_FEATURES = _schema(
     order_id=BIGINT,
     store_key=BIGINT,
@@ -251,17 +304,8 @@ SCORED_ORDERS = _schema(
     order_id=BIGINT, store_key=BIGINT, period=TEXT, total_items=BIGINT, order_seconds=BIGINT, predicted_seconds=DOUBLE
 )
 
-SCENARIOS = _schema(
-    store_key=BIGINT,
-    day_of_week=INT,
-    quarter_hour=DOUBLE,
-    off_site_orders=INT,
-    order_size=INT,
-    off_site_items=INT,
-    observed_orders=BIGINT,
-    observed_minutes=DOUBLE,
-    predicted_minutes=DOUBLE,
-)
+# What every per-store table has.
+STORE_KEY = _schema(store_key=BIGINT)
 
 
 class SchemaError(ValueError):

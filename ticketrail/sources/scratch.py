@@ -1,12 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketrail.sources.folders import Folder
+from ticketrail.sources.folders import Folder, OwnFolder
+
+_application_folders: dict[str, OwnFolder] = {}
+_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -39,9 +43,22 @@ def materialize(rows: DataFrame, label: str, within: Folder | None = None) -> Da
     `within` does.
     """
     spark = rows.sparkSession
-    if within is None:
-        within = shared_folder(spark).create_child("ticketrail")
-        within.discard_at_exit()
-    path = within.unique_child(label).path
+    path = (within or _application_folder(spark)).unique_child(label).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Free the space that earlier jobs of a long-lived session took. Their unread results cannot be used after this."""
+    with _lock:
+        if spark.sparkContext.applicationId in _application_folders:
+            _application_folders.pop(spark.sparkContext.applicationId).discard()
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = shared_folder(spark).create_child("ticketrail")
+            _application_folders[application].discard_at_exit()
+        return _application_folders[application]

@@ -1,12 +1,16 @@
-"""The warehouse: a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""The warehouse: a folder with one file or folder per table, named `<table>.parquet` or `<table>.csv`."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ticketrail.sources.csv_format import read_csv
 from ticketrail.sources.folders import Folder
+from ticketrail.sources.outputs import read_parquet
 from ticketrail.sources.schemas import WAREHOUSE_TABLES, SchemaError, schema_problems
 from ticketrail.sources.scope import ALL_DATES, ALL_STORES, Dates, Stores
 
@@ -27,16 +31,20 @@ class Warehouse:
         Fact tables carry a date key instead of a date. They are cut to the span of the chosen dates' keys, which
         lets Parquet skip files; joining them to the calendar then makes the choice exact.
         """
-        limited = Warehouse(self.spark, self.root, self.stores, dates)
+        limited = replace(self, dates=dates, date_keys=None)
         if dates == ALL_DATES:
             return limited
         least, greatest = limited.table("calendar_days").agg(F.min("date_key"), F.max("date_key")).first()
-        return Warehouse(self.spark, self.root, self.stores, dates, (least, greatest))
+        return replace(limited, date_keys=(least, greatest))
 
     def table(self, name: str, more_paths: Sequence[str] = ()) -> DataFrame:
         """One table, stacked with any further files of the same layout."""
         schema = WAREHOUSE_TABLES[name]
-        rows = self.spark.read.schema(schema).parquet(self.location(name).path, *more_paths)
+        parts = [
+            (read_csv if _is_csv(path) else read_parquet)(self.spark, path, schema)
+            for path in (self.location(name).path, *more_paths)
+        ]
+        rows = reduce(DataFrame.unionByName, parts)
         if self.stores != ALL_STORES and "store_key" in schema.names:
             rows = rows.where(self.stores.condition())
         if self.dates != ALL_DATES and "business_date" in schema.names:
@@ -50,18 +58,28 @@ class Warehouse:
         return self.table(name).join(self.table("calendar_days").select("date_key", "business_date"), "date_key")
 
     def location(self, name: str) -> Folder:
-        """Where a table lies."""
-        return Folder(self.spark, self.root) / f"{name}.parquet"
+        """Where a table lies. Parquet is preferred, since CSV can be neither split nor skipped."""
+        parquet, csv = (Folder(self.spark, self.root) / f"{name}.{extension}" for extension in ("parquet", "csv"))
+        return csv if not parquet.exists() and csv.exists() else parquet
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise a `SchemaError` that lists everything in which the files differ from the declared schemas."""
         problems = []
         for name in names:
             location = self.location(name)
-            if location.exists():
-                found = self.spark.read.parquet(location.path).schema
-                problems += [f"{name}.{problem}" for problem in schema_problems(WAREHOUSE_TABLES[name], found)]
-            else:
+            if not location.exists():
                 problems.append(f"{name} is missing")
+                continue
+            declared = WAREHOUSE_TABLES[name]
+            if _is_csv(location.path):
+                header = self.spark.read.csv(location.path, header=True).columns
+                found = StructType([field for field in declared if field.name in header])
+            else:
+                found = self.spark.read.parquet(location.path).schema
+            problems += [f"{name}.{problem}" for problem in schema_problems(declared, found)]
         if problems:
             raise SchemaError(f"The tables in {self.root} cannot be used: {'; '.join(problems)}.")
+
+
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(".csv")

@@ -46,15 +46,12 @@ class StoredTable:
             if not self._is_applied(batch) and (copy / "_complete").exists():
                 self._publish(copy, batch)
 
-    def merge(
-        self, batch: str, changes: Callable[[], DataFrame], combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that the changes touch by `combine(stored rows, changes)`, unless already done."""
+    def merge(self, batch: str, changes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the changes touch by `update` of their rows, unless the batch is applied."""
         self.recover()
         if self._is_applied(batch):
             return
-        new_rows = changes()
-        merged = combine(self.read().where(among_dates_of(new_rows, self.partition)), new_rows)
+        merged = update(self.read().where(among_dates_of(changes, self.partition)))
         attempt = (self.folder / "pending").create_child(batch)
         merged.select(*self.schema.names).write.parquet((attempt / "rows").path)
         (attempt / "rows").mark("_complete")
