@@ -1,9 +1,11 @@
 """Boosted trees and random forests, fitted by MLlib on the rows of all stores together."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +18,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.concurrency import side_by_side
+from ticketrail.concurrency import MAX_CONCURRENT_JOBS, side_by_side
 from ticketrail.models.task import Task
 from ticketrail.operators.grouping import stack
 from ticketrail.sources.outputs import read_json, write_json
@@ -118,27 +120,43 @@ def fit_trees(rows: DataFrame, task: Task, ensemble: Boosting | Forest, seed: in
 def predict_across_folds(
     rows: DataFrame, task: Task, boosting: Boosting, leaf_sizes: Sequence[int], folds: int, seed: int
 ) -> DataFrame:
-    """Each row once per `min_leaf`, predicted by the model of that leaf size that was fitted without its `fold`.
-
-    A model whose leaves all turn out large enough for the next size is that size's model too, so on large data,
-    where small leaves are rare, most of the grid needs no fit of its own.
-    """
+    """Each row once per `min_leaf`, predicted by the model of that leaf size that was fitted without its `fold`."""
+    turns = threading.Semaphore(MAX_CONCURRENT_JOBS)
 
     def predict_fold(fold: int) -> DataFrame:
-        held_out = _assembled(rows.where(f"fold = {fold}"), task.inputs).select("fold", task.target, _FEATURES)
         with _training_set(rows.where(f"fold <> {fold}"), task) as training:
-            smallest_leaf = 0
-            for size in sorted(leaf_sizes):
-                if smallest_leaf < size:
-                    model = _fit(training, task, replace(boosting, min_leaf=size), seed)
-                    smallest_leaf = _smallest_leaf(model, training)
-                    held_out = _predicted(model, held_out.drop("predicted_seconds"))
-                held_out = held_out.withColumn(str(size), F.col("predicted_seconds"))
-        sizes = [f"`{size}`" for size in leaf_sizes]
-        return held_out.unpivot(["fold", task.target], sizes, "min_leaf", "predicted_seconds")
-
-    predictions = side_by_side(rows.sparkSession, *[lambda fold=fold: predict_fold(fold) for fold in range(folds)])
-    return stack(predictions).withColumn("min_leaf", F.col("min_leaf").cast("int"))
+
+            def fit(size: int) -> TreeModel:
+                with turns:
+                    return _fit(training, task, replace(boosting, min_leaf=size), seed)
+
+            models = _fit_each_size(rows.sparkSession, fit, training, sorted(leaf_sizes))
+        held_out = _assembled(rows.where(f"fold = {fold}"), task.inputs).select("fold", task.target, _FEATURES)
+        for size, model in models.items():
+            held_out = _predicted(model, held_out).withColumnRenamed("predicted_seconds", f"leaf_{size}")
+        by_size = {str(size): f"leaf_{size}" for size in models}
+        return by_measure(held_out, "min_leaf", "predicted_seconds", by_size, "DOUBLE")
+
+    predictions = stack(side_by_side(rows.sparkSession, *[partial(predict_fold, fold) for fold in range(folds)]))
+    return predictions.selectExpr("CAST(min_leaf AS INT) AS min_leaf", "fold", task.target, "predicted_seconds")
+
+
+def _fit_each_size(
+    spark: SparkSession, fit: Callable[[int], TreeModel], training: DataFrame | None, sizes: list[int]
+) -> dict[int, TreeModel]:
+    """A model for each of the ascending leaf sizes.
+
+    A model whose leaves all turn out large enough for a greater size is that size's model too. So on large data,
+    where small leaves are rare, most of the grid needs no fit of its own.
+    """
+    if len(sizes) <= 1:
+        return {size: fit(size) for size in sizes}
+    model = fit(sizes[0])
+    smallest_leaf = _smallest_leaf(model, training)
+    rest = [size for size in sizes[1:] if size > smallest_leaf]
+    halves = rest[: len(rest) // 2], rest[len(rest) // 2 :]
+    lower, upper = side_by_side(spark, *[partial(_fit_each_size, spark, fit, training, half) for half in halves])
+    return {**dict.fromkeys(sizes, model), **lower, **upper}
 
 
 def _assembled(rows: DataFrame, inputs: Mapping[str, str | None]) -> DataFrame:

@@ -4,7 +4,7 @@ An interval adds its weight where it starts and takes it away where it ends, so
 the amount open. `count_open` does this for exact timestamps, and `levels_at` on a coarse grid of ticks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from ticketrail.operators.grouping import aggregate, stack
 from ticketrail.sources.scratch import materialize
 
-# How many rows of one key a single task should have to put in order.
-ROWS_PER_SLICE = 50_000
+# A key with more rows than this is crowded: too large to leave to a single task.
+CROWDED_ROWS = 50_000
 
-# Rows bunch up at meal times, so slices are sized as if all of a key's rows fell within this many seconds.
-_BUSY_SECONDS = 3600
+# Crowded keys are cut into at most this many slices per shuffle partition, enough for hashing to even them out.
+_SLICES_PER_PARTITION = 8
+
+# Events at the same instant take turns. A probe sees the changes of the turn before its own, but not the one after.
+_PROBE_TURN = 1
 
 
 @dataclass(frozen=True)
@@ -29,12 +32,9 @@ class Count:
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and how finely to slice their time, or None if there is none."""
-    crowded = aggregate(rows, keys, size="count(*)").where(f"size > {ROWS_PER_SLICE}")
-    if crowded.isEmpty():
-        return None
-    seconds = f"greatest({_BUSY_SECONDS}L * {ROWS_PER_SLICE} div size, 1) AS _slice_seconds"
-    return materialize(crowded.selectExpr(*keys, seconds), "crowded-keys")
+    """The keys with too many rows for one task and their `size`, or None if there is none."""
+    crowded = aggregate(rows, keys, size="count(*)").where(f"size > {CROWDED_ROWS}")
+    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
 
 def count_open(
@@ -53,68 +53,66 @@ def count_open(
     An interval is open from its start, if `include_start`, or from just after it, until just before its end. Null
     timestamps and reversed intervals match nothing.
 
-    Each key is summed by one task, except the `crowded` ones that `crowded_keys` found. Their time is cut into slices
-    that are summed independently, each starting from the balance of the slices before it.
+    Each key is summed by one task, except the `crowded` ones that `crowded_keys` found. Their events are cut into
+    equally large slices of time that are summed independently, each from the balance of the slices before it.
     """
-    start, end = bounds
     details = list(dict.fromkeys(name for count in counts.values() for name in count.same))
-    weights = {weight: f"_change{place}" for place, weight in enumerate({count.weight: 0 for count in counts.values()})}
-    payload = ", ".join(name for name in probes.columns if name not in (*keys, *details))
-
-    def edge(moment: str, turn: int, sign: int) -> str:
-        changes = ", ".join(f"'{change}', {sign}L * ({weight})" for weight, change in weights.items())
-        return f"named_struct('_at', {moment}, '_turn', {turn}, {changes})"
+    place = [*keys, *details]
+    weights = {weight: f"_change{n}" for n, weight in enumerate(dict.fromkeys(c.weight for c in counts.values()))}
+    changes = {name: weights[count.weight] for name, count in counts.items()}
 
-    # `_turn` orders what happens at the same instant: a probe, on turn 1, sees turn 0 but not turn 2.
-    edges = f"inline(if({start} < {end}, array({edge(start, 0 if include_start else 2, 1)}, {edge(end, 0, -1)}), NULL))"
-    questions = probes.selectExpr(*keys, *details, f"{at} AS _at", "1 AS _turn", f"struct({payload}) AS _probe")
-    timeline = stack([questions, intervals.selectExpr(*keys, *details, edges)])
+    payload = ", ".join(name for name in probes.columns if name not in place)
+    questions = probes.selectExpr(*place, f"{at} AS _at", f"{_PROBE_TURN} AS _turn", f"struct({payload}) AS _probe")
+    edges = intervals.selectExpr(*place, _edges(*bounds, weights, include_start))
+    timeline, partition = stack([questions, edges]), list(keys)
 
-    changes = {name: weights[count.weight] for name, count in counts.items()}
-    partition = list(keys)
     if crowded is not None:
-        timeline = _with_opening_balances(timeline, crowded, keys, counts, changes)
+        dense_questions, dense_edges = (rows.join(crowded, list(keys), "left_semi") for rows in (questions, edges))
+        net_edges = aggregate(dense_edges, [*place, "_at", "_turn"], **{c: f"sum({c})" for c in weights.values()})
+        slices = _in_slices(stack([dense_questions, net_edges]), keys, details, crowded)
+        balances = _opening_balances(slices, keys, counts, changes)
+        timeline = stack([timeline.join(crowded, list(keys), "left_anti"), slices, *balances])
         changes = {name: f"coalesce({change}, {name})" for name, change in changes.items()}
         partition.append("_slice")
 
     def running_sum(name: str) -> Column:
         ordered = Window.partitionBy(*partition, *counts[name].same).orderBy("_at", "_turn")
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.expr(f"sum({changes[name]})").over(so_far)
+        return F.expr(f"sum({changes[name]})").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     summed = timeline.repartition(*partition).withColumns({name: running_sum(name) for name in counts})
-    return summed.where("_turn = 1").selectExpr(
-        *keys, *details, "_probe.*", *[f"coalesce({name}, 0) AS {name}" for name in counts]
-    )
+    answers = [f"coalesce({name}, 0) AS {name}" for name in counts]
+    return summed.where(f"_turn = {_PROBE_TURN}").selectExpr(*place, "_probe.*", *answers)
 
 
-def _with_opening_balances(
-    timeline: DataFrame,
-    crowded: DataFrame,
-    keys: Sequence[str],
-    counts: Mapping[str, Count],
-    changes: Mapping[str, str],
-) -> DataFrame:
-    """Number the slices, and add rows with what is open when each begins. Having no timestamp, those sort first."""
+def _edges(start: str, end: str, weights: Mapping[str, str], include_start: bool) -> str:
+    """SQL that turns an interval into the two rows that add and remove its weights."""
+
+    def edge(moment: str, turn: int, sign: int) -> str:
+        changes = ", ".join(f"'{change}', {sign}L * ({weight})" for weight, change in weights.items())
+        return f"named_struct('_at', {moment}, '_turn', {turn}, {changes})"
+
+    opening = edge(start, _PROBE_TURN - 1 if include_start else _PROBE_TURN + 1, 1)
+    return f"inline(if({start} < {end}, array({opening}, {edge(end, _PROBE_TURN - 1, -1)}), NULL))"
+
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        numbered = "unix_timestamp(_at) div _slice_seconds AS _slice"
-        return rows.join(crowded, list(keys), "left").selectExpr(*timeline.columns, numbered)
+def _in_slices(events: DataFrame, keys: Sequence[str], details: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Store the events with a `_slice` that rises with time. Even the probes of a single instant are spread out."""
+    wanted = crowded.selectExpr(f"sum(size) * {_SLICES_PER_PARTITION} div {CROWDED_ROWS}").first()[0]
+    most = _SLICES_PER_PARTITION * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = events.repartitionByRange(min(wanted, most), *keys, "_at", "_turn", F.xxhash64(*details, "_probe"))
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "time-slices")
 
-    levels = list(dict.fromkeys(count.same for count in counts.values()))
-    finest = [*keys, *dict.fromkeys(name for same in levels for name in same), "_slice"]
-    sums = {name: f"sum({change})" for name, change in changes.items()}
-    of_crowded_keys = sliced(timeline.join(crowded, list(keys), "left_semi")).where("_slice IS NOT NULL")
-    net = materialize(aggregate(of_crowded_keys, finest, **sums), "slice-changes")
 
-    balances = []
-    for same in levels:
+def _opening_balances(
+    slices: DataFrame, keys: Sequence[str], counts: Mapping[str, Count], changes: Mapping[str, str]
+) -> Iterator[DataFrame]:
+    """Rows with what is open when each slice begins. Having no timestamp, they sort first in their slice."""
+    for same in dict.fromkeys(count.same for count in counts.values()):
         names = [name for name, count in counts.items() if count.same == same]
         earlier = Window.partitionBy(*keys, *same).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        per_slice = aggregate(net, [*keys, *same, "_slice"], **{name: f"sum({name})" for name in names})
+        per_slice = aggregate(slices, [*keys, *same, "_slice"], **{name: f"sum({changes[name]})" for name in names})
         carried = per_slice.withColumns({name: F.sum(name).over(earlier) for name in names})
-        balances.append(carried.where(" OR ".join(f"{name} <> 0" for name in names)))
-    return stack([sliced(timeline), *balances])
+        yield carried.where(" OR ".join(f"{name} <> 0" for name in names))
 
 
 def tick_changes(

@@ -24,6 +24,7 @@ SLOT_LOAD_VARIABLES = [f"slot_{name}" for name in LOAD_COUNTS]
 
 CATEGORY_PREFIX = "category:"
 STATION_PREFIX = "station:"
+MAX_LABOR_VARIABLES = 2000
 
 # The labor categories that the quoted-wait models may use.
 QUOTING_CATEGORIES = (
@@ -94,7 +95,10 @@ def labor_entries(categories: DataFrame, stations: DataFrame) -> DataFrame:
 
 def find_labor_variables(entries: DataFrame) -> dict[str, str]:
     """The column of each variable that occurs. There is one per labor category and station name of the chain."""
-    return labor_columns(row["variable"] for row in entries.select("variable").distinct().collect())
+    found = entries.select("variable").distinct().limit(MAX_LABOR_VARIABLES + 1).collect()
+    if len(found) > MAX_LABOR_VARIABLES:
+        raise ValueError(f"Over {MAX_LABOR_VARIABLES} labor categories and stations are too many for a column each.")
+    return labor_columns(row["variable"] for row in found)
 
 
 def quoting_variables(variables: Mapping[str, str]) -> dict[str, str]:
