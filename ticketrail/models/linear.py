@@ -21,6 +21,9 @@ from ticketrail.models.design import Design
 from ticketrail.models.solvers import DEPENDENCE, independent_columns, minimize_quadratic
 from ticketrail.operators.grouping import each_key
 
+# A search leans slightly toward where it started, so it is repeated from its own result.
+_REFINEMENTS = 3
+
 _DOUBLES = pa.list_(pa.float64())
 _MODEL = "store_key bigint, n_rows bigint, weights array<double>"
 
@@ -189,7 +192,8 @@ def _lasso_path(factor: np.ndarray, alphas: Iterable[float]) -> Iterator[np.ndar
             yield _solve(factor, independent_columns(factor, [0, *varying]))
             continue
         penalty = np.full(len(varying), alpha * _count(factor))
-        slopes = minimize_quadratic(curvature, centered.T @ (centered @ slopes - target), slopes, penalty)
+        for _ in range(_REFINEMENTS):
+            slopes = minimize_quadratic(curvature, centered.T @ (centered @ slopes - target), slopes, penalty)
         weights = np.zeros(factor.shape[1] - 1)
         weights[varying] = slopes
         weights[0] = (factor[0, -1] - factor[0, varying] @ slopes) / factor[0, 0]

@@ -8,7 +8,7 @@ import numpy as np
 DEPENDENCE = 1e-9
 
 # Added to a unit diagonal, so that collinear terms leave a system solvable.
-_JITTER = 1e-11
+_JITTER = 1e-13
 
 
 def independent_columns(matrix: np.ndarray, candidates: Iterable[int]) -> list[int]:

@@ -44,7 +44,8 @@ def materialize(rows: DataFrame, label: str, within: Folder | None = None) -> Da
     """
     spark = rows.sparkSession
     path = (within or _application_folder(spark)).unique_child(label).path
-    rows.write.parquet(path)
+    # Dictionary encoding could make a table look a hundred times smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
