@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.flows.labor import Labor
+from ticketrail.keys import WAREHOUSE_CHECK
+from ticketrail.operators.intervals import crowded_keys
 from ticketrail.plans import efficiency, stations
 from ticketrail.sources.schemas import STATION_ITEMS
 from ticketrail.sources.scratch import materialize
+from ticketrail.sources.warehouse import Warehouse
 
 
 class Stations(Flow):
@@ -21,9 +24,14 @@ class Stations(Flow):
     @built_once
     def entrees(self) -> DataFrame:
         """The guests' entrées at cooking stations."""
-        tables = self.warehouse.between(self.settings.station_dates)
         names = ("kitchen_lines", "guest_checks", "employee_meals", "calendar_days")
-        return stations.guest_entrees(*map(tables.table, names))
+        return stations.guest_entrees(*map(self._within_dates.table, names))
+
+    @built_once
+    def ranked_entrees(self) -> DataFrame:
+        """The entrées with their ranks within the order."""
+        huge_checks = crowded_keys(self._within_dates.table("kitchen_lines"), WAREHOUSE_CHECK)
+        return stations.with_ranks(self.entrees, has_huge_checks=huge_checks is not None)
 
     @built_once
     def cooking(self) -> DataFrame:
@@ -52,3 +60,7 @@ class Stations(Flow):
         """The counted entrées with both kinds of labor."""
         items, hours = side_by_side(self.spark, lambda: self.with_station_labor, lambda: self.labor.service_hours)
         return efficiency.with_service_hours(items, hours)
+
+    @built_once
+    def _within_dates(self) -> Warehouse:
+        return self.warehouse.between(self.settings.station_dates)

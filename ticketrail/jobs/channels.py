@@ -11,6 +11,7 @@ from ticketrail.plans import channel_trends as trends
 from ticketrail.settings import DEFAULTS, Settings
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.scope import Dates
+from ticketrail.sources.scratch import materialize
 from ticketrail.sources.warehouse import Warehouse
 
 
@@ -69,7 +70,8 @@ def off_premise_share_report(
     """
     outputs = Outputs(spark, output_dir, data_dir)
     totals = trends.channel_totals(_daily_orders(spark, data_dir, settings, more_files))
-    shares, mix = trends.off_premise_shares(totals), trends.monthly_means(totals, STORE)
+    shares = materialize(trends.off_premise_shares(totals), "off-premise-shares")
+    mix = trends.monthly_means(totals, STORE)
     side_by_side(
         spark,
         lambda: outputs.write_csv("off_premise_share", shares, [F.desc_nulls_last("order_share"), *STORE]),

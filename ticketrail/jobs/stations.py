@@ -16,7 +16,7 @@ from ticketrail.sources.scratch import materialize
 
 def station_item_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select the guests' entrées at cooking stations, with their clock, durations and ranks within the order."""
-    return stations.with_ranks(Stations.open(spark, data_dir, settings).entrees).select(
+    return Stations.open(spark, data_dir, settings).ranked_entrees.select(
         "line_id",
         *CHECK,
         "product_key",

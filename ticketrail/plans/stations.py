@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions import clock
@@ -13,6 +13,7 @@ from ticketrail.keys import CHECK, DAY, WAREHOUSE_CHECK
 from ticketrail.operators.grouping import aggregate, in_segments
 from ticketrail.operators.intervals import Count, count_open, crowded_keys
 from ticketrail.operators.quantiles import quantile_of_each
+from ticketrail.operators.ranking import row_numbers, row_numbers_in_slices
 from ticketrail.plans.items import extract_items
 from ticketrail.sources.scope import Dates
 from ticketrail.sources.scratch import materialize
@@ -57,16 +58,12 @@ def guest_entrees(lines: DataFrame, checks: DataFrame, meals: DataFrame, calenda
     )
 
 
-def with_ranks(entrees: DataFrame) -> DataFrame:
+def with_ranks(entrees: DataFrame, has_huge_checks: bool) -> DataFrame:
     """Rank the items of one product in an order, slowest first: across its stations, and at each station."""
     dish = [*CHECK, "product_key", "start_minute"]
     slowest_first = [F.desc_nulls_last("ticket_time"), "line_id"]
-    return entrees.withColumns(
-        {
-            "slowest_rank": F.row_number().over(Window.partitionBy(*dish).orderBy(*slowest_first)),
-            "repeat_rank": F.row_number().over(Window.partitionBy(*dish, "station_name").orderBy(*slowest_first)),
-        }
-    )
+    number = row_numbers_in_slices if has_huge_checks else row_numbers
+    return number(entrees, dish, slowest_first, {"slowest_rank": [], "repeat_rank": ["station_name"]})
 
 
 def count_items_cooking(entrees: DataFrame, keep_idle: bool = False) -> DataFrame:
