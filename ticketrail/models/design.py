@@ -56,12 +56,11 @@ class Design:
 
     def score(self, rows: DataFrame, models: DataFrame, result: str) -> DataFrame:
         """Join each row to its store's model and add the sum of its terms under the model's `weights`."""
-        shared = ["weights[0]", *[f"weights[{at}] * {name}" for at, name in enumerate(self.plain.values(), start=1)]]
+        total = _weighted_sum(["1", *self.plain.values()], "0")
         if self.classes:
-            first = f"{len(shared)} + time_class * {len(self._class_terms)}"
-            own = [f"weights[{first} + {at}] * {term}" for at, term in enumerate(self._class_terms.values())]
-            shared.append(f"coalesce({' + '.join(own)}, 0)")
-        return rows.join(models, STORE).selectExpr("*", f"{' + '.join(shared)} AS {result}")
+            first = f"{1 + len(self.plain)} + time_class * {len(self._class_terms)}"
+            total += f" + coalesce({_weighted_sum(list(self._class_terms.values()), first)}, 0)"
+        return rows.join(models, STORE).selectExpr("*", f"{total} AS {result}")
 
     def by_term(self, models: DataFrame, rows: DataFrame) -> DataFrame:
         """Repeat each store's model per `term`, with its `place`, leaving out classes that its `rows` never have."""
@@ -72,3 +71,12 @@ class Design:
         present = rows.groupBy(*STORE).agg(F.collect_set("time_class").alias("classes"))
         occurs = f"place < {first} OR array_contains(classes, (place - {first}) div {len(self._class_terms)})"
         return listed.join(present, STORE).where(occurs).drop("classes")
+
+
+def _weighted_sum(terms: Sequence[str], first: str) -> str:
+    """SQL for the terms times the `weights` from position `first` on.
+
+    Written out term by term, the sum would compile to a method too long for the JVM to optimize.
+    """
+    products = f"zip_with(array({', '.join(terms)}), slice(weights, {first} + 1, {len(terms)}), (x, w) -> x * w)"
+    return f"aggregate({products}, 0D, (total, product) -> total + product)"
