@@ -34,6 +34,13 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.createNewFile(path)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder a name that is still free."""
+        file_system, path = (self / name)._resolve()
+        target = self / new_name
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the folders are the same or one lies inside the other."""
         mine, theirs = self.uri().rstrip("/") + "/", other.uri().rstrip("/") + "/"
