@@ -1,7 +1,11 @@
-"""The tables of a corpus folder, each a Parquet file or folder named for the table."""
+"""A corpus folder: its tables, each a Parquet file or folder named for the table, and the classifiers they teach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketrail.llm.language import LanguageClassifier, fit_language_classifier
+from ticketrail.llm.toxicity.model import ToxicityModel
+from ticketrail.llm.toxicity.training import fit_toxicity_model
 from ticketrail.sources.folders import Folder
 
 TABLE_COLUMNS = {
@@ -15,3 +19,28 @@ TABLE_COLUMNS = {
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """Read one of the tables in `TABLE_COLUMNS`."""
     return spark.read.parquet((Folder(spark, corpus_dir) / f"{name}.parquet").path).select(*TABLE_COLUMNS[name])
+
+
+def is_language_holdout() -> Column:
+    """The quarter of the documents from which the language classifier never learns."""
+    return _fold(4).eqNullSafe(2)
+
+
+def is_toxicity_holdout() -> Column:
+    """The fifth of the documents from which the toxicity model never learns."""
+    return _fold(5).eqNullSafe(0)
+
+
+def language_classifier(spark: SparkSession, corpus_dir: str) -> LanguageClassifier:
+    """Learn the languages of the documents outside the holdout."""
+    return fit_language_classifier(read_table(spark, corpus_dir, "documents").where(~is_language_holdout()))
+
+
+def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
+    """Learn toxicity from the labels outside the holdout."""
+    labels = read_table(spark, corpus_dir, "labels").where(~is_toxicity_holdout())
+    return fit_toxicity_model(read_table(spark, corpus_dir, "documents"), labels)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.llm import corpus
 from ticketrail.llm.corpus import read_table
+from ticketrail.llm.decontamination.leaks import find_leaks
+from ticketrail.llm.language import identify_languages
+from ticketrail.llm.likelihood.model import fit_masked_model, score_likelihood
 from ticketrail.llm.packing import pack_documents
 from ticketrail.llm.sharding import assign_shards, equal_shards, rendezvous_shard
+from ticketrail.llm.similarity.classes import similarity_classes
+from ticketrail.llm.toxicity.model import score_toxicity
 from ticketrail.llm.warc.captures import assemble_captures, field_value, resolve_revisits
 from ticketrail.llm.warc.reader import read_warc
 from ticketrail.llm.warc.writer import PAGE_ID_FIELD, write_warc
@@ -51,6 +57,46 @@ def archived_pages(spark: SparkSession, corpus_dir: str, output_dir: str | None
     )
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict. Those that are `held_out` show how the model does on new texts."""
+    docs = read_table(spark, corpus_dir, "documents")
+    scored = score_toxicity(docs, corpus.toxicity_model(spark, corpus_dir))
+    return scored.select("doc_id", corpus.is_toxicity_holdout().alias("held_out"), "score", "predicted")
+
+
+def likelihood_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood and pseudo-perplexity under a model trained on all documents."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return score_likelihood(docs, fit_masked_model(docs)).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and the item and place of its closest match."""
+    docs = read_table(spark, corpus_dir, "documents")
+    found = find_leaks(docs.select("doc_id", "text"), read_table(spark, corpus_dir, "benchmark"))
+    similarity = F.array_max("leaks.similarity")
+    closest = F.get("leaks", F.array_position("leaks.similarity", similarity).cast("int") - 1)
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+        *(closest[name].alias(name) for name in ("item_id", "first_word", "n_words")),
+    )
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's predicted language. Those that are `held_out` show how the classifier does on new texts."""
+    docs = read_table(spark, corpus_dir, "documents")
+    identified = identify_languages(docs, corpus.language_classifier(spark, corpus_dir))
+    return identified.select("doc_id", corpus.is_language_holdout().alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's class of copies and near copies, and its number of links."""
+    return similarity_classes(read_table(spark, corpus_dir, "documents"))
+
+
 def packed_batches(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's sequences, each with its length bucket, its batch and its slot in the batch."""
     return pack_documents(read_table(spark, corpus_dir, "documents"))
