@@ -15,7 +15,7 @@ from ticketrail.llm.support.words import Words
 from ticketrail.llm.toxicity.network import AttentiveGru, sigmoid
 
 TOXIC_SCORE = 0.5
-GRAM_SIZES = range(3, 6)
+GRAM_SIZES = range(4, 8)
 BATCH_WINDOWS = 384
 CHUNK_BYTES = 1 << 20
 
@@ -47,8 +47,7 @@ class Lexicon:
         slots = 2 * owners + (np.arange(len(owners)) >= len(words))
         rows = positions_in(feature_keys(hashes), vocabulary)
         known = np.flatnonzero(rows >= 0)
-        shares = 1 / np.sqrt(np.bincount(slots))
-        return cls(len(words), slots[known], rows[known], shares[slots[known]])
+        return cls(len(words), slots[known], rows[known], 1 / np.sqrt(np.bincount(slots)[slots[known]]))
 
     def pool(self, values: np.ndarray) -> np.ndarray:
         """From one value per embedding row, one value per word and input."""

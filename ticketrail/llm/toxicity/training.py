@@ -25,6 +25,9 @@ from ticketrail.sources.scratch import materialize, workspace
 
 # A feature's evidence starts as if it had been seen in this many ordinary documents.
 PRIOR_DOCUMENTS = 4
+# Among tens of thousands of features, a few reach this log-likelihood ratio by chance. It counts as no evidence.
+CHANCE_LEVEL = 7.0
+CLEAN_PER_TOXIC = 3
 UNTRAINED_LOGIT = -30.0
 
 
@@ -116,10 +119,14 @@ def _weigh_features(sample: DataFrame, training: ToxicityTraining) -> tuple[np.n
     counted = sample.mapInArrow(count, "feature long, toxic long, total long").groupBy("feature")
     counts = counted.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, total = F.col("toxic"), F.col("total")
-    surprise = F.abs(toxic - total * base_rate) / F.sqrt(total)
+    surprise = sum(
+        F.when(seen > 0, seen * F.log(seen / (total * expected))).otherwise(0)
+        for seen, expected in ((toxic, base_rate), (total - toxic, 1 - base_rate))
+    )
     telling = counts.where(total >= training.min_documents).orderBy(surprise.desc(), "feature")
     rate = (toxic + PRIOR_DOCUMENTS * base_rate) / (total + PRIOR_DOCUMENTS)
-    evidence = F.log(rate / (1 - rate) * (1 - base_rate) / base_rate)
+    log_odds = F.log(rate / (1 - rate) * (1 - base_rate) / base_rate)
+    evidence = F.when((log_odds > 0) & (surprise > CHANCE_LEVEL), log_odds * (1 - CHANCE_LEVEL / surprise)).otherwise(0)
     table = telling.limit(training.max_features).select("feature", evidence.alias("evidence")).toArrow()
     return table["feature"].to_numpy(), table["evidence"].to_numpy()
 
@@ -147,7 +154,7 @@ def _train(
     """Move the network by Adam, and the embeddings by plain descent, under which rare features hardly move."""
     windows = Windows.of(clean + toxic, model.window, model.stride)
     optimizer = Adam(model.network.weights)
-    labels = np.arange(training.batch) % 2
+    labels = (np.arange(training.batch) % (1 + CLEAN_PER_TOXIC) == 0).astype(int)
     for step in range(training.steps):
         pace = min(1.0, 2 * (1 - step / training.steps))
         ids = windows.ids(random.integers(labels * len(clean), len(clean) + labels * len(toxic)))
