@@ -51,10 +51,11 @@ class SpotSigs:
         any content word has the hash of all of it as its one signature. Null counts as empty.
         """
         whole = F.coalesce(text, F.lit(""))
+        of_whole = F.array(F.xxhash64(F.lit(" "), whole))
 
         def of_words(words: Column) -> Column:
             def of_content(content: Column) -> Column:
-                return F.when(F.size(content) > 0, self._spots(words, content)).otherwise(F.array(F.xxhash64(whole)))
+                return F.when(F.size(content) > 0, self._spots(words, content)).otherwise(of_whole)
 
             return _let(F.filter(words, lambda word: ~self._is_anchor(word)), of_content)
 
@@ -66,9 +67,8 @@ class SpotSigs:
 
     def matches(self, left: Column, right: Column) -> Column:
         """Whether two sets reach the threshold. Sets whose lengths rule that out are never intersected."""
-        return F.when(self._lengths_fit(F.size(left), F.size(right)), jaccard(left, right) >= self.threshold).otherwise(
-            False
-        )
+        lengths_fit = self._lengths_fit(F.size(left), F.size(right))
+        return F.when(lengths_fit, jaccard(left, right) >= self.threshold).otherwise(False)
 
     def match_corpus(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
         """Find all matching fingerprints exactly. Returns the members of each fingerprint, and pairs of fingerprints.

@@ -31,10 +31,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     def listed(kind: str) -> Column:
         of_kind = F.when(F.col("record.record_type") == kind, F.struct("record_id", "record"))
-        return F.sort_array(F.array_distinct(F.collect_list(of_kind)))["record"]
+        return F.sort_array(F.collect_list(of_kind))["record"]
 
-    placed = companions.select("record_id", F.struct("*").alias("record"))
-    placed = placed.join(_memberships(answers, companions), "record_id", "left")
+    distinct = companions.groupBy("record_id").agg(F.min(F.struct("*")).alias("record"))
+    placed = distinct.join(_memberships(answers, companions), "record_id", "left")
     capture_id = F.coalesce("capture_id", F.array_min("record.concurrent_to"), "record_id").alias("capture_id")
     gathered = placed.groupBy(capture_id).agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
 
