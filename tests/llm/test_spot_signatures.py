@@ -1,5 +1,6 @@
 """Spot signatures and their pruned matching against a direct reading of the definition."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -45,27 +46,33 @@ def test_pruning_by_length_changes_no_match(spark: SparkSession) -> None:
     pairs = spark.createDataFrame(sets, "a array<long>, b array<long>")
     matches = spots.matches(pairs.a, pairs.b)
     assert pairs.where(matches != (jaccard(pairs.a, pairs.b) >= 0.8)).isEmpty()
-    assert pairs.where(matches & (F.abs(spots.length_partition(pairs.a) - spots.length_partition(pairs.b)) > 1)).isEmpty()
-
-
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_corpus_matching_equals_comparing_all_pairs(spark: SparkSession, threshold: float) -> None:
-    spots = SpotSigs(threshold=threshold)
-    members, pairs = spots.match_corpus(documents(spark, TEXTS))
-    sets = {fingerprint: spots_of(TEXTS[doc_id], spots) for doc_id, fingerprint in tuples(members)}
-    assert len(sets) == len({spots_of(text, spots) for text in TEXTS})
-    expected = [(a, b, similarity(sets[a], sets[b])) for a, b in combinations(sorted(sets), 2)]
-    found = sorted((*sorted(pair), value) for *pair, value in tuples(pairs))
-    assert len(found) > 20 and found == [pair for pair in expected if pair[2] >= threshold]
-
-
-def test_odd_rows_all_have_a_fingerprint(spark: SparkSession) -> None:
-    members, pairs = SpotSigs().match_corpus(with_clashing_columns(keyed_documents(spark, ODD_ROWS)))
-    fingerprints = [fingerprint for _, fingerprint in tuples(members)]
-    assert len(fingerprints) == len(ODD_ROWS)
-    assert len(set(fingerprints) - {None}) == len({text or "" for _, text in ODD_ROWS})
-    assert tuples(pairs) == []
+    partitions_apart = F.abs(spots.length_partition(pairs.a) - spots.length_partition(pairs.b))
+    assert pairs.where(matches & (partitions_apart > 1)).isEmpty()
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.85])
+def test_classes_equal_those_of_comparing_all_pairs(spark: SparkSession, threshold: float) -> None:
+    """The mixtures of a few phrases share signatures with many texts that they do not match, leaders included."""
+    draw, spots = random.Random(0), SpotSigs(threshold=threshold)
+    phrases = [f"the first{number} second{number}" for number in range(16)]
+    texts = [*TEXTS, *("opening words " + " ".join(draw.sample(phrases, draw.randint(3, 14))) for _ in range(80))]
+    sets, classes = [spots_of(text, spots) for text in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if similarity(sets[a], sets[b]) >= threshold:
+            kept, merged = sorted((classes[a], classes[b]))
+            classes = [kept if name == merged else name for name in classes]
+    expected = [(doc_id, name, classes.count(name)) for doc_id, name in enumerate(classes)]
+    assert 10 < len(set(classes)) < len(set(sets)) - 10
+    assert tuples(spots.classes(documents(spark, texts))) == expected
+
+
+def test_odd_rows_all_get_a_class(spark: SparkSession) -> None:
+    classes = SpotSigs().classes(with_clashing_columns(keyed_documents(spark, ODD_ROWS[:-1])))
+    assert tuples(classes) == [
+        *[(None, None, 1), (None, 1, 3), (1, 1, 3), (2, 1, 3), (3, 3, 1)],
+        *[(4, 4, 1), (4, 4, 2), (4, 4, 2), (5, 5, 1), (6, 6, 1), (7, 7, 1)],
+    ]
 
 
 def test_no_rows_give_no_rows(spark: SparkSession) -> None:
-    assert list(map(tuples, SpotSigs().match_corpus(documents(spark, [])))) == [[], []]
+    assert tuples(SpotSigs().classes(documents(spark, []))) == []

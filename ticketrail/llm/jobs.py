@@ -11,6 +11,7 @@ from ticketrail.llm.likelihood.model import fit_masked_model, score_likelihood
 from ticketrail.llm.packing import pack_documents
 from ticketrail.llm.sharding import assign_shards, equal_shards, rendezvous_shard
 from ticketrail.llm.similarity.classes import similarity_classes
+from ticketrail.llm.spot_signatures import SpotSigs
 from ticketrail.llm.toxicity.model import score_toxicity
 from ticketrail.llm.warc.captures import assemble_captures, field_value, resolve_revisits
 from ticketrail.llm.warc.reader import read_warc
@@ -97,6 +98,11 @@ def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, corpus_dir, "documents"))
 
 
+def spot_signature_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's class of documents with nearly the same running prose, whatever lists and menus surround it."""
+    return SpotSigs().classes(read_table(spark, corpus_dir, "documents"))
+
+
 def packed_batches(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's sequences, each with its length bucket, its batch and its slot in the batch."""
     return pack_documents(read_table(spark, corpus_dir, "documents"))

@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.sources.scratch import materialize
+from ticketrail.llm.support.components import connected_components
+from ticketrail.sources.folders import Folder
+from ticketrail.sources.scratch import materialize, workspace
 
 # Articles, auxiliaries and the commonest prepositions and conjunctions of English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -25,6 +27,7 @@ COMMON_WORDS = frozenset(
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ROUNDING = 1e-9
+_ENTRY = ["partition", "signature"]
 
 
 @dataclass(frozen=True)
@@ -70,45 +73,61 @@ class SpotSigs:
         lengths_fit = self._lengths_fit(F.size(left), F.size(right))
         return F.when(lengths_fit, jaccard(left, right) >= self.threshold).otherwise(False)
 
-    def match_corpus(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
-        """Find all matching fingerprints exactly. Returns the members of each fingerprint, and pairs of fingerprints.
+    def classes(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """One row per document, with `class_id`, the least key among those that matches connect, and `class_size`.
 
-        Members are `key` and `fingerprint_id`, one row for each input row, null and repeated keys included. Pairs are
-        `left_id`, `right_id` and `similarity`; copies share a fingerprint and are not expanded into pairs. Other
-        columns are ignored, and no rows give no rows.
+        The result is that of comparing all pairs. But equal fingerprints count once, and each fingerprint is first
+        compared with just the leaders of its index entries, which connects most near copies at linear cost. After
+        that, only fingerprints that are not yet connected are compared.
+
+        Null counts as empty, repeated rows are copies of each other, and null keys count as the greatest. Other
+        columns are dropped, and no rows give no rows.
         """
-        signed = docs.select(F.col(key).alias("key"), self.signatures(F.col(text)).alias("signatures"))
-        signed = materialize(signed.withColumn("id", F.md5(as_text(F.col("signatures")))), "spot-signatures")
-        sets = materialize(signed.drop("key").dropDuplicates(["id"]), "spot-sets")
-        compared = self._candidates(sets)
-        for side in ("left", "right"):
-            named = sets.select(F.col("id").alias(f"{side}_id"), F.col("signatures").alias(side))
-            compared = compared.join(named, f"{side}_id")
-        pairs = compared.select("left_id", "right_id", jaccard(F.col("left"), F.col("right")).alias("similarity"))
-        members = signed.select(F.col("key").alias(key), F.col("id").alias("fingerprint_id"))
-        return members, pairs.where(F.col("similarity") >= self.threshold)
-
-    def _candidates(self, sets: DataFrame) -> DataFrame:
-        """Pairs of fitting lengths that share one of their rarest signatures, in one inverted index per partition.
+        with workspace(docs.sparkSession) as folder:
+            signed = docs.select(F.col(key).alias("key"), self.signatures(F.col(text)).alias("signatures"))
+            signed = materialize(signed.withColumn("node", F.md5(as_text(F.col("signatures")))), "signed", folder)
+            sets = materialize(signed.drop("key").dropDuplicates(["node"]), "sets", folder)
+            index = materialize(self._index(sets, folder), "index", folder)
+
+            leaders = materialize(index.groupBy(*_ENTRY).agg(F.min("node").alias("target")), "leaders", folder)
+            led = index.join(leaders, _ENTRY).select(F.col("node").alias("source"), "target")
+            links = materialize(self._matching(led, sets), "links", folder)
+            strangers = self._unconnected_pairs(materialize(_with_component(index, links), "grouped", folder))
+            members = _with_component(signed.drop("signatures"), links.union(self._matching(strangers, sets)))
+
+            classes = members.groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"))
+            described = members.join(materialize(classes, "classes", folder), "component")
+            return materialize(described.select(F.col("key").alias(key), "class_id", "class_size"), "spot-classes")
+
+    def _index(self, sets: DataFrame, folder: Folder) -> DataFrame:
+        """An inverted index for each length partition, of those rarest signatures of each set that another has too.
 
         Two sets that share none of their rarest `1 - threshold` part, plus one, cannot reach the threshold.
         """
         length, partition = F.size("signatures").alias("length"), self.length_partition(F.col("signatures"))
-        postings = sets.select("id", length, partition.alias("partition"), F.explode("signatures").alias("signature"))
-        frequencies = materialize(postings.groupBy("signature").count(), "spot-frequencies")
+        postings = sets.select("node", length, partition.alias("partition"), F.explode("signatures").alias("signature"))
+        frequencies = materialize(postings.groupBy("signature").count(), "frequencies", folder)
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))
         needed = F.col("length") - F.ceil(F.col("length") * self.threshold - _ROUNDING) + 1
-        rarest = postings.join(frequencies, "signature").groupBy("id", "length", "partition")
+        rarest = postings.join(frequencies, "signature").groupBy("node", "length", "partition")
         rarest = rarest.agg(F.slice(by_rarity, 1, needed.cast("int")).alias("rarest"))
-        shared = rarest.select("id", "length", "partition", F.inline("rarest")).where(F.col("count") > 1)
-        index = materialize(shared.drop("count"), "spot-index")
-
-        own_and_next = F.explode(F.array("partition", F.col("partition") + 1))
-        probes = index.withColumn("partition", own_and_next).toDF("left_id", "left_length", "partition", "signature")
-        met = probes.join(index.toDF("right_id", "right_length", "partition", "signature"), ["partition", "signature"])
-        in_order = F.struct("left_length", "left_id") < F.struct("right_length", "right_id")
-        fitting = met.where(in_order & self._lengths_fit(F.col("left_length"), F.col("right_length")))
-        return fitting.select("left_id", "right_id").distinct()
+        return rarest.select("node", "length", "partition", F.inline("rarest")).where(F.col("count") > 1).drop("count")
+
+    def _unconnected_pairs(self, index: DataFrame) -> DataFrame:
+        """Sets of fitting lengths that share an entry but no component. Components meet first, and then their sets."""
+        own_and_next = F.explode(F.array("partition", F.col("partition") + 1)).alias("partition")
+        probes = index.select(own_and_next, "signature", F.struct("length", "node", "component").alias("probe"))
+        foreign = probes.join(index.select(*_ENTRY, "component").distinct(), _ENTRY)
+        met = foreign.where(F.col("probe.component") != F.col("component")).join(index, [*_ENTRY, "component"])
+        is_shorter = F.col("probe") < F.struct("length", "node", "component")
+        fitting = met.where(is_shorter & self._lengths_fit(F.col("probe.length"), F.col("length")))
+        return fitting.select(F.col("probe.node").alias("source"), F.col("node").alias("target"))
+
+    def _matching(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        compared = pairs.where(F.col("source") != F.col("target")).distinct()
+        for end in ("source", "target"):
+            compared = compared.join(sets.withColumnsRenamed({"node": end, "signatures": f"of_{end}"}), end)
+        return compared.where(self.matches(F.col("of_source"), F.col("of_target"))).select("source", "target")
 
     def _lengths_fit(self, left: Column, right: Column) -> Column:
         return F.least(left, right) / F.greatest(left, right) >= self.threshold
@@ -140,6 +159,11 @@ def as_text(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " ")
 
 
+def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+    joined = rows.join(connected_components(links), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once. Inside an array function Spark would compute it per element."""
     return F.get(F.transform(F.array(value), use), 0)
