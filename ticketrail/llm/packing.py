@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ticketrail.llm.support.arrays import offsets_of
 from ticketrail.llm.support.ordering import number_rows
-from ticketrail.llm.support.tokens import token_count
+from ticketrail.llm.support.tokens import token_count, token_ids
 from ticketrail.sources.scratch import materialize, workspace
 
+PADDING = -1
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -59,17 +61,18 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), key: str = "do
     which tokens each holds. `bucket` and `padded_length` give its length class. `batch_id` counts batches from 0
     without gaps, and `slot` counts the rows of a batch. Only the last batch of a bucket can have room left.
 
-    Repeated rows and null keys are packed like any others. Other columns are dropped, and no rows give no rows.
-    Only the histogram of lengths, of at most `max_length` rows, is collected.
+    Repeated rows and null keys are packed like any others, and `text_hash` tells texts with one key apart. Other
+    columns are dropped, and no rows give no rows. Only the histogram, of at most `max_length` rows, is collected.
     """
     with workspace(docs.sparkSession) as folder:
-        sizes = docs.select(F.col(key).alias("key"), (token_count(text, packing.vocabulary) + 1).alias("size"))
+        size = token_count(text, packing.vocabulary) + 1
+        sizes = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), size.alias("size"))
         sequences = _cut(materialize(sizes, "token-counts", folder), packing.max_length)
         histogram = sorted(sequences.groupBy("n_tokens").count().collect())
         lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
         boundaries = optimal_boundaries(lengths, counts, packing.buckets)
         bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-        shuffled = [F.xxhash64(F.lit(packing.seed), "key", "part"), "key", "part", "n_tokens"]
+        shuffled = [F.xxhash64(F.lit(packing.seed), "key", "part"), "key", "text_hash", "part"]
         ranked = number_rows(sequences.withColumn("bucket", bucket), "bucket", shuffled, "rank")
 
     capacities = packing.token_budget // boundaries
@@ -87,11 +90,33 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), key: str = "do
         padded_length.cast("int").alias("padded_length"),
         (first_batch + F.call_function("div", F.col("rank"), capacity)).alias("batch_id"),
         (F.col("rank") % capacity).cast("int").alias("slot"),
+        "text_hash",
     )
 
 
+def fill_batches(
+    docs: DataFrame, sequences: DataFrame, packing: Packing = Packing(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The batches that `pack_documents` laid out: `batch_id`, the rows' true `lengths`, and the matrix `tokens`.
+
+    Rows are in the order of their slots, and filled up to their bucket's length with `PADDING`.
+    """
+    identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).alias("document")
+    distinct = docs.select(identity, F.col(text).alias("text")).dropDuplicates(["document"])
+    encoded = distinct.select("document", token_ids("text", packing.vocabulary).alias("ids"))
+    starts = F.sequence(F.lit(1), F.size("ids"), F.lit(packing.max_length))
+    pieces = F.transform(starts, lambda start: F.slice("ids", start, packing.max_length))
+    parts = encoded.select("document", F.posexplode_outer(pieces).alias("part", "ids"))
+
+    wanted = sequences.withColumn("document", F.struct(F.col(key).alias("key"), "text_hash"))
+    padded = F.concat("ids", F.array_repeat(F.lit(PADDING), F.col("padded_length") - F.col("n_tokens")))
+    rows = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", padded.alias("tokens"))))
+    batches = wanted.join(parts, ["document", "part"]).groupBy("batch_id").agg(rows.alias("rows"))
+    return batches.select("batch_id", F.col("rows.n_tokens").alias("lengths"), "rows.tokens")
+
+
 def _cut(sizes: DataFrame, max_length: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(max_length))
-    parts = sizes.select("key", "size", F.posexplode(starts).alias("part", "token_start"))
+    parts = sizes.select("*", F.posexplode(starts).alias("part", "token_start"))
     n_tokens = F.least(F.col("size") - F.col("token_start"), F.lit(max_length)).cast("int")
-    return parts.select("key", "part", "token_start", n_tokens.alias("n_tokens"))
+    return parts.select("key", "text_hash", "part", "token_start", n_tokens.alias("n_tokens"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketrail.llm.support.arrays import offsets_of, portions
+from ticketrail.llm.support.tasks import text_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits a text before it merges bytes.
@@ -49,6 +50,20 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     return F.arrow_udf(count, "long")(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens of a whole text, followed by the end-of-text token: the first id that the vocabulary leaves free."""
+    ranks = read_ranks(vocabulary)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = build_encoding(ranks)
+        for batch in batches:
+            texts = (text for _, chunk in text_chunks(batch) for text in chunk)
+            encoded = [np.array([*encoding.encode_ordinary(text), encoding.n_vocab], np.int32) for text in texts]
+            yield pa.array(encoded, pa.list_(pa.int32()))
+
+    return F.arrow_udf(encode, "array<int>")(text)
+
+
 def _count_tokens(texts: list[bytes], encoding: tiktoken.Encoding) -> np.ndarray:
     """No token reaches back across the space before a word, so texts are cut there and each piece is encoded once."""
     joined = np.frombuffer(b"".join([*texts, b"\0"]), np.uint8)
