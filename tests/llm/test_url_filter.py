@@ -66,7 +66,8 @@ def test_blocks_spread_to_all_aliases_unless_one_is_explicitly_allowed(spark: Sp
 
 
 def test_equal_rules_allow_and_incomplete_ones_are_ignored(spark: SparkSession) -> None:
-    listed = [("a.com", "/", BLOCK), ("a.com", "/", ALLOW), ("b.com", None, BLOCK), ("com", "/", None), (None, "/", BLOCK)]
+    listed = [("a.com", "/", BLOCK), ("a.com", "/", ALLOW), ("b.com", None, BLOCK)]
+    listed += [("com", "/", None), (None, "/", BLOCK)]
     rules = spark.createDataFrame(listed, "host string, path string, action string")
     rows = spark.createDataFrame([(f"http://{name}.com/",) for name in "abc"], "url string")
     judged = judge_urls(rows, rules, spark.createDataFrame([], "source string, target string"))
@@ -82,7 +83,8 @@ def test_canonical_links_and_refreshes_are_found_outside_comments_and_scripts(sp
         None,
     ]
     pages = spark.createDataFrame([("https://a.example/x/y/z", html) for html in markup], "url string, html string")
-    assert tuples(declared_aliases(pages), "target") == [("https://a.example/x/b?x=1&y=2",), ("https://other.example/",)]
+    targets = tuples(declared_aliases(pages), "target")
+    assert targets == [("https://a.example/x/b?x=1&y=2",), ("https://other.example/",)]
 
 
 def test_links_resolve_as_in_the_standard_library(spark: SparkSession) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import with_clashing_columns
 from tests.support import tuples
+from ticketrail.llm.__main__ import main
 from ticketrail.llm.jobs import archived_pages
 from ticketrail.llm.warc.captures import assemble_captures, field_value, resolve_revisits
 from ticketrail.llm.warc.reader import read_warc
@@ -73,13 +74,18 @@ def test_every_record_is_a_gzip_member_of_its_own(archive: Path) -> None:
 
 
 def test_only_repeated_payloads_of_a_hundred_bytes_are_revisits(spark: SparkSession, tmp_path: Path) -> None:
-    pages(spark, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    pages(spark, PAGES).write.parquet(str(tmp_path / "corpus" / "pages.parquet"))
     expected = []
     for page_id, _, html in PAGES:
         payload, kind = (html or "").encode(), ("revisit", 3) if page_id in (7, None) else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     assert len(SHARED.encode()) == 100
-    assert sorted(tuples(archived_pages(spark, str(tmp_path))), key=str) == sorted(expected, key=str)
+
+    main(["archived_pages", str(tmp_path / "corpus"), "--output", str(tmp_path / "out")])
+
+    listed = spark.read.parquet(str(tmp_path / "out" / "results" / "archived_pages" / "*"))
+    assert sorted(tuples(listed), key=str) == sorted(expected, key=str)
+    assert list((tmp_path / "out" / "archive").glob("*/*.warc.gz"))
 
 
 def test_links_count_in_any_direction_and_across_files(spark: SparkSession, tmp_path: Path) -> None:
