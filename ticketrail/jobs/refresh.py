@@ -1,10 +1,11 @@
 """Keeping the stored station item counts current without recounting history."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail.keys import DAY, STORE
@@ -15,7 +16,7 @@ from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.schemas import STATION_ITEMS
 from ticketrail.sources.scratch import materialize, workspace
 from ticketrail.sources.warehouse import Warehouse
-from ticketrail.streaming.stored_table import StoredTable, among_dates_of
+from ticketrail.streaming.stored_table import StoredTable
 
 _COLUMNS = ["line_id", *DAY, "station_name", "ticket_time", "items_at_station", "total_items"]
 _SCHEMA = StructType([STATION_ITEMS[name] for name in _COLUMNS])
@@ -32,39 +33,46 @@ def station_counts_refresh(
 ) -> DataFrame:
     """Bring the stored station item counts up to date with the lines loaded since the last refresh, and return them.
 
-    The load dates up to `through`, which must be complete, are taken in `batches` of ascending dates. A batch recounts
-    only the store-days that its lines belong to, and is recorded under its last load date, so a refresh that was
-    stopped picks up where it left off.
+    The load dates up to `through` are taken in `batches` of ascending dates. A batch recounts only the store-days that
+    its lines belong to. It is recorded under its last load date and that date's number of lines, so a refresh that was
+    stopped picks up where it left off, and a load date that has grown since is taken again.
     """
     warehouse = Warehouse(spark, data_dir, settings.stores)
     folder = Outputs(spark, output_dir, data_dir).folder / "station_counts"
     table = StoredTable(folder, _SCHEMA, "business_date")
     table.recover()
 
-    after = max(map(date.fromisoformat, table.applied_batches()), default=date.min)
-    new_dates = _loaded(warehouse.table("kitchen_lines"), after, through).select("loaded_on").distinct()
-    waiting = sorted(row["loaded_on"] for row in new_dates.collect())
+    waiting = _waiting_loads(warehouse.table("kitchen_lines"), table.applied_batches(), through)
     ends = {waiting[math.ceil(len(waiting) * part / batches) - 1] for part in range(1, batches + 1) if waiting}
 
     warehouse = warehouse.between(settings.station_dates)
-    for end in sorted(ends):
+    first = waiting[0][0] if waiting else None
+    for last, n_lines in sorted(ends):
         with workspace(spark) as scratch:
-            counts = _recount(warehouse, after, end, scratch)
-            table.merge(end.isoformat(), counts, partial(_replace_store_days, counts=counts))
-        after = end
+            counts = _recount(warehouse, first, last, scratch)
+            table.merge(f"{last}_{n_lines:015d}", counts, partial(_replace_store_days, counts=counts))
+        first = last + timedelta(days=1)
     return table.read()
 
 
-def _loaded(lines: DataFrame, after: date, through: date) -> DataFrame:
-    return lines.where(f"loaded_on > DATE '{after}' AND loaded_on <= DATE '{through}'")
+def _waiting_loads(lines: DataFrame, applied: list[str], through: date) -> list[tuple[date, int]]:
+    """The load dates, each with its number of lines, that the applied batches have not seen in full."""
+    day, _, n_lines = max(applied, default=str(date.min)).partition("_")
+    reached = (date.fromisoformat(day), int(n_lines or 0))
+    loads = _loaded(lines, reached[0], through).groupBy("loaded_on").count().collect()
+    return sorted(tuple(load) for load in loads if tuple(load) > reached)
 
 
-def _recount(warehouse: Warehouse, after: date, through: date, scratch: Folder) -> DataFrame:
-    """The counts, from all lines loaded so far, of the store-days that got a line between the two load dates."""
+def _loaded(lines: DataFrame, first: date, last: date) -> DataFrame:
+    return lines.where(f"loaded_on BETWEEN DATE '{first}' AND DATE '{last}'")
+
+
+def _recount(warehouse: Warehouse, first: date, last: date, scratch: Folder) -> DataFrame:
+    """The counts, from all lines loaded so far, of the store-days that got a line on the given load dates."""
     lines = warehouse.table("kitchen_lines")
-    touched = materialize(_loaded(lines, after, through).select(*_STORE_DAY).distinct(), "touched-days", scratch)
-    on_touched_dates = among_dates_of(touched, "date_key")
-    facts = [_loaded(lines, date.min, through), warehouse.table("guest_checks"), warehouse.table("employee_meals")]
+    touched = materialize(_loaded(lines, first, last).select(*_STORE_DAY).distinct(), "touched-days", scratch)
+    on_touched_dates = F.col("date_key").isin([key for (key,) in touched.select("date_key").distinct().collect()])
+    facts = [_loaded(lines, date.min, last), warehouse.table("guest_checks"), warehouse.table("employee_meals")]
     relevant = [rows.where(on_touched_dates).join(touched, _STORE_DAY, "left_semi") for rows in facts]
     entrees = stations.guest_entrees(*relevant, warehouse.table("calendar_days"))
     cooking = materialize(entrees.select(*stations.ITEM_COLUMNS, *stations.COOKING), "station-items", scratch)

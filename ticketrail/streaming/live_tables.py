@@ -1,7 +1,7 @@
 """Live tables, fed by Structured Streaming from a folder into which Parquet files arrive.
 
 Late rows must count however late they are, so no watermark could ever expire streaming state. The state is therefore
-the stored table itself: every micro-batch is merged into just the dates that it touches.
+the stored table itself: every micro-batch is merged into just the dates and store buckets that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -20,10 +20,10 @@ from ticketrail.plans.channel_trends import MONEY_TYPE, MONTH_START, regular_sal
 from ticketrail.plans.items import LINE_CONTENT
 from ticketrail.plans.orders import finish_order, long_order_flag
 from ticketrail.sources.folders import Folder
-from ticketrail.sources.outputs import read_parquet
 from ticketrail.sources.schemas import WAREHOUSE_TABLES
 from ticketrail.sources.scratch import materialize, workspace
-from ticketrail.streaming.stored_table import StoredTable, among_dates_of
+from ticketrail.streaming.partitions import PartitionedRows
+from ticketrail.streaming.stored_table import StoredTable
 
 
 class LiveTable(ABC):
@@ -85,17 +85,14 @@ class StationSlotLoad(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count the lines not seen before, then remember them. Remembering a line twice does no harm."""
-        seen = self.folder / "seen_lines"
         latest = f"order_start_at + INTERVAL {self.MAX_OPEN_HOURS} HOURS"
         plausible = f"station_name IS NOT NULL AND bumped_at > order_start_at AND bumped_at <= {latest}"
         lines = batch.where(plausible).select(*LINE_CONTENT).distinct()
-        if seen.exists():
-            earlier = read_parquet(self.spark, seen.path, lines.schema)
-            lines = lines.subtract(earlier.where(among_dates_of(batch, "date_key")))
+        seen = PartitionedRows(self.folder / "seen_lines", lines.schema, "date_key")
         with workspace(self.spark) as scratch:
-            lines = materialize(lines, "new-lines", scratch)
+            lines = materialize(lines.subtract(seen.read_touched_by(batch)), "new-lines", scratch)
             super().apply(lines, batch_id)
-            lines.hint("rebalance", "date_key").write.partitionBy("date_key").parquet(seen.path, mode="append")
+            seen.append(lines)
 
     def read(self) -> DataFrame:
         """The counts as of the last batch."""

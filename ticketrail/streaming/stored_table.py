@@ -1,18 +1,13 @@
-"""A plain Parquet table, partitioned by date, into which each batch is merged exactly once."""
+"""A plain Parquet table, partitioned by date and store bucket, into which each batch is merged exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ticketrail.sources.folders import Folder
-
-
-def among_dates_of(rows: DataFrame, column: str) -> Column:
-    """True where a date column has one of its values in `rows`. The dates are listed, so scans skip all others."""
-    return F.col(column).isin([row[column] for row in rows.select(column).distinct().collect()])
+from ticketrail.streaming.partitions import PartitionedRows
 
 
 @dataclass(frozen=True)
@@ -30,10 +25,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        spark, rows = self.folder.spark, self.folder / "rows"
-        if not rows.exists():
-            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
-        return spark.read.schema(self.schema).parquet(rows.path).select(*self.schema.names)
+        return self._rows.read()
 
     def applied_batches(self) -> list[str]:
         """The names of the batches merged so far, sorted."""
@@ -51,18 +43,20 @@ class StoredTable:
         self.recover()
         if self._is_applied(batch):
             return
-        merged = update(self.read().where(among_dates_of(changes, self.partition)))
+        merged = update(self._rows.read_touched_by(changes))
         attempt = (self.folder / "pending").create_child(batch)
         merged.select(*self.schema.names).write.parquet((attempt / "rows").path)
         (attempt / "rows").mark("_complete")
         self._publish(attempt / "rows", batch)
         attempt.discard()
 
+    @property
+    def _rows(self) -> PartitionedRows:
+        return PartitionedRows(self.folder / "rows", self.schema, self.partition)
+
     def _is_applied(self, batch: str) -> bool:
         return (self.folder / "applied" / batch).exists()
 
     def _publish(self, pending: Folder, batch: str) -> None:
-        rows = self.folder.spark.read.schema(self.schema).parquet(pending.path)
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet((self.folder / "rows").path, mode="overwrite")
+        self._rows.replace(self.folder.spark.read.schema(self.schema).parquet(pending.path))
         (self.folder / "applied").mark(batch)
