@@ -151,6 +151,19 @@ def test_item_files_load_exactly_and_set_unreadable_rows_aside(spark: SparkSessi
     assert tuples(files.quarantine, "store_key", "raw_text") == [(7, line) for line in sorted(damaged)]
 
 
+def test_a_large_item_file_is_parsed_in_splits(spark: SparkSession, configure: Configure, tmp_path: Path) -> None:
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    # Every hundredth row is damaged for the test.
+    lines = [item_line(line_id=str(n), channel_name='"a, b"', normal_at="" if n % 100 else "n/a") for n in range(1000)]
+    write_item_file(tmp_path / "store 7" / "june.csv", lines)
+
+    files = read_item_files(spark, str(tmp_path))
+
+    assert len(files.items.inputFiles()) >= 4
+    assert tuples(files.items, "line_id", "channel_name") == [(n, "a, b") for n in range(1000) if n % 100]
+    assert tuples(files.quarantine, "raw_text") == sorted((line,) for line in lines[::100])
+
+
 def test_a_header_without_a_column_is_refused_by_name(spark: SparkSession, tmp_path: Path) -> None:
     write_item_file(tmp_path / "store 7" / "good.csv", [item_line()])
     write_item_file(tmp_path / "store 8" / "bad.csv", [], [name for name in ITEMS.names if name != "sent_time"])

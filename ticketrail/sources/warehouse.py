@@ -58,7 +58,7 @@ class Warehouse:
         return self.table(name).join(self.table("calendar_days").select("date_key", "business_date"), "date_key")
 
     def location(self, name: str) -> Folder:
-        """Where a table lies. Parquet is preferred, since CSV can be neither split nor skipped."""
+        """Where a table lies. Parquet is preferred, since a scan can skip nothing of a CSV file."""
         parquet, csv = (Folder(self.spark, self.root) / f"{name}.{extension}" for extension in ("parquet", "csv"))
         return csv if not parquet.exists() and csv.exists() else parquet
 
