@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import assert_settled, standardized, tuples
+from ticketrail.errors import NotConverged
+from ticketrail.operators import kmeans
 from ticketrail.operators.kmeans import cluster_rows, cluster_within
 
 
@@ -45,5 +47,20 @@ def test_rows_beyond_the_seed_sample_settle_in_spark_and_do_so_repeatably(spark:
     assert tuples(cluster_rows(rows.repartition(3), ["x", "y"], 4, seed_points=12)) == tuples(clustered)
 
 
+def test_restarts_are_judged_on_all_rows(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Both starts are stable. The first splits the two small groups, which leaves the two large ones together."""
+    values = np.repeat([0.0, 10.0, 100.0, 130.0], [200, 200, 2, 2])
+    starts = (np.array([[5, 100, 130], [0, 10, 115]])[:, :, None] - values.mean()) / values.std()
+    monkeypatch.setattr(kmeans, "_restarts", lambda *_: [(None, centers) for centers in starts])
+    clustered = cluster_rows(spark.createDataFrame(pd.DataFrame({"x": values})), ["x"], 3)
+    assert tuples(clustered.distinct()) == [(0, 2), (10, 1), (100, 0), (130, 0)]
+
+
+def test_a_clustering_that_has_not_settled_is_refused(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        cluster_rows(spark.range(50), ["id"], 3)
+
+
 def test_no_rows_give_no_clusters(spark: SparkSession) -> None:
     assert cluster_rows(spark.createDataFrame([], "x double"), ["x"], 3).isEmpty()

@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from ticketrail.errors import NotConverged
+
 # A column is a combination of others if they leave less than this share of its length unexplained.
 DEPENDENCE = 1e-9
 
@@ -29,7 +31,8 @@ def minimize_quadratic(curvature: np.ndarray, slope: np.ndarray, start: np.ndarr
     """The minimum of a quadratic, given by its curvature and its slope at `start`, plus sum(l1 * |weight|).
 
     This is an active-set search (Osborne, Presnell and Turlach, 2000): solve for the non-zero weights with their
-    signs held, drop a weight that would cross zero, and admit the zero weight that is pulled hardest.
+    signs held, drop a weight that would cross zero, and admit the zero weight that is pulled hardest. Every set of
+    signs does better than those before it, so when one comes back, only rounding separates it from the minimum.
     """
     scale = np.sqrt(np.diag(curvature))
     scale = np.where(scale > 0, scale, 1.0)
@@ -40,7 +43,8 @@ def minimize_quadratic(curvature: np.ndarray, slope: np.ndarray, start: np.ndarr
     def pull() -> np.ndarray:
         return -slope / scale - system @ (weights - origin)
 
-    for _ in range(50 * len(scale)):
+    solved = set()
+    for _ in range(1 + 50 * len(scale)):
         active = free | (signs != 0)
         move = np.zeros(len(scale))
         move[active] = np.linalg.solve(system[np.ix_(active, active)], (pull() - cost * signs)[active])
@@ -53,7 +57,8 @@ def minimize_quadratic(curvature: np.ndarray, slope: np.ndarray, start: np.ndarr
             continue
         weights += move
         excess = np.where(active, 0, np.abs(pull()) - cost * (1 + 1e-6))
-        if excess.max() <= 0:
-            break
+        if excess.max(initial=0) <= 0 or tuple(signs) in solved:
+            return weights / scale
+        solved.add(tuple(signs))
         signs[excess.argmax()] = np.sign(pull()[excess.argmax()])
-    return weights / scale
+    raise NotConverged("The search for the non-zero weights did not settle.")

@@ -6,7 +6,6 @@ There are `k` of them, or as many as there are distinct points.
 """
 
 import json
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.errors import NotConverged
 from ticketrail.functions.numbers import z_score
 from ticketrail.operators.grouping import aggregate, each_key
 from ticketrail.operators.scaling import fit_scaling
 
-log = logging.getLogger(__name__)
-
 RESTARTS = 10
 MAX_ITERATIONS = 300
 SEED_POINTS = 2048
@@ -50,8 +48,8 @@ def cluster_rows(
 ) -> DataFrame:
     """Add `cluster`, clustering all rows together on their standardized columns.
 
-    The starting centers come from at most `seed_points` points. Every iteration is then one aggregation over all
-    rows, until the centers stop moving, so the rows should be a stored table.
+    Only the starting centers of the restarts come from a sample, of at most `seed_points` points. All restarts then
+    settle on all rows, one aggregation per iteration, and are judged on all rows, which should be a stored table.
     """
     moments = fit_scaling(rows, [], columns).first()
     if moments[f"mean_{columns[0]}"] is None:
@@ -61,45 +59,61 @@ def cluster_rows(
 
     distinct = aggregate(points, ["_point"], weight="count(*)", ticket=F.min(F.xxhash64(F.lit(seed), *columns)))
     sample = distinct.orderBy("ticket").limit(seed_points).collect()
-    weights = np.array([row["weight"] for row in sample])
-    _, centers = _best_clustering(np.array([row["_point"] for row in sample]), weights, k, seed)
+    seeds, weights = np.array([row["_point"] for row in sample]), np.array([row["weight"] for row in sample])
+    runs = np.array([centers for _, centers in _restarts(seeds, weights, k, seed)])
 
     for _ in range(MAX_ITERATIONS):
-        moved = _move_centers(points, centers)
-        if np.allclose(moved, centers, rtol=0, atol=10.0**-_DECIMALS):
-            break
-        centers = moved
-    else:
-        log.warning("k-means had not fully settled after %d iterations", MAX_ITERATIONS)
-    return points.withColumn("cluster", _nearest(centers[_rank_order(centers)])["cluster"]).drop("_point")
+        moved, costs = _move_centers(points, runs)
+        if np.allclose(moved, runs, rtol=0, atol=10.0**-_DECIMALS):
+            centers = runs[np.flatnonzero(np.isclose(costs, costs.min(), rtol=10.0**-_DECIMALS))[0]]
+            nearest = _nearest(_literal(centers[_rank_order(centers)]))
+            return points.withColumn("cluster", nearest["cluster"]).drop("_point")
+        runs = moved
+    raise NotConverged(f"K-means had not settled after {MAX_ITERATIONS} iterations.")
+
+
+def _literal(values: np.ndarray) -> str:
+    return f"from_json('{json.dumps(values.tolist())}', '{'array<' * values.ndim}double{'>' * values.ndim}')"
 
 
-def _nearest(centers: np.ndarray) -> Column:
-    """The squared `distance` from `_point` to its nearest center, and that center's number as `cluster`."""
+def _nearest(centers: str) -> Column:
+    """The squared `distance` from `_point` to the nearest of an array of centers, and its number as `cluster`."""
     distance = "aggregate(zip_with(_point, center, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
-    return F.expr(
-        f"array_min(transform(from_json('{json.dumps(centers.tolist())}', 'array<array<double>>'),"
-        f" (center, number) -> named_struct('distance', {distance}, 'cluster', number)))"
-    )
+    numbered = f"named_struct('distance', {distance}, 'cluster', number)"
+    return F.expr(f"array_min(transform({centers}, (center, number) -> {numbered}))")
 
 
-def _move_centers(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    """Move each center to the mean of its points. A center without points goes to the worst served point."""
+def _move_centers(points: DataFrame, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every run's centers moved to the means of their points, and its sum of squared distances before the move.
+
+    A center without points goes to its run's worst served point.
+    """
+    in_runs = points.selectExpr("_point", f"posexplode({_literal(runs)}) AS (run, centers)")
     clusters = aggregate(
-        points.select("_point", F.inline(F.array(_nearest(centers)))),
-        ["cluster"],
-        mean=f"array({', '.join(f'avg(_point[{axis}])' for axis in range(centers.shape[1]))})",
+        in_runs.select("_point", "run", F.inline(F.array(_nearest("centers")))),
+        ["run", "cluster"],
+        mean=f"array({', '.join(f'avg(_point[{axis}])' for axis in range(runs.shape[2]))})",
         farthest="max(struct(distance, _point))",
+        cost="sum(distance)",
     ).collect()
-    means = {row["cluster"]: row["mean"] for row in clusters}
-    _, worst_served = max(row["farthest"] for row in clusters)
-    return np.array([means.get(number, worst_served) for number in range(len(centers))])
+    moved, costs = np.empty_like(runs), np.zeros(len(runs))
+    for run in range(len(runs)):
+        _, moved[run] = max(row["farthest"] for row in clusters if row["run"] == run)
+    for row in clusters:
+        moved[row["run"], row["cluster"]] = row["mean"]
+        costs[row["run"]] += row["cost"]
+    return moved, costs
 
 
-def _best_clustering(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranked labels and centers of the tightest of several runs on distinct, weighted points."""
+def _restarts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Labels and centers of several runs on distinct, weighted points."""
     random = np.random.default_rng(seed)
-    runs = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(RESTARTS)]
+    return [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(RESTARTS)]
+
+
+def _best_clustering(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranked labels and centers of the tightest run."""
+    runs = _restarts(points, weights, k, seed)
     labels, centers = min(runs, key=lambda run: weights @ ((points - run[1][run[0]]) ** 2).sum(axis=1))
     order = _rank_order(centers)
     return np.argsort(order)[labels], centers[order]
@@ -124,11 +138,11 @@ def _settle(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tup
             can_leave = np.bincount(nearest)[nearest] > 1
             nearest[np.where(can_leave, distances.min(axis=1), -1).argmax()] = empty
         if np.array_equal(nearest, labels):
-            break
+            return labels, centers
         labels = nearest
         membership = (labels == numbers[:, None]) * weights
         centers = membership @ points / membership.sum(axis=1, keepdims=True)
-    return labels, centers
+    raise NotConverged(f"K-means had not settled after {MAX_ITERATIONS} iterations.")
 
 
 def _rank_order(centers: np.ndarray) -> np.ndarray:
