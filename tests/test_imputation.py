@@ -1,6 +1,7 @@
 """The cascade on value counts gives what filling row by row, step by step, gives."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import Configure, tuples
-from ticketrail.operators.imputation import FillStep, apply_fills, plan_fills
+from ticketrail.operators.imputation import STATISTICS, FillStep, apply_fills, plan_fills
 from ticketrail.plans.cleaning import TABLE_STEPS, TICKET_STEPS, ValidityLimits, with_valid_times
 from ticketrail.sources.scratch import materialize
 
@@ -72,6 +73,26 @@ def test_a_group_needs_enough_known_values(
     assert tuples(was_missing, "product", "seconds") == [(None, None), *[("stew", expected)] * missing]
 
 
+def test_every_statistic_treats_earlier_fills_as_known_rows(spark: SparkSession) -> None:
+    random, size = np.random.default_rng(6), 400
+    rows = pd.DataFrame({"id": range(size), "product": random.integers(3, size=size)})
+    rows["hour"] = random.zipf(1.3, size) % 30
+    rows["seconds"] = np.where(random.random(size) < 0.4, np.nan, random.integers(1, 9, size))
+    steps = [FillStep(("hour",), 3, 0.5, within=("hour",)), FillStep((), 2, 0.1)]
+    compare = {f"by_{statistic}": statistic for statistic in STATISTICS}
+    fills = plan_fills(spark.createDataFrame(rows), "seconds", ["product"], steps, "id", compare).toPandas()
+    gaps = rows[rows.seconds.isna()].merge(fills, how="left")
+    assert set(gaps.fill_step) == {1, 2}
+    for name, statistic in compare.items():
+        expected = fill_row_by_row(rows, [replace(step, statistic=statistic) for step in steps])
+        np.testing.assert_allclose(gaps[name], expected.seconds[gaps.id], atol=1e-12)
+
+
+def test_an_unknown_statistic_is_refused() -> None:
+    with pytest.raises(ValueError, match="Cannot fill with 'mode'. Choose from median, mean"):
+        FillStep((), 1, 0.5, statistic="mode")
+
+
 def test_validity_limits(spark: SparkSession) -> None:
     recorded = [(90, 100, 29), (91, 100, 30), (119, 400, 300), (120, 400, 301), (200, 0, None), (201, None, 60)]
     rows = spark.createDataFrame(recorded, "ticket_time long, sent_time int, table_open_minutes int")

@@ -1,56 +1,89 @@
-"""Filling missing values with the medians of ever wider groups.
+"""Filling missing values with the medians, or other aggregates, of ever wider groups.
 
 Each step treats earlier fills as known values, so the steps cannot run side by side. Done on rows, every step would
 sort the whole table again. But rows that agree on all the columns the steps look at, a *cell*, are filled alike. So
-Spark counts each value per cell, all the steps run at once on each key's counts, and only the rows with a missing
-value need the result. A key's counts are bounded by its cells times the distinct values, however many rows it has.
+Spark counts each value per cell, and the steps run on those counts, which are bounded by the cells times the distinct
+values however many rows there are. Steps whose groups nest in the same parts of a key run together in one pass, part
+by part, and parts without a missing value never leave the JVM.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Literal
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketrail.operators.grouping import join_for_missing
-from ticketrail.operators.quantiles import count_values
+from ticketrail.operators.grouping import aggregate, join_for_missing
 from ticketrail.operators.weighted import SortedGroups
 
+_OF_VALUES: dict[str, Callable[[SortedGroups], np.ndarray]] = {
+    "median": lambda groups: groups.quantile(0.5),
+    "mean": SortedGroups.mean,
+    "min": lambda groups: groups.quantile(0),
+    "max": lambda groups: groups.quantile(1),
+    "sum": SortedGroups.total,
+    "count": lambda groups: groups.sizes,
+    "var": SortedGroups.sample_variance,
+    "std": lambda groups: np.sqrt(groups.sample_variance()),
+}
+# The value in the row with the least or the greatest id. `~` reverses the order of ids without overflow.
+_OF_ROWS = {"first": "min({})", "last": "min(~{})"}
+
+STATISTICS = (*_OF_VALUES, *_OF_ROWS)
+
 
 @dataclass(frozen=True)
 class FillStep:
     """Fill each group of equal `by` columns whose known values reach `min_known` and `min_share` of its rows.
 
-    `among` limits the step to rows that hold the given values; other rows neither give nor get a value.
+    `among` limits the step to rows that hold the given values; other rows neither give nor get a value. `statistic` is
+    one of `STATISTICS`, of which the sample variance and deviation need two known values. `within` names columns that
+    are constant in every group, such as the hour of a half hour, by which a large key is split among tasks.
     """
 
     by: tuple[str, ...]
     min_known: int
     min_share: float
     among: Mapping[str, int] = field(default_factory=dict)
-    statistic: Literal["median", "mean"] = "median"
+    statistic: str = "median"
+    within: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        _check_statistic(self.statistic)
 
 
-def plan_fills(rows: DataFrame, column: str, keys: Sequence[str], steps: Sequence[FillStep]) -> DataFrame:
+def plan_fills(
+    rows: DataFrame,
+    column: str,
+    keys: Sequence[str],
+    steps: Sequence[FillStep],
+    row_id: str | None = None,
+    compare: Mapping[str, str] | None = None,
+) -> DataFrame:
     """One row per key and cell that the steps fill, with its `fill_value` and its `fill_step`, counted from 1.
 
-    Rows with a null in a key or in a column that a step uses take no part.
+    Rows with a null in a key or in a column that a step uses take no part. The statistics `first` and `last` go by the
+    whole numbers in `row_id`. With `compare`, the cascade runs once for each of its statistics in place of the steps'
+    own, all on the same counts, and the results come under its names instead of `fill_value`.
     """
-    cell = list(dict.fromkeys(name for step in steps for name in (*step.among, *step.by)))
-    counts = count_values(rows.dropna(subset=[*keys, *cell]), [*keys, *cell], f"CAST({column} AS DOUBLE)")
-    schema = counts.select(*keys, *cell).schema.add("fill_value", "double").add("fill_step", "integer")
+    results = compare or {"fill_value": None}
+    used = {_check_statistic(statistic or step.statistic) for step in steps for statistic in results.values()}
+    row_orders = {name: order.format(row_id) for name, order in _OF_ROWS.items() if name in used}
+    if row_orders and row_id is None:
+        raise ValueError("Filling with the first or the last value needs a row id.")
 
-    def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_keys(batches, keys):
-            columns = {name: table[name].to_numpy() for name in (*cell, "value", "weight")}
-            values, filled_at = _run_steps(_number_keys(table, keys), columns, steps)
-            cells = table.select([*keys, *cell]).append_column("fill_value", pa.array(values))
-            yield from cells.append_column("fill_step", pa.array(filled_at)).filter(filled_at > 0).to_batches()
+    cell = list(dict.fromkeys([*keys, *(name for step in steps for name in (*step.among, *step.by, *step.within))]))
+    valued = rows.dropna(subset=cell).withColumn("value", F.col(column).cast("double"))
+    counts = aggregate(valued, [*cell, "value"], weight="count(*)", **row_orders)
+    counts = counts.withColumns({"fill_step": F.lit(0), **dict.fromkeys(results, F.col("value"))}).drop("value")
 
-    return counts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(fill_partition, schema)
+    passes = [dict(run) for _, run in groupby(enumerate(steps, start=1), lambda numbered: numbered[1].within)]
+    for numbered in passes:
+        counts = _fill_pass(counts, keys, numbered, results, is_last=numbered is passes[-1])
+    return counts.where("fill_step > 0").select(*cell, *results, "fill_step")
 
 
 def apply_fills(rows: DataFrame, column: str, fills: DataFrame) -> DataFrame:
@@ -60,6 +93,36 @@ def apply_fills(rows: DataFrame, column: str, fills: DataFrame) -> DataFrame:
     return join_for_missing(rows, column, fills, cell).withColumns(filled).drop("fill_value")
 
 
+def _check_statistic(statistic: str) -> str:
+    if statistic not in STATISTICS:
+        raise ValueError(f"Cannot fill with {statistic!r}. Choose from {', '.join(STATISTICS)}.")
+    return statistic
+
+
+def _fill_pass(
+    counts: DataFrame, keys: Sequence[str], steps: dict[int, FillStep], results: Mapping[str, str | None], is_last: bool
+) -> DataFrame:
+    """The counts after some numbered steps. The last pass may leave out counts that it has no use for."""
+    first = next(iter(steps.values()))
+    part = [*keys, *first.within]
+
+    def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_keys(batches, part):
+            columns = {name: table[name].to_numpy() for name in table.column_names if name not in keys}
+            for name, values in _run_steps(_number_keys(table, part), columns, steps, results).items():
+                table = table.set_column(table.column_names.index(name), name, pa.array(values, from_pandas=True))
+            yield from (table.filter(table["fill_step"].to_numpy() > 0) if is_last else table).to_batches()
+
+    shared = set.intersection(*(set(step.among.items()) for step in steps.values()))
+    takes_part = " AND ".join(["true", *(f"{name} = {value}" for name, value in sorted(shared))])
+    is_gap = F.col(next(iter(results))).isNull() | (F.col("fill_step") > 0)
+    ordered = counts.where(takes_part).repartition(*part).sortWithinPartitions(*part)
+    if is_last:
+        ordered = ordered.withColumn("has_gap", F.bool_or(is_gap).over(Window.partitionBy(*part)))
+        ordered = ordered.where("has_gap").drop("has_gap")
+    return ordered.mapInArrow(fill_partition, counts.schema.toNullable()).union(counts.where(f"NOT ({takes_part})"))
+
+
 def _whole_keys(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Recut batches that are sorted by key so that no key is split. Small keys are then handled many at a time."""
     unfinished: list[pa.RecordBatch] = []
@@ -83,31 +146,41 @@ def _number_keys(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nda
 
 
 def _run_steps(
-    key: np.ndarray, counts: Mapping[str, np.ndarray], steps: Sequence[FillStep]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each entry after all steps, and the step that filled it or 0. Missing values are NaN."""
-    values, weights = counts["value"].copy(), counts["weight"]
-    filled_at = np.zeros(len(values), dtype=np.int32)
-    grouping = {name for step in steps for name in step.by}
+    key: np.ndarray, counts: Mapping[str, np.ndarray], steps: dict[int, FillStep], results: Mapping[str, str | None]
+) -> dict[str, np.ndarray]:
+    """The result columns and `fill_step` after the steps. Missing values are NaN, in all results alike."""
+    filled = {name: counts[name].copy() for name in (*results, "fill_step")}
+    weights, missing = counts["weight"], np.isnan(counts[next(iter(results))])
+    grouping = {name for step in steps.values() for name in step.by}
     codes = {name: np.unique(counts[name], return_inverse=True)[1] for name in grouping}
-    for number, step in enumerate(steps, start=1):
-        member = np.ones(len(values), dtype=bool)
+    for number, step in steps.items():
+        member = np.ones(len(key), dtype=bool)
         for name, wanted in step.among.items():
             member &= counts[name] == wanted
         group = key
         for name in step.by:
             group = group * (codes[name].max() + 1) + codes[name]
 
-        known = member & ~np.isnan(values)
-        n_known, n_rows = np.bincount(group, weights * known), np.bincount(group, weights * member)
-        enough = (n_known >= max(step.min_known, 1)) & (n_known / np.maximum(n_rows, 1) >= step.min_share)
-        fillable = (enough & (n_known < n_rows))[group]
+        statistics = {name: statistic or step.statistic for name, statistic in results.items()}
+        least_known = max(step.min_known, 2 if {"var", "std"} & set(statistics.values()) else 1)
+        n_known, n_rows = np.bincount(group, weights * (member & ~missing)), np.bincount(group, weights * member)
+        enough = (n_known >= least_known) & (n_known / np.maximum(n_rows, 1) >= step.min_share)
+        fillable = member & (enough & (n_known < n_rows))[group]
         if not fillable.any():
             continue
 
-        givers, takers = known & fillable, member & ~known & fillable
-        labels, sample = SortedGroups.from_labels(group[givers], values[givers], weights[givers])
-        centers = sample.quantile(0.5) if step.statistic == "median" else sample.mean()
-        values[takers] = centers[np.searchsorted(labels, group[takers])]
-        filled_at[takers] = number
-    return values, filled_at
+        givers, takers = fillable & ~missing, fillable & missing
+        places = np.searchsorted(np.unique(group[givers]), group[takers])
+        for name, statistic in statistics.items():
+            basis = counts[statistic] if statistic in _OF_ROWS else weights
+            filled[name][takers] = _of_each_group(statistic, group[givers], filled[name][givers], basis[givers])[places]
+        filled["fill_step"][takers], missing[takers] = number, False
+    return filled
+
+
+def _of_each_group(statistic: str, group: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The statistic in order of the groups. `basis` holds the values' counts, or their places in the order of rows."""
+    if statistic in _OF_VALUES:
+        return _OF_VALUES[statistic](SortedGroups.from_labels(group, values, basis)[1])
+    order = np.lexsort((basis, group))
+    return values[order[np.flatnonzero(np.diff(group[order], prepend=-1))]]

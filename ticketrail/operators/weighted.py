@@ -25,6 +25,14 @@ class SortedGroups:
         """Each group's mean."""
         return self._average(self.values)
 
+    def total(self) -> np.ndarray:
+        """Each group's sum."""
+        return np.bincount(self.group, self.weights * self.values)
+
+    def sample_variance(self) -> np.ndarray:
+        """Each group's variance with Bessel's correction; 0 for a single value."""
+        return self.deviation() ** 2 * self.sizes / np.maximum(self.sizes - 1, 1)
+
     def deviation(self) -> np.ndarray:
         """Each group's population standard deviation."""
         return np.sqrt(self._average((self.values - self.mean()[self.group]) ** 2))

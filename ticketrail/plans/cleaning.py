@@ -1,5 +1,6 @@
 """Choosing the items worth analyzing, and repairing their party sizes, ticket times and table times."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from ticketrail.functions.clock import add_seconds
 from ticketrail.functions.dates import day_number
 from ticketrail.functions.numbers import nan_to_null
 from ticketrail.keys import CHECK, STORE, STORE_PRODUCT
-from ticketrail.operators.grouping import aggregate, join_for_missing
+from ticketrail.operators.grouping import aggregate, join_for_missing, stack
 from ticketrail.operators.imputation import FillStep, apply_fills, plan_fills
 
 
@@ -40,12 +41,13 @@ _WEEKLY_TIMES = (
 # Within a store and product. What these leave missing takes the dish's standard time, as one more step.
 TICKET_STEPS = (
     *(FillStep(by, 25, 0.5, among={"holiday": 1}) for by in _HOLIDAY_TIMES),
-    *(FillStep(by, 25, 0.5, among={"holiday": 0}) for by in _WEEKLY_TIMES),
-    *(FillStep(by, 25, 0.5) for by in _WEEKLY_TIMES),
+    *(FillStep(by, 25, 0.5, among={"holiday": 0}, within=_WEEKLY_TIMES[-1]) for by in _WEEKLY_TIMES),
+    *(FillStep(by, 25, 0.5, within=_WEEKLY_TIMES[-1]) for by in _WEEKLY_TIMES),
 )
 STANDARD_TIME_STEP = len(TICKET_STEPS) + 1
+_TICKET_FILL_STEP = f"coalesce(fill_step, if(sent_time IS NULL, NULL, {STANDARD_TIME_STEP}))"
 
-# Within a store and party size.
+# Within a store and party size. Believable table times take so few values that no key needs splitting.
 TABLE_STEPS = (
     *(FillStep(by, 30, 0.7, among={"holiday": 1}) for by in _HOLIDAY_TIMES),
     *(FillStep(by, 30, 0.7, among={"holiday": 0}) for by in _WEEKLY_TIMES),
@@ -53,6 +55,7 @@ TABLE_STEPS = (
     FillStep((), 20, 0.5),
     FillStep((), 5, 0.5),
 )
+_STORE_PARTY = [*STORE, "party_size"]
 
 
 def mark_opening_hours(rows: DataFrame, hours: DataFrame, clock: str) -> DataFrame:
@@ -108,7 +111,7 @@ def fill_ticket_times(items: DataFrame, fills: DataFrame) -> DataFrame:
     seconds = F.coalesce("ticket_seconds", "sent_time")
     repairs = {
         "ticket_seconds": seconds,
-        "ticket_fill_step": F.expr(f"coalesce(fill_step, if(sent_time IS NULL, NULL, {STANDARD_TIME_STEP}))"),
+        "ticket_fill_step": F.expr(_TICKET_FILL_STEP),
         "repaired_bump_at": add_seconds("normal_at", seconds),
     }
     return apply_fills(items, "ticket_seconds", fills).withColumns(repairs).drop("fill_step")
@@ -116,7 +119,7 @@ def fill_ticket_times(items: DataFrame, fills: DataFrame) -> DataFrame:
 
 def plan_table_fills(items: DataFrame) -> DataFrame:
     """The table time to assume for each store, party size and time of week. Large checks weigh more."""
-    return plan_fills(items.where("off_site = 0"), "table_minutes", [*STORE, "party_size"], TABLE_STEPS)
+    return plan_fills(items.where("off_site = 0"), "table_minutes", _STORE_PARTY, TABLE_STEPS)
 
 
 def fill_table_minutes(items: DataFrame, fills: DataFrame) -> DataFrame:
@@ -126,3 +129,18 @@ def fill_table_minutes(items: DataFrame, fills: DataFrame) -> DataFrame:
         "table_fill_step": F.expr("if(off_site = 0, fill_step, 0)"),
     }
     return apply_fills(items, "table_minutes", fills).withColumns(repairs).drop("fill_step")
+
+
+def compare_fills(items: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    """Every missing ticket and table time, with what each statistic would fill it with as `by_<statistic>`."""
+    results = {f"by_{statistic}": statistic for statistic in statistics}
+
+    def gaps(rows: DataFrame, column: str, keys: Sequence[str], steps: Sequence[FillStep]) -> DataFrame:
+        fills = plan_fills(rows, column, keys, steps, "line_id", results)
+        cell = fills.drop("fill_step", *results).columns
+        return rows.where(f"{column} IS NULL").join(fills, cell, "left").withColumn("column_name", F.lit(column))
+
+    standard = {"fill_step": F.expr(_TICKET_FILL_STEP), **{name: F.coalesce(name, "sent_time") for name in results}}
+    tickets = gaps(items, "ticket_seconds", STORE_PRODUCT, TICKET_STEPS).withColumns(standard)
+    tables = gaps(items.where("off_site = 0"), "table_minutes", _STORE_PARTY, TABLE_STEPS)
+    return stack(rows.select("column_name", "line_id", *STORE, "fill_step", *results) for rows in (tickets, tables))
