@@ -67,6 +67,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def fingerprint(self) -> tuple[str, int | None]:
+        """A value that changes whenever a file under the path is added, removed or rewritten. No content is read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return self.uri(), files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any
@@ -12,10 +13,13 @@ from pyspark.sql.types import StructType
 
 from ticketrail.sources.csv_format import WRITE_OPTIONS
 from ticketrail.sources.folders import Folder
+from ticketrail.sources.scope import Stores
 from ticketrail.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
+_STORE_FOLDER = re.compile(r"store_key=(-?\d+)")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with a declared schema, in its column order even where folders hold one of the columns."""
@@ -37,11 +41,12 @@ class Outputs:
 
     Per-store tables are kept current store by store. Reports and models are never replaced: each run adds a version,
     named for the time it started. Without a path, a new folder is made under `spark.checkpoint.dir`. A path that
-    overlaps an input is refused.
+    overlaps an input is refused. `stores` are those that the run answers for; without them, it answers for the
+    stores that it writes rows of.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, *input_dirs: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str | None, *input_dirs: str, stores: Stores | None = None) -> None:
+        self.spark, self._stores = spark, stores
         self.folder = Folder(spark, path) if path else shared_folder(spark).unique_child("ticketrail-output")
         self._version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
         for input_dir in input_dirs if path else ():
@@ -50,21 +55,28 @@ class Outputs:
         log.info("Writing outputs to %s", self.folder.path)
 
     def write_by_store(self, name: str, rows: DataFrame) -> None:
-        """Write Parquet with one folder per store. A store's earlier rows are replaced and other stores' are kept.
+        """Write Parquet with one folder per store. The run's stores are replaced and other stores are kept.
 
-        Rebalancing gives each small store one file and spreads a large store over several tasks.
+        A store of the run that has no rows any more is replaced by an empty table. Rebalancing gives each small store
+        one file and spreads a large store over several tasks.
         """
+        table = self.folder / name
+        earlier = [(folder, folder.children()) for folder in self._own_folders(table)]
         writer = rows.hint("rebalance", "store_key").write.partitionBy("store_key")
-        writer.option("partitionOverwriteMode", "dynamic").parquet((self.folder / name).path, mode="overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, mode="overwrite")
+        for folder, files in earlier:
+            if folder.children() == files:
+                rows.drop("store_key").limit(0).write.parquet(folder.path, mode="overwrite")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """`write_by_store`, and return the stored table."""
+        """`write_by_store`, and return the stored rows."""
         self.write_by_store(name, rows)
         return self.read(name, rows.schema)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """Read a per-store table."""
-        return read_parquet(self.spark, (self.folder / name).path, schema)
+        """Read the run's stores of a per-store table."""
+        rows = read_parquet(self.spark, (self.folder / name).path, schema)
+        return rows if self._stores is None else rows.where(self._stores.condition())
 
     def write_csv(self, name: str, rows: DataFrame, order_by: Sequence[str | Column] = ()) -> None:
         """Write a report as CSV with a header. With `order_by`, its part files hold the rows in that order."""
@@ -78,3 +90,9 @@ class Outputs:
     def latest_version(self, name: str) -> str:
         """The folder of the newest version of a report or model."""
         return (self.folder / name / max((self.folder / name).children())).path
+
+    def _own_folders(self, table: Folder) -> list[Folder]:
+        if self._stores is None:
+            return []
+        matches = filter(None, map(_STORE_FOLDER.fullmatch, table.children()))
+        return [table / match[0] for match in matches if int(match[1]) in self._stores]

@@ -45,6 +45,10 @@ class Stores:
         within = _within(column, self.first, self.last)
         return within if self.only is None else within & column.isin(list(self.only))
 
+    def __contains__(self, key: int) -> bool:
+        within = (self.first is None or self.first <= key) and (self.last is None or key <= self.last)
+        return within and (self.only is None or key in self.only)
+
 
 ALL_DATES = Dates()
 ALL_STORES = Stores()

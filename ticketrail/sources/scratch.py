@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.sources.folders import Folder, OwnFolder
 
+_COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
+_TRUE_TO_SIZE = {"parquet.enable.dictionary": "false"}
+
 _application_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
 
@@ -34,18 +37,20 @@ def workspace(spark: SparkSession) -> Iterator[Folder]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, label: str, within: Folder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, within: Folder | None = None, compact: bool = False) -> DataFrame:
     """Compute the rows once, keep them as Parquet in shared storage, and return a reader of that table.
 
     This cuts the lineage in a way that outlives any executor. Unlike a plain checkpoint it also lets each reader
     prune columns, and it shows the planner the table's real size: a small lookup is broadcast before the other side
     is shuffled, and a large one is joined by shuffle. The table lasts until the application ends, or as long as
     `within` does.
+
+    A `compact` table is encoded to take the least space. That can make it look a hundred times smaller than it is in
+    memory, so it suits tables as large as the facts, and not lookups that Spark might broadcast by their size.
     """
     spark = rows.sparkSession
     path = (within or _application_folder(spark)).unique_child(label).path
-    # Dictionary encoding could make a table look a hundred times smaller than it is in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**(_COMPACT if compact else _TRUE_TO_SIZE)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
