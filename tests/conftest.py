@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import Configure, Result, SqlWarehouse, data_folder
+from tests.support import FEW_TREES, Configure, Result, SqlWarehouse, data_folder
 from ticketrail.cli import all_jobs
 from ticketrail.flows.base import Flow
 from ticketrail.session import build_session
@@ -80,4 +80,4 @@ def small_sql(small: str) -> SqlWarehouse:
 @pytest.fixture(scope="session")
 def result(spark: SparkSession, sample: str) -> Result:
     """The rows of a job, by name, on the sample warehouse. Each job runs once."""
-    return functools.cache(lambda name: all_jobs()[name](spark, sample).toArrow().to_pandas())
+    return functools.cache(lambda name: all_jobs()[name](spark, sample, FEW_TREES).toArrow().to_pandas())

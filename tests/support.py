@@ -14,14 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ticketrail.jobs.sql import definitions, prerequisites
+from ticketrail.settings import Settings
 from ticketrail.sources.schemas import WAREHOUSE_TABLES
 
 Configure = Callable[[str, str], None]
 Result = Callable[[str], pd.DataFrame]
 
+FEW_TREES = Settings(max_trees=20)
+
 
 def data_folder(name: str) -> str:
     """One of the sample warehouses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample warehouses sf0.001 and sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -1,5 +1,6 @@
 """The whole analysis as one resumable job, and the command line."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_warehouse import write_awkward_warehouse
 from tests.support import SqlWarehouse, assert_same_rows, read_csv, tuples
+from ticketrail import cli
 from ticketrail.cli import all_jobs, main
 from ticketrail.jobs.full_run import store_analysis_run
+from ticketrail.plans.features import ModelPeriods
+from ticketrail.plans.labor import Staffing
+from ticketrail.plans.orders import OrderCaps
 from ticketrail.settings import Settings
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.schemas import SchemaError
@@ -83,3 +88,18 @@ def test_the_command_line_lists_and_runs_jobs(small: str, tmp_path: Path, capsys
 
     with pytest.raises(SystemExit, match="no parameter depth"):
         main(["run", "store_peak_slots", small, "--set", "depth=2"])
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_turns_json_into_thresholds_and_staffing(monkeypatch: pytest.MonkeyPatch) -> None:
+    received = []
+
+    def probe(spark: SparkSession, _: str, settings: Settings = QUICK, staffing: Staffing = Staffing()) -> DataFrame:
+        received.extend([settings, staffing])
+        return spark.range(0)
+
+    monkeypatch.setattr(cli, "all_jobs", lambda: {"probe": probe})
+    options = ["--caps", '{"minutes": 45}', "--periods", '{"first": "2019-01-01", "last_holdout": null}']
+    main(["run", "probe", "warehouse", *options, "--set", 'staffing={"exactly": {"cook_hours": [7]}}'])
+    periods = ModelPeriods(date(2019, 1, 1), last_holdout=None)
+    assert received == [Settings(caps=OrderCaps(45), periods=periods, max_trees=None), Staffing({"cook_hours": [7]})]

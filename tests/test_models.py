@@ -6,16 +6,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.optimality import lasso_gap, logistic_gap, sparse_svm_gap
 from tests.support import assert_same_rows, tuples
-from ticketrail.models import linear, metrics, network, trees
+from ticketrail.errors import NotConverged
+from ticketrail.models import classifiers, linear, metrics, network, trees
 from ticketrail.models.classifiers import fit_classifier, logistic, sparse_svm
 from ticketrail.models.design import Design
 from ticketrail.models.network import Network, Schedule, Shape
 from ticketrail.models.task import Task
 from ticketrail.models.trees import Boosting, Forest, TreeModel
+from ticketrail.settings import DEFAULTS
 from ticketrail.sources.scratch import materialize
 
 PLAIN = Design({name: name for name in ("items", "cooks", "noise", "double_cooks", "constant")})
@@ -156,6 +159,40 @@ def test_trees_generalize_repeat_and_survive_saving(
         model.bound_to({"items": "items", "noise": "noise", "constant": "constant"})
 
 
+def test_an_unfinished_classifier_is_refused_by_store(orders: DataFrame, monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr(classifiers, "MAX_PASSES", 2)
+    for block_rows, error in [(50_000, PythonException), (1000, NotConverged)]:
+        with pytest.raises(error, match="store 1 had not converged"):
+            fit_classifier(orders.where("store_key = 1"), BY_CLASS, "long", "id", logistic(), block_rows)
+
+
+@pytest.mark.parametrize("ensemble", [Boosting(5, 30, trees=6), Forest(5, 30, trees=20)], ids=["boosting", "forest"])
+def test_trees_keep_their_depth_and_every_leaf_holds_enough_distinct_rows(
+    orders: DataFrame, ensemble: Boosting | Forest
+) -> None:
+    training = orders.where("id < 700")
+    model = trees.fit_trees(training, TASK, ensemble, seed=0)
+    assert model.shape == {"trees": ensemble.trees, "depth": 5, "min_leaf": 30}
+    assert 4 <= max(tree.depth for tree in model.ensemble.trees) <= 5
+    model.ensemble.setLeafCol("leaves")
+    leaves = np.array([row["leaves"] for row in model.predict(training).select("leaves").collect()], int)
+    assert 30 <= min(np.bincount(of_tree).min() for of_tree in leaves.T) < 60
+
+
+def test_each_round_after_the_first_corrects_a_tenth_of_what_is_left(spark: SparkSession) -> None:
+    """The first stump takes the effect of `a`, 100. The effect of `b`, 10, is left to the later ones."""
+    rows = spark.range(8).selectExpr("id", "id % 2 AS a", "id div 4 AS b", "100D * (id % 2) + 10 * (id div 4) AS y")
+    model = trees.fit_trees(rows, Task({"a": "a", "b": "b"}, "y", "id"), Boosting(1, 1, trees=3), seed=0)
+    misses = model.predict(rows).selectExpr("abs(y - predicted_seconds)")
+    assert tuples(misses) == [(pytest.approx(5 * 0.9**2),)] * 8
+
+
+def test_ensembles_have_their_full_size_unless_fewer_trees_are_asked_for(caplog: pytest.LogCaptureFixture) -> None:
+    assert [trees.capped(kind(5, 30), DEFAULTS.max_trees).trees for kind in (Boosting, Forest)] == [2000, 1500]
+    assert trees.capped(Boosting(5, 30), 20).trees == 20
+    assert caplog.messages == ["Growing only 20 of 2000 trees, as max_trees asks"]
+
+
 def test_sharing_fits_between_leaf_sizes_changes_no_prediction(orders: DataFrame) -> None:
     sizes = [1, 2, 900]
     predicted = trees.predict_across_folds(orders, TASK, Boosting(2, 1, trees=3), sizes, 5, seed=0).where("fold = 4")

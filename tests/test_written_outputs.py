@@ -1,5 +1,7 @@
 """What jobs leave in their output folder, and how their parameters and scope act."""
 
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +11,17 @@ from pyspark.sql import SparkSession
 from tests.support import SqlWarehouse, assert_same_rows, read_csv
 from ticketrail.concurrency import side_by_side
 from ticketrail.jobs.cleaning import filled_items_job, ticket_time_imputation
-from ticketrail.jobs.order_models import order_time_boosting, saved_model_scoring
+from ticketrail.jobs.order_models import model_error_report, order_time_boosting, saved_model_scoring
 from ticketrail.jobs.order_times import order_file_job
+from ticketrail.jobs.quoted_waits import slot_p90_boosting
+from ticketrail.jobs.staffing import staffed_order_file_job
 from ticketrail.jobs.stations import station_item_counts, station_load_report
+from ticketrail.jobs.store_models import store_boosting_models
 from ticketrail.jobs.week import time_slot_clusters
 from ticketrail.plans.cleaning import ValidityLimits
 from ticketrail.settings import Settings, StoredInputs
 from ticketrail.sources import schemas
-from ticketrail.sources.outputs import Outputs
+from ticketrail.sources.outputs import Outputs, read_json
 from ticketrail.sources.scope import Stores
 
 QUICK = Settings(max_trees=4)
@@ -74,6 +79,66 @@ def test_a_chain_wide_model_scores_a_single_store_from_stored_tables(
     assert_same_rows(scored.where("business_date <= '2019-06-25'").select(*columns), fitted.select(*columns))
 
 
+def test_a_saved_quoted_wait_model_states_its_size_and_scores_as_the_fitted_one(
+    spark: SparkSession, small: str, tmp_path: Path
+) -> None:
+    fitted = slot_p90_boosting(spark, small, QUICK, str(tmp_path))
+    saved = Outputs(spark, str(tmp_path)).latest_version("quoted_wait_model")
+    assert read_json(spark, f"{saved}/description").items() >= {"trees": 4, "depth": 6, "min_leaf": 50}.items()
+    assert {row["trees"] for row in read_csv(tmp_path / "quoted_wait_errors")} == {"4"}
+    assert_same_rows(slot_p90_boosting(spark, small, Settings().reading(quoted_wait_model=saved)), fitted)
+
+
+def test_each_stores_own_models_fit_it_and_ignore_other_stores(spark: SparkSession, small: str, tmp_path: Path) -> None:
+    compared = store_boosting_models(spark, small, QUICK, str(tmp_path))
+    in_time = compared.where("period = 'in_time'").toPandas()
+    can_branch = in_time.n_rows >= 120
+    assert len(in_time) == 4 and (in_time.own_rmse <= in_time.sd_seconds * (1.000001 - 0.05 * can_branch)).all()
+    assert list(in_time.own_mean) == pytest.approx(list(in_time.mean_seconds))
+    of_chain = model_error_report(spark, small, QUICK).where("segment = 'all'").select("store_key", "period", "rmse")
+    beside = compared.where("target = 'order_seconds'").selectExpr("store_key", "period", "chain_rmse AS rmse")
+    assert_same_rows(beside, of_chain)
+    assert sum(float(row["importance"]) for row in read_csv(tmp_path / "store_model_importances")) == pytest.approx(4)
+
+    alone, own = Settings(Stores(only=(101,)), max_trees=4), ["target", "period", "own_mean", "own_rmse"]
+    saved = Outputs(spark, str(tmp_path)).latest_version("store_models")
+    variants = alone, replace(alone, max_trees=1).reading(store_models=saved)
+    for run in side_by_side(spark, *[partial(store_boosting_models, spark, small, variant) for variant in variants]):
+        assert_same_rows(run.select(*own), compared.where("store_key = 101").select(*own))
+
+
+def test_the_hand_over_files_are_whole_and_later_jobs_can_start_from_them(
+    spark: SparkSession, small: str, small_sql: SqlWarehouse, written: Path, tmp_path: Path
+) -> None:
+    staffed = staffed_order_file_job(spark, small, QUICK, str(tmp_path))
+    expected = small_sql.query(
+        """
+        SELECT timed.*, slot_start, holiday_desc, channel_name, item.product_key, sent_time, ticket_seconds,
+               repaired_bump_at, table_minutes, station_staff, total_staff
+        FROM order_file_job timed
+        JOIN kitchen_item_extract item ON order_id = item.line_id
+        JOIN filled_items_job USING (line_id) JOIN item_time_features USING (line_id)
+        JOIN (SELECT order_id, string_agg(station_name || '=' || staff, '|' ORDER BY station_name) AS station_staff,
+                     sum(staff)::BIGINT AS total_staff
+              FROM order_staff_on_clock GROUP BY order_id) USING (order_id)
+        WHERE kept
+        """
+    )
+    unclassed = staffed.drop("has_class", "time_class")
+    assert_same_rows(unclassed, expected.select(unclassed.columns))
+    classed = spark.read.parquet(str(written / "orders")).selectExpr("*", "time_class IS NOT NULL AS has_class")
+    assert_same_rows(*(rows.select("order_id", "has_class", "time_class") for rows in (staffed, classed)))
+    nulls = {row["column_name"]: int(row["n_nulls"]) for row in read_csv(tmp_path / "staffed_order_nulls")}
+    assert (nulls["staff"], nulls["time_class"]) == (0, staffed.where("NOT has_class").count())
+
+    items = Outputs(spark, str(tmp_path)).read("labeled_items", schemas.LABELED_ITEMS)
+    for name in ("kitchen_item_extract", "filled_items_job", "item_time_features"):
+        part = small_sql.query(f"SELECT * FROM {name} WHERE line_id IN (SELECT line_id FROM items_in_scope)")
+        assert_same_rows(items.select(*part.column_names), part)
+    from_file = order_file_job(spark, small, QUICK.reading(labeled_items=str(tmp_path / "labeled_items")))
+    assert_same_rows(from_file, small_sql.result("order_file_job"))
+
+
 def test_a_stores_filled_items_do_not_depend_on_other_stores(
     spark: SparkSession, small: str, small_sql: SqlWarehouse
 ) -> None:

@@ -7,8 +7,9 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ LIVE_TABLES = {
     "order_completion": OrderCompletion,
     "off_premise_share": OffPremiseShare,
 }
+_THRESHOLDS = {"limits": "what is believable", "caps": "which orders are kept", "periods": "the models' dates"}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -59,7 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dates", type=_dates, help="business dates, such as 2019-04-01..2019-06-30")
     run.add_argument("--input", type=_stored_input, action="append", default=[], help="an earlier output, as name=path")
     run.add_argument("--seed", type=int, default=DEFAULTS.seed)
-    run.add_argument("--max-trees", type=int, default=DEFAULTS.max_trees, help="0 grows the full ensembles")
+    run.add_argument("--max-trees", type=int, help="grow fewer trees than the full 1,500 or 2,000, for a rough fit")
+    for name, meaning in _THRESHOLDS.items():
+        default = getattr(DEFAULTS, name)
+        fields = f"{meaning}, as a JSON object with any of {', '.join(asdict(default))}"
+        run.add_argument(f"--{name}", type=partial(_parsed_like, default), default=default, help=fields)
     run.add_argument("--set", type=_assignment, action="append", default=[], help="a job parameter, as name=JSON")
 
     follow = commands.add_parser("follow", help="merge newly arrived files into a live table")
@@ -95,6 +101,20 @@ def _assignment(text: str) -> tuple[str, Any]:
     return name, json.loads(value)
 
 
+def _parsed_like(default: Any, text: str) -> Any:
+    return _typed_like(default, json.loads(text))
+
+
+def _typed_like(default: Any, value: Any) -> Any:
+    """A JSON value in the type of a parameter's default: an object as its dataclass, a text as its date."""
+    if is_dataclass(default):
+        fields = {name: _typed_like(getattr(default, name, None), field) for name, field in dict(value).items()}
+        return type(default)(**fields)
+    if isinstance(default, date) and value is not None:
+        return date.fromisoformat(value)
+    return tuple(value) if isinstance(default, tuple) else value
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -108,9 +128,10 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} has no parameter {', '.join(unknown)}.")
     shared = {"settings": _settings(options), "output_dir": options.output, "dates": options.dates}
     parameters = {name: value for name, value in shared.items() if name in accepted and value is not None}
+    parameters |= {name: _typed_like(accepted[name].default, value) for name, value in options.set}
 
     spark = build_session(f"ticketrail {options.job}")
-    rows = job(spark, options.data_dir, **{**parameters, **dict(options.set)})
+    rows = job(spark, options.data_dir, **parameters)
     if options.output:
         rows.write.parquet(Outputs(spark, options.output, options.data_dir).new_version(f"results/{options.job}"))
     else:
@@ -119,7 +140,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace) -> Settings:
     inputs = StoredInputs(**dict(options.input))
-    settings = Settings(options.stores, inputs, seed=options.seed, max_trees=options.max_trees or None)
+    thresholds = {name: getattr(options, name) for name in _THRESHOLDS}
+    settings = Settings(options.stores, inputs, seed=options.seed, max_trees=options.max_trees or None, **thresholds)
     return replace(settings, item_dates=options.dates, station_dates=options.dates) if options.dates else settings
 
 

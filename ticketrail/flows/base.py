@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ticketrail.settings import DEFAULTS, Settings
 from ticketrail.sources.outputs import read_parquet
+from ticketrail.sources.scope import Dates
 from ticketrail.sources.warehouse import Warehouse
 
 Reader = Callable[[SparkSession, str, StructType], DataFrame]
@@ -28,9 +29,15 @@ class Flow:
         """The flow over the warehouse in `data_dir`, limited to the stores of the settings."""
         return cls(Warehouse(spark, data_dir, settings.stores), settings)
 
+    @property
+    def dates(self) -> Dates:
+        """The business dates that the flow covers."""
+        return self.settings.item_dates
+
     def read_stored(self, path: str, schema: StructType, reader: Reader = read_parquet) -> DataFrame:
-        """The chosen stores' rows of a table that an earlier job wrote."""
-        return reader(self.spark, path, schema).where(self.settings.stores.condition())
+        """The rows of the chosen stores and dates in a table that an earlier job wrote."""
+        rows = reader(self.spark, path, schema).where(self.settings.stores.condition())
+        return rows.where(self.dates.condition()) if "business_date" in schema.names else rows
 
 
 class _LockedProperty(functools.cached_property):

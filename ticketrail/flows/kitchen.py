@@ -38,7 +38,7 @@ class Kitchen(Flow):
     @stored_as("items", schemas.ITEMS)
     def items(self) -> DataFrame:
         """Every item as extracted."""
-        tables = self.warehouse.between(self.settings.item_dates)
+        tables = self.warehouse.between(self.dates)
         return items.extract_items(*map(tables.table, ("kitchen_lines", "guest_checks", "calendar_days")))
 
     @built_once
@@ -52,7 +52,7 @@ class Kitchen(Flow):
         hours = self.warehouse.table("operating_hours")
         timed = cleaning.mark_opening_hours(items.with_time_features(self.items), hours, "half_hour")
         sized = timed.withColumn("party_size", stated_party_size("channel_name", "guest_count"))
-        stored = materialize(sized.select(*_ITEM_FACTS, *_AS_RECORDED, "is_open"), "timed-items")
+        stored = materialize(sized.select(*_ITEM_FACTS, *_AS_RECORDED, "is_open"), "timed-items", compact=True)
         return cleaning.with_valid_times(items.with_time_of_week(stored), self.settings.limits)
 
     @built_once
@@ -92,41 +92,45 @@ class Kitchen(Flow):
     @built_once
     def cleaned_items(self) -> DataFrame:
         """The repaired items without what they replaced: the table that all later steps read."""
+        if self.settings.inputs.labeled_items:
+            return self.labeled_items
         if self.settings.inputs.filled_items:
             return items.with_time_of_week(self.filled_items)
-        stored = materialize(self.repaired_items.select(*_ITEM_FACTS, *_AS_REPAIRED), "cleaned-items")
+        stored = materialize(self.repaired_items.select(*_ITEM_FACTS, *_AS_REPAIRED), "cleaned-items", compact=True)
         return items.with_time_of_week(stored)
 
     @built_once
     def entrees(self) -> DataFrame:
         """The cleaned items without appetizers and modifiers, with their menu codes."""
-        return items.keep_entrees(self._with_menu_codes(self.cleaned_items))
+        return self._with_menu_codes(self.cleaned_items).where(items.is_entree())
 
     @built_once
-    def orders(self) -> DataFrame:
-        """The orders, all courses included."""
-        return orders.roll_up_orders(self.cleaned_items)
+    def rolled_orders(self) -> DataFrame:
+        """The items rolled up to orders, for the steps that need no menu."""
+        return materialize(orders.roll_up(self.cleaned_items), "orders", compact=True)
 
     @built_once
-    def tables(self) -> DataFrame:
-        """The dine-in parties with the times they sat down and left."""
-        return orders.seat_tables(self.cleaned_items)
+    def entree_orders(self) -> DataFrame:
+        """The same orders, each with its last entrée too."""
+        rolled = orders.roll_up(self._with_menu_codes(self.cleaned_items), items.is_entree())
+        return materialize(rolled, "entree-orders", compact=True)
 
     @built_once
     def crowded_days(self) -> DataFrame | None:
         """The store-days that are too dense for one task to count their load."""
         return crowded_keys(self.cleaned_items, DAY)
 
-    def with_load(self, per_order: DataFrame) -> DataFrame:
-        """Add the concurrent load to rows of orders, unless they bring it along from stored filled items."""
+    def with_load(self, per_order: DataFrame, rolled: DataFrame) -> DataFrame:
+        """Add the load of all `rolled` orders to rows of orders, unless they bring it along from stored items."""
         if set(load.LOAD_COUNTS) <= set(per_order.columns):
             return load.with_totals(per_order)
-        return load.with_concurrent_load(per_order, self.cleaned_items, self.orders, self.tables, self.crowded_days)
+        open_work = self.cleaned_items, orders.kitchen_orders(rolled), orders.seat_tables(rolled)
+        return load.with_concurrent_load(per_order, *open_work, self.crowded_days)
 
     @built_once
     def order_load(self) -> DataFrame:
         """The load that each order met."""
-        return self.with_load(self.cleaned_items.select(*ORDER).distinct())
+        return self.with_load(self.rolled_orders.select(*ORDER), self.rolled_orders)
 
     @stored_as("filled_items", schemas.STORED_FILLED_ITEMS)
     def items_with_load(self) -> DataFrame:
@@ -141,12 +145,13 @@ class Kitchen(Flow):
     @built_once
     def timed_orders(self) -> DataFrame:
         """The orders timed by their entrées, whether or not the caps keep them."""
-        return orders.time_orders(self.entrees, self.settings.caps)
+        return orders.time_orders(self.entree_orders, self.settings.caps)
 
     @built_once
     def order_file(self) -> DataFrame:
         """The timed orders with their load."""
-        return self.with_load(self.timed_orders)
+        timed, _ = side_by_side(self.spark, lambda: self.timed_orders, lambda: self.crowded_days)
+        return self.with_load(timed, self.entree_orders)
 
     @stored_as("orders", schemas.TIMED_ORDERS)
     def kept_orders(self) -> DataFrame:
@@ -166,12 +171,14 @@ class Kitchen(Flow):
     @built_once
     def station_changes(self) -> DataFrame:
         """Each station's change in load from slot to slot, which both slot tables are summed from."""
-        return materialize(load.station_slot_changes(self.cleaned_items, self.orders), "station-changes")
+        changes = load.station_slot_changes(self.cleaned_items, orders.kitchen_orders(self.rolled_orders))
+        return materialize(changes, "station-changes", compact=True)
 
     @stored_as("slot_load", schemas.SLOT_LOAD)
     def slot_load(self) -> DataFrame:
         """The load per slot."""
-        return materialize(load.load_per_slot(self.slots, self.station_changes, self.tables), "slot-load")
+        tables = orders.seat_tables(self.rolled_orders)
+        return materialize(load.load_per_slot(self.slots, self.station_changes, tables), "slot-load")
 
     @stored_as("slot_station_load", schemas.SLOT_STATION_LOAD)
     def slot_station_load(self) -> DataFrame:
@@ -202,6 +209,15 @@ class Kitchen(Flow):
         """The load class of each store's times of week."""
         return materialize(week.classify_times(self.load_features, week.BY_LOAD, self.settings.seed), "time-classes")
 
+    @stored_as("labeled_items", schemas.LABELED_ITEMS)
+    def labeled_items(self) -> DataFrame:
+        """The whole item file: every filled item with all that was extracted of it, its calendar and its time class."""
+        filled, classes = side_by_side(self.spark, lambda: self.filled_items, lambda: self.time_classes)
+        recorded = self.items.select("line_id", *[name for name in schemas.ITEMS.names if name not in filled.columns])
+        whole = items.with_calendar_labels(items.with_time_of_week(filled.join(recorded, "line_id")))
+        labeled = week.with_time_class(whole, classes).selectExpr("*", "time_class IS NOT NULL AS has_class")
+        return labeled.select(*schemas.LABELED_ITEMS.names)
+
     @built_once
     def bottleneck_features(self) -> DataFrame:
         """The features behind the bottleneck classes."""

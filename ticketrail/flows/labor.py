@@ -2,30 +2,38 @@
 
 from pyspark.sql import DataFrame
 
+from ticketrail.concurrency import side_by_side
 from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.plans import features, labor
 from ticketrail.sources import schemas
 from ticketrail.sources.csv_format import read_csv
+from ticketrail.sources.scope import ALL_DATES, Dates
 from ticketrail.sources.scratch import materialize
+from ticketrail.sources.warehouse import Warehouse
 
 
 class Labor(Flow):
-    """The labor tables of the chosen stores."""
+    """The labor tables of the chosen stores. Stations and shift locations are those of any date."""
+
+    @property
+    def dates(self) -> Dates:
+        """The dates of the warehouse that the flow was given."""
+        return self.warehouse.dates
 
     @stored_as("schedule", schemas.SCHEDULE, read_csv)
     def schedule(self) -> DataFrame:
         """Who was scheduled where."""
-        return labor.schedule(self.warehouse.dated("labor_shifts"))
+        return labor.schedule(self._within_dates.dated("labor_shifts"))
 
     @stored_as("category_labor", schemas.CATEGORY_LABOR, read_csv)
     def categories(self) -> DataFrame:
         """Hours per labor category."""
-        return labor.category_labor(self.warehouse.dated("category_labor"))
+        return labor.category_labor(self._within_dates.dated("category_labor"))
 
     @stored_as("cook_labor", schemas.COOK_LABOR)
     def cooks(self) -> DataFrame:
         """Minutes per cook and hour."""
-        return labor.employee_labor(self.warehouse.dated("employee_labor"))
+        return labor.employee_labor(self._within_dates.dated("employee_labor"))
 
     @built_once
     def service_hours(self) -> DataFrame:
@@ -35,39 +43,58 @@ class Labor(Flow):
     @built_once
     def stations(self) -> DataFrame:
         """Each store's stations."""
-        return materialize(labor.store_stations(self.warehouse.table("kitchen_lines")), "store-stations")
+        return materialize(labor.store_stations(self._of_all_dates.table("kitchen_lines")), "store-stations")
 
     @built_once
     def shift_stations(self) -> DataFrame:
         """The stations that each shift's location names."""
-        matched = labor.match_shifts(self.warehouse.table("labor_shifts"), self.stations)
+        matched = labor.match_shifts(self._of_all_dates.table("labor_shifts"), self.stations)
         return matched.select("shift_id", "station_name", "store_key", "employee_key", "is_primary")
 
     @built_once
     def location_audit(self) -> DataFrame:
         """Each distinct location with the stations that it matches."""
-        return labor.audit_locations(self.warehouse.table("labor_shifts"), self.stations)
+        return labor.audit_locations(self._of_all_dates.table("labor_shifts"), self.stations)
 
     @built_once
     def punches(self) -> DataFrame:
         """Each shift's punches at its primary station."""
-        shifts, calendar = self.warehouse.table("labor_shifts"), self.warehouse.table("calendar_days")
+        shifts, calendar = self._of_all_dates.table("labor_shifts"), self._of_all_dates.table("calendar_days")
         return materialize(labor.primary_punches(shifts, self.stations, calendar), "punches")
 
     @built_once
     def station_labor(self) -> DataFrame:
         """Cooks' minutes per hour and station."""
-        return materialize(labor.station_labor(self.schedule, self.stations, self.cooks), "station-labor")
+        matched = labor.match_shifts(self.schedule, self.stations)
+        return materialize(labor.station_labor(matched, self.cooks), "station-labor")
+
+    @built_once
+    def store_variables(self) -> DataFrame:
+        """The names of each store's labor variables."""
+        return materialize(features.store_variables(self._entries), "labor-variables")
 
     @built_once
-    def variables(self) -> dict[str, str]:
-        """The column of each labor variable that models may use."""
-        return features.find_labor_variables(self._entries)
+    def variables(self) -> list[str]:
+        """The names of all labor variables: one for each labor category and station name of the chain."""
+        return sorted(name for (name,) in self.store_variables.selectExpr("explode(variables)").distinct().collect())
 
     @built_once
     def hourly(self) -> DataFrame:
-        """Every labor variable per store and hour."""
-        return materialize(features.labor_per_hour(self._entries, self.variables), "hourly-labor")
+        """The recorded labor per store and hour."""
+        return materialize(features.labor_per_hour(self._entries), "hourly-labor")
+
+    @built_once
+    def model_tables(self) -> list[DataFrame]:
+        """The hourly labor and each store's variables, which together give rows their labor."""
+        return side_by_side(self.spark, lambda: self.hourly, lambda: self.store_variables)
+
+    @built_once
+    def _within_dates(self) -> Warehouse:
+        return self.warehouse.between(self.dates)
+
+    @property
+    def _of_all_dates(self) -> Warehouse:
+        return self.warehouse.between(ALL_DATES)
 
     @built_once
     def _entries(self) -> DataFrame:

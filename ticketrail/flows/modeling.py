@@ -1,11 +1,12 @@
 """From orders and labor to modeling tables and fitted models."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ticketrail.concurrency import side_by_side
-from ticketrail.flows.base import Flow, built_once
+from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.flows.kitchen import Kitchen
 from ticketrail.flows.labor import Labor
 from ticketrail.keys import STORE
@@ -18,13 +19,18 @@ from ticketrail.plans.features import CATEGORY_PREFIX, IN_TIME, LOAD_VARIABLES,
 from ticketrail.plans.labor import with_hourly_labor
 from ticketrail.plans.orders import long_order_flag
 from ticketrail.settings import Settings
-from ticketrail.sources.schemas import DOUBLE, ORDER_FEATURES, WALL_CLOCK, extended
+from ticketrail.sources.schemas import STORED_ORDER_FEATURES
 from ticketrail.sources.scratch import materialize
 from ticketrail.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ORDER_BOOSTING = Boosting(depth=6, min_leaf=60)
 SLOT_BOOSTING = Boosting(depth=6, min_leaf=50)
 
+# For slot rows with their station labor only.
+SLOT_DESIGN = Design({}, [*SLOT_LOAD_VARIABLES, "party_size"], week.BY_LOAD.classes, indicator=False, labor=())
+
 _ORDER_COLUMNS = [
     "order_id",
     "store_key",
@@ -48,15 +54,11 @@ class Modeling(Flow):
         self.kitchen = Kitchen.open(self.spark, warehouse.root, settings)
         self.labor = labor or Labor.open(self.spark, warehouse.root, settings)
 
-    @built_once
-    def kept_orders(self) -> DataFrame:
-        """The kept orders of all dates, with just what models use."""
-        return materialize(self.kitchen.kept_orders.select(*_ORDER_COLUMNS), "kept-orders")
-
     @built_once
     def orders(self) -> DataFrame:
-        """The orders of the modeling periods, with their `period`."""
-        return features.in_periods(self.kept_orders, self.settings.periods)
+        """The kept orders of the modeling periods, with their `period`. Load is counted for those dates alone."""
+        kept = self.kitchen.kept_orders.select(*_ORDER_COLUMNS)
+        return materialize(features.in_periods(kept, self.settings.periods), "kept-orders", compact=True)
 
     @built_once
     def order_times(self) -> DataFrame:
@@ -65,7 +67,7 @@ class Modeling(Flow):
 
     def with_labor(self, rows: DataFrame) -> DataFrame:
         """Add every labor variable at each row's hour."""
-        return with_hourly_labor(rows, "clock_hour", self.labor.hourly)
+        return features.with_labor(rows, *self.labor.model_tables)
 
     def with_class(self, orders: DataFrame) -> DataFrame:
         """Add the `time_class`, and that class as a number that is -1 for none."""
@@ -78,14 +80,11 @@ class Modeling(Flow):
         orders, hours = side_by_side(self.spark, lambda: self.orders, lambda: self.labor.service_hours)
         return with_hourly_labor(orders, "clock_hour", hours)
 
-    @built_once
+    @stored_as("order_features", STORED_ORDER_FEATURES)
     def order_features(self) -> DataFrame:
         """The modeling orders with both targets and every labor variable."""
-        stored = self.settings.inputs.order_features
-        if stored:
-            return self.read_stored(stored, self._feature_schema)
-        orders, _ = side_by_side(self.spark, lambda: self.orders, lambda: self.labor.hourly)
-        return self.with_labor(orders).withColumn("long_order", long_order_flag()).select(*self._feature_schema.names)
+        orders, _ = side_by_side(self.spark, lambda: self.orders, lambda: self.labor.model_tables)
+        return self.with_labor(orders).withColumn("long_order", long_order_flag()).select(*STORED_ORDER_FEATURES.names)
 
     @built_once
     def orders_with_class(self) -> DataFrame:
@@ -96,7 +95,8 @@ class Modeling(Flow):
     @built_once
     def modeled_stores(self) -> DataFrame:
         """The stores that have in-time orders."""
-        return features.stores_with_history(self.orders)
+        orders = self.order_features if self.settings.inputs.order_features else self.orders
+        return features.stores_with_history(orders)
 
     @built_once
     def order_rows(self) -> DataFrame:
@@ -104,7 +104,7 @@ class Modeling(Flow):
         orders, stores, _ = side_by_side(
             self.spark, lambda: self.order_features, lambda: self.modeled_stores, lambda: self.kitchen.time_classes
         )
-        return materialize(self.with_class(orders).join(stores, STORE, "left_semi"), "order-rows")
+        return materialize(self.with_class(orders).join(stores, STORE, "left_semi"), "order-rows", compact=True)
 
     @built_once
     def split_rows(self) -> DataFrame:
@@ -120,12 +120,13 @@ class Modeling(Flow):
     def order_task(self) -> Task:
         """What trees and networks of order time learn."""
         load = {name: name for name in [*LOAD_VARIABLES, "holiday"]}
-        return Task({**load, "time_class": "class_number", **self.labor.variables}, "order_seconds", "order_id")
+        labor = dict.fromkeys(self.labor.variables)
+        return Task({**load, "time_class": "class_number", **labor}, "order_seconds", "order_id")
 
     @built_once
     def order_design(self) -> Design:
         """The terms of the linear models: labor, and the load variables separately for each time class."""
-        return Design(self.labor.variables, LOAD_VARIABLES, week.BY_LOAD.classes)
+        return Design({}, LOAD_VARIABLES, week.BY_LOAD.classes, labor=self.labor.variables)
 
     @built_once
     def train_factors(self) -> DataFrame:
@@ -143,6 +144,13 @@ class Modeling(Flow):
         """Each store's least squares model of order time."""
         return materialize(linear.fit_least_squares(self.train_factors, self.order_design), "linear-models")
 
+    @built_once
+    def eliminated_models(self) -> DataFrame:
+        """Each store's model with the terms that validate best in time, refitted on its training orders."""
+        factors = side_by_side(self.spark, lambda: self.fold_factors, lambda: self.train_factors)
+        models = linear.eliminate_terms(*factors).where(f"n_rows >= {features.MIN_VALIDATION_ORDERS}")
+        return materialize(models, "eliminated-models")
+
     def fit(self, rows: DataFrame, task: Task, ensemble: Boosting | Forest) -> TreeModel:
         """Fit an ensemble under the settings' seed and cap on trees."""
         return fit_trees(rows, task, capped(ensemble, self.settings.max_trees), self.settings.seed)
@@ -150,6 +158,9 @@ class Modeling(Flow):
     def load_model(self, path: str, task: Task) -> TreeModel:
         """A saved model, checked against this data's inputs. A labor variable that no longer occurs is 0."""
         model = TreeModel.load(self.spark, path)
+        unseen = [name for name in task.inputs if name not in model.inputs]
+        if unseen:
+            log.warning("The model in %s was fitted without these inputs, and ignores them: %s", path, unseen)
         no_labor = {name: None for name in model.inputs if name.startswith((CATEGORY_PREFIX, STATION_PREFIX))}
         return model.bound_to({**no_labor, **task.inputs})
 
@@ -173,8 +184,8 @@ class Modeling(Flow):
     @built_once
     def slot_inputs(self) -> DataFrame:
         """The slot percentiles with every labor variable."""
-        slots, _ = side_by_side(self.spark, lambda: self.slot_percentiles, lambda: self.labor.hourly)
-        return materialize(self.with_labor(slots), "slot-inputs")
+        slots, _ = side_by_side(self.spark, lambda: self.slot_percentiles, lambda: self.labor.model_tables)
+        return materialize(self.with_labor(slots), "slot-inputs", compact=True)
 
     @built_once
     def slot_rows(self) -> DataFrame:
@@ -185,7 +196,8 @@ class Modeling(Flow):
     def slot_task(self) -> Task:
         """What trees and networks of the quoted wait learn."""
         load = {name: name for name in [*SLOT_LOAD_VARIABLES, "party_size", "holiday", "model_class"]}
-        return Task({**load, **features.quoting_variables(self.labor.variables)}, "p90_seconds", "row_id")
+        labor = dict.fromkeys(features.quoting_variables(self.labor.variables))
+        return Task({**load, **labor}, "p90_seconds", "row_id")
 
     @built_once
     def slot_model(self) -> TreeModel:
@@ -193,7 +205,3 @@ class Modeling(Flow):
         if self.settings.inputs.quoted_wait_model:
             return self.load_model(self.settings.inputs.quoted_wait_model, self.slot_task)
         return self.fit(self.slot_rows.where(IN_TIME), self.slot_task, SLOT_BOOSTING)
-
-    @property
-    def _feature_schema(self) -> StructType:
-        return extended(ORDER_FEATURES, order_minute=WALL_CLOCK, **dict.fromkeys(self.labor.variables.values(), DOUBLE))

@@ -1,5 +1,7 @@
 """From kitchen lines to entrées with their station's load and labor."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ticketrail.concurrency import side_by_side
@@ -9,6 +11,7 @@ from ticketrail.keys import WAREHOUSE_CHECK
 from ticketrail.operators.intervals import crowded_keys
 from ticketrail.plans import efficiency, stations
 from ticketrail.sources.schemas import STATION_ITEMS
+from ticketrail.sources.scope import Dates
 from ticketrail.sources.scratch import materialize
 from ticketrail.sources.warehouse import Warehouse
 
@@ -16,10 +19,15 @@ from ticketrail.sources.warehouse import Warehouse
 class Stations(Flow):
     """The station item tables of the chosen stores and dates. Times are as recorded, not repaired."""
 
+    @property
+    def dates(self) -> Dates:
+        """The business dates of the station and efficiency reports."""
+        return self.settings.station_dates
+
     @built_once
     def labor(self) -> Labor:
-        """The labor tables of the same stores."""
-        return Labor.open(self.spark, self.warehouse.root, self.settings)
+        """The labor tables of the same stores and dates."""
+        return Labor(replace(self.warehouse, dates=self.dates), self.settings)
 
     @built_once
     def entrees(self) -> DataFrame:
@@ -63,4 +71,4 @@ class Stations(Flow):
 
     @built_once
     def _within_dates(self) -> Warehouse:
-        return self.warehouse.between(self.settings.station_dates)
+        return self.warehouse.between(self.dates)

@@ -23,4 +23,9 @@ def rounded_quotient(dividend: Column, divisor: Column, decimals: int) -> Column
 
 def z_score(value: str, mean: str, deviation: str) -> Column:
     """The standardized value, or 0 where the variable is constant."""
-    return F.expr(f"if({deviation} < {LEAST_DEVIATION}, 0D, ({value} - {mean}) / {deviation})")
+    return F.expr(z_score_sql(value, mean, deviation))
+
+
+def z_score_sql(value: str, mean: str, deviation: str) -> str:
+    """`z_score` as SQL."""
+    return f"if({deviation} < {LEAST_DEVIATION}, 0D, ({value} - {mean}) / {deviation})"

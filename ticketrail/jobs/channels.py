@@ -68,7 +68,7 @@ def off_premise_share_report(
 
     `more_files` are further daily order files to stack on the warehouse's. They must not repeat its rows.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     totals = trends.channel_totals(_daily_orders(spark, data_dir, settings, more_files))
     shares = materialize(trends.off_premise_shares(totals), "off-premise-shares")
     mix = trends.monthly_means(totals, STORE)

@@ -1,5 +1,7 @@
 """Jobs that clean the items and count the load around them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.concurrency import side_by_side
@@ -59,10 +61,25 @@ def table_minutes_imputation(spark: SparkSession, data_dir: str, settings: Setti
     )
 
 
+def imputation_by_aggregate(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    statistics: Sequence[str] = ("mean", "median", "min", "max", "first", "last"),
+) -> DataFrame:
+    """Show side by side what each aggregate would put in place of every unusable ticket and table time.
+
+    `first` and `last` are the known values with the least and greatest line id. `sum`, `count`, `std` and `var` can be
+    asked for too.
+    """
+    return cleaning.compare_fills(Kitchen.open(spark, data_dir, settings).scoped_items, statistics)
+
+
 def kitchen_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll items up to orders, appetizers included, and name the station that finished each order last."""
     kitchen = Kitchen.open(spark, data_dir, settings)
-    return orders.roll_up_orders(cleaning.fill_ticket_times(kitchen.frequent_items, kitchen.ticket_fills))
+    repaired = cleaning.fill_ticket_times(kitchen.frequent_items, kitchen.ticket_fills)
+    return orders.kitchen_orders(orders.roll_up(repaired))
 
 
 def table_occupancy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,7 +109,7 @@ def filled_items_job(
 
     Both slot load tables and a report of what each step left missing are written beside them.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     kitchen = Kitchen.open(spark, data_dir, settings)
     written, *_ = side_by_side(
         spark,

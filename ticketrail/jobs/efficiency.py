@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.stations import Stations
-from ticketrail.keys import DAY
 from ticketrail.plans import efficiency
-from ticketrail.plans.labor import SERVICE_CATEGORIES, Staffing
+from ticketrail.plans.labor import Staffing
 from ticketrail.settings import DEFAULTS, Settings
 from ticketrail.sources.outputs import Outputs
 
@@ -21,26 +20,9 @@ def item_labor_efficiency(
 
     The mapping of shifts to stations is written beside it.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     flow = Stations.open(spark, data_dir, settings)
-    items = flow.with_all_labor.select(
-        "line_id",
-        *DAY,
-        "full_hour",
-        "holiday",
-        "station_name",
-        "items_at_station",
-        "total_items",
-        "ticket_minutes",
-        "cook_minutes",
-        "order_minutes",
-        "percent_of_standard",
-        *SERVICE_CATEGORIES,
-        "station_minutes",
-        "labor_at_station",
-        "items_per_cook",
-        "items_per_labor",
-    )
+    items = flow.with_all_labor.select(*efficiency.ITEM_LABOR_COLUMNS)
     written, _ = side_by_side(
         spark,
         lambda: outputs.publish("item_labor", items),
@@ -78,16 +60,7 @@ def fixed_staffing_station_curve(
 
 def overloaded_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the items cooked with implausibly little recorded labor, which points to understaffing or bad punches."""
-    return efficiency.overloaded(Stations.open(spark, data_dir, settings).with_station_labor).select(
-        "line_id",
-        *DAY,
-        "full_hour",
-        "station_name",
-        "items_at_station",
-        "station_minutes",
-        "items_per_labor",
-        "ticket_minutes",
-    )
+    return efficiency.overloaded(Stations.open(spark, data_dir, settings).with_station_labor)
 
 
 def demand_vs_labor_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

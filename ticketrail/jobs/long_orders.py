@@ -31,7 +31,7 @@ def long_order_classifier(
 
     Writes the accuracy and both recalls per store and split.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     classified = _classify(Modeling.open(spark, data_dir, settings), minutes, threshold)
     outputs.write_csv("long_order_metrics", confusion(classified, _SPLIT, "long_order"), _SPLIT)
     return classified.select("order_id", *_SPLIT, "long_order", "probability", "flagged")
@@ -73,8 +73,8 @@ def long_order_feature_selection(
     orders = flow.order_rows.where(IN_TIME).withColumn("long_order", long_order_flag(minutes))
     models = fit_classifier(orders, flow.order_design, "long_order", "order_id", sparse_svm(cost))
     terms = flow.order_design.by_term(models.where("only_label IS NULL"), flow.order_rows)
-    selected = "place > 0 AND weights[place] <> 0 AS selected"
-    return terms.selectExpr(*STORE, "term", "n_rows AS n_orders", "weights[place] AS weight", selected)
+    selected = "position > 0 AND weight <> 0 AS selected"
+    return terms.selectExpr(*STORE, "term", "n_rows AS n_orders", "weight", selected)
 
 
 def _classify(flow: Modeling, minutes: int, threshold: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that time the orders and show what their time depends on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.kitchen import Kitchen
@@ -22,7 +23,7 @@ def order_file_job(
     All orders are returned. Those within `settings.caps` are written per store with their time class, beside a
     report of how many rows each filter left.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     kitchen = Kitchen.open(spark, data_dir, settings)
     timed, classes = side_by_side(
         spark,
@@ -87,7 +88,7 @@ def ticket_time_trimming(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Tell for each entrée which pass of outlier trimming removed it, if any, and report what each pass left."""
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     trimming = Kitchen.open(spark, data_dir, settings).trimming
     outputs.write_csv("trimming_passes", trimming.passes, [*outliers.TIER, "pass"])
     return trimming.rows.select("line_id", *outliers.TIER, "ticket_seconds", "removed_in_pass")
@@ -102,4 +103,5 @@ def trimmed_order_time_by_load(spark: SparkSession, data_dir: str, settings: Set
     """Redraw the load curves without outlying tickets, to see how much of the slowdown those few cause."""
     kitchen = Kitchen.open(spark, data_dir, settings)
     survivors = kitchen.trimming.rows.where("removed_in_pass IS NULL")
-    return order_curves.by_load(kitchen.with_load(orders.time_orders(survivors, settings.caps)))
+    timed = orders.time_orders(orders.roll_up(survivors, entree=F.lit(True)), settings.caps)
+    return order_curves.by_load(kitchen.with_load(timed, kitchen.rolled_orders))

@@ -45,7 +45,7 @@ def station_item_counts(
 
     The counts are written per store. Entrées that found their station idle are left out unless `keep_idle` is set.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     entrees = Stations.open(spark, data_dir, settings).cooking
     return outputs.publish("station_items", stations.count_items_cooking(entrees, keep_idle))
 
@@ -59,7 +59,7 @@ def station_load_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Give the chain's mean times by station load, and write one report each for holidays, other days and all days."""
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     report = materialize(stations.mean_times_by_load(Stations.open(spark, data_dir, settings).counted), "station-load")
 
     def write(day_type: str) -> None:
@@ -83,7 +83,7 @@ def station_item_sample(
     size: int = 2_000_000,
 ) -> DataFrame:
     """Export as CSV a uniform sample of at most `size` counted entrées, drawn by `settings.seed`."""
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     counted = Stations.open(spark, data_dir, settings).counted.drop("sent_time", "total_items")
     sample = sample_exactly(materialize(counted, "counted-items"), "line_id", size, settings.seed)
     outputs.write_csv("station_item_sample", sample)

@@ -38,7 +38,7 @@ def time_slot_clusters(
 
     Writes the classes, their centers, a wall chart of them, and the items labeled with their class.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     kitchen = Kitchen.open(spark, data_dir, settings)
     classes = kitchen.time_classes
     side_by_side(
@@ -73,7 +73,7 @@ def bottleneck_slot_clusters(
 
     Writes each class's size and feature means.
     """
-    outputs = Outputs(spark, output_dir, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     kitchen = Kitchen.open(spark, data_dir, settings)
     outputs.write_csv("bottleneck_class_centers", _bottleneck_centers(kitchen), [*STORE, "bottleneck_class", "feature"])
     return kitchen.bottleneck_classes

@@ -5,7 +5,7 @@ inside that block's task. Larger stores make theirs as Spark jobs, all together,
 between passes.
 """
 
-import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.errors import NotConverged
 from ticketrail.keys import STORE
 from ticketrail.models.blocks import BLOCK_ROWS, Blocks, CachedBlocks, pack, unpack, with_results
 from ticketrail.models.design import Design
@@ -21,8 +22,6 @@ from ticketrail.models.solvers import minimize_quadratic
 from ticketrail.operators.grouping import aggregate, stack
 from ticketrail.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 500
 
 # A fit is done when a Newton step promises to lower the objective by less than this share.
@@ -85,13 +84,13 @@ def fit_classifier(
         for _ in range(MAX_PASSES):
             state, done = _advance(state, _measure(terms, state, objective), objective)
             if done:
-                break
-        return with_results(table, STORE, weights=[state[0]])
+                return with_results(table, STORE, weights=[state[0]])
+        raise _not_converged(table["store_key"][0].as_py())
 
     single_blocks = Blocks.sized(narrow, small, STORE, row_id, block_rows).rows.groupBy(*STORE, "block")
     models = single_blocks.applyInArrow(fit_in_task, "store_key bigint, weights array<double>")
     if not large.isEmpty():
-        start = F.lit(pack(np.zeros((2, len(design.terms)))))
+        start = F.lit(pack(np.zeros((2, 1))))
         states = large.selectExpr(*STORE, f"ceil(n_rows / {block_rows}) AS blocks").withColumn("state", start)
         with Blocks.sized(narrow, large, STORE, row_id, block_rows).cached() as blocks:
             models = models.unionByName(_fit_in_passes(blocks, states, signed_terms, objective))
@@ -101,11 +100,16 @@ def fit_classifier(
 def _fit_in_passes(
     blocks: CachedBlocks, states: DataFrame, signed_terms: Callable[[pa.Table], np.ndarray], objective: Objective
 ) -> DataFrame:
+    """Stores differ in their number of terms, so the first state is a single column that stands for all."""
+
     def measure_block(table: pa.Table, state: np.ndarray) -> np.ndarray:
-        return _measure(signed_terms(table), state, objective)
+        terms = signed_terms(table)
+        return _measure(terms, np.broadcast_to(state, (2, terms.shape[1])), objective)
 
     def advance_store(table: pa.Table) -> pa.Table:
-        state, done = _advance(unpack(table["state"][0].as_py()), unpack(table["summary"][0].as_py()), objective)
+        state, measured = (unpack(table[name][0].as_py()) for name in ("state", "summary"))
+        n_terms = math.isqrt(len(measured) - len(_FRACTIONS))
+        state, done = _advance(np.broadcast_to(state, (2, n_terms)), measured, objective)
         return with_results(table, [*STORE, "blocks"], state=[pack(state)], weights=[state[0]], done=[done])
 
     schema = "store_key bigint, blocks bigint, state binary, weights array<double>, done boolean"
@@ -116,10 +120,12 @@ def _fit_in_passes(
         advanced = measured.groupBy(*STORE).applyInArrow(advance_store, schema)
         states = materialize(stack([advanced, states.where("done")]).repartition(*STORE), "classifier-states")
         if states.where("NOT done").isEmpty():
-            break
-    else:
-        log.warning("Some classifiers had not converged after %d passes", MAX_PASSES)
-    return states.select(*STORE, "weights")
+            return states.select(*STORE, "weights")
+    raise _not_converged(states.where("NOT done").agg(F.min("store_key")).first()[0])
+
+
+def _not_converged(store: int) -> NotConverged:
+    return NotConverged(f"The classifier of store {store} had not converged after {MAX_PASSES} passes.")
 
 
 def _measure(terms: np.ndarray, state: np.ndarray, objective: Objective) -> np.ndarray:

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.keys import STORE
 from ticketrail.models.blocks import as_matrix
+from ticketrail.models.task import text_array
+from ticketrail.operators.grouping import aggregate
 
 INTERCEPT = "intercept"
 
@@ -20,21 +22,26 @@ class Design:
 
     The terms of a class are the `per_class` columns, their squares and, if `indicator` is set, a constant. They are 0
     for rows of any other class or of none. Rows travel narrow and are widened only inside a task.
+
+    With `labor`, a store's own variables in the rows' map of that name are its last terms. Those of `labor` that a
+    store lacks take no part in its fit, and are only listed with its terms.
     """
 
     plain: Mapping[str, str]
     per_class: Sequence[str] = ()
     classes: int = 0
     indicator: bool = True
+    labor: Sequence[str] | None = None
 
     @property
-    def columns(self) -> list[str]:
+    def columns(self) -> list[Column | str]:
         """The columns that the terms are made from."""
-        return [*self.plain.values(), *self.per_class, *(["time_class"] if self.classes else [])]
+        labor = [] if self.labor is None else [F.map_values("labor").alias("labor")]
+        return [*self.plain.values(), *self.per_class, *(["time_class"] if self.classes else []), *labor]
 
     @property
     def terms(self) -> list[str]:
-        """The names of all terms, in the order of the weights."""
+        """The names of the terms that all stores have, in the order of the weights."""
         by_class = [f"class{number}:{name}" for number in range(self.classes) for name in self._class_terms]
         return [INTERCEPT, *self.plain, *by_class]
 
@@ -45,38 +52,61 @@ class Design:
         return {**terms, "indicator": "1"} if self.indicator else terms
 
     def matrix(self, table: pa.Table) -> np.ndarray:
-        """One column per term."""
+        """One column per term, for `columns` of rows of one store."""
         columns = [np.ones((table.num_rows, 1)), as_matrix(table, list(self.plain.values()))]
         if self.classes:
             values = as_matrix(table, self.per_class)
             shared = np.hstack([values, values**2, np.ones((table.num_rows, int(self.indicator)))])
             time_class = table["time_class"].fill_null(-1).to_numpy()
             columns += [shared * (time_class == number)[:, None] for number in range(self.classes)]
+        if self.labor is not None:
+            columns.append(table["labor"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1))
         return np.hstack(columns)
 
+    def own_terms(self, rows: DataFrame) -> DataFrame:
+        """Per store, the names of its `labor_terms`, and the time `classes` of its rows."""
+        names = "CAST(array() AS ARRAY<STRING>)" if self.labor is None else "map_keys(labor)"
+        return aggregate(
+            rows.withColumn("labor_terms", F.expr(names)),
+            [*STORE, "labor_terms"],
+            classes=f"collect_set({'time_class' if self.classes else 0})",
+        )
+
     def score(self, rows: DataFrame, models: DataFrame, result: str) -> DataFrame:
         """Join each row to its store's model and add the sum of its terms under the model's `weights`."""
-        total = _weighted_sum(["1", *self.plain.values()], "0")
+        total = _weighted_sum(_array("1", *self.plain.values()), 0)
         if self.classes:
             first = f"{1 + len(self.plain)} + time_class * {len(self._class_terms)}"
-            total += f" + coalesce({_weighted_sum(list(self._class_terms.values()), first)}, 0)"
+            total += f" + coalesce({_weighted_sum(_array(*self._class_terms.values()), first)}, 0)"
+        if self.labor is not None:
+            total += f" + {_weighted_sum('map_values(labor)', len(self.terms))}"
         return rows.join(models, STORE).selectExpr("*", f"{total} AS {result}")
 
     def by_term(self, models: DataFrame, rows: DataFrame) -> DataFrame:
-        """Repeat each store's model per `term`, with its `place`, leaving out classes that its `rows` never have."""
-        listed = models.select("*", F.posexplode(F.lit(self.terms)).alias("place", "term"))
-        if not self.classes:
-            return listed
-        first = 1 + len(self.plain)
-        present = rows.groupBy(*STORE).agg(F.collect_set("time_class").alias("classes"))
-        occurs = f"place < {first} OR array_contains(classes, (place - {first}) div {len(self._class_terms)})"
-        return listed.join(present, STORE).where(occurs).drop("classes")
+        """Repeat each store's model per `term`, with its `weight`, leaving out classes that its `rows` never have.
+
+        `position` is the term's index in the model's arrays, and null for a labor variable that the store lacks.
+        """
+        names, occurs = text_array(self.terms), "true"
+        if self.classes or self.labor is not None:
+            models = models.join(self.own_terms(rows), STORE)
+            names = F.concat(names, F.array_union("labor_terms", text_array(self.labor or ())))
+            first, last = 1 + len(self.plain), len(self.terms) - 1
+            time_class = f"(position - {first}) div {len(self._class_terms)}"
+            occurs = f"position NOT BETWEEN {first} AND {last} OR array_contains(classes, {time_class})"
+        listed = models.select("*", F.posexplode(names).alias("position", "term")).where(occurs)
+        fitted = listed.withColumn("position", F.expr("if(position < size(weights), position, NULL)"))
+        return fitted.withColumn("weight", F.expr("coalesce(weights[position], 0D)"))
+
+
+def _array(*values: str) -> str:
+    return f"array({', '.join(values)})"
 
 
-def _weighted_sum(terms: Sequence[str], first: str) -> str:
-    """SQL for the terms times the `weights` from position `first` on.
+def _weighted_sum(values: str, first: int | str) -> str:
+    """SQL for an array of values times the `weights` from position `first` on.
 
     Written out term by term, the sum would compile to a method too long for the JVM to optimize.
     """
-    products = f"zip_with(array({', '.join(terms)}), slice(weights, {first} + 1, {len(terms)}), (x, w) -> x * w)"
+    products = f"zip_with({values}, slice(weights, {first} + 1, size({values})), (x, w) -> x * w)"
     return f"aggregate({products}, 0D, (total, product) -> total + product)"

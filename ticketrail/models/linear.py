@@ -12,14 +12,14 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.keys import STORE
 from ticketrail.models.blocks import BLOCK_ROWS, Blocks, as_matrix, unpack, with_results
 from ticketrail.models.design import Design
 from ticketrail.models.solvers import DEPENDENCE, independent_columns, minimize_quadratic
-from ticketrail.operators.grouping import each_key
+from ticketrail.operators.grouping import each_key, stack
 
 # A search leans slightly toward where it started, so it is repeated from its own result.
 _REFINEMENTS = 3
@@ -37,7 +37,8 @@ def factorize(
         return _merge([np.hstack([design.matrix(table), as_matrix(table, [target])])])
 
     narrow = rows.select(*STORE, *by, row_id, target, *design.columns)
-    return Blocks.of(narrow, [*STORE, *by], row_id, block_rows).summarize(factor_of_block, _merge)
+    factors = Blocks.of(narrow, [*STORE, *by], row_id, block_rows).summarize(factor_of_block, _merge)
+    return factors if design.labor is None else factors.join(design.own_terms(rows).drop("classes"), STORE)
 
 
 def fit_least_squares(factors: DataFrame, design: Design) -> DataFrame:
@@ -45,9 +46,10 @@ def fit_least_squares(factors: DataFrame, design: Design) -> DataFrame:
 
     Terms enter by name after the intercept. One that adds nothing to those before gets weight 0 and no error.
     """
-    by_name = [0, *sorted(range(1, len(design.terms)), key=design.terms.__getitem__)]
 
     def fit_store(table: pa.Table) -> pa.Table:
+        names = design.terms + ([] if design.labor is None else table["labor_terms"][0].as_py())
+        by_name = [0, *sorted(range(1, len(names)), key=names.__getitem__)]
         factor = _merge(_factors(table))
         used = independent_columns(factor, by_name)
         weights, errors = _solve(factor, used), np.full(len(by_name), np.nan)
@@ -104,16 +106,18 @@ def validate_lasso(fold_factors: DataFrame, alphas: Sequence[float]) -> DataFram
     return each_key(fold_factors, STORE).applyInArrow(validate_store, schema)
 
 
-def eliminate_terms(fold_factors: DataFrame) -> DataFrame:
+def eliminate_terms(fold_factors: DataFrame, refit_factors: DataFrame | None = None) -> DataFrame:
     """Drop the term with the smallest coefficient again and again, and keep the size that validates best.
 
     Beside the `weights` of the chosen model and its `mean_r2`, each store has `n_selected` terms, and `ranks` that
-    tell how long each term lasted: 1 for the last one standing and 0 for the intercept.
+    tell how long each term lasted: 1 for the last one standing and 0 for the intercept. The chosen terms are refitted
+    on `refit_factors`, by default on all folds.
     """
 
     def shrink_store(table: pa.Table) -> pa.Table:
-        folds = _factors(table.sort_by("fold"))
+        folds = _factors(table.filter(table["fold"].is_valid()).sort_by("fold"))
         whole = _merge(folds)
+        (refit,) = _factors(table.filter(table["fold"].is_null())) or [whole]
         candidates = np.flatnonzero(_varies(whole)[:-1]).tolist()
         scores = [
             [_r2(held_out, fit) for _, fit in _shrinking_fits(rest, candidates)] for held_out, rest in _leave_out(folds)
@@ -127,14 +131,26 @@ def eliminate_terms(fold_factors: DataFrame) -> DataFrame:
             table,
             STORE,
             n_rows=[_count(whole)],
-            weights=[path[size][1]],
+            weights=[_solve(refit, independent_columns(refit, [term for term, _ in path[: size + 1]]))],
             ranks=pa.array([ranks.tolist()], pa.list_(pa.int32())),
             n_selected=[size],
             mean_r2=mean_r2[size : size + 1],
         )
 
     schema = f"{_MODEL}, ranks array<int>, n_selected bigint, mean_r2 double"
-    return each_key(fold_factors, STORE).applyInArrow(shrink_store, schema)
+    factors = fold_factors if refit_factors is None else stack([fold_factors, refit_factors])
+    return each_key(factors, STORE).applyInArrow(shrink_store, schema)
+
+
+def eliminated_terms(models: DataFrame, design: Design, rows: DataFrame) -> DataFrame:
+    """The models of `eliminate_terms` by `term`, with its `survival_rank`, its `place` and whether it is `selected`.
+
+    A constant term has no rank. `place` numbers all of a store's terms from 0, the constant ones last and by name.
+    """
+    ranked = design.by_term(models, rows).withColumn("survival_rank", F.expr("ranks[position]"))
+    by_survival = Window.partitionBy(*STORE).orderBy(F.asc_nulls_last("survival_rank"), "term")
+    placed = ranked.drop("weights", "ranks").withColumn("place", F.row_number().over(by_survival) - 1)
+    return placed.selectExpr("*", "weight AS coefficient", "place <= greatest(n_selected, 1) AS selected")
 
 
 def _factors(table: pa.Table) -> list[np.ndarray]:

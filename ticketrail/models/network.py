@@ -5,17 +5,17 @@ results by block size (McMahan and others, 2017). Only weights leave the executo
 passes, which is how a grid of sizes and penalties is validated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.numbers import LEAST_DEVIATION
-from ticketrail.models.blocks import Blocks, as_matrix, unpack
-from ticketrail.models.task import Task
+from ticketrail.models.blocks import Blocks, unpack
+from ticketrail.models.task import Inputs, Task, input_values
 from ticketrail.operators.grouping import stack
 from ticketrail.operators.scaling import fit_scaling
 from ticketrail.sources.outputs import read_json, write_json
@@ -43,7 +43,7 @@ class Schedule:
 class Network:
     """A fitted network. `means` and `deviations` standardize the inputs and, in last place, the target."""
 
-    inputs: Mapping[str, str]
+    inputs: Inputs
     means: list[float]
     deviations: list[float]
     weights: list[float]
@@ -64,15 +64,14 @@ class Network:
 
 def fit_network(rows: DataFrame, task: Task, shape: Shape, seed: int, schedule: Schedule = Schedule()) -> Network:
     """Fit one network to all the rows."""
-    return _fit_many(rows.withColumn("training_set", F.lit(0)), task, [shape], 1, seed, schedule)[0][0]
+    return _fit_many(rows.withColumn("fold", F.lit(-1)), task, [shape], 1, seed, schedule)[0][0]
 
 
 def predict_across_folds(
     rows: DataFrame, task: Task, shapes: Sequence[Shape], folds: int, seed: int, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Each row once per `hidden_units` and `alpha`, predicted by such a network that was fitted without its `fold`."""
-    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    networks = _fit_many(rows.withColumn("training_set", other_folds), task, shapes, folds, seed, schedule)
+    networks = _fit_many(rows, task, shapes, folds, seed, schedule)
     predicted = stack(
         rows.where(f"fold = {fold}").select(
             "fold", task.target, F.posexplode(_predictions(networks[fold])).alias("shape", "predicted_seconds")
@@ -90,32 +89,39 @@ def predict_across_folds(
 def _fit_many(
     rows: DataFrame, task: Task, shapes: Sequence[Shape], sets: int, seed: int, schedule: Schedule
 ) -> list[list[Network]]:
-    """A network of every shape for each value of the column `training_set`. An empty set leaves them untrained."""
-    columns, width = [*task.inputs.values(), task.target], len(task.inputs)
-    narrow = rows.select("training_set", task.row_id, *columns)
-    scalings = [np.zeros((2, len(columns))) for _ in range(sets)]
-    for moments in fit_scaling(narrow, ["training_set"], columns).collect():
-        scalings[moments["training_set"]] = _scaling(moments, columns)
+    """A network of every shape for each training set. Set `n` is all rows outside `fold` n, and may be empty.
+
+    Each fold's rows are cached once, and serve all the sets that they belong to.
+    """
+    width = len(task.inputs)
+    values = F.array_append(input_values(task.inputs), F.col(task.target).cast("double"))
+    narrow = rows.select("fold", task.row_id, values.alias("values"))
+    scalings = _scalings(narrow, sets, width + 1)
 
     initial = [_initial_weights(width, shape.hidden_units, seed) for shape in shapes]
     boundaries = np.cumsum([len(weights) for weights in initial])[:-1]
-    current = [np.concatenate(initial) for _ in range(sets)]
+    current = np.tile(np.concatenate(initial), (sets, 1))
 
-    with Blocks.of(narrow, ["training_set"], task.row_id, schedule.block_rows).cached() as blocks:
+    with Blocks.of(narrow, ["fold"], task.row_id, schedule.block_rows).cached() as blocks:
         for done in range(schedule.passes):
 
             def train_block(table: pa.Table, done: int = done) -> np.ndarray:
-                number, block = table["training_set"][0].as_py(), table["block"][0].as_py()
-                data = _standardized(as_matrix(table, columns), *scalings[number]).astype(np.float32)
-                batches = _batches(data, schedule, np.random.default_rng([seed, done, block]))
+                fold, block = table["fold"][0].as_py(), table["block"][0].as_py()
+                raw = table["values"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
                 rate = schedule.learning_rate * (1 - done / schedule.passes)
-                starts = np.split(current[number], boundaries)
-                trained = [_train(start, batches, shape.alpha, rate) for start, shape in zip(starts, shapes)]
-                return len(data) * np.concatenate([[1.0], *trained])
-
-            for number, summary in blocks.total(train_block).collect():
-                total = unpack(summary)
-                current[number] = (total[1:] / total[0]).astype(np.float32)
+                weighted = np.zeros((sets, 1 + current.shape[1]), np.float32)
+                for number in set(range(sets)) - {fold}:
+                    data = _standardized(raw, *scalings[number]).astype(np.float32)
+                    batches = _batches(data, schedule, np.random.default_rng([seed, done, block]))
+                    starts = np.split(current[number], boundaries)
+                    trained = [_train(start, batches, shape.alpha, rate) for start, shape in zip(starts, shapes)]
+                    weighted[number] = len(data) * np.concatenate([[1.0], *trained])
+                return weighted
+
+            by_fold = [unpack(summary) for _, summary in sorted(blocks.total(train_block).collect())]
+            total = sum(by_fold, np.zeros((sets, 1 + current.shape[1])))
+            seen = total[:, 0] > 0
+            current[seen] = total[seen, 1:] / total[seen, :1]
 
     return [
         [Network(task.inputs, *scaling.tolist(), part.tolist()) for part in np.split(weights, boundaries)]
@@ -123,9 +129,14 @@ def _fit_many(
     ]
 
 
-def _scaling(moments: Row, columns: Sequence[str]) -> np.ndarray:
-    """Means and deviations in single precision, where the order in which Spark summed them no longer shows."""
-    return np.float32([[moments[f"{kind}_{name}"] for name in columns] for kind in ("mean", "sd")]).astype(float)
+def _scalings(rows: DataFrame, sets: int, width: int) -> np.ndarray:
+    """Each set's means and deviations in single precision, where the order in which Spark summed no longer shows."""
+    by_column = rows.select("fold", F.posexplode("values").alias("column", "value"))
+    in_sets = {f"set{number}": F.expr(f"if(fold <> {number}, value, NULL)") for number in range(sets)}
+    scalings = np.zeros((sets, 2, width), np.float32)
+    for moments in fit_scaling(by_column.withColumns(in_sets), ["column"], list(in_sets)).fillna(0).collect():
+        scalings[:, :, moments["column"]] = [[moments[f"mean_{name}"], moments[f"sd_{name}"]] for name in in_sets]
+    return scalings.astype(float)
 
 
 def _standardized(data: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
@@ -188,4 +199,4 @@ def _predictions(networks: Sequence[Network]) -> Column:
         seconds = np.hstack(outputs) * deviations[-1] + means[-1]
         return pa.FixedSizeListArray.from_arrays(seconds.ravel(), len(layers)).cast(pa.list_(pa.float64()))
 
-    return predict(F.array(*first.inputs.values()).cast("array<double>"))
+    return predict(input_values(first.inputs))

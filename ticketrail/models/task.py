@@ -1,13 +1,33 @@
-"""What a chain-wide model is asked to learn."""
+"""What a tree ensemble or a network is asked to learn."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The column of each input, by name. Labor variables come last and have None: they are entries of the map `labor`.
+Inputs = Mapping[str, str | None]
+
 
 @dataclass(frozen=True)
 class Task:
-    """Predict `target` from `inputs`, given as columns by name. `row_id` is unique and fixes the order of rows."""
+    """Predict `target` from `inputs`. `row_id` is unique and fixes the order of rows."""
 
-    inputs: Mapping[str, str]
+    inputs: Inputs
     target: str
     row_id: str
+
+
+def input_values(inputs: Inputs) -> Column:
+    """The inputs as one array of doubles. A labor variable that a row lacks is 0."""
+    plain = F.array(*[column for column in inputs.values() if column]).cast("array<double>")
+    labor = [name for name, column in inputs.items() if not column]
+    hours = F.transform(text_array(labor), lambda name: F.coalesce(F.col("labor")[name], F.lit(0.0)))
+    return F.concat(plain, hours) if labor else plain
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """Any number of texts as a single literal."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -1,8 +1,9 @@
-"""Boosted trees and random forests, fitted by MLlib on the rows of all stores together."""
+"""Boosted trees and random forests, fitted by MLlib."""
 
+import logging
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,14 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.concurrency import MAX_CONCURRENT_JOBS, side_by_side
-from ticketrail.models.task import Task
+from ticketrail.models.task import Inputs, Task, input_values
 from ticketrail.operators.grouping import by_measure, stack
 from ticketrail.sources.outputs import read_json, write_json
 from ticketrail.sources.scratch import shared_folder
 
+log = logging.getLogger(__name__)
+
+ROWS_PER_PARTITION = 25_000
+
+# The share of all rows that a bootstrap sample holds.
+_FOREST_SHARE = 1 - 1 / math.e
+
 # Boosting cuts its lineage in the shared checkpoint folder after this many trees.
 _TREES_PER_CHECKPOINT = 25
 
+IMPORTANCES = "feature string, importance double, place int"
+
 _FEATURES = "_features"
 _KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
 
@@ -54,31 +64,47 @@ class Forest:
     trees: int = 1500
 
     def estimator(self) -> RandomForestRegressor:
-        """Each tree sees its own bootstrap sample."""
-        return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="all")
+        """Each tree sees its own sample. That has no repeats, which MLlib would count toward the size of a leaf."""
+        return RandomForestRegressor(
+            numTrees=self.trees, featureSubsetStrategy="all", bootstrap=False, subsamplingRate=_FOREST_SHARE
+        )
 
 
 def capped(ensemble: Boosting | Forest, max_trees: int | None) -> Boosting | Forest:
     """The ensemble with at most so many trees."""
-    return ensemble if max_trees is None else replace(ensemble, trees=min(ensemble.trees, max_trees))
+    if max_trees is None or max_trees >= ensemble.trees:
+        return ensemble
+    log.warning("Growing only %d of %d trees, as max_trees asks", max_trees, ensemble.trees)
+    return replace(ensemble, trees=max_trees)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and the column of each of its inputs, or None for an input that is 0. Trees need no scaling.
+    """A fitted ensemble and its inputs. Trees need no scaling.
 
     `ensemble` is None if there was nothing to learn from; such a model predicts null.
     """
 
     ensemble: GBTRegressionModel | RandomForestRegressionModel | None
-    inputs: Mapping[str, str | None]
+    inputs: Inputs
 
     @property
     def columns(self) -> list[str]:
-        """The columns that the model reads."""
+        """The columns that the model reads, beside the map `labor`."""
         return [column for column in self.inputs.values() if column]
 
-    def bound_to(self, available: Mapping[str, str | None]) -> "TreeModel":
+    @property
+    def shape(self) -> dict[str, int]:
+        """The number of `trees`, their greatest `depth` and their `min_leaf`."""
+        fitted = self.ensemble
+        sizes = (fitted.getNumTrees, fitted.getMaxDepth(), fitted.getMinInstancesPerNode()) if fitted else (0, 0, 0)
+        return dict(zip(("trees", "depth", "min_leaf"), sizes))
+
+    def stamp(self, report: DataFrame) -> DataFrame:
+        """Add the number of `trees` to a report on this model."""
+        return report.withColumn("trees", F.lit(self.shape["trees"]))
+
+    def bound_to(self, available: Inputs) -> "TreeModel":
         """The same model reading its inputs, by name, from the columns of other data. All must be there."""
         missing = [name for name in self.inputs if name not in available]
         if missing:
@@ -89,19 +115,22 @@ class TreeModel:
         """Add `predicted_seconds`."""
         return _predicted(self, _assembled(rows, self.inputs)).drop(_FEATURES)
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each input's share of the error reduction, with its `place` from the most important down."""
+    def ranked_inputs(self) -> list[tuple[str, float, int]]:
+        """Each input's name, its share of the error reduction, and its place from the most important down."""
         shares = self.ensemble.featureImportances.toArray().tolist() if self.ensemble else [0.0] * len(self.inputs)
         ranked = sorted(zip(self.inputs, shares), key=lambda entry: (-entry[1], entry[0]))
-        rows = [(name, share, place) for place, (name, share) in enumerate(ranked, start=1)]
-        return spark.createDataFrame(rows, "feature string, importance double, place int").coalesce(1)
+        return [(name, share, place) for place, (name, share) in enumerate(ranked, start=1)]
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """The `ranked_inputs` as a table."""
+        return spark.createDataFrame(self.ranked_inputs(), IMPORTANCES).coalesce(1)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the ensemble and its input list to a new folder."""
+        """Write the ensemble, its shape and its input list to a new folder."""
         if self.ensemble:
             self.ensemble.save(f"{path}/ensemble")
         kind = type(self.ensemble).__name__ if self.ensemble else None
-        write_json(spark, f"{path}/description", {"kind": kind, "inputs": dict(self.inputs)})
+        write_json(spark, f"{path}/description", {"kind": kind, **self.shape, "inputs": dict(self.inputs)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
@@ -159,9 +188,8 @@ def _fit_each_size(
     return {**dict.fromkeys(sizes, model), **lower, **upper}
 
 
-def _assembled(rows: DataFrame, inputs: Mapping[str, str | None]) -> DataFrame:
-    values = ", ".join(f"CAST({column or 0} AS DOUBLE)" for column in inputs.values())
-    return rows.withColumn(_FEATURES, array_to_vector(F.expr(f"array({values})")))
+def _assembled(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    return rows.withColumn(_FEATURES, array_to_vector(input_values(inputs)))
 
 
 def _predicted(model: TreeModel, assembled: DataFrame) -> DataFrame:
@@ -181,7 +209,7 @@ def _training_set(rows: DataFrame, task: Task) -> Iterator[DataFrame | None]:
         yield None
         return
     shared_folder(rows.sparkSession)
-    partitions = max(min(math.ceil(size / 20_000), 16), math.ceil(size / 1_000_000))
+    partitions = math.ceil(size / ROWS_PER_PARTITION)
     narrow = _assembled(rows, task.inputs).select(task.row_id, task.target, _FEATURES)
     training = narrow.repartition(partitions, task.row_id).sortWithinPartitions(task.row_id)
     training.persist(StorageLevel.MEMORY_AND_DISK)

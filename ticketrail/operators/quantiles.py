@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from ticketrail.operators.grouping import aggregate, by_measure, named
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """How many rows, as `weight`, hold each `value` within each key. Null is counted like any other value."""
-    return aggregate(rows.select(*keys, *named({"value": value})), [*keys, "value"], weight="count(*)")
+def count_values(rows: DataFrame, keys: Sequence[str], value: Column | str, weight: str = "1") -> DataFrame:
+    """How many rows, as `weight`, hold each `value` within each key. Null is counted like any other value.
+
+    A row may stand for several, as many as the SQL expression `weight` says.
+    """
+    counted = rows.select(*keys, *named({"value": value, "weight": weight}))
+    return aggregate(counted, [*keys, "value"], weight="sum(weight)")
 
 
 def describe(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: Column | str, quantiles: Mapping[str, float], weight: str = "1"
 ) -> DataFrame:
     """Per key: `n_rows` and, ignoring nulls, `n_values`, `mean`, `sd`, `min`, `max` and the named quantiles.
 
@@ -29,7 +33,7 @@ def describe(
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = F.expr("if(value IS NULL, 0, weight)")
     ranked = (
-        count_values(rows, keys, value)
+        count_values(rows, keys, value, weight)
         .withColumn("value", F.expr("CAST(value AS DOUBLE)"))
         .withColumns(
             {

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.dates import day_name
 from ticketrail.functions.numbers import rounded_quotient
-from ticketrail.keys import LABOR_HOUR, STORE
+from ticketrail.keys import DAY, LABOR_HOUR, STORE
 from ticketrail.operators.curves import median_curve
 from ticketrail.operators.grouping import aggregate, by_measure, in_segments
+from ticketrail.operators.kmeans import cluster_rows
 from ticketrail.operators.quantiles import quantile_of_each
-from ticketrail.plans.labor import Staffing, with_hourly_labor
+from ticketrail.plans.labor import SERVICE_CATEGORIES, Staffing, with_hourly_labor
 from ticketrail.plans.stations import DAY_TYPES, PERCENT_OF_STANDARD
+from ticketrail.sources.scratch import materialize
 
 # A station is unstaffed, as far as the curves go, with this many minutes of labor in an hour or fewer.
 TOKEN_MINUTES = 5
@@ -24,6 +26,25 @@ OVERLOAD_ITEMS_PER_LABOR = 100
 FIRST_SERVICE_HOUR = 10
 PEAK_LABOR = {"cook_p90": "cook_hours", "prep_p90": "prep_hours", "server_p90": "server_hours"}
 
+ITEM_LABOR_COLUMNS = [
+    "line_id",
+    *DAY,
+    "full_hour",
+    "holiday",
+    "station_name",
+    "items_at_station",
+    "total_items",
+    "ticket_minutes",
+    "cook_minutes",
+    "order_minutes",
+    "percent_of_standard",
+    *SERVICE_CATEGORIES,
+    "station_minutes",
+    "labor_at_station",
+    "items_per_cook",
+    "items_per_labor",
+]
+
 _TICKET_MEDIAN = {"response": "ticket_minutes", "count_as": "items", "median_as": "median_ticket_minutes"}
 
 
@@ -101,7 +122,16 @@ def at_fixed_staffing(items: DataFrame, staffing: Staffing, more_than: int = 10)
 
 def overloaded(items: DataFrame, limit: float = OVERLOAD_ITEMS_PER_LABOR) -> DataFrame:
     """The items whose station had some recorded labor, but far too little for its load."""
-    return items.where(f"station_minutes > 0 AND items_per_labor > {limit}")
+    return items.where(f"station_minutes > 0 AND items_per_labor > {limit}").select(
+        "line_id",
+        *DAY,
+        "full_hour",
+        "station_name",
+        "items_at_station",
+        "station_minutes",
+        "items_per_labor",
+        "ticket_minutes",
+    )
 
 
 def weekly_demand_and_labor(items: DataFrame, first_hour: int = FIRST_SERVICE_HOUR) -> DataFrame:
@@ -119,3 +149,9 @@ def weekly_demand_and_labor(items: DataFrame, first_hour: int = FIRST_SERVICE_HO
 def peak_labor(items: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Each store's near-peak cook, prep and server hours, weighted by the items cooked under them."""
     return quantile_of_each(items, STORE, PEAK_LABOR, quantile).drop("n_rows")
+
+
+def classify_by_labor(items: DataFrame, classes: int, seed: int) -> DataFrame:
+    """Each store's `peak_labor`, with the `labor_class` of the stores that are staffed like it."""
+    peaks = materialize(peak_labor(items), "peak-labor")
+    return cluster_rows(peaks, list(PEAK_LABOR), classes, seed).withColumnRenamed("cluster", "labor_class")

@@ -1,7 +1,6 @@
 """The tables that models learn from: orders, or slots, with the load and the labor that they met."""
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +12,7 @@ from ticketrail.keys import DAY, LABOR_HOUR, STORE
 from ticketrail.operators.grouping import aggregate, by_measure, stack
 from ticketrail.operators.quantiles import describe
 from ticketrail.operators.selection import consecutive_folds, draw_exactly
-from ticketrail.plans.labor import HUNDREDTHS, SERVICE_CATEGORIES, STAFFING_MIX, hours_where
+from ticketrail.plans.labor import HUNDREDTHS, SERVICE_CATEGORIES, STAFFING_MIX, hours_where, with_hourly_labor
 from ticketrail.plans.load import LOAD_COUNTS
 from ticketrail.plans.week import with_time_class
 from ticketrail.sources.scope import Dates
@@ -24,7 +23,6 @@ SLOT_LOAD_VARIABLES = [f"slot_{name}" for name in LOAD_COUNTS]
 
 CATEGORY_PREFIX = "category:"
 STATION_PREFIX = "station:"
-MAX_LABOR_VARIABLES = 2000
 
 # The labor categories that the quoted-wait models may use.
 QUOTING_CATEGORIES = (
@@ -55,6 +53,9 @@ TRAIN_PERCENT = 80
 FOLDS = 5
 IN_TIME = "period = 'in_time'"
 
+# Validation needs two orders in every fold.
+MIN_VALIDATION_ORDERS = 2 * FOLDS
+
 # Models are judged separately where the kitchen holds more on-site items than this.
 HEAVY_LOAD_ITEMS = 65
 
@@ -64,24 +65,11 @@ TIME_OF_WEEK_CODE = "1000 * day_of_week + 4 * quarter_hour"
 
 @dataclass(frozen=True)
 class ModelPeriods:
-    """Models learn from `first` to `last_in_time`, and are judged on the days after that up to `last_holdout`."""
+    """Models learn from `first` to `last_in_time`, and are judged on later days up to `last_holdout`, if given."""
 
     first: date = date(2018, 6, 26)
     last_in_time: date = date(2019, 6, 18)
-    last_holdout: date = date(2019, 6, 25)
-
-
-def labor_columns(variables: Iterable[str]) -> dict[str, str]:
-    """A plain, unique column name for each labor variable: `station:PIZZA / SALAD` is `hours_station_pizza_salad`."""
-    columns: dict[str, str] = {}
-    for variable in sorted(variables):
-        column = stem = "hours_" + re.sub(r"[^a-z0-9]+", "_", variable.lower()).strip("_")
-        copies = 1
-        while column in columns.values():
-            copies += 1
-            column = f"{stem}_{copies}"
-        columns[variable] = column
-    return columns
+    last_holdout: date | None = date(2019, 6, 25)
 
 
 def labor_entries(categories: DataFrame, stations: DataFrame) -> DataFrame:
@@ -93,61 +81,81 @@ def labor_entries(categories: DataFrame, stations: DataFrame) -> DataFrame:
     return stack([by_category, by_station])
 
 
-def find_labor_variables(entries: DataFrame) -> dict[str, str]:
-    """The column of each variable that occurs. There is one per labor category and station name of the chain."""
-    found = entries.select("variable").distinct().limit(MAX_LABOR_VARIABLES + 1).collect()
-    if len(found) > MAX_LABOR_VARIABLES:
-        raise ValueError(f"Over {MAX_LABOR_VARIABLES} labor categories and stations are too many for a column each.")
-    return labor_columns(row["variable"] for row in found)
+def store_variables(entries: DataFrame) -> DataFrame:
+    """One row per store with the sorted names of its own labor `variables`."""
+    names = entries.select(*STORE, "variable").distinct()
+    return aggregate(names, STORE, variables="sort_array(collect_list(variable))")
 
 
-def quoting_variables(variables: Mapping[str, str]) -> dict[str, str]:
+def quoting_variables(variables: Iterable[str]) -> list[str]:
     """All station variables, and the category variables of the `QUOTING_CATEGORIES`."""
-    return {
-        name: column
-        for name, column in variables.items()
+    return [
+        name
+        for name in variables
         if name.startswith(STATION_PREFIX) or name.removeprefix(CATEGORY_PREFIX) in QUOTING_CATEGORIES
-    }
-
+    ]
 
-def labor_per_hour(entries: DataFrame, variables: Mapping[str, str]) -> DataFrame:
-    """One row per store and hour, with the staffing mix, the totals of each kind and a column per variable."""
-    places = {name: place for place, name in enumerate(variables, start=1)}
 
-    def among(*names: str) -> str:
-        return f"place IN ({', '.join(str(places.get(name, 0)) for name in names)})"
+def labor_per_hour(entries: DataFrame) -> DataFrame:
+    """One row per store and hour, with the staffing mix, the totals of each kind and the hours `recorded` by name."""
 
-    def hours_of(name: str) -> str:
-        amount, per_hour = ("minutes", 60) if name.startswith(STATION_PREFIX) else ("hundredths", 100)
-        return f"sum(if({among(name)}, {amount}, 0)) / {per_hour}"
+    def hours_of(*categories: str) -> str:
+        return hours_where(f"variable IN ({', '.join(repr(CATEGORY_PREFIX + name) for name in categories)})")
 
-    place = F.array_position(F.lit(list(variables)).cast("array<string>"), F.col("variable"))
     return aggregate(
-        entries.withColumn("place", place),
+        aggregate(entries, [*LABOR_HOUR, "variable"], hundredths="sum(hundredths)", minutes="sum(minutes)"),
         LABOR_HOUR,
-        **{column: hours_where(among(CATEGORY_PREFIX + SERVICE_CATEGORIES[column])) for column in STAFFING_MIX},
+        **{column: hours_of(SERVICE_CATEGORIES[column]) for column in STAFFING_MIX},
         all_category_hours=hours_where("true"),
-        listed_category_hours=hours_where(among(*[CATEGORY_PREFIX + name for name in QUOTING_CATEGORIES])),
+        listed_category_hours=hours_of(*QUOTING_CATEGORIES),
         all_station_hours="sum(minutes) / 60",
-        **{column: hours_of(name) for name, column in variables.items()},
+        recorded="map_from_entries(collect_list(struct(variable, coalesce(hundredths / 100, minutes / 60))))",
     )
 
 
+def with_labor(rows: DataFrame, hourly: DataFrame, variables: DataFrame) -> DataFrame:
+    """Add the labor of each row's hour. The map `labor` has all of the store's own variables, in order of name.
+
+    So a row never depends on other stores, and its width does not grow with the chain. Any other variable is 0.
+    """
+    joined = with_hourly_labor(rows, "clock_hour", hourly).join(variables, STORE, "left")
+    entries = "transform(coalesce(variables, array()), name -> struct(name, coalesce(recorded[name], 0D)))"
+    return joined.withColumn("labor", F.expr(f"map_from_entries({entries})")).drop("variables", "recorded")
+
+
+def with_station_labor_only(rows: DataFrame) -> DataFrame:
+    """Take the category variables out of `labor`."""
+    return rows.withColumn("labor", F.map_filter("labor", lambda name, _: name.startswith(STATION_PREFIX)))
+
+
+def describe_labor(rows: DataFrame, keys: Sequence[str], **statistics: str) -> DataFrame:
+    """Per key, which includes the store, maps like `labor` that hold each variable's `median`, `mean` or `sd`.
+
+    All rows of an hour have the same labor, so they are counted before the variables are taken apart.
+    """
+    mixes = aggregate(rows.withColumn("mix", F.map_entries("labor")), [*keys, "mix"], n_rows="count(*)")
+    long = mixes.select(*keys, "n_rows", F.inline("mix").alias("variable", "hours"))
+    each = describe(long, [*keys, "variable"], "hours", {"median": 0.5}, weight="n_rows")
+    as_map = "map_from_entries(sort_array(collect_list(struct(variable, {}))))"
+    return aggregate(each, keys, **{name: as_map.format(statistic) for name, statistic in statistics.items()})
+
+
 def in_periods(orders: DataFrame, periods: ModelPeriods) -> DataFrame:
     """The orders of the modeling periods, with their `period`: in_time or holdout."""
     period = f"if(business_date <= DATE '{periods.last_in_time}', 'in_time', 'holdout') AS period"
     return orders.where(Dates(periods.first, periods.last_holdout).condition()).selectExpr("*", period)
 
 
-def stores_with_history(rows: DataFrame) -> DataFrame:
-    """The stores that have an in-time row, as a stored table."""
-    return materialize(rows.where(IN_TIME).select(*STORE).distinct(), "stores-with-history")
+def stores_with_history(rows: DataFrame, min_rows: int = 1) -> DataFrame:
+    """The stores that have enough in-time rows, as a stored table."""
+    counts = aggregate(rows.where(IN_TIME), STORE, n_rows="count(*)")
+    return materialize(counts.where(f"n_rows >= {min_rows}").select(*STORE), "stores-with-history")
 
 
-def with_split(orders: DataFrame, seed: int) -> DataFrame:
+def with_split(orders: DataFrame, seed: int, row_id: str = "order_id") -> DataFrame:
     """Add `split`: a repeatable random 80% of each store's in-time orders train, and the rest of them test."""
     nearest_whole = f"({TRAIN_PERCENT} * size + 50) div 100"
-    drawn = draw_exactly(orders, STORE, "order_id", nearest_whole, seed, among=IN_TIME)
+    drawn = draw_exactly(orders, STORE, row_id, nearest_whole, seed, among=IN_TIME)
     split = f"CASE WHEN drawn THEN 'train' WHEN {IN_TIME} THEN 'test' ELSE period END AS split"
     return drawn.selectExpr(*orders.columns, split)
 
@@ -158,6 +166,13 @@ def with_folds(rows: DataFrame, time: str, row_id: str) -> DataFrame:
     return consecutive_folds(rows, STORE, F.struct(time, row_id), bucket, FOLDS, among=IN_TIME)
 
 
+def with_random_folds(rows: DataFrame, row_id: str, seed: int) -> DataFrame:
+    """Add `fold`: each store's training rows dealt at random into five equal parts. Other rows get null."""
+    ticket = F.xxhash64(F.lit("fold"), F.lit(seed), row_id)
+    order = F.struct(ticket.alias("ticket"), row_id)
+    return consecutive_folds(rows, STORE, order, F.shiftright(ticket, 56), FOLDS, among="split = 'train'")
+
+
 def interaction_terms(orders: DataFrame) -> DataFrame:
     """One row per order and term that it gives its time class: each load variable, its square, and an indicator."""
     terms = {name: name for name in LOAD_VARIABLES}

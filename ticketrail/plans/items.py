@@ -1,6 +1,6 @@
 """From warehouse lines to items: one product at one station on one check, with its check's details and its clock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions import clock
@@ -52,10 +52,10 @@ def with_menu_codes(items: DataFrame, menu: DataFrame) -> DataFrame:
     return items.join(menu.select("product_key", "major_code_name", "minor_code_name"), "product_key", "left")
 
 
-def keep_entrees(items: DataFrame) -> DataFrame:
-    """Drop appetizers and modifiers, which say little about when the meal arrives. Unknown codes stay."""
+def is_entree() -> Column:
+    """False for appetizers and modifiers, which say little about when the meal arrives. Unknown codes count."""
     no_entree = F.col("major_code_name").isin(*STARTER_CODES) | (F.col("minor_code_name") == MODIFIER_CODE)
-    return items.where(~no_entree.eqNullSafe(True))
+    return ~no_entree.eqNullSafe(True)
 
 
 def with_time_of_week(rows: DataFrame) -> DataFrame:

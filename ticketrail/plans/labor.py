@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ticketrail.functions.clock import hour_from_label
 from ticketrail.functions.stations import PASS_STATION, matching_stations, station_entry
@@ -116,7 +117,10 @@ def with_hourly_labor(rows: DataFrame, hour: str, labor: DataFrame, also_by: Seq
     Labor is booked on the wall clock, so business hour 24 meets the labor of hour 0 on the same business date.
     """
     keys = [*LABOR_HOUR, *also_by]
-    amounts = [f"coalesce({name}, 0) AS {name}" for name in labor.columns if name not in keys]
+    amounts = [
+        f"coalesce({field.name}, 0) AS {field.name}" if isinstance(field.dataType, NumericType) else field.name
+        for field in labor.drop(*keys).schema
+    ]
     joined = rows.withColumn("labor_hour", F.expr(f"{hour} % 24")).join(labor, keys, "left")
     return joined.selectExpr(*rows.columns, *amounts)
 
@@ -156,7 +160,7 @@ def audit_locations(shifts: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def station_labor(scheduled: DataFrame, stations: DataFrame, cooks: DataFrame) -> DataFrame:
+def station_labor(matched_shifts: DataFrame, cooks: DataFrame) -> DataFrame:
     """Cooks' `minutes` per hour and station at which they were scheduled that day.
 
     Someone who covers several stations counts in full at each. `primary_minutes` counts only those whose cook shift
@@ -164,7 +168,7 @@ def station_labor(scheduled: DataFrame, stations: DataFrame, cooks: DataFrame) -
     """
     employee_day = [*DAY, "employee_key"]
     coverage = aggregate(
-        match_shifts(scheduled, stations),
+        matched_shifts,
         [*employee_day, "station_name"],
         is_primary=f"bool_or(is_primary AND labor_category = '{COOK}')",
     )
@@ -176,6 +180,11 @@ def station_labor(scheduled: DataFrame, stations: DataFrame, cooks: DataFrame) -
     )
 
 
+def in_station_hours(minutes: DataFrame) -> DataFrame:
+    """`station_labor` as reports show it, with all labor in hours."""
+    return minutes.selectExpr(*LABOR_HOUR, "station_name", "minutes / 60 AS station_hours", "primary_minutes")
+
+
 def primary_punches(shifts: DataFrame, stations: DataFrame, calendar: DataFrame) -> DataFrame:
     """The punches of every shift at its primary station. An unknown date gives a null `business_date`."""
     primary = match_shifts(shifts, stations).where("is_primary").join(calendar, "date_key", "left")
@@ -197,8 +206,14 @@ def staff_on_clock(orders: DataFrame, punches: DataFrame) -> DataFrame:
         include_start=True,
         crowded=crowded_keys(stack([probes.select(*DAY), dated.select(*DAY)]), DAY),
     )
-    checked = "coalesce(staff, raise_error('An order has no staff count.')) AS staff"
-    return counted.selectExpr("order_id", "station_name", *DAY, checked)
+    return counted.select("order_id", "station_name", *DAY, "staff")
+
+
+def with_staff(orders: DataFrame, punches: DataFrame) -> DataFrame:
+    """Add the map `staff`: the people punched in at each of the store's staffed stations, in order of name."""
+    by_station = "map_from_entries(sort_array(collect_list(struct(station_name, staff))))"
+    counts = aggregate(staff_on_clock(orders, punches), ["order_id"], staff=by_station)
+    return orders.join(counts, "order_id", "left").withColumn("staff", F.coalesce("staff", F.create_map()))
 
 
 def staffing_mixes(rows: DataFrame, basis: str) -> DataFrame:

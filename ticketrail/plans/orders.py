@@ -4,6 +4,7 @@ An order is the items of a check that were rung in the same minute. It is done w
 stands for the whole order and its station is the order's bottleneck.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.clock import add_seconds, business_timestamp, whole_seconds_between
 from ticketrail.keys import CHECK, ORDER
-from ticketrail.operators.grouping import last_per_key
+from ticketrail.operators.grouping import aggregate, last_per_key
 from ticketrail.plans.items import with_time_of_week
 from ticketrail.plans.load import LOAD_COUNTS
 
@@ -21,6 +22,12 @@ MINUTES_TO_EAT = 10
 # An order that takes longer than this has gone wrong.
 LONG_ORDER_MINUTES = 40
 
+# What an order takes from its last item, and from its last entrée.
+_FINISH = ("line_id", "station_name", "off_site", "order_start_at", "repaired_bump_at")
+_SEATING = ("party_size", "table_minutes", "open_hour", "open_minute")
+_LAST_ITEM = (*_FINISH, *_SEATING)
+_TIMING = (*_FINISH, "party_size", "time_key", "holiday")
+
 
 @dataclass(frozen=True)
 class OrderCaps:
@@ -40,10 +47,24 @@ def long_order_flag(minutes: int = LONG_ORDER_MINUTES) -> Column:
     return F.expr(f"if(order_seconds > {minutes * 60}, 1, 0)")
 
 
-def roll_up_orders(items: DataFrame) -> DataFrame:
-    """One row per order, all courses included: the unit in which the kitchen's load is counted."""
-    narrow = items.select(*ORDER, "line_id", "station_name", "off_site", "order_start_at", "repaired_bump_at")
-    return last_per_key(narrow, ORDER, finish_order("repaired_bump_at"), items="count(*)").selectExpr(
+def roll_up(items: DataFrame, entree: Column | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per order, from which its load, its table and its time all follow: its `items` and its last item.
+
+    Where `entree` says which items count as entrées, the struct `entree` holds the last of those, or null, with its
+    `carried` columns and with any load counts that the items have.
+    """
+    present = [name for name in items.columns if name not in ORDER]
+    measures = {"items": "count(*)"}
+    if entree is not None:
+        timing = [name for name in present if name in (*_TIMING, *LOAD_COUNTS, *carried)]
+        measures["entree"] = F.max_by(F.struct(*timing), F.when(entree, finish_order("repaired_bump_at")))
+    last = F.max_by(F.struct(*[name for name in present if name in _LAST_ITEM]), finish_order("repaired_bump_at"))
+    return aggregate(items, ORDER, last=last, **measures).select(*ORDER, "last.*", *measures)
+
+
+def kitchen_orders(rolled: DataFrame) -> DataFrame:
+    """The orders with all courses included: the unit in which the kitchen's load is counted."""
+    return rolled.selectExpr(
         *ORDER,
         "items",
         "line_id AS last_line_id",
@@ -54,11 +75,9 @@ def roll_up_orders(items: DataFrame) -> DataFrame:
     )
 
 
-def seat_tables(items: DataFrame) -> DataFrame:
-    """One row per dine-in check, with the times at which its party sat down and left."""
-    narrow = items.where("off_site = 0").select(
-        *CHECK, "line_id", "party_size", "table_minutes", "repaired_bump_at", "open_hour", "open_minute"
-    )
+def seat_tables(rows: DataFrame) -> DataFrame:
+    """From items or rolled-up orders, one row per dine-in check, with when its party sat down and left."""
+    narrow = rows.where("off_site = 0").select(*CHECK, "line_id", "repaired_bump_at", *_SEATING)
     return (
         last_per_key(narrow, CHECK, finish_order("repaired_bump_at"))
         .withColumn("open_at", business_timestamp("business_date", "open_hour", "open_minute"))
@@ -75,18 +94,11 @@ def seat_tables(items: DataFrame) -> DataFrame:
     )
 
 
-def time_orders(entrees: DataFrame, caps: OrderCaps = OrderCaps()) -> DataFrame:
-    """One row per order with the time its guests waited for the given items, and whether the caps keep it.
-
-    Load counts that the items carry are passed on to their order.
-    """
-    load = [name for name in LOAD_COUNTS if name in entrees.columns]
-    details = ["line_id", "station_name", "time_key", "holiday", "off_site", "party_size", "order_start_at"]
-    narrow = entrees.select(*ORDER, *details, "repaired_bump_at", *load)
-    last = last_per_key(narrow, ORDER, finish_order("repaired_bump_at"))
+def time_orders(rolled: DataFrame, caps: OrderCaps = OrderCaps()) -> DataFrame:
+    """The rolled-up orders that have an entrée, with the time their guests waited and whether the caps keep them."""
     within_caps = f"order_seconds BETWEEN 0 AND {caps.minutes * 60} AND party_size <= {caps.party_size}"
     return (
-        with_time_of_week(last)
+        with_time_of_week(rolled.where("entree.line_id IS NOT NULL").select(*ORDER, "entree.*"))
         .withColumnsRenamed({"line_id": "order_id", "station_name": "bottleneck_station"})
         .withColumn("order_seconds", whole_seconds_between("order_start_at", "repaired_bump_at"))
         .selectExpr("*", "order_seconds / 60 AS order_minutes", f"coalesce({within_caps}, false) AS kept")

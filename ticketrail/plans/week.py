@@ -149,4 +149,4 @@ def class_calendar(classes: DataFrame) -> DataFrame:
 
 def with_time_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the `time_class` of each row's time of week, on any date; null if the regular week lacks that time."""
-    return rows.join(classes.select(*TIME_OF_WEEK, "time_class"), TIME_OF_WEEK, "left")
+    return rows.drop("time_class").join(classes.select(*TIME_OF_WEEK, "time_class"), TIME_OF_WEEK, "left")

@@ -1,6 +1,6 @@
 """The choices that jobs share."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 from ticketrail.plans.cleaning import ValidityLimits
 from ticketrail.plans.features import ModelPeriods
@@ -15,6 +15,7 @@ class StoredInputs:
 
     items: str | None = None
     filled_items: str | None = None
+    labeled_items: str | None = None
     slot_load: str | None = None
     slot_station_load: str | None = None
     time_classes: str | None = None
@@ -26,6 +27,12 @@ class StoredInputs:
     order_features: str | None = None
     order_time_model: str | None = None
     quoted_wait_model: str | None = None
+    store_models: str | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        """The folders that are given."""
+        return [path for path in astuple(self) if path]
 
 
 @dataclass(frozen=True)
@@ -33,8 +40,8 @@ class Settings:
     """Scope, stored inputs, thresholds and model effort.
 
     `item_dates` limits the kitchen analyses and `station_dates` the station and efficiency reports. `seed` fixes
-    samples, splits, clusterings and fits. `max_trees` caps the size of tree ensembles, so that a run takes minutes;
-    set it to None to grow the full ensembles of 1,500 to 2,000 trees.
+    samples, splits, clusterings and fits. Tree ensembles have 1,500 or 2,000 trees, unless `max_trees` asks for a
+    quicker, rougher fit.
     """
 
     stores: Stores = ALL_STORES
@@ -45,7 +52,11 @@ class Settings:
     caps: OrderCaps = OrderCaps()
     periods: ModelPeriods = ModelPeriods()
     seed: int = 0
-    max_trees: int | None = 20
+    max_trees: int | None = None
+
+    def reading(self, **paths: str) -> "Settings":
+        """The same settings with further stored inputs."""
+        return replace(self, inputs=replace(self.inputs, **paths))
 
 
 DEFAULTS = Settings()

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -184,6 +185,21 @@ FILLED_ITEMS = _schema(
 # Later jobs rebuild orders and tables from the stored items, which takes a few more columns.
 STORED_FILLED_ITEMS = extended(FILLED_ITEMS, time_key=INT, order_start_at=WALL_CLOCK, open_hour=INT, open_minute=INT)
 
+# The whole item file: all that is extracted, repaired or derived for an item.
+LABELED_ITEMS = extended(
+    StructType([*ITEMS, *(field for field in FILLED_ITEMS if field.name not in ITEMS.names)]),
+    slot_label=TEXT,
+    half_hour=DOUBLE,
+    clock_hour=INT,
+    slot_start=WALL_CLOCK,
+    half_hour_start=WALL_CLOCK,
+    day_name=TEXT,
+    iso_week=INT,
+    is_weekday=INT,
+    has_class=BooleanType(),
+    time_class=INT,
+)
+
 SLOT_LOAD = _schema(
     store_key=BIGINT,
     business_date=DATE,
@@ -275,7 +291,6 @@ COOK_LABOR = _schema(
     labor_minutes=INT,
 )
 
-# The stored table also has the order minute and a column for each labor variable.
 ORDER_FEATURES = _schema(
     order_id=BIGINT,
     store_key=BIGINT,
@@ -300,6 +315,9 @@ ORDER_FEATURES = _schema(
     all_station_hours=DOUBLE,
 )
 
+# `labor` holds the hours of each of the store's labor variables under its exact name.
+STORED_ORDER_FEATURES = extended(ORDER_FEATURES, order_minute=WALL_CLOCK, labor=MapType(TEXT, DOUBLE))
+
 SCORED_ORDERS = _schema(
     order_id=BIGINT, store_key=BIGINT, period=TEXT, total_items=BIGINT, order_seconds=BIGINT, predicted_seconds=DOUBLE
 )
