@@ -100,6 +100,8 @@ class Forest:
 
 def matched_depths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For rows of labels on two sides, the most leading digits on which each pair agrees in any tree."""
-    differences = np.stack([(right ^ labels).view(np.uint64).min(axis=1) for labels in left])
+    differences = np.empty((len(left), len(right)), np.uint64)
+    for row, labels in enumerate(left):
+        differences[row] = (right ^ labels).view(np.uint64).min(axis=1)
     limits = np.array([1 << unused_bits(depth) for depth in range(MAX_DEPTH, 0, -1)], np.uint64)
     return MAX_DEPTH - np.searchsorted(limits, differences, side="right")

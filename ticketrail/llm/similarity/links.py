@@ -60,9 +60,11 @@ def _shared_branches(texts: DataFrame, depth: int) -> DataFrame:
 
 
 def _tiles(trie: DataFrame, depths: range, forest: Forest, folder: Folder) -> DataFrame:
-    """`node`, its `block`, and each `partner` block with a text that it may first meet at one of the depths.
+    """`node`, its `block`, and each `partner` block that may hold a text which it first meets at one of the depths.
 
-    A text's anchor is the least text that it meets. Texts with one anchor form a block, or several if they are many.
+    A text leans on the least text that it meets, and joins the family named after the text that this one leans on. So
+    a group of near copies is nearly always one family, which is split into as many blocks as it needs. Who meets whom
+    is settled per family, and only then spread over the blocks, so it is not multiplied by the trees.
     """
     child = _trie_node(depths.stop) if depths.stop <= MAX_DEPTH else F.col("node")
     leaves = trie.select("node", "size", _trie_node(depths.start).alias("branch"), child.alias("child"))
@@ -73,16 +75,18 @@ def _tiles(trie: DataFrame, depths: range, forest: Forest, folder: Folder) -> Da
     meeting = leaves.join(forks, "branch")
 
     load = F.greatest(F.max("size") / forest.block_shingles, F.lit(1 / forest.block_texts))
-    anchored = meeting.groupBy("node").agg(F.min("least").alias("anchor"), load.alias("load"))
-    anchored = materialize(anchored, "anchors", folder)
-    splits = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("splits")).where(F.col("splits") > 1)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "splits")).alias("block")
-    blocks = anchored.join(splits, "anchor", "left").select("node", block)
+    leaning = materialize(meeting.groupBy("node").agg(F.min("least").alias("least"), load.alias("load")), "met", folder)
+    members = leaning.join(leaning.select(F.col("node").alias("least"), F.col("least").alias("family")), "least")
+    splits = materialize(members.groupBy("family").agg(F.ceil(F.sum("load")).alias("splits")), "splits", folder)
+    families = members.join(splits, "family").select("node", F.struct("family", "splits").alias("own"))
 
-    placed = meeting.select("node", "branch").join(lookup_table(blocks, "blocks"), "node")
-    partners = placed.groupBy("branch", F.col("block").alias("partner")).count()
-    visits = placed.join(partners, "branch").where((F.col("partner") != F.col("block")) | (F.col("count") > 1))
-    return visits.select("node", "block", "partner").distinct()
+    placed = meeting.select("node", "branch").join(lookup_table(families, "families"), "node")
+    present = placed.select("branch", F.col("own").alias("other")).distinct()
+    abroad = placed.join(present, "branch").where(F.col("own") != F.col("other")).drop("branch")
+    visits = abroad.unionByName(placed.select("node", "own", F.col("own").alias("other"))).distinct()
+    by_split = visits.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("other.splits") - 1)))
+    block = F.xxhash64("own.family", F.pmod(F.xxhash64("node"), "own.splits"))
+    return by_split.select("node", block.alias("block"), F.xxhash64("other.family", "split").alias("partner"))
 
 
 def _verify(tiles: DataFrame, depths: range, forest: Forest) -> DataFrame:
@@ -90,10 +94,10 @@ def _verify(tiles: DataFrame, depths: range, forest: Forest) -> DataFrame:
         tile = tile.sort_by("node")
         nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
         labels = tile["labels"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+        left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
         depth = matched_depths(labels[left], labels[right])
         is_new = (depth >= depths.start) & (depth < depths.stop)
-        if len(left) == len(nodes):
+        if tile["low"][0] == tile["high"][0]:
             is_new = np.triu(is_new, 1)
 
         similarity = forest.similarities(tile["text"].to_pylist(), left, right) if is_new.any() else 0.0 * depth
