@@ -67,7 +67,7 @@ def _related_texts(rows: DataFrame, forest: Forest) -> DataFrame:
         related = materialize(related.withColumn("component", F.coalesce("component", "node")), "related", folder)
         first = F.min(F.struct(F.col("key").isNull(), "key", "text_key")).alias("first")
         classes = related.groupBy("component").agg(first, F.sum("copies").alias("class_size"))
-        described = related.join(classes, "component").select(
+        described = related.join(materialize(classes, "classes", folder), "component").select(
             "text_key",
             F.col("first.key").alias("class_id"),
             "class_size",
