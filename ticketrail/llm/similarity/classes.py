@@ -10,7 +10,9 @@ from ticketrail.llm.support.frames import lookup_table, with_fields
 from ticketrail.sources.scratch import materialize, workspace
 
 
-def similarity_classes(docs: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text") -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Join the documents with themselves, and return one row for each: its class and its number of links.
 
     `class_id` is the least key among the documents that links connect, and `class_size` their number. `n_links` counts

@@ -28,7 +28,7 @@ def unused_bits(depth: int) -> int:
 
 @dataclass(frozen=True)
 class Forest:
-    """Texts are linked when their sets of `shingle_words`-word shingles have a Jaccard similarity of `threshold` or more.
+    """Texts are linked when the Jaccard similarity of their `shingle_words`-word shingles reaches `threshold`.
 
     Prefixes are shortened until the expected share of links found reaches `target_recall`. Candidates are verified
     in blocks of about `block_texts` texts and `block_shingles` shingles at most, two blocks at a time.
