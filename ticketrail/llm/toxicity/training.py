@@ -68,14 +68,16 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that have a label. A document with conflicting labels counts as toxic.
 
-    Null keys, null labels and texts without words teach nothing, and a repeated text counts once. Without both a
-    toxic and a clean example, the model scores every text as clean.
+    Null keys, null labels and texts without words teach nothing. A repeated text counts once, and of several texts
+    under one key only the greatest, which keeps the sample bounded. Without both a toxic and a clean example, the
+    model scores every text as clean.
     """
     random = np.random.default_rng(training.seed)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     marks = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(toxic).cast("boolean")).alias("label"))
     chosen = sample_per_label(marks.join(texts, "key", "left_semi"), training.examples_per_class, training.seed)
-    labeled = texts.join(lookup_table(chosen, "labeled-keys"), "key").groupBy("text").agg(F.max("label").alias("label"))
+    by_key = texts.join(lookup_table(chosen, "labeled-keys"), "key").groupBy("key", "label")
+    labeled = by_key.agg(F.max("text").alias("text")).groupBy("text").agg(F.max("label").alias("label"))
 
     with workspace(docs.sparkSession) as folder:
         sample = materialize(labeled, "sample", folder)
