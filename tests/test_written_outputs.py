@@ -98,7 +98,8 @@ def test_each_stores_own_models_fit_it_and_ignore_other_stores(spark: SparkSessi
     of_chain = model_error_report(spark, small, QUICK).where("segment = 'all'").select("store_key", "period", "rmse")
     beside = compared.where("target = 'order_seconds'").selectExpr("store_key", "period", "chain_rmse AS rmse")
     assert_same_rows(beside, of_chain)
-    assert sum(float(row["importance"]) for row in read_csv(tmp_path / "store_model_importances")) == pytest.approx(4)
+    importances = [float(row["importance"]) for row in read_csv(tmp_path / "store_model_importances")]
+    assert sum(importances) == pytest.approx(can_branch.sum())
 
     alone, own = Settings(Stores(only=(101,)), max_trees=4), ["target", "period", "own_mean", "own_rmse"]
     saved = Outputs(spark, str(tmp_path)).latest_version("store_models")
