@@ -33,7 +33,12 @@ _AS_REPAIRED = ["ticket_seconds", "repaired_bump_at", "table_minutes"]
 
 
 class Kitchen(Flow):
-    """The item, order and slot tables of the chosen stores and dates."""
+    """The item, order and slot tables of the chosen stores and dates.
+
+    A caller that needs order times as well as slot load sets `times_orders`, so that one roll-up serves both.
+    """
+
+    times_orders = False
 
     @stored_as("items", schemas.ITEMS)
     def items(self) -> DataFrame:
@@ -107,6 +112,8 @@ class Kitchen(Flow):
     @built_once
     def rolled_orders(self) -> DataFrame:
         """The items rolled up to orders, for the steps that need no menu."""
+        if self.times_orders:
+            return self.entree_orders
         return materialize(orders.roll_up(self.cleaned_items), "orders", compact=True)
 
     @built_once

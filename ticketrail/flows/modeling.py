@@ -52,6 +52,7 @@ class Modeling(Flow):
     def __init__(self, warehouse: Warehouse, settings: Settings, labor: Labor | None = None) -> None:
         super().__init__(warehouse, settings)
         self.kitchen = Kitchen.open(self.spark, warehouse.root, settings)
+        self.kitchen.times_orders = True
         self.labor = labor or Labor.open(self.spark, warehouse.root, settings)
 
     @built_once

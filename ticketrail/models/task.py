@@ -20,12 +20,17 @@ class Task:
     row_id: str
 
 
-def input_values(inputs: Inputs) -> Column:
-    """The inputs as one array of doubles. A labor variable that a row lacks is 0."""
+def labor_values(inputs: Inputs) -> Column:
+    """The labor inputs as an array of doubles. A variable that a row lacks is 0."""
+    names = [name for name, column in inputs.items() if not column]
+    hours = F.transform(text_array(names), lambda name: F.coalesce(F.col("labor")[name], F.lit(0.0)))
+    return hours if names else F.array()
+
+
+def input_values(inputs: Inputs, labor: Column | None = None) -> Column:
+    """All inputs as one array of doubles. `labor` gives the `labor_values` where rows already hold them."""
     plain = F.array(*[column for column in inputs.values() if column]).cast("array<double>")
-    labor = [name for name, column in inputs.items() if not column]
-    hours = F.transform(text_array(labor), lambda name: F.coalesce(F.col("labor")[name], F.lit(0.0)))
-    return F.concat(plain, hours) if labor else plain
+    return F.concat(plain, labor_values(inputs) if labor is None else labor)
 
 
 def text_array(texts: Iterable[str]) -> Column:

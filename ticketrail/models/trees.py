@@ -16,7 +16,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.concurrency import MAX_CONCURRENT_JOBS, side_by_side
@@ -111,9 +111,9 @@ class TreeModel:
             raise ValueError(f"The data lacks these inputs of the model: {', '.join(missing)}.")
         return replace(self, inputs={name: available[name] for name in self.inputs})
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_seconds`."""
-        return _predicted(self, _assembled(rows, self.inputs)).drop(_FEATURES)
+    def predict(self, rows: DataFrame, labor: Column | None = None) -> DataFrame:
+        """Add `predicted_seconds`. `labor` gives the `labor_values` where the rows already hold them."""
+        return _predicted(self, _assembled(rows, self.inputs, labor)).drop(_FEATURES)
 
     def ranked_inputs(self) -> list[tuple[str, float, int]]:
         """Each input's name, its share of the error reduction, and its place from the most important down."""
@@ -188,8 +188,8 @@ def _fit_each_size(
     return {**dict.fromkeys(sizes, model), **lower, **upper}
 
 
-def _assembled(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    return rows.withColumn(_FEATURES, array_to_vector(input_values(inputs)))
+def _assembled(rows: DataFrame, inputs: Inputs, labor: Column | None = None) -> DataFrame:
+    return rows.withColumn(_FEATURES, array_to_vector(input_values(inputs, labor)))
 
 
 def _predicted(model: TreeModel, assembled: DataFrame) -> DataFrame:

@@ -118,9 +118,12 @@ def with_labor(rows: DataFrame, hourly: DataFrame, variables: DataFrame) -> Data
 
     So a row never depends on other stores, and its width does not grow with the chain. Any other variable is 0.
     """
-    joined = with_hourly_labor(rows, "clock_hour", hourly).join(variables, STORE, "left")
-    entries = "transform(coalesce(variables, array()), name -> struct(name, coalesce(recorded[name], 0D)))"
-    return joined.withColumn("labor", F.expr(f"map_from_entries({entries})")).drop("variables", "recorded")
+    in_order = F.expr("transform(variables, name -> coalesce(recorded[name], 0D))")
+    aligned = hourly.join(variables, STORE).withColumn("recorded", in_order).drop("variables")
+    joined = with_hourly_labor(rows, "clock_hour", aligned).join(variables, STORE, "left")
+    hours = "coalesce(recorded, array_repeat(0D, size(variables)))"
+    labor = F.expr(f"coalesce(map_from_arrays(variables, {hours}), map())")
+    return joined.withColumn("labor", labor).drop("variables", "recorded")
 
 
 def with_station_labor_only(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.sources.folders import Folder, OwnFolder
 
-_COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
+_COMPACT = {"compression": "zstd"}
 _TRUE_TO_SIZE = {"parquet.enable.dictionary": "false"}
 
 _application_folders: dict[str, OwnFolder] = {}
