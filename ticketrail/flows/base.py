@@ -1,16 +1,20 @@
 """What all flows share."""
 
+import copy
 import functools
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketrail.settings import DEFAULTS, Settings
+from ticketrail.sources.folders import Folder
 from ticketrail.sources.outputs import read_parquet
 from ticketrail.sources.scope import Dates
+from ticketrail.sources.scratch import workspace
 from ticketrail.sources.warehouse import Warehouse
 
 Reader = Callable[[SparkSession, str, StructType], DataFrame]
@@ -23,6 +27,7 @@ class Flow:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.settings = settings
+        self.scratch: Folder | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
@@ -34,6 +39,17 @@ class Flow:
         """The business dates that the flow covers."""
         return self.settings.item_dates
 
+    @contextmanager
+    def transient(self) -> Iterator[Self]:
+        """A twin that reuses what this flow has built so far, and whose `scratch` folder is removed afterwards.
+
+        This flow never learns of the twin's tables, so it builds them anew if it needs them later.
+        """
+        twin = copy.copy(self)
+        with workspace(self.spark) as scratch:
+            twin.scratch = scratch
+            yield twin
+
     def read_stored(self, path: str, schema: StructType, reader: Reader = read_parquet) -> DataFrame:
         """The rows of the chosen stores and dates in a table that an earlier job wrote."""
         rows = reader(self.spark, path, schema).where(self.settings.stores.condition())

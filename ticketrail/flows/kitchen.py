@@ -57,20 +57,22 @@ class Kitchen(Flow):
         hours = self.warehouse.table("operating_hours")
         timed = cleaning.mark_opening_hours(items.with_time_features(self.items), hours, "half_hour")
         sized = timed.withColumn("party_size", stated_party_size("channel_name", "guest_count"))
-        stored = materialize(sized.select(*_ITEM_FACTS, *_AS_RECORDED, "is_open"), "timed-items", compact=True)
+        narrow = sized.select(*_ITEM_FACTS, *_AS_RECORDED, "is_open")
+        stored = materialize(narrow, "timed-items", self.scratch, compact=True)
         return cleaning.with_valid_times(items.with_time_of_week(stored), self.settings.limits)
 
     @built_once
     def frequent_items(self) -> DataFrame:
         """The items of frequent products that were rung within opening hours."""
         within_hours = self.timed_items.where("is_open")
-        products = materialize(cleaning.frequent_products(within_hours, self.settings.limits), "frequent-products")
-        return within_hours.join(products, STORE_PRODUCT)
+        products = cleaning.frequent_products(within_hours, self.settings.limits)
+        return within_hours.join(materialize(products, "frequent-products", self.scratch), STORE_PRODUCT)
 
     @built_once
     def party_estimates(self) -> DataFrame:
         """Party sizes for the checks that state none. Rare products count toward them too."""
-        return materialize(cleaning.estimate_party_sizes(self.timed_items.where("is_open")), "party-estimates")
+        estimates = cleaning.estimate_party_sizes(self.timed_items.where("is_open"))
+        return materialize(estimates, "party-estimates", self.scratch)
 
     @built_once
     def scoped_items(self) -> DataFrame:
@@ -81,12 +83,12 @@ class Kitchen(Flow):
     @built_once
     def ticket_fills(self) -> DataFrame:
         """What to fill missing ticket times with."""
-        return materialize(cleaning.plan_ticket_fills(self.frequent_items), "ticket-fills")
+        return materialize(cleaning.plan_ticket_fills(self.frequent_items), "ticket-fills", self.scratch)
 
     @built_once
     def table_fills(self) -> DataFrame:
         """What to fill missing table times with."""
-        return materialize(cleaning.plan_table_fills(self.scoped_items), "table-fills")
+        return materialize(cleaning.plan_table_fills(self.scoped_items), "table-fills", self.scratch)
 
     @built_once
     def repaired_items(self) -> DataFrame:
@@ -96,13 +98,17 @@ class Kitchen(Flow):
 
     @built_once
     def cleaned_items(self) -> DataFrame:
-        """The repaired items without what they replaced: the table that all later steps read."""
+        """The repaired items without what they replaced: the table that all later steps read.
+
+        The tables that only lead up to it, which are larger than it is, are removed as soon as it is stored.
+        """
         if self.settings.inputs.labeled_items:
             return self.labeled_items
         if self.settings.inputs.filled_items:
             return items.with_time_of_week(self.filled_items)
-        stored = materialize(self.repaired_items.select(*_ITEM_FACTS, *_AS_REPAIRED), "cleaned-items", compact=True)
-        return items.with_time_of_week(stored)
+        with self.transient() as steps:
+            narrow = steps.repaired_items.select(*_ITEM_FACTS, *_AS_REPAIRED)
+            return items.with_time_of_week(materialize(narrow, "cleaned-items", compact=True))
 
     @built_once
     def entrees(self) -> DataFrame:

@@ -111,11 +111,12 @@ def filled_items_job(
     """
     outputs = Outputs(spark, output_dir, data_dir, stores=settings.stores)
     kitchen = Kitchen.open(spark, data_dir, settings)
+    steps = audits.cleaning_steps(kitchen.timed_items, kitchen.repaired_items)
     written, *_ = side_by_side(
         spark,
         lambda: outputs.publish("filled_items", kitchen.filled_items),
         lambda: outputs.write_by_store("slot_load", kitchen.slot_load),
         lambda: outputs.write_by_store("slot_station_load", kitchen.slot_station_load),
-        lambda: outputs.write_csv("cleaning_steps", audits.cleaning_steps(kitchen.timed_items, kitchen.repaired_items)),
+        lambda: outputs.write_csv("cleaning_steps", steps),
     )
     return written.select(*FILLED_ITEMS.names)
