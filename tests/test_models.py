@@ -1,5 +1,6 @@
 """Models recover planted signals, and cutting a store into many blocks changes nothing."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -216,6 +217,13 @@ def test_a_network_learns_a_curve_from_many_blocks_repeats_and_survives_saving(
     assert network.fit_network(training.repartition(3), TASK, shape, 0, schedule) == model
 
 
+def test_a_network_trains_on_until_it_has_settled_or_is_refused(orders: DataFrame) -> None:
+    shape, slow = Shape(10, alpha=0.001), Schedule(passes=1, learning_rate=0.004)
+    assert rmse(network.fit_network(orders, TASK, shape, 0, slow).predict(orders)) < 1.3 * NOISE_SECONDS
+    with pytest.raises(NotConverged, match="after 2 passes.*hidden_units=10"):
+        network.fit_network(orders, TASK, shape, 0, replace(slow, max_passes=2))
+
+
 def test_a_fold_is_predicted_without_its_own_targets(orders: DataFrame) -> None:
     spoiled = orders.withColumn("seconds", orders.seconds + 10_000 * (orders.fold == 2).cast("int"))
     shapes, schedule = [Shape(5, 0.5), Shape(8, 0.9)], Schedule(passes=2)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.errors import NotConverged
 from ticketrail.functions.numbers import LEAST_DEVIATION
 from ticketrail.models.blocks import Blocks, unpack
 from ticketrail.models.task import Inputs, Task, input_values
@@ -31,12 +32,22 @@ class Shape:
 
 @dataclass(frozen=True)
 class Schedule:
-    """How networks are trained. The learning rate falls evenly from pass to pass."""
+    """How networks are trained. The learning rate falls evenly over the first `passes`.
+
+    At the last rate, a network then goes on for as long as a pass explains a further `tolerance` of the target's
+    variance. One that has not settled after `max_passes` is refused.
+    """
 
     passes: int = 10
     block_rows: int = 8_000
     batch_rows: int = 200
     learning_rate: float = 0.01
+    tolerance: float = 0.005
+    max_passes: int = 200
+
+    def rate(self, done: int) -> float:
+        """The learning rate after so many passes."""
+        return self.learning_rate * (1 - min(done, self.passes - 1) / self.passes)
 
 
 @dataclass(frozen=True)
@@ -91,7 +102,8 @@ def _fit_many(
 ) -> list[list[Network]]:
     """A network of every shape for each training set. Set `n` is all rows outside `fold` n, and may be empty.
 
-    Each fold's rows are cached once, and serve all the sets that they belong to.
+    Each fold's rows are cached once, and serve all the sets that they belong to. Each network stops on its own, so
+    none depends on which others share its passes.
     """
     width = len(task.inputs)
     values = F.array_append(input_values(task.inputs), F.col(task.target).cast("double"))
@@ -99,29 +111,42 @@ def _fit_many(
     scalings = _scalings(narrow, sets, width + 1)
 
     initial = [_initial_weights(width, shape.hidden_units, seed) for shape in shapes]
-    boundaries = np.cumsum([len(weights) for weights in initial])[:-1]
+    sizes = [len(weights) for weights in initial]
+    boundaries = np.cumsum(sizes)[:-1]
     current = np.tile(np.concatenate(initial), (sets, 1))
+    errors, learning = np.full((sets, len(shapes)), np.inf), np.ones((sets, len(shapes)), bool)
+    # For each set, a block reports its rows, and weighted by them each network's error and then all weights.
+    report = (sets, 1 + len(shapes) + sum(sizes))
 
     with Blocks.of(narrow, ["fold"], task.row_id, schedule.block_rows).cached() as blocks:
-        for done in range(schedule.passes):
+        for done in range(schedule.max_passes):
 
             def train_block(table: pa.Table, done: int = done) -> np.ndarray:
                 fold, block = table["fold"][0].as_py(), table["block"][0].as_py()
                 raw = table["values"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-                rate = schedule.learning_rate * (1 - done / schedule.passes)
-                weighted = np.zeros((sets, 1 + current.shape[1]), np.float32)
+                weighted = np.zeros(report, np.float32)
                 for number in set(range(sets)) - {fold}:
                     data = _standardized(raw, *scalings[number]).astype(np.float32)
                     batches = _batches(data, schedule, np.random.default_rng([seed, done, block]))
-                    starts = np.split(current[number], boundaries)
-                    trained = [_train(start, batches, shape.alpha, rate) for start, shape in zip(starts, shapes)]
-                    weighted[number] = len(data) * np.concatenate([[1.0], *trained])
+                    trained, met = np.split(current[number].copy(), boundaries), np.zeros(len(shapes))
+                    for place in np.flatnonzero(learning[number]):
+                        met[place] = _train(trained[place], batches, shapes[place].alpha, schedule.rate(done))
+                    weighted[number] = len(data) * np.concatenate([[1.0], met, *trained])
                 return weighted
 
             by_fold = [unpack(summary) for _, summary in sorted(blocks.total(train_block).collect())]
-            total = sum(by_fold, np.zeros((sets, 1 + current.shape[1])))
-            seen = total[:, 0] > 0
-            current[seen] = total[seen, 1:] / total[seen, :1]
+            seen, sums = np.hsplit(sum(by_fold, np.zeros(report)), [1])
+            latest, averaged = np.hsplit(sums / np.maximum(seen, 1), [len(shapes)])
+            learning &= seen > 0
+            np.copyto(current, averaged, where=np.repeat(learning, sizes, axis=1))
+            if done + 1 >= schedule.passes:
+                learning &= errors - latest >= schedule.tolerance
+            if not learning.any():
+                break
+            errors = latest
+        else:
+            unsettled = [shapes[place] for place in np.flatnonzero(learning.any(axis=0))]
+            raise NotConverged(f"These networks have not settled after {schedule.max_passes} passes: {unsettled}.")
 
     return [
         [Network(task.inputs, *scaling.tolist(), part.tolist()) for part in np.split(weights, boundaries)]
@@ -165,9 +190,12 @@ def _batches(data: np.ndarray, schedule: Schedule, random: np.random.Generator)
     return np.array_split(data[order], max(len(order) // schedule.batch_rows, 1))
 
 
-def _train(start: np.ndarray, batches: list[np.ndarray], alpha: float, rate: float) -> np.ndarray:
-    """One Adam step (Kingma and Ba, 2015) per batch, on its squared errors plus alpha times the squared weights."""
-    weights, width = start.copy(), batches[0].shape[1] - 1
+def _train(weights: np.ndarray, batches: list[np.ndarray], alpha: float, rate: float) -> float:
+    """Improve the weights in place, and return the mean squared error met on the way.
+
+    Each batch gives one Adam step (Kingma and Ba, 2015), on its squared errors plus alpha times the squared weights.
+    """
+    width, squares = batches[0].shape[1] - 1, 0.0
     gradient, momentum, energy = np.zeros((3, len(weights)), dtype=np.float32)
     into, out_of, hidden_bias, output_bias = _layers(weights, width)
     d_into, d_out_of, d_hidden_bias, d_output_bias = _layers(gradient, width)
@@ -175,13 +203,14 @@ def _train(start: np.ndarray, batches: list[np.ndarray], alpha: float, rate: flo
         inputs, target = batch[:, :-1], batch[:, -1]
         hidden = np.maximum(inputs @ into + hidden_bias, 0)
         error = hidden @ out_of + output_bias - target
+        squares += float(error @ error)
         blame = np.outer(error, out_of) * (hidden > 0)
         d_into[:], d_out_of[:] = inputs.T @ blame + alpha * into, error @ hidden + alpha * out_of
         d_hidden_bias[:], d_output_bias[:] = blame.sum(axis=0), error.sum()
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         weights -= rate * (momentum / (1 - 0.9**step)) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-6)
-    return weights
+    return squares / sum(map(len, batches))
 
 
 def _predictions(networks: Sequence[Network]) -> Column:
