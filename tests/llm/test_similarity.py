@@ -55,6 +55,13 @@ def test_small_blocks_and_shuffled_joins_change_nothing(
     assert tuples(similarity_classes(documents(spark, TEXTS), Forest(block_texts=7))) == all_pairs(TEXTS)
 
 
+def test_the_many_links_of_a_large_group_do_not_hide_lost_pairs(spark: SparkSession) -> None:
+    at_threshold = [" ".join(prose(100 + seed, 54).split()[:size]) for seed in range(100) for size in (54, 44)]
+    group = [f"{prose(8, 400)} end{seed}" for seed in range(200)]
+    classes = similarity_classes(documents(spark, at_threshold + group), Forest(trees=8, target_recall=0.99))
+    assert classes.where("class_size = 2").count() >= 0.95 * len(at_threshold)
+
+
 def test_the_matched_depth_is_the_longest_common_prefix_in_any_tree() -> None:
     left = np.array([[0x0102030405060708, -1]])
     right = np.array([[0x0102030405060708, 0], [0x0102030405060709, 0], [0x0102FF0405060708, -(2**24)], [0, 0]])

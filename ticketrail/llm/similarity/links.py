@@ -34,17 +34,32 @@ def link_texts(texts: DataFrame, contents: DataFrame, forest: Forest, folder: Fo
     fetched = fetched.dropDuplicates(["node"]).join(texts.select("node", "copies", "labels"), "node")
     candidates = materialize(fetched, "candidates", folder)
 
-    passes, found = [], np.zeros(BANDS)
+    passes = []
     searched, depth = MAX_DEPTH + 1, MAX_DEPTH
     while depth < searched:
         depths = range(depth, searched)
         tiles = _tiles(trie, depths, forest, folder).join(candidates, "node")
         passes.append(materialize(_verify(tiles, depths, forest), "links", folder))
-        found += passes[-1].agg(*(F.coalesce(F.sum(F.col("bands")[band]), F.lit(0)) for band in range(BANDS))).first()
-        searched, depth = depth, forest.sufficient_depth(found, depth)
+        searched, depth = depth, _next_depth(reduce(DataFrame.union, passes), depth, forest)
     return reduce(DataFrame.union, passes).drop("bands")
 
 
+def _next_depth(links: DataFrame, depth: int, forest: Forest) -> int:
+    """The longest prefix that reaches the target both over all links and over each text's weakest link.
+
+    One large group of close copies can hold nearly all links, and by their count alone would hide that pairs are lost.
+    """
+    if depth == forest.safe_depth:
+        return depth
+    counted = links.select("node", F.posexplode("bands").alias("band", "links")).where(F.col("links") > 0)
+    weakest = counted.groupBy("node").agg(F.min("band").alias("band"), F.lit(1).alias("texts"))
+    totals = counted.unionByName(weakest, allowMissingColumns=True).groupBy("band").sum("links", "texts").fillna(0)
+    found = np.zeros((BANDS, 2))
+    for band, *counts in totals.collect():
+        found[band] = counts
+    return min(forest.sufficient_depth(per_band, depth) for per_band in found.T)
+
+
 def _trie_node(depth: int) -> Column:
     """A collision of these hashes only brings more texts into a tile, which compares the labels themselves."""
     return F.xxhash64("tree", F.shiftrightunsigned("label", unused_bits(depth)))
