@@ -4,12 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.llm import samples
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, edited, keyed_documents, prose, words_of
 from tests.support import Configure, tuples
+from ticketrail.llm.similarity import links as linking
 from ticketrail.llm.similarity.classes import drop_near_duplicates, similarity_classes
 from ticketrail.llm.similarity.forest import BANDS, Forest, matched_depths
 from ticketrail.llm.support import frames
@@ -55,6 +56,30 @@ def test_small_blocks_and_shuffled_joins_change_nothing(
     assert tuples(similarity_classes(documents(spark, TEXTS), Forest(block_texts=7))) == all_pairs(TEXTS)
 
 
+def test_skipping_connected_texts_keeps_the_classes_of_all_pairs(spark: SparkSession) -> None:
+    base = prose(6, 200).split()
+    rivals = [f"{' '.join(words)} end{seed}" for words in (base[:170], base[25:]) for seed in range(40)]
+    fringe = [edited(" ".join(base[:170]), 3 + seed % 4, seed) for seed in range(40)]
+    texts = [*TEXTS, *fringe, *rivals]
+    kept = drop_near_duplicates(documents(spark, texts), Forest(block_texts=5))
+    assert tuples(kept, "doc_id") == sorted({(class_id,) for _, class_id, *_ in all_pairs(texts)})
+
+
+def test_a_large_group_of_near_copies_is_dropped_at_linear_cost(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    verify, sent = linking._verify, []
+
+    def counting(tiles: DataFrame, depths: range, forest: Forest) -> DataFrame:
+        sent.append(tiles.count())
+        return verify(tiles, depths, forest)
+
+    monkeypatch.setattr(linking, "_verify", counting)
+    texts = [f"{prose(7, 100)} end{seed}" for seed in range(1000)]
+    assert tuples(drop_near_duplicates(documents(spark, texts), Forest(block_texts=20)), "doc_id") == [(0,)]
+    assert sum(sent) <= 5 * len(texts)
+
+
 def test_the_many_links_of_a_large_group_do_not_hide_lost_pairs(spark: SparkSession) -> None:
     at_threshold = [" ".join(prose(100 + seed, 54).split()[:size]) for seed in range(100) for size in (54, 44)]
     group = [f"{prose(8, 400)} end{seed}" for seed in range(200)]

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.similarity.forest import Forest
-from ticketrail.llm.similarity.links import link_texts
-from ticketrail.llm.support.components import connected_components
+from ticketrail.llm.similarity.links import link_texts, linked_components
 from ticketrail.llm.support.frames import lookup_table, with_fields
 from ticketrail.sources.scratch import materialize, workspace
 
@@ -24,7 +23,7 @@ def similarity_classes(
     no rows give no rows.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _text_key(text))
-    return rows.join(_related_texts(rows, forest), "text_key", "left").select(
+    return rows.join(_related_texts(rows, forest, every_link=True), "text_key", "left").select(
         F.col("key").alias(key),
         F.coalesce("class_id", "key").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -38,9 +37,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `similarity_classes`, with all its columns: the one with the least key.
 
     Ties go by the hash of the text and then by the other columns, so the choice never depends on the order of rows.
+    Texts that are known to be connected are not compared, so a group of near copies costs in proportion to its size.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"), _text_key(text))
-    related = _related_texts(rows.drop("row"), forest)
+    related = _related_texts(rows.drop("row"), forest, every_link=False)
     firsts = rows.join(related, "text_key").where(F.col("is_first") & F.col("key").eqNullSafe(F.col("class_id")))
     kept = firsts.groupBy("text_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return rows.join(related, "text_key", "left_anti").select("row").union(kept.select("row")).select("row.*")
@@ -50,8 +50,11 @@ def _text_key(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("text_key")
 
 
-def _related_texts(rows: DataFrame, forest: Forest) -> DataFrame:
-    """One row for each distinct text that has a copy or a link, with its class, and whether it is first there."""
+def _related_texts(rows: DataFrame, forest: Forest, every_link: bool) -> DataFrame:
+    """One row for each distinct text that has a copy or a link, with its class, and whether it is first there.
+
+    Its link counts hold only with `every_link`.
+    """
     with workspace(rows.sparkSession) as folder:
         signed = with_fields(rows, forest.signature("text")).groupBy("text_key")
         distinct = signed.agg(
@@ -60,8 +63,8 @@ def _related_texts(rows: DataFrame, forest: Forest) -> DataFrame:
             *(F.first(name).alias(name) for name in ("size", "labels")),
         )
         texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "signatures", folder)
-        links = link_texts(texts, rows.select("text_key", "text"), forest, folder)
-        components = connected_components(links.select(F.col("node").alias("source"), F.col("root").alias("target")))
+        links = link_texts(texts, rows.select("text_key", "text"), forest, folder, every_link)
+        components = linked_components(links)
 
         degrees = links.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("linked_docs", "linked_texts")))
         joined = texts.drop("size", "labels").join(degrees.join(components, "node"), "node", "left")

@@ -3,6 +3,9 @@
 Texts that share trie nodes are gathered into bounded blocks, and two blocks that share a node form a tile. Every pair
 lies in exactly one tile, however many trees it meets in. A tile returns link counts and a spanning forest, one row
 per text, so a large group of near copies becomes many small tasks with little output.
+
+Counting every link takes all tiles of such a group, and their number is the square of its blocks. Classes alone need
+far fewer: a ring of tiles connects the group's core first, and the tiles inside a core can then change nothing.
 """
 
 from functools import reduce
@@ -13,19 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.similarity.forest import BANDS, MAX_DEPTH, Forest, matched_depths, unused_bits
+from ticketrail.llm.support.components import connected_components
 from ticketrail.llm.support.frames import lookup_table
 from ticketrail.sources.folders import Folder
 from ticketrail.sources.scratch import materialize
 
 _LINKS = "node long, root long, linked_docs long, linked_texts long, bands array<long>"
 
+# From this many blocks on, the tiles that a ring spares a family outweigh the further steps.
+RING_BLOCKS = 8
+_NO_CORE = -1
+
 
-def link_texts(texts: DataFrame, contents: DataFrame, forest: Forest, folder: Folder) -> DataFrame:
+def link_texts(texts: DataFrame, contents: DataFrame, forest: Forest, folder: Folder, every_link: bool) -> DataFrame:
     """Rows of `node`, `root`, `linked_docs` and `linked_texts`: a text's links in one tile, and a text it connects to.
 
     `texts` has `node`, `text_key`, `copies`, `size` and `labels` for each distinct text, and `contents` has `text_key`
     and `text`. The search starts at the leaves. The similarities of the links it finds tell how many it has missed, and
     so how far the prefixes must be shortened; only the pairs that then meet for the first time are verified.
+
+    Without `every_link` the rows connect the same texts, but their counts mean nothing.
     """
     trie = materialize(_shared_branches(texts, forest.safe_depth), "trie", folder)
     suspects = texts.join(trie.select("node").distinct(), "node")
@@ -34,16 +44,31 @@ def link_texts(texts: DataFrame, contents: DataFrame, forest: Forest, folder: Fo
     fetched = fetched.dropDuplicates(["node"]).join(texts.select("node", "copies", "labels"), "node")
     candidates = materialize(fetched, "candidates", folder)
 
+    def verified(tiles: DataFrame, depths: range) -> DataFrame:
+        return materialize(_verify(tiles.join(candidates, "node"), depths, forest), "links", folder)
+
     passes = []
     searched, depth = MAX_DEPTH + 1, MAX_DEPTH
     while depth < searched:
         depths = range(depth, searched)
-        tiles = _tiles(trie, depths, forest, folder).join(candidates, "node")
-        passes.append(materialize(_verify(tiles, depths, forest), "links", folder))
+        meetings = _meetings(trie, depths)
+        members = _family_members(meetings, forest, folder)
+        families = _split_families(members.withColumn("core", F.lit(_NO_CORE)), folder)
+        large = families.where(F.col("own.splits") >= RING_BLOCKS)
+        if not every_link and not large.isEmpty():
+            passes.append(verified(_ring_tiles(large), depths))
+            cores = _with_cores(members, linked_components(reduce(DataFrame.union, passes)), folder)
+            families = _split_families(cores, folder)
+        passes.append(verified(_tiles(meetings, families), depths))
         searched, depth = depth, _next_depth(reduce(DataFrame.union, passes), depth, forest)
     return reduce(DataFrame.union, passes).drop("bands")
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """The `component` of each `node` in rows of `link_texts`."""
+    return connected_components(links.select(F.col("node").alias("source"), F.col("root").alias("target")))
+
+
 def _next_depth(links: DataFrame, depth: int, forest: Forest) -> int:
     """The longest prefix that reaches the target both over all links and over each text's weakest link.
 
@@ -74,34 +99,71 @@ def _shared_branches(texts: DataFrame, depth: int) -> DataFrame:
     return kept.drop("branch").sortWithinPartitions("tree", "label")
 
 
-def _tiles(trie: DataFrame, depths: range, forest: Forest, folder: Folder) -> DataFrame:
-    """`node`, its `block`, and each `partner` block that may hold a text which it first meets at one of the depths.
-
-    A text leans on the least text that it meets, and joins the family named after the text that this one leans on. So
-    a group of near copies is nearly always one family, which is split into as many blocks as it needs. Who meets whom
-    is settled per family, and only then spread over the blocks, so it is not multiplied by the trees.
-    """
+def _meetings(trie: DataFrame, depths: range) -> DataFrame:
+    """`node`, its `size`, and each `branch` where it may first meet a text at these depths, with the `least` there."""
     child = _trie_node(depths.stop) if depths.stop <= MAX_DEPTH else F.col("node")
     leaves = trie.select("node", "size", _trie_node(depths.start).alias("branch"), child.alias("child"))
     branches = leaves.groupBy("branch").agg(
         F.min("node").alias("least"), (F.min("child") != F.max("child")).alias("forks")
     )
-    forks = lookup_table(branches.where("forks").drop("forks"), "forks")
-    meeting = leaves.join(forks, "branch")
+    return leaves.join(lookup_table(branches.where("forks").drop("forks"), "forks"), "branch")
+
+
+def _family_members(meetings: DataFrame, forest: Forest, folder: Folder) -> DataFrame:
+    """Each `node` with its `family` and its `load`, the share of a block that it fills.
+
+    A text leans on the least text that it meets, and joins the family named after the text that this one leans on. So
+    a group of near copies is nearly always one family.
+    """
+    load = F.greatest(F.max("size") / forest.block_shingles, F.lit(1 / forest.block_texts)).alias("load")
+    leaning = materialize(meetings.groupBy("node").agg(F.min("least").alias("least"), load), "met", folder)
+    return leaning.join(leaning.select(F.col("node").alias("least"), F.col("least").alias("family")), "least")
+
+
+def _with_cores(members: DataFrame, components: DataFrame, folder: Folder) -> DataFrame:
+    """Add `core`: the member's component where that fills a block of its family. Smaller ones share their blocks."""
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = placed.groupBy("family", "component").agg(F.sum("load").alias("load")).where(F.col("load") > 1)
+    cores = lookup_table(parts.select("family", "component", F.col("component").alias("core")), "cores")
+    marked = placed.join(cores, ["family", "component"], "left").fillna({"core": _NO_CORE})
+    return materialize(marked.select("node", "family", "load", "core"), "members", folder)
+
 
-    load = F.greatest(F.max("size") / forest.block_shingles, F.lit(1 / forest.block_texts))
-    leaning = materialize(meeting.groupBy("node").agg(F.min("least").alias("least"), load.alias("load")), "met", folder)
-    members = leaning.join(leaning.select(F.col("node").alias("least"), F.col("least").alias("family")), "least")
-    splits = materialize(members.groupBy("family").agg(F.ceil(F.sum("load")).alias("splits")), "splits", folder)
-    families = members.join(splits, "family").select("node", F.struct("family", "splits").alias("own"))
+def _split_families(members: DataFrame, folder: Folder) -> DataFrame:
+    """Each `node` with its `own` part of a family: the `family`, the `core`, and how many blocks it `splits` into."""
+    part = ["family", "core"]
+    splits = materialize(members.groupBy(*part).agg(F.ceil(F.sum("load")).alias("splits")), "splits", folder)
+    return lookup_table(members.join(splits, part).select("node", F.struct(*part, "splits").alias("own")), "families")
 
-    placed = meeting.select("node", "branch").join(lookup_table(families, "families"), "node")
+
+def _tiles(meetings: DataFrame, families: DataFrame) -> DataFrame:
+    """`node`, its `block`, and each `partner` block that may hold a text which it meets outside its core.
+
+    Who meets whom is settled per family, and only then spread over the blocks, so it is not multiplied by the trees.
+    """
+    placed = meetings.select("node", "branch").join(families, "node")
     present = placed.select("branch", F.col("own").alias("other")).distinct()
     abroad = placed.join(present, "branch").where(F.col("own") != F.col("other")).drop("branch")
-    visits = abroad.unionByName(placed.select("node", "own", F.col("own").alias("other"))).distinct()
-    by_split = visits.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("other.splits") - 1)))
-    block = F.xxhash64("own.family", F.pmod(F.xxhash64("node"), "own.splits"))
-    return by_split.select("node", block.alias("block"), F.xxhash64("other.family", "split").alias("partner"))
+    visits = abroad.unionByName(placed.select("node", "own", F.col("own").alias("other")))
+    needed = visits.where((F.col("own.core") == _NO_CORE) | (F.col("own.core") != F.col("other.core"))).distinct()
+    return _paired(needed, F.sequence(F.lit(0), F.col("other.splits") - 1))
+
+
+def _ring_tiles(families: DataFrame) -> DataFrame:
+    """`node`, its `block`, and as `partner` the block before and the block after it in its family."""
+    neighbors = F.array(*(F.pmod(_own_split() + step, "own.splits") for step in (-1, 1)))
+    return _paired(families.withColumn("other", F.col("own")), neighbors)
+
+
+def _paired(visits: DataFrame, splits: Column) -> DataFrame:
+    """Name the blocks: the node's `own`, and those of the `other` part whose numbers `splits` lists."""
+    block = F.xxhash64("own.family", "own.core", _own_split()).alias("block")
+    partner = F.xxhash64("other.family", "other.core", "split").alias("partner")
+    return visits.withColumn("split", F.explode(splits)).select("node", block, partner)
+
+
+def _own_split() -> Column:
+    return F.pmod(F.xxhash64("node"), "own.splits")
 
 
 def _verify(tiles: DataFrame, depths: range, forest: Forest) -> DataFrame:
