@@ -6,9 +6,11 @@ run and after any retried task.
 """
 
 import io
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -120,19 +122,35 @@ class CachedBlocks:
 
         With `states`, only its keys take part, and each one's packed `state` is handed to all its `blocks`.
         """
-        group, rows = [*self.keys, "block"], self.rows
+        return _merged(self.partial_sums(summarize_block, states), self.keys, self.most, _added)
+
+    def partial_sums(self, summarize_block: Callable[..., np.ndarray], states: DataFrame | None = None) -> DataFrame:
+        """What `total` shuffles: one `summary` per task and key, under the first `block` that it covers.
+
+        The join with `states` may deal the blocks differently on each run, so there each block stays a row of its own.
+        """
+        group, rows, summed_by, arguments = [*self.keys, "block"], self.rows, list(self.keys), []
         if states is not None:
             copies = states.selectExpr(*self.keys, "explode(sequence(0L, blocks - 1)) AS block", "state")
-            rows = rows.join(copies, group)
-        arguments = [] if states is None else ["state"]
+            rows, summed_by, arguments = rows.join(copies, group), group, ["state"]
+
+        def summarize(block: pa.RecordBatch) -> np.ndarray:
+            table = pa.ipc.open_stream(block["content"][0].as_buffer()).read_all()
+            return summarize_block(table, *[unpack(block[name][0].as_py()) for name in arguments])
 
         def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-                table = pa.ipc.open_stream(block["content"][0].as_buffer()).read_all()
-                summary = summarize_block(table, *[unpack(block[name][0].as_py()) for name in arguments])
-                yield block.select(group).append_column("summary", pa.array([pack(summary)]))
+            blocks = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+            for _, run in groupby(blocks, lambda block: block.select(summed_by).to_pylist()):
+                first = next(run)
+                summary = _added(map(summarize, chain([first], run)))
+                yield first.select(group).append_column("summary", pa.array([pack(summary)]))
+
+        return rows.mapInArrow(summarize_all, _with_binary(rows, group, "summary"))
+
 
-        return _merged(rows.mapInArrow(summarize_all, _with_binary(rows, group, "summary")), self.keys, self.most, sum)
+def _added(summaries: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum in double precision, so that how single-precision summaries were grouped does not show in their digits."""
+    return reduce(partial(np.add, dtype=float), summaries)
 
 
 def _serialize(table: pa.Table) -> bytes:
