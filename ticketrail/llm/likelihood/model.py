@@ -1,10 +1,12 @@
 """Training the window network on a whole corpus, and scoring documents by their pseudo-log-likelihood.
 
-The commonest words are tokens of their own. Any other word is predicted as "rare" and then spelled by a model of letter
-pairs, so every word has a probability and gibberish has a low one.
+Every word that reaches a minimum count is a token of its own, so the vocabulary grows with the corpus. Any other word
+is predicted as "rare" and then spelled out by a second network, which sees the same neighbors on both sides. As a
+neighbor it is the sum of all its pieces. So every word is predicted from its context, and gibberish is improbable.
 """
 
 import copy
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.llm.likelihood.network import WindowNetwork
+from ticketrail.llm.likelihood.network import Bags, WindowNetwork
 from ticketrail.llm.support.adam import Adam
-from ticketrail.llm.support.arrays import factorize, owners_of, positions_in
+from ticketrail.llm.support.arrays import factorize, offsets_of, owners_of, positions_in, ranges
 from ticketrail.llm.support.frames import with_fields
 from ticketrail.llm.support.tasks import Batches, sum_over_partitions, text_chunks, text_function
 from ticketrail.llm.support.words import Words
@@ -22,10 +24,10 @@ from ticketrail.sources.scratch import materialize, workspace
 
 # Token 0 is "rare" as a target, and "beyond the text" as a neighbor.
 RARE = EDGE = 0
-# A rare neighbor is known by its last two letters, hashed into this many inputs.
-ENDINGS = 1024
-# Spelling tells letters apart by the low byte of their code points.
+# Rare words are spelled in the bytes of UTF-8, with a 0 at the end.
 SYMBOLS = 256
+# Their pieces are all their runs of three bytes, hashed into this many inputs. It is a prime.
+PIECES = 16381
 BATCH_TOKENS = 4096
 
 
@@ -33,6 +35,9 @@ BATCH_TOKENS = 4096
 class MaskedTraining:
     """The network sees `reach` words on each side, and trains on every word of the corpus once per epoch.
 
+    All words that occur `min_count` times are tokens. Where that gives fewer than `vocabulary`, as in a small corpus,
+    the next commonest fill up to that number.
+
     An epoch has `merges` parts. In each, every partition trains its own copy on its share of the documents, and the
     copies are averaged. The weights therefore depend a little on how the input is partitioned.
     """
@@ -47,49 +52,78 @@ class MaskedTraining:
     batch: int = BATCH_TOKENS
     rate: float = 0.02
     seed: int = 0
+    min_count: int = 100
 
 
 @dataclass(frozen=True)
 class MaskedTokens:
-    """Every word of some texts as a target. `inputs` has the words as neighbors, at `places`, with edges between."""
+    """Every word of some texts as a target. `inputs` has the words as neighbors, at `places`, with edges between.
+
+    `symbols` spell the rare words, `spelled` says which word each belongs to, and `stems` has two inputs for what
+    precedes it in that word. Inputs are numbers of `bags`: first tokens, symbols and pieces, and then the rare words.
+    """
 
     targets: np.ndarray
     inputs: np.ndarray
     places: np.ndarray
     reach: int
+    symbols: np.ndarray
+    spelled: np.ndarray
+    stems: np.ndarray
+    bags: Bags
 
     @classmethod
     def of(cls, words: Words, vocabulary: np.ndarray, reach: int) -> "MaskedTokens":
-        """Look the words up in the hashes of the vocabulary."""
+        """Look the words up in the hashes of the vocabulary, and take those apart that are not in it."""
         targets = positions_in(words.hashes().view(np.int64), vocabulary) + 1
-        endings = (words.letters[words.gaps[1:] - 2] * 37 + words.letters[words.gaps[1:] - 1]) % ENDINGS
+        rare, tokens = np.flatnonzero(targets == RARE), len(vocabulary) + 1
+        encoded = words.take(rare).letters.tobytes().decode("utf-32-le").encode()
+        padded = np.frombuffer(b"\0" + encoded, np.uint8).astype(np.intp)
+        symbols, previous = padded[2:], padded[1:-1]
+        sizes = np.diff(np.flatnonzero(padded[1:] == 0))
+        pieces = ((padded[:-2] * (previous != 0) * SYMBOLS + previous) * SYMBOLS + symbols) % PIECES
+        stems = tokens + np.column_stack([previous, SYMBOLS + np.roll(pieces, 1) * (previous != 0)])
+
+        simple = np.arange(tokens + SYMBOLS + PIECES)
+        bags = Bags(np.append(simple, tokens + SYMBOLS + pieces), np.append(simple, len(simple) + offsets_of(sizes)))
         places = np.arange(len(words)) + reach * (owners_of(words.counts) + 1)
         inputs = np.full(len(words) + reach * len(words.offsets), EDGE)
-        inputs[places] = np.where(targets == RARE, len(vocabulary) + 1 + endings, targets)
-        return cls(targets, inputs, places, reach)
+        inputs[places] = targets
+        inputs[places[rare]] = len(simple) + np.arange(len(rare))
+        return cls(targets, inputs, places, reach, symbols, np.repeat(rare, sizes), stems, bags)
 
-    def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, Bags]:
         """The neighbors of the chosen words, never the words themselves, and their targets."""
         steps = np.r_[-self.reach : 0, 1 : self.reach + 1]
-        return self.inputs.take(self.places[chosen] + steps[:, None]).T, self.targets[chosen]
+        return self.inputs.take(self.places[chosen] + steps[:, None]).T, self.targets[chosen], self.bags
+
+    def spelling_batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, Bags]:
+        """For the chosen symbols, the neighbors of their words together with their stems, and the symbols."""
+        neighbors, _, bags = self.batch(self.spelled[chosen])
+        return np.hstack([neighbors, self.stems[chosen]]), self.symbols[chosen], bags
+
+    def symbols_of(self, chosen: np.ndarray) -> np.ndarray:
+        """The positions of the chosen words' symbols, word by word, so that a batch embeds few neighbors."""
+        sizes = np.bincount(self.spelled, minlength=len(self.targets))
+        return ranges(offsets_of(sizes)[chosen], sizes[chosen])
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """`spelling` holds the log-probability of each letter, or of the word's end, after each other in rare words."""
+    """`network` predicts tokens, and `spelling` each symbol of a rare word."""
 
     vocabulary: np.ndarray
     reach: int
     network: WindowNetwork
-    spelling: np.ndarray
+    spelling: WindowNetwork
 
     def word_log_probabilities(self, words: Words) -> np.ndarray:
         """The natural log of each word's probability, given its neighbors in its own text."""
-        tokens = MaskedTokens.of(words, self.vocabulary, self.reach)
-        result = np.add.reduceat(self.spelling.take(_letter_pairs(words)), words.gaps[:-1]) * (tokens.targets == RARE)
-        for start in range(0, len(words), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            result[batch] += self.network.log_probabilities(*tokens.batch(batch))
+        tokens, result = MaskedTokens.of(words, self.vocabulary, self.reach), np.zeros(len(words))
+        for batch in _slices(len(words), BATCH_TOKENS):
+            result[batch] = self.network.log_probabilities(*tokens.batch(batch))
+        for batch in _slices(len(tokens.symbols), BATCH_TOKENS):
+            np.add.at(result, tokens.spelled[batch], self.spelling.log_probabilities(*tokens.spelling_batch(batch)))
         return result
 
     def score(self, text: Column | str) -> Column:
@@ -106,22 +140,23 @@ class MaskedModel:
 
 
 def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(), text: str = "text") -> MaskedModel:
-    """Count and train on all words of all documents. Only the model, whose size is fixed, is ever collected.
+    """Count and train on all words of all documents. Only the model is collected; it grows with the vocabulary.
 
     Repeated documents count as often as they occur. A corpus without words gives a model to which every word is rare.
     """
     texts = docs.select(F.col(text).alias("text"))
-    vocabulary, counts = _count_words(texts, training.vocabulary)
-    shape = (2 * training.reach, training.embedding, training.hidden, training.classes)
-    network = WindowNetwork(counts, len(counts) + ENDINGS, *shape, training.seed)
-    pairs = np.zeros((SYMBOLS, SYMBOLS))
+    vocabulary, counts = _count_words(texts, training.min_count, training.vocabulary)
+    inputs, neighbors = len(counts) + SYMBOLS + PIECES, 2 * training.reach
+    shape = (training.embedding, training.hidden, training.classes, training.seed)
+    network = WindowNetwork(counts, inputs, neighbors, *shape)
+    spelling = WindowNetwork(np.ones(SYMBOLS), inputs, neighbors + 2, *shape)
+    model = MaskedModel(vocabulary, training.reach, network, spelling)
     for epoch in range(training.epochs):
         turn = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), F.lit(training.merges))
         for part in range(training.merges):
             rate = training.rate * (1 - (epoch + part / training.merges) / training.epochs)
-            pairs += _train_and_merge(texts.where(turn == part), network, vocabulary, training, rate) / training.epochs
-    spelling = np.log((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True))
-    return MaskedModel(vocabulary, training.reach, network, spelling.ravel())
+            _train_and_merge(texts.where(turn == part), model, training, rate)
+    return model
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
@@ -134,13 +169,12 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     return with_fields(docs, model.score(text))
 
 
-def _letter_pairs(words: Words) -> np.ndarray:
-    symbols = words.letters & (SYMBOLS - 1)
-    return symbols[:-1] * SYMBOLS + symbols[1:]
+def _slices(total: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, total, size))
 
 
-def _count_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the `size` commonest words, and the frequencies of "rare" and of each of them."""
+def _count_words(texts: DataFrame, min_count: int, min_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the vocabulary, commonest first, and the frequencies of "rare" and of each of its words."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
@@ -151,34 +185,35 @@ def _count_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     with workspace(texts.sparkSession) as folder:
         totals = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
         totals = materialize(totals, "word-counts", folder)
-        common = totals.orderBy(F.desc("count"), "word").limit(size).toArrow()
+        common = totals.where(F.col("count") >= min_count).toArrow()
+        if len(common) < min_size:
+            common = totals.orderBy(F.desc("count"), "word").limit(min_size).toArrow()
         tokens = totals.agg(F.sum("count")).first()[0] or 0
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     counts = common["count"].to_numpy()
     return common["word"].to_numpy(), np.append(tokens - counts.sum() + 1, counts)
 
 
-def _train_and_merge(
-    texts: DataFrame, network: WindowNetwork, vocabulary: np.ndarray, training: MaskedTraining, rate: float
-) -> np.ndarray:
-    """Move the network to the mean of its trained copies, weighted by words. Returns the letter pairs of rare words."""
+def _train_and_merge(texts: DataFrame, model: MaskedModel, training: MaskedTraining, rate: float) -> None:
+    """Move both networks to the mean of their trained copies, weighted by words. Only changes are shuffled."""
 
     def train(batches: Batches) -> np.ndarray:
-        own, random = copy.deepcopy(network), np.random.default_rng(training.seed)
-        optimizer, pairs, seen = Adam(own.weights), np.zeros(SYMBOLS**2), 0
+        networks, random = copy.deepcopy([model.network, model.spelling]), np.random.default_rng(training.seed)
+        optimizers, seen = [Adam(network.weights) for network in networks], 0
         for batch in batches:
             for _, chunk in text_chunks(batch["text"]):
-                words = Words.of(chunk)
-                tokens = MaskedTokens.of(words, vocabulary, training.reach)
-                order = random.permutation(len(words))
-                for start in range(0, len(words), training.batch):
-                    optimizer.step(own.gradients(*tokens.batch(order[start : start + training.batch])), rate)
-                in_rare_word = np.repeat(tokens.targets == RARE, words.lengths + 1)
-                pairs += np.bincount(_letter_pairs(words)[in_rare_word], minlength=len(pairs))
-                seen += len(words)
-        return np.concatenate([[seen], pairs, seen * own.as_vector()])
-
-    total = sum_over_partitions(texts, train, 1 + SYMBOLS**2 + len(network.as_vector()))
-    seen, pairs, weighted = np.split(total, [1, 1 + SYMBOLS**2])
+                tokens = MaskedTokens.of(Words.of(chunk), model.vocabulary, model.reach)
+                shuffled = random.permutation(len(tokens.targets))
+                lessons = [(tokens.batch, shuffled), (tokens.spelling_batch, tokens.symbols_of(shuffled))]
+                for network, optimizer, (examples, order) in zip(networks, optimizers, lessons):
+                    for part in _slices(len(order), training.batch):
+                        optimizer.step(network.gradients(*examples(order[part])), rate)
+                seen += len(tokens.targets)
+        changes = (own.as_vector() - old.as_vector() for own, old in zip(networks, [model.network, model.spelling]))
+        return seen * np.concatenate([[1], *changes])
+
+    ends = np.cumsum([1, len(model.network.as_vector()), len(model.spelling.as_vector())])
+    seen, of_network, of_spelling = np.split(sum_over_partitions(texts, train, int(ends[-1]), np.float32), ends[:-1])
     if seen[0]:
-        network.load(weighted / seen)
-    return pairs.reshape(SYMBOLS, SYMBOLS)
+        model.network.load(model.network.as_vector() + of_network / seen)
+        model.spelling.load(model.spelling.as_vector() + of_spelling / seen)

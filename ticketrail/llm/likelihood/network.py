@@ -1,27 +1,79 @@
 """A window network that predicts a masked token from the tokens on both sides of it.
 
 The embeddings of the neighbors feed one hidden layer. The softmax is factored into a class and a token within the
-class (Goodman, 2001), which is exactly normalized and costs about the square root of a full one.
+class (Goodman, 2001), which is exactly normalized and costs about the square root of a full one. The long tail of
+a vocabulary gets a third factor, the member of a small group, so that a step touches few of its weights.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-from ticketrail.llm.support.adam import Weights, random_weights
-from ticketrail.llm.support.arrays import offsets_of
+from ticketrail.llm.support.adam import Gradients, Rows, random_weights
+from ticketrail.llm.support.arrays import offsets_of, ranges
+
+# The logit of the unused places in the last group.
+_IMPOSSIBLE = -1e4
+
+
+@dataclass(frozen=True)
+class Bags:
+    """Inputs that are made of pieces: input `i` adds up the embeddings `pieces[offsets[i] : offsets[i + 1]]`."""
+
+    pieces: np.ndarray
+    offsets: np.ndarray
+
+    def of_contexts(self, contexts: np.ndarray) -> tuple[np.ndarray, "Bags"]:
+        """The contexts numbered anew, and just the bags that they use."""
+        used, numbers = _renumber(contexts.ravel())
+        starts = self.offsets.take(used)
+        sizes = self.offsets.take(used + 1) - starts
+        return numbers.reshape(contexts.shape), Bags(self.pieces.take(ranges(starts, sizes)), offsets_of(sizes))
+
+    def embed(self, embedding: np.ndarray) -> np.ndarray:
+        """One vector per bag, with the variance of a single piece."""
+        sizes = np.diff(self.offsets)
+        sums = np.add.reduceat(embedding.take(self.pieces, axis=0), self.offsets[:-1])
+        return sums / np.sqrt(sizes, dtype=sums.dtype)[:, None]
+
+    def gradient(self, d_vectors: np.ndarray) -> Rows:
+        """The gradient of the embedding, from that of the result of `embed`."""
+        sizes, (used, numbers) = np.diff(self.offsets), _renumber(self.pieces)
+        d_pieces = np.repeat(d_vectors / np.sqrt(sizes, dtype=d_vectors.dtype)[:, None], sizes, axis=0)
+        return Rows(used, _add_rows(numbers, d_pieces, len(used)))
 
 
 class WindowNetwork:
     """The weights, and the passes forward and backward through them. Before training it is the unigram model.
 
     `counts` are the tokens' frequencies. Classes are runs of tokens with equal sums of root frequencies, so that
-    common tokens have few rivals.
+    common tokens have few rivals. Tokens after the first `ungrouped` are reached through their group, and the number
+    of classes grows with the groups. Every token has output weights of its own.
     """
 
     def __init__(
-        self, counts: np.ndarray, inputs: int, neighbors: int, embedding: int, hidden: int, classes: int, seed: int
+        self,
+        counts: np.ndarray,
+        inputs: int,
+        neighbors: int,
+        embedding: int,
+        hidden: int,
+        classes: int,
+        seed: int,
+        ungrouped: int = 1024,
     ) -> None:
+        self._ungrouped, tail = min(ungrouped, len(counts)), counts[ungrouped:]
+        self._group_size = max(1, math.ceil(len(tail) ** 0.25))
+        groups, seats = np.divmod(np.arange(len(tail)), self._group_size)
+        group_counts = np.bincount(groups, tail)
+        members = np.zeros((len(group_counts), self._group_size, hidden + 1), np.float32)
+        members[:, :, -1] = _IMPOSSIBLE
+        members[groups, seats, -1] = np.log(tail / group_counts[groups])
+
+        counts = np.append(counts[:ungrouped], group_counts)
+        classes = round(classes * math.sqrt(len(counts) / self._ungrouped))
         random, roots = np.random.default_rng(seed), np.sqrt(counts)
         shares = (np.cumsum(roots) - roots) / roots.sum()
         self._class_of = np.unique((shares * classes).astype(int), return_inverse=True)[1].astype(np.uint16)
@@ -36,6 +88,7 @@ class WindowNetwork:
             "hidden": random_weights(random, hidden, neighbors * embedding),
             "classes": output_layer(class_counts / counts.sum()),
             "tokens": output_layer(counts / class_counts[self._class_of]),
+            "members": members,
         }
 
     def as_vector(self) -> np.ndarray:
@@ -48,12 +101,17 @@ class WindowNetwork:
         for (name, values), part in zip(self.weights.items(), np.split(vector, ends[:-1])):
             self.weights[name] = part.reshape(values.shape).astype(values.dtype)
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target, given its row of neighbors in `contexts`."""
-        order = np.argsort(self._class_of[targets], kind="stable")
-        _, hidden = self._encode(contexts.take(order, axis=0))
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray, bags: Bags | None = None) -> np.ndarray:
+        """The log-probability of each target, given its row of neighbors in `contexts`: bags, or else embeddings."""
+        order, groups = self._in_class_order(targets)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        if bags:
+            contexts, bags = bags.of_contexts(contexts)
+        _, hidden = self._encode(contexts, bags)
         ordered = np.zeros(len(targets))
-        for layer, rivals, columns, answers in self._choices(targets[order]):
+        grouped, seats, _, logits = self._members(targets, hidden)
+        ordered[grouped] = logits[seats, np.arange(len(seats))] - np.log(np.exp(logits).sum(axis=0))
+        for layer, rivals, columns, answers in self._choices(groups):
             logits = self.weights[layer][rivals] @ hidden[:, columns]
             logits -= logits.max(axis=0)
             ordered[columns] += logits[answers, np.arange(len(answers))]
@@ -62,19 +120,27 @@ class WindowNetwork:
         result[order] = ordered
         return result
 
-    def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> Weights:
+    def gradients(self, contexts: np.ndarray, targets: np.ndarray, bags: Bags | None = None) -> Gradients:
         """The gradients of the mean negative log-probability."""
-        order = np.argsort(self._class_of[targets], kind="stable")
-        contexts = contexts.take(order, axis=0)
-        window, hidden = self._encode(contexts)
+        order, groups = self._in_class_order(targets)
+        contexts, targets = contexts.take(order, axis=0), targets[order]
+        if bags:
+            contexts, bags = bags.of_contexts(contexts)
+        window, hidden = self._encode(contexts, bags)
         gradients = {name: np.zeros_like(self.weights[name]) for name in ("classes", "tokens")}
         d_hidden = np.zeros_like(hidden[:-1])
-        for layer, rivals, columns, answers in self._choices(targets[order]):
-            errors = self.weights[layer][rivals] @ hidden[:, columns]
-            errors -= errors.max(axis=0)
-            np.exp(errors, out=errors)
-            errors *= 1 / (errors.sum(axis=0) * len(targets))
-            errors[answers, np.arange(len(answers))] -= 1 / len(targets)
+
+        grouped, seats, members, logits = self._members(targets, hidden)
+        errors = np.ascontiguousarray(_errors(logits, seats, len(targets)).T)
+        used, numbers = _renumber(groups[grouped] - self._ungrouped)
+        d_members = np.einsum("tm,th->tmh", errors, hidden.T[grouped])
+        gradients["members"] = Rows(used, _add_rows(numbers, d_members, len(used)))
+        d_hidden[:, grouped] = (errors[:, None] @ members)[:, 0, :-1].T
+
+        for layer, rivals, columns, answers in self._choices(groups):
+            logits = self.weights[layer][rivals] @ hidden[:, columns]
+            logits -= logits.max(axis=0)
+            errors = _errors(logits, answers, len(targets))
             gradients[layer][rivals] = errors @ hidden[:, columns].T
             d_hidden[:, columns] += self.weights[layer][rivals, :-1].T @ errors
 
@@ -82,15 +148,31 @@ class WindowNetwork:
         gradients["hidden"] = d_hidden @ window
         inputs, width = self.weights["embedding"].shape
         d_window = (self.weights["hidden"].T @ d_hidden).reshape(-1, width, len(targets))
-        d_embedding = np.zeros((width, inputs), window.dtype)
+        d_inputs = np.zeros((width, len(bags.offsets) - 1 if bags else inputs), window.dtype)
         for neighbor, d_neighbor in zip(np.ascontiguousarray(contexts.T), d_window):
             for dimension in range(width):
-                np.add.at(d_embedding[dimension], neighbor, d_neighbor[dimension])
-        return gradients | {"embedding": np.ascontiguousarray(d_embedding.T)}
-
-    def _encode(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                np.add.at(d_inputs[dimension], neighbor, d_neighbor[dimension])
+        d_inputs = np.ascontiguousarray(d_inputs.T)
+        return gradients | {"embedding": bags.gradient(d_inputs) if bags else d_inputs}
+
+    def _in_class_order(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts the targets by class, and their groups in it. An ungrouped token stands for itself."""
+        groups = np.minimum(targets, self._ungrouped + np.maximum(targets - self._ungrouped, 0) // self._group_size)
+        order = np.argsort(self._class_of[groups], kind="stable")
+        return order, groups[order]
+
+    def _members(self, targets: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which targets are grouped, their places in the groups, the groups' weights, and a column of logits each."""
+        grouped = np.flatnonzero(targets >= self._ungrouped)
+        groups, seats = np.divmod(targets[grouped] - self._ungrouped, self._group_size)
+        members = self.weights["members"].take(groups, axis=0)
+        logits = np.ascontiguousarray((members @ hidden.T[grouped][:, :, None])[:, :, 0].T)
+        return grouped, seats, members, logits - logits.max(axis=0)
+
+    def _encode(self, contexts: np.ndarray, bags: Bags | None) -> tuple[np.ndarray, np.ndarray]:
         """The embedded windows, and the hidden layer with one column per target and a last row of ones."""
-        window = self.weights["embedding"].take(contexts, axis=0).reshape(len(contexts), -1)
+        inputs = bags.embed(self.weights["embedding"]) if bags else self.weights["embedding"]
+        window = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = np.ones((len(self.weights["hidden"]) + 1, len(contexts)), window.dtype)
         np.tanh(self.weights["hidden"] @ window.T, out=hidden[:-1])
         return window, hidden
@@ -104,3 +186,28 @@ class WindowNetwork:
         for number in np.flatnonzero(sizes).tolist():
             rivals, columns = slice(*self._class_starts[number : number + 2]), slice(*offsets[number : number + 2])
             yield "tokens", rivals, columns, targets[columns] - rivals.start
+
+
+def _errors(logits: np.ndarray, answers: np.ndarray, batch: int) -> np.ndarray:
+    """Turn columns of logits, none above 0, into their gradients in place."""
+    np.exp(logits, out=logits)
+    logits *= 1 / (logits.sum(axis=0) * batch)
+    logits[answers, np.arange(len(answers))] -= 1 / batch
+    return logits
+
+
+def _renumber(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some row numbers, and each one's position among them, without sorting or hashing."""
+    slots, places = np.empty(values.max(initial=0) + 1, np.intp), np.arange(len(values))
+    slots[values] = places
+    distinct = values[slots.take(values) == places]
+    slots[distinct] = places[: len(distinct)]
+    return distinct, slots.take(values)
+
+
+def _add_rows(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, the sum of the rows that have it."""
+    width = math.prod(rows.shape[1:])
+    sums = np.zeros(size * width, rows.dtype)
+    np.add.at(sums, (numbers[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums.reshape(size, *rows.shape[1:])

@@ -1,6 +1,7 @@
 """The Adam optimizer (Kingma and Ba, 2015) for named NumPy arrays."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +12,16 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 _FLOOR = 1e-15
 
 
+class Rows(NamedTuple):
+    """A gradient that is zero but for some distinct rows. Only those rows and their averages take a step."""
+
+    numbers: np.ndarray
+    values: np.ndarray
+
+
+Gradients = dict[str, np.ndarray | Rows]
+
+
 def random_weights(random: np.random.Generator, *shape: int) -> np.ndarray:
     """Weights that keep the variance of inputs along their last axis."""
     return (random.standard_normal(shape) / math.sqrt(shape[-1])).astype(np.float32)
@@ -25,12 +36,23 @@ class Adam:
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
         self._steps = 0
 
-    def step(self, gradients: Weights, rate: float) -> None:
+    def step(self, gradients: Gradients, rate: float) -> None:
         """Take one step against the gradients."""
         self._steps += 1
         unbiased_rate = rate * math.sqrt(1 - _SQUARE_DECAY**self._steps) / (1 - _MEAN_DECAY**self._steps)
         for name, values in self._weights.items():
-            gradient, mean, square = gradients[name] + _FLOOR, self._means[name], self._squares[name]
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            values -= unbiased_rate * mean / (np.sqrt(square) + 1e-7)
+            gradient, arrays = gradients[name], (values, self._means[name], self._squares[name])
+            if isinstance(gradient, Rows):
+                parts = [array.take(gradient.numbers, axis=0) for array in arrays]
+                _move(*parts, gradient.values, unbiased_rate)
+                for array, part in zip(arrays, parts):
+                    array[gradient.numbers] = part
+            else:
+                _move(*arrays, gradient, unbiased_rate)
+
+
+def _move(values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    gradient = gradient + _FLOOR
+    mean += (1 - _MEAN_DECAY) * (gradient - mean)
+    square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+    values -= rate * mean / (np.sqrt(square) + 1e-7)

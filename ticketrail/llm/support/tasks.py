@@ -39,11 +39,13 @@ def text_function(
     return F.arrow_udf(apply, result_type)
 
 
-def sum_over_partitions(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+def sum_over_partitions(
+    rows: DataFrame, summarize: Callable[[Batches], np.ndarray], size: int, sent_as: type = np.float64
+) -> np.ndarray:
     """Add up the vectors of length `size` that `summarize` makes of each partition.
 
     Vectors are shuffled in pieces and added as they arrive, so neither a task nor the caller ever holds more than
-    one of them, however many partitions there are.
+    one of them, however many partitions there are. They travel as `sent_as`, and are added in double precision.
     """
 
     def as_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -51,7 +53,7 @@ def sum_over_partitions(rows: DataFrame, summarize: Callable[[Batches], np.ndarr
         return pa.record_batch({"start": pa.array(list(pieces), pa.int64()), "piece": contents})
 
     def cut(batches: Batches) -> Batches:
-        vector = summarize(batches).astype(np.float64)
+        vector = summarize(batches).astype(sent_as)
         pieces = {start: vector[start : start + PIECE_SIZE] for start in range(0, size, PIECE_SIZE)}
         yield as_batch({start: piece for start, piece in pieces.items() if piece.any()})
 
@@ -59,7 +61,7 @@ def sum_over_partitions(rows: DataFrame, summarize: Callable[[Batches], np.ndarr
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for start, piece in zip(batch["start"].to_pylist(), batch["piece"]):
-                sums[start] = sums.get(start, 0) + np.frombuffer(piece.as_buffer())
+                sums[start] = sums.get(start, 0) + np.frombuffer(piece.as_buffer(), sent_as).astype(np.float64)
         yield as_batch(sums)
 
     total = np.zeros(size)
