@@ -63,6 +63,22 @@ def test_edited_items_are_found_with_their_exact_similarity() -> None:
         assert leak["similarity"] == pytest.approx(best_similarity(passage, items[number]))
 
 
+def assert_leaks_equal_brute_force(texts: list[str], items: list[str]) -> None:
+    leaks = BenchmarkIndex(pa.array(range(len(items))), items, LeakSearch()).leaks(texts).to_pylist()
+    found = {(number, leak["item_id"]): leak["similarity"] for number, own in enumerate(leaks) for leak in own}
+    expected = {(n, n): best for n, best in enumerate(map(best_similarity, texts, items)) if best >= 0.8}
+    assert expected and found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("share", "edits"), [(0.85, 0), (0.9, 0), (1, 1), (1, 2)])
+def test_every_shortened_or_edited_item_that_reaches_the_threshold_is_found(share: float, edits: int) -> None:
+    items = [prose(4000 + seed, 15 + seed % 45) for seed in range(450)]
+    quotes = [" ".join(item.split()[: round(share * len(item.split()))]) for item in items]
+    quotes = [samples.edited(quote, edits, seed) for seed, quote in enumerate(quotes)]
+    texts = [f"{prose(n, n % 13)} {quote} {prose(n + 500, 12 - n % 13)}" for n, quote in enumerate(quotes)]
+    assert_leaks_equal_brute_force(texts, items)
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(size_step=1, block_bytes=6000)], ids=["ladder", "blocks"])
 def test_every_whole_item_is_found_where_it_lies_and_nothing_else(spark: SparkSession, search: LeakSearch) -> None:
     leaky = [f"{prose(n, n % 7)} «{item.upper().replace(' ', ', ')}» {prose(n, n % 3)}" for n, item in enumerate(ITEMS)]

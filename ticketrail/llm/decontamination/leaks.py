@@ -3,6 +3,9 @@
 Window sizes form a ladder, and an item is indexed by all its windows of the largest size that fits into it. So a copy
 of an item always has a window at distance 0, a few changed words move that window by a few bits, and the cost grows
 with the logarithm of the item lengths rather than with their number.
+
+No radius covers every shortened or edited copy that reaches the threshold. So each item is also indexed by its shortest
+sub-windows, its shingles, and every passage that holds enough of them to reach the threshold is verified as well.
 """
 
 import math
@@ -24,7 +27,8 @@ from ticketrail.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """A passage is a candidate when the SimHash of its words is within `radius` bits of a window of an item.
+    """A passage is a candidate when the SimHash of its words is within `radius` bits of a window of an item,
+    or when it holds enough of the item's shingles.
 
     It is a leak when its similarity to the item is at least `threshold`. Similarity is the share of the two texts'
     shingles of `shingle_words` words that they have in common, each weighted by its length (the Dice coefficient).
@@ -69,18 +73,24 @@ class BenchmarkIndex:
         shingles, weights = self._weighted_shingles(words, hashes)
         counts = np.maximum(self._lengths - search.shingle_words + 1, 0)
         items, places = owners_of(counts), ranges(words.offsets[:-1], counts)
-        self._shingles, entries = np.unique(shingles[places] + items.view(np.uint64), return_inverse=True)
+        keys = shingles[places] + items.view(np.uint64)
+        self._shingles, firsts, entries = np.unique(keys, return_index=True, return_inverse=True)
         self._shingle_weights = np.bincount(entries, weights[places])
         self._item_weights = np.bincount(items, weights[places], len(texts))
+        firsts.sort()
+        self._sub_windows, self._sub_window_items = shingles[places[firsts]], items[firsts]
+        self._sub_window_offsets = offsets_of(np.bincount(self._sub_window_items, minlength=len(texts)))
 
     def leaks(self, texts: list[str]) -> pa.Array:
         """For each text, the list of items that it holds, each with its best and then its earliest passage."""
         words = Words.of(texts)
         hashes = words.hashes()
-        start, item = self._candidates(words, hashes)
+        shingles, weights = self._weighted_shingles(words, hashes)
+        candidates = [*self._near_passages(words, hashes), *self._overlapping_passages(words, shingles, weights)]
+        start, item = np.divmod(sorted_set(np.concatenate([np.zeros(0, np.int64), *candidates])), len(self._ids))
         text = np.searchsorted(words.offsets, start, side="right") - 1
         length = np.minimum(self._lengths[item], words.counts[text])
-        similarity = self._similarities(words, hashes, start, length, item)
+        similarity = self._similarities(shingles, weights, start, length, item)
 
         order = np.lexsort((start, -similarity, item, text))
         order = order[similarity[order] >= self._search.threshold]
@@ -89,22 +99,54 @@ class BenchmarkIndex:
         found = pa.StructArray.from_arrays(columns, fields=list(self.leak_type))
         return pa.ListArray.from_arrays(offsets_of(np.bincount(text[best], minlength=len(texts))), found)
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where passages start that line up with a window of an item, and which item that is."""
+    def _near_passages(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages that line up with a window of an item, each as one number for its start and that item."""
         rolling = RollingSimHash(hashes, self._max_size)
-        found = [np.zeros(0, np.int64)]
         for size, index, items, shifts in self._windows:
             for position, entry in index.search(rolling.fingerprints(size)):
                 text = np.searchsorted(words.offsets, position, side="right") - 1
                 first, end, item = words.offsets[text], words.offsets[text + 1], items[entry]
                 start = np.maximum(first, np.minimum(position - shifts[entry], end - self._lengths[item]))
-                found.append(sorted_set((start * len(self._ids) + item)[position + size <= end]))
-        return np.divmod(sorted_set(np.concatenate(found)), len(self._ids))
+                yield sorted_set((start * len(self._ids) + item)[position + size <= end])
+
+    def _overlapping_passages(self, words: Words, shingles: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages that would reach the threshold if every repeat of an item's shingle counted, numbered likewise.
+
+        That is an upper bound of the similarity, so no leak is missing from them.
+        """
+        size, all_weights = self._search.shingle_words, offsets_of(weights)
+        for hits in self._shared_shingles(words, shingles):
+            item, position = np.divmod(hits, len(words))
+            text = np.searchsorted(words.offsets, position, side="right") - 1
+            first, end = words.offsets[text], words.offsets[text + 1]
+            length = np.minimum(self._lengths[item], end - first)
+            # A passage is listed under the first hit that it holds.
+            low = item * len(words) + np.maximum(first, position + size - length)
+            high = item * len(words) + np.minimum(position, end - length)
+            low[1:] = np.maximum(low[1:], high[:-1] + 1)
+            passages, counts = ranges(low, high - low + 1), np.repeat(length - size + 1, high - low + 1)
+
+            shared = offsets_of(weights[position])
+            common = shared[np.searchsorted(hits, passages + counts)] - shared[np.searchsorted(hits, passages)]
+            item, start = np.divmod(passages, len(words))
+            total = all_weights[start + counts] - all_weights[start] + self._item_weights[item]
+            yield (start * len(self._ids) + item)[2 * common / total >= self._search.threshold]
+
+    def _shared_shingles(self, words: Words, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """Each item with each position of a shingle of it, as ascending numbers, for a few items at a time."""
+        places = ranges(words.offsets[:-1], np.maximum(words.counts - self._search.shingle_words + 1, 0))
+        places = places[np.argsort(shingles[places])]
+        low, high = (np.searchsorted(shingles[places], self._sub_windows, side=side) for side in ("left", "right"))
+        counts = high - low
+        hits_of_items = np.diff(offsets_of(counts)[self._sub_window_offsets])
+        for items in portions(np.minimum(hits_of_items * self._lengths, len(words)), MAX_CANDIDATES_AT_ONCE):
+            part = slice(self._sub_window_offsets[items.start], self._sub_window_offsets[items.stop])
+            item = np.repeat(self._sub_window_items[part], counts[part])
+            yield np.sort(item * len(words) + places[ranges(low[part], counts[part])])
 
     def _similarities(
-        self, words: Words, hashes: np.ndarray, start: np.ndarray, length: np.ndarray, item: np.ndarray
+        self, shingles: np.ndarray, weights: np.ndarray, start: np.ndarray, length: np.ndarray, item: np.ndarray
     ) -> np.ndarray:
-        shingles, weights = self._weighted_shingles(words, hashes)
         counts = length - self._search.shingle_words + 1
         similarity = np.zeros(len(start))
         for part in portions(counts, MAX_CANDIDATES_AT_ONCE):
@@ -130,8 +172,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks` to every row: a sorted list of `item_id`, `first_word`, `n_words` and `similarity`.
 
-    `benchmark` has `item_id` and `text`. A whole item is always found, whatever its case and punctuation; an edited
-    one if a window stays within the radius. The documents are never shuffled.
+    `benchmark` has `item_id` and `text`. An item is found wherever a passage of its length reaches the threshold,
+    be it whole, shortened or edited, and whatever its case and punctuation. The documents are never shuffled.
 
     Null and empty texts hold nothing. An item that is null or shorter than a shingle cannot be told from ordinary prose
     and matches nothing, a repeated item counts once, and an empty benchmark leaks nowhere. Repeated documents stay
