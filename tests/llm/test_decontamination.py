@@ -79,6 +79,12 @@ def test_every_shortened_or_edited_item_that_reaches_the_threshold_is_found(shar
     assert_leaks_equal_brute_force(texts, items)
 
 
+@pytest.mark.parametrize("share", [0.99, 0.85, 0.72])
+def test_a_document_shorter_than_the_item_is_compared_as_a_whole(share: float) -> None:
+    texts = [" ".join(item.split()[: int(share * len(item.split()))]) for item in ITEMS]
+    assert_leaks_equal_brute_force(texts, ITEMS)
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(size_step=1, block_bytes=6000)], ids=["ladder", "blocks"])
 def test_every_whole_item_is_found_where_it_lies_and_nothing_else(spark: SparkSession, search: LeakSearch) -> None:
     leaky = [f"{prose(n, n % 7)} «{item.upper().replace(' ', ', ')}» {prose(n, n % 3)}" for n, item in enumerate(ITEMS)]

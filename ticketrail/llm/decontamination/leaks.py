@@ -173,7 +173,8 @@ def find_leaks(
     """Add `leaks` to every row: a sorted list of `item_id`, `first_word`, `n_words` and `similarity`.
 
     `benchmark` has `item_id` and `text`. An item is found wherever a passage of its length reaches the threshold,
-    be it whole, shortened or edited, and whatever its case and punctuation. The documents are never shuffled.
+    be it whole, shortened or edited, and whatever its case and punctuation. A document shorter than the item is
+    compared with it as a whole. The documents are never shuffled.
 
     Null and empty texts hold nothing. An item that is null or shorter than a shingle cannot be told from ordinary prose
     and matches nothing, a repeated item counts once, and an empty benchmark leaks nowhere. Repeated documents stay
