@@ -25,6 +25,10 @@ def spots_of(text: str | None, spots: SpotSigs) -> frozenset:
         content = [later for later in words[position + 1 :] if later not in spots.anchors]
         if content and (position == 0 or word in spots.anchors):
             found.add((word, *content[spots.distance - 1 :: spots.distance][: spots.chain_length]))
+    if len(found) == 1:
+        content = [word for word in words[1:] if word not in spots.anchors]
+        for position, word in enumerate(content):
+            found.add((word, *content[position + spots.distance :: spots.distance][: spots.chain_length]))
     return frozenset(found or [text or ""])
 
 
@@ -41,6 +45,16 @@ def test_signatures_are_the_chains_after_anchors(spark: SparkSession, spots: Spo
     assert "Python" not in final_plan(signed)
 
 
+@pytest.mark.parametrize("ending", ["", " the"])
+def test_texts_without_anchored_chains_are_told_apart_by_all_their_words(spark: SparkSession, ending: str) -> None:
+    # Made-up lists that begin alike.
+    fruit, tools = (" ".join(f"{name}{number}" for number in range(60)) for name in ("fruit", "tool"))
+    texts = [f"stock list {entries}{ending}" for entries in (fruit, tools, edited(fruit, 1, seed=0))]
+    signed = documents(spark, texts).select("doc_id", SpotSigs().signatures(F.col("text")))
+    original, other, near_copy = (frozenset(row[1]) for row in tuples(signed))
+    assert similarity(original, other) < 0.05 and 0.8 < similarity(original, near_copy) < 1
+
+
 def test_pruning_by_length_changes_no_match(spark: SparkSession) -> None:
     spots, sets = SpotSigs(), [(list(range(a)), list(range(b))) for a in range(1, 30) for b in range(1, 30)]
     pairs = spark.createDataFrame(sets, "a array<long>, b array<long>")

@@ -50,7 +50,8 @@ class SpotSigs:
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a whole text, regardless of case and punctuation.
 
-        The start of a text counts as an anchor, so a text without common words has a signature too. A text without
+        The start of a text counts as an anchor. Where no other anchor has a chain, as in a list, a log or another
+        language, every content word counts as one too, so that the fingerprint covers the whole text. A text without
         any content word has the hash of all of it as its one signature. Null counts as empty.
         """
         whole = F.coalesce(text, F.lit(""))
@@ -138,14 +139,20 @@ class SpotSigs:
     def _spots(self, words: Column, content: Column) -> Column:
         """The anchor at position `p` that has `n` anchors before it is followed by content word number `p - n`."""
 
-        def spot(anchor: Column, following: Column) -> Column:
+        def chained(anchor: Column, following: Column) -> Column:
             steps = range(self.distance - 1, self.distance * self.chain_length, self.distance)
-            chain = [F.get(content, following + step) for step in steps]
-            return F.when(following < F.size(content), F.xxhash64(anchor, *chain))
+            return F.xxhash64(anchor, *(F.get(content, following + step) for step in steps))
+
+        def spot(anchor: Column, following: Column) -> Column:
+            return F.when(following < F.size(content), chained(anchor, following))
+
+        def or_of_every_word(found: Column) -> Column:
+            of_every_word = F.transform(content, lambda word, position: chained(word, position + 1))
+            return F.when(F.size(found) > 0, found).otherwise(of_every_word)
 
         positions = F.array_compact(F.transform(words, lambda word, position: F.when(self._is_anchor(word), position)))
         anchored = F.transform(positions, lambda position, earlier: spot(F.get(words, position), position - earlier))
-        return F.array_compact(F.array_append(anchored, spot(F.lit(""), F.lit(0))))
+        return F.array_append(_let(F.array_compact(anchored), or_of_every_word), chained(F.lit(""), F.lit(0)))
 
 
 def jaccard(left: Column, right: Column) -> Column:
