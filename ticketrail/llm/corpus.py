@@ -13,12 +13,14 @@ TABLE_COLUMNS = {
     "labels": ["doc_id", "toxic"],
     "benchmark": ["item_id", "text"],
     "pages": ["page_id", "url", "html"],
+    "embeddings": ["vec_id", "embedding", "label"],
 }
 
 
-def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in `TABLE_COLUMNS`."""
-    return spark.read.parquet((Folder(spark, corpus_dir) / f"{name}.parquet").path).select(*TABLE_COLUMNS[name])
+def read_table(spark: SparkSession, corpus_dir: str, name: str, *more_columns: str) -> DataFrame:
+    """Read one of the tables in `TABLE_COLUMNS`, with any columns that only some jobs need."""
+    table = spark.read.parquet((Folder(spark, corpus_dir) / f"{name}.parquet").path)
+    return table.select(*TABLE_COLUMNS[name], *more_columns)
 
 
 def is_language_holdout() -> Column:

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from ticketrail.llm import corpus
 from ticketrail.llm.corpus import read_table
 from ticketrail.llm.decontamination.leaks import find_leaks
+from ticketrail.llm.embeddings.duplicates import embedding_classes
+from ticketrail.llm.filter_audit import STANDARD_FILTERS, audit_orders, flag_documents
 from ticketrail.llm.language import identify_languages
 from ticketrail.llm.likelihood.model import fit_masked_model, score_likelihood
+from ticketrail.llm.manifest import build_manifest
 from ticketrail.llm.packing import pack_documents
 from ticketrail.llm.sharding import assign_shards, equal_shards, rendezvous_shard
 from ticketrail.llm.similarity.classes import similarity_classes
@@ -123,3 +126,19 @@ def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 8) -> Da
     )
     grown_shard = rendezvous_shard("doc_id", equal_shards(shards + 1))
     return assign_shards(manifest, equal_shards(shards)).withColumn("grown_shard", grown_shard)
+
+
+def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding's number of near copies under its label, its class, and whether it is the one to keep."""
+    return embedding_classes(read_table(spark, corpus_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes at each step of each of their 120 orders."""
+    labels = read_table(spark, corpus_dir, "labels", "quality")
+    return audit_orders(flag_documents(read_table(spark, corpus_dir, "documents"), labels), STANDARD_FILTERS, "lang")
+
+
+def corpus_manifest(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The corpus's Merkle root, with every document's leaf and the proof that it belongs."""
+    return build_manifest(read_table(spark, corpus_dir, "documents"))
