@@ -2,6 +2,7 @@
 
 import csv
 import os
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -11,9 +12,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.jobs.sql import definitions, prerequisites
+from ticketrail.models.trees.models import TreeModels
 from ticketrail.settings import Settings
 from ticketrail.sources.schemas import WAREHOUSE_TABLES
 
@@ -93,6 +95,31 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def predict_by_hand(models: TreeModels, inputs: pd.DataFrame) -> pd.DataFrame:
+    """Add `predicted_seconds` to rows with a column named for each input, walking their store's trees node by node."""
+    nodes = {(node.store_key, node.tree, node.node): node for node in models.nodes.collect()}
+    trees = {tree for _, tree, _ in nodes}
+
+    def leaf_value(row: dict, tree: int, number: int = 1) -> float:
+        node = nodes[row["store_key"], tree, number]
+        return leaf_value(row, tree, 2 * number + (row[node.input] > node.threshold)) if node.input else node.value
+
+    rows = inputs.to_dict("records")
+    return inputs.assign(predicted_seconds=[sum(leaf_value(row, tree) for tree in trees) for row in rows])
+
+
 def assert_settled(points: np.ndarray, labels: np.ndarray, k: int) -> None:
     """Clusters are numbered from 0 without gaps, and no point is nearer to another cluster's mean than to its own."""
     clusters = min(k, len(np.unique(points.round(9), axis=0)))

@@ -6,12 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import tuples
-from ticketrail.models import linear, trees
+from tests.support import assert_same_rows, tuples
+from ticketrail.models import linear
 from ticketrail.models.design import Design
-from ticketrail.models.task import Task
+from ticketrail.models.network import Schedule, Shape, fit_network
+from ticketrail.models.task import Inputs, Task
+from ticketrail.models.trees.binning import TrainingSets
+from ticketrail.models.trees.ensembles import Boosting
+from ticketrail.models.trees.fitting import fit_trees
+from ticketrail.models.trees.models import CHAIN, with_keys
 from ticketrail.plans import features
-from ticketrail.sources.scratch import materialize
+from ticketrail.sources.scratch import materialize, workspace
 
 DAY = date(2019, 6, 14)
 STORES, STATIONS = 700, 3
@@ -65,6 +70,24 @@ def test_a_chain_may_have_thousands_of_station_names(spark: SparkSession) -> Non
     listed = dict(tuples(design.by_term(models.where("store_key = 5"), rows), "term", "weight"))
     assert listed == pytest.approx({**dict.fromkeys(names, 0), "intercept": 600, "station:5/1": -40}, abs=1e-6)
 
-    task = Task(dict.fromkeys(names), "seconds", "id")
-    model = trees.fit_trees(rows.where("store_key = 5"), task, trees.Boosting(2, 1, trees=1), seed=0)
-    assert model.ranked_inputs()[0][0] == "station:5/1"
+    task = Task(Inputs({}, labor=True), "seconds", "id")
+    model = fit_trees(rows, task, Boosting(1, 1, trees=1), seed=0)
+    assert tuples(model.importances(["store_key"]).where("store_key = 5 AND place = 1"), "feature") == [("station:5/1",)]
+    with workspace(spark) as folder:
+        pooled = TrainingSets.of(with_keys(rows, CHAIN), task, CHAIN, 0, folder)
+        assert pooled.bins.select("input").distinct().count() == len(names)
+        assert tuples(pooled.binned(1, 2000).selectExpr("size(cells)").distinct()) == [(STATIONS,)]
+    network = fit_network(rows, task, Shape(4, 0.1), 0, Schedule(passes=1, tolerance=1))
+    assert network.names == names and network.predict(rows).where("abs(predicted_seconds - 520) > 200").isEmpty()
+
+
+def test_chain_models_predict_from_sparse_rows_what_they_would_from_dense_ones(spark: SparkSession) -> None:
+    names = [f"station{number:02}" for number in range(12)]
+    labor = "map('station00', double(id % 3), printf('station%02d', 1 + id % 11), id % 7 - 2D) AS labor"
+    sparse = spark.range(900, numPartitions=2).selectExpr("id", labor, "400D + id % 11 * (id % 7) AS seconds")
+    rows = materialize(sparse.selectExpr("*", *[f"coalesce(labor['{name}'], 0D) AS {name}" for name in names]), "rows")
+    tasks = [Task(inputs, "seconds", "id") for inputs in (Inputs({}, labor=True), Inputs(dict(zip(names, names))))]
+    trees = [fit_trees(rows, task, Boosting(4, 10, trees=5), 0, CHAIN) for task in tasks]
+    networks = [fit_network(rows, task, Shape(6, 0.1), 0, Schedule(passes=1, tolerance=1)) for task in tasks]
+    for pair in (trees, networks):
+        assert_same_rows(*[model.predict(rows).select("id", "predicted_seconds") for model in pair], tolerance=0)

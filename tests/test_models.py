@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.optimality import lasso_gap, logistic_gap, sparse_svm_gap
 from tests.support import assert_same_rows, tuples
 from ticketrail.errors import NotConverged
-from ticketrail.models import classifiers, linear, metrics, network, trees
+from ticketrail.models import classifiers, linear, metrics, network
 from ticketrail.models.classifiers import fit_classifier, logistic, sparse_svm
 from ticketrail.models.design import Design
 from ticketrail.models.network import Network, Schedule, Shape
-from ticketrail.models.task import Task
-from ticketrail.models.trees import Boosting, Forest, TreeModel
+from ticketrail.models.task import Inputs, Task
+from ticketrail.models.trees.ensembles import Boosting, Forest, capped
+from ticketrail.models.trees.fitting import fit_trees, predict_across_folds
+from ticketrail.models.trees.models import CHAIN, TreeModels
 from ticketrail.settings import DEFAULTS
 from ticketrail.sources.scratch import materialize
 
 PLAIN = Design({name: name for name in ("items", "cooks", "noise", "double_cooks", "constant")})
 BY_CLASS = Design({"cooks": "cooks"}, ["items"], classes=3)
-TASK = Task({name: name for name in ("items", "cooks", "noise", "constant")}, "seconds", "id")
+TASK = Task(Inputs({name: name for name in ("items", "cooks", "noise", "constant")}), "seconds", "id")
 NOISE_SECONDS = 30
 
 
@@ -141,23 +143,23 @@ def test_classifiers_reach_their_minimum(orders: DataFrame, planted: pd.DataFram
     assert (ridge.only_label[3], ridge.weights[3]) == (planted.long[0], None)
 
 
-@pytest.mark.parametrize("ensemble", [Boosting(4, 20, trees=8), Forest(5, 20, trees=8)], ids=["boosting", "forest"])
+@pytest.mark.parametrize("ensemble", [Boosting(4, 20, trees=40), Forest(5, 20, trees=8)], ids=["boosting", "forest"])
 def test_trees_generalize_repeat_and_survive_saving(
     spark: SparkSession, orders: DataFrame, ensemble: Boosting | Forest, tmp_path: Path
 ) -> None:
     training, held_out = orders.where("fold > 0"), orders.where("fold = 0")
-    model = trees.fit_trees(training, TASK, ensemble, seed=0)
+    model = fit_trees(training, TASK, ensemble, seed=0, keys=CHAIN)
     assert rmse(model.predict(held_out)) < 1.7 * NOISE_SECONDS
-    ranked = tuples(model.importances(spark), "place", "feature", "importance")
+    ranked = tuples(model.importances(), "place", "feature", "importance")
     assert [feature for _, feature, _ in ranked[:2]] == ["items", "cooks"]
     assert sum(share for *_, share in ranked) == pytest.approx(1)
 
     model.save(spark, str(tmp_path))
-    refitted = trees.fit_trees(training.repartition(3), TASK, ensemble, seed=0)
-    for twin in (TreeModel.load(spark, str(tmp_path)), refitted):
+    refitted = fit_trees(training.repartition(3), TASK, ensemble, seed=0, keys=CHAIN)
+    for twin in (TreeModels.load(spark, str(tmp_path)), refitted):
         assert_same_rows(twin.predict(held_out), model.predict(held_out), tolerance=0)
     with pytest.raises(ValueError, match="cooks"):
-        model.bound_to({"items": "items", "noise": "noise", "constant": "constant"})
+        model.bound_to(Inputs({"items": "items", "noise": "noise", "constant": "constant"}))
 
 
 def test_an_unfinished_classifier_is_refused_by_store(orders: DataFrame, monkeypatch: pytest.MonkeyPatch) -> None:
@@ -172,33 +174,33 @@ def test_trees_keep_their_depth_and_every_leaf_holds_enough_distinct_rows(
     orders: DataFrame, ensemble: Boosting | Forest
 ) -> None:
     training = orders.where("id < 700")
-    model = trees.fit_trees(training, TASK, ensemble, seed=0)
-    assert model.shape == {"trees": ensemble.trees, "depth": 5, "min_leaf": 30}
-    assert 4 <= max(tree.depth for tree in model.ensemble.trees) <= 5
-    model.ensemble.setLeafCol("leaves")
-    leaves = np.array([row["leaves"] for row in model.predict(training).select("leaves").collect()], int)
-    assert 30 <= min(np.bincount(of_tree).min() for of_tree in leaves.T) < 60
+    nodes = fit_trees(training, TASK, ensemble, seed=0, keys=CHAIN).nodes.where("tree > 0").toPandas()
+    assert nodes.tree.nunique() == ensemble.trees
+    assert 4 <= int(nodes.node.max()).bit_length() - 1 <= 5
+    leaves = nodes[nodes.input.isna()]
+    assert 30 <= leaves.n_rows.min() < 60
+    assert (leaves.groupby("tree").n_rows.sum() <= 700).all()
 
 
-def test_each_round_after_the_first_corrects_a_tenth_of_what_is_left(spark: SparkSession) -> None:
-    """The first stump takes the effect of `a`, 100. The effect of `b`, 10, is left to the later ones."""
+def test_each_round_corrects_a_tenth_of_what_the_mean_and_earlier_rounds_left(spark: SparkSession) -> None:
+    """Targets lie 45 and 55 seconds to either side of their mean, and two levels tell all four apart."""
     rows = spark.range(8).selectExpr("id", "id % 2 AS a", "id div 4 AS b", "100D * (id % 2) + 10 * (id div 4) AS y")
-    model = trees.fit_trees(rows, Task({"a": "a", "b": "b"}, "y", "id"), Boosting(1, 1, trees=3), seed=0)
+    model = fit_trees(rows, Task(Inputs({"a": "a", "b": "b"}), "y", "id"), Boosting(2, 1, trees=3), 0, CHAIN)
     misses = model.predict(rows).selectExpr("abs(y - predicted_seconds)")
-    assert tuples(misses) == [(pytest.approx(5 * 0.9**2),)] * 8
+    assert tuples(misses) == [(pytest.approx(miss * 0.9**3),) for miss in [45] * 4 + [55] * 4]
 
 
 def test_ensembles_have_their_full_size_unless_fewer_trees_are_asked_for(caplog: pytest.LogCaptureFixture) -> None:
-    assert [trees.capped(kind(5, 30), DEFAULTS.max_trees).trees for kind in (Boosting, Forest)] == [2000, 1500]
-    assert trees.capped(Boosting(5, 30), 20).trees == 20
+    assert [capped(kind(5, 30), DEFAULTS.max_trees).trees for kind in (Boosting, Forest)] == [2000, 1500]
+    assert capped(Boosting(5, 30), 20).trees == 20
     assert caplog.messages == ["Growing only 20 of 2000 trees, as max_trees asks"]
 
 
 def test_sharing_fits_between_leaf_sizes_changes_no_prediction(orders: DataFrame) -> None:
     sizes = [1, 2, 900]
-    predicted = trees.predict_across_folds(orders, TASK, Boosting(2, 1, trees=3), sizes, 5, seed=0).where("fold = 4")
+    predicted = predict_across_folds(orders, TASK, Boosting(2, 1, trees=3), sizes, 5, seed=0).where("fold = 4")
     for size in sizes:
-        alone = trees.fit_trees(orders.where("fold <> 4"), TASK, Boosting(2, size, trees=3), seed=0)
+        alone = fit_trees(orders.where("fold <> 4"), TASK, Boosting(2, size, trees=3), seed=0)
         expected = alone.predict(orders.where("fold = 4")).select("seconds", "predicted_seconds")
         assert_same_rows(predicted.where(f"min_leaf = {size}").select(*expected.columns), expected, tolerance=0)
 

@@ -64,7 +64,7 @@ def test_station_reports_are_in_order_of_station_and_load(small_sql: SqlWarehous
         assert [int(row["items"]) for row in read_csv(written / f"station_load_{day_type}")] == list(rows["items"])
 
 
-def test_a_chain_wide_model_scores_a_single_store_from_stored_tables(
+def test_models_saved_for_the_chain_score_a_single_store_from_stored_tables(
     spark: SparkSession, small: str, written: Path
 ) -> None:
     inputs = StoredInputs(

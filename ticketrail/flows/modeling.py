@@ -1,6 +1,6 @@
 """From orders and labor to modeling tables and fitted models."""
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,15 @@ from ticketrail.flows.kitchen import Kitchen
 from ticketrail.flows.labor import Labor
 from ticketrail.keys import STORE
 from ticketrail.models import linear
+from ticketrail.models.classifiers import fit_classifier, logistic
 from ticketrail.models.design import Design
-from ticketrail.models.task import Task
-from ticketrail.models.trees import Boosting, Forest, TreeModel, capped, fit_trees
+from ticketrail.models.network import Network, Schedule, Shape, fit_network
+from ticketrail.models.task import Inputs, Task
+from ticketrail.models.trees.ensembles import Boosting, Ensemble, capped
+from ticketrail.models.trees.fitting import fit_trees
+from ticketrail.models.trees.models import TreeModels
 from ticketrail.plans import features, week
-from ticketrail.plans.features import CATEGORY_PREFIX, IN_TIME, LOAD_VARIABLES, SLOT_LOAD_VARIABLES, STATION_PREFIX
+from ticketrail.plans.features import IN_TIME, LOAD_VARIABLES, SLOT_LOAD_VARIABLES
 from ticketrail.plans.labor import with_hourly_labor
 from ticketrail.plans.orders import long_order_flag
 from ticketrail.settings import Settings
@@ -23,10 +27,16 @@ from ticketrail.sources.schemas import STORED_ORDER_FEATURES
 from ticketrail.sources.scratch import materialize
 from ticketrail.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 ORDER_BOOSTING = Boosting(depth=6, min_leaf=60)
 SLOT_BOOSTING = Boosting(depth=6, min_leaf=50)
+ORDER_NETWORK = Shape(hidden_units=130, alpha=0.9)
+
+_ORDER_INPUTS = {name: name for name in [*LOAD_VARIABLES, "holiday"]} | {"time_class": "class_number"}
+_SLOT_INPUTS = {name: name for name in [*SLOT_LOAD_VARIABLES, "party_size", "holiday", "model_class"]}
+
+# What trees and networks learn: an order's time, and the wait to quote.
+ORDER_TASK = Task(Inputs(_ORDER_INPUTS, labor=True), "order_seconds", "order_id")
+SLOT_TASK = Task(Inputs(_SLOT_INPUTS, labor=True), "p90_seconds", "row_id")
 
 # For slot rows with their station labor only.
 SLOT_DESIGN = Design({}, [*SLOT_LOAD_VARIABLES, "party_size"], week.BY_LOAD.classes, indicator=False, labor=())
@@ -118,11 +128,16 @@ class Modeling(Flow):
         return features.with_folds(self.order_rows, "order_minute", "order_id").where("fold IS NOT NULL")
 
     @built_once
-    def order_task(self) -> Task:
-        """What trees and networks of order time learn."""
-        load = {name: name for name in [*LOAD_VARIABLES, "holiday"]}
-        labor = dict.fromkeys(self.labor.variables)
-        return Task({**load, "time_class": "class_number", **labor}, "order_seconds", "order_id")
+    def later_rows(self) -> DataFrame:
+        """All kept orders after the in-time period, however late, with all model inputs."""
+        kept, *_ = side_by_side(
+            self.spark,
+            lambda: self.kitchen.kept_orders,
+            lambda: self.kitchen.time_classes,
+            lambda: self.labor.model_tables,
+        )
+        later = kept.select(*_ORDER_COLUMNS).where(F.col("business_date") > self.settings.periods.last_in_time)
+        return materialize(self.with_labor(self.with_class(later)), "later-rows", compact=True)
 
     @built_once
     def order_design(self) -> Design:
@@ -152,25 +167,29 @@ class Modeling(Flow):
         models = linear.eliminate_terms(*factors).where(f"n_rows >= {features.MIN_VALIDATION_ORDERS}")
         return materialize(models, "eliminated-models")
 
-    def fit(self, rows: DataFrame, task: Task, ensemble: Boosting | Forest) -> TreeModel:
-        """Fit an ensemble under the settings' seed and cap on trees."""
-        return fit_trees(rows, task, capped(ensemble, self.settings.max_trees), self.settings.seed)
+    def long_order_models(self, minutes: int) -> DataFrame:
+        """Each store's logistic regression of whether a training order took over so many minutes."""
+        training = self.split_rows.where("split = 'train'").withColumn("long_order", long_order_flag(minutes))
+        return fit_classifier(training, self.order_design, "long_order", "order_id", logistic())
 
-    def load_model(self, path: str, task: Task) -> TreeModel:
-        """A saved model, checked against this data's inputs. A labor variable that no longer occurs is 0."""
-        model = TreeModel.load(self.spark, path)
-        unseen = [name for name in task.inputs if name not in model.inputs]
-        if unseen:
-            log.warning("The model in %s was fitted without these inputs, and ignores them: %s", path, unseen)
-        no_labor = {name: None for name in model.inputs if name.startswith((CATEGORY_PREFIX, STATION_PREFIX))}
-        return model.bound_to({**no_labor, **task.inputs})
+    def order_network(self, schedule: Schedule) -> Network:
+        """The chain's network of order time."""
+        return fit_network(self.order_rows.where(IN_TIME), ORDER_TASK, ORDER_NETWORK, self.settings.seed, schedule)
+
+    def fit(self, rows: DataFrame, task: Task, ensemble: Ensemble, keys: Sequence[str] = STORE) -> TreeModels:
+        """Fit an ensemble for each store, or other key, under the settings' seed and cap on trees."""
+        return fit_trees(rows, task, capped(ensemble, self.settings.max_trees), self.settings.seed, keys)
+
+    def load_model(self, path: str, task: Task) -> TreeModels:
+        """The saved models of the chosen stores, checked against the task's inputs."""
+        return TreeModels.load(self.spark, path, self.settings.stores).bound_to(task.inputs)
 
     @built_once
-    def order_model(self) -> TreeModel:
-        """The boosted model of order time."""
+    def order_model(self) -> TreeModels:
+        """Each store's boosted model of order time."""
         if self.settings.inputs.order_time_model:
-            return self.load_model(self.settings.inputs.order_time_model, self.order_task)
-        return self.fit(self.order_rows.where(IN_TIME), self.order_task, ORDER_BOOSTING)
+            return self.load_model(self.settings.inputs.order_time_model, ORDER_TASK)
+        return self.fit(self.order_rows.where(IN_TIME), ORDER_TASK, ORDER_BOOSTING)
 
     @built_once
     def scored_orders(self) -> DataFrame:
@@ -190,19 +209,13 @@ class Modeling(Flow):
 
     @built_once
     def slot_rows(self) -> DataFrame:
-        """The slot inputs of the stores that have in-time slots."""
-        return self.slot_inputs.join(features.stores_with_history(self.slot_inputs), STORE, "left_semi")
-
-    @built_once
-    def slot_task(self) -> Task:
-        """What trees and networks of the quoted wait learn."""
-        load = {name: name for name in [*SLOT_LOAD_VARIABLES, "party_size", "holiday", "model_class"]}
-        labor = dict.fromkeys(features.quoting_variables(self.labor.variables))
-        return Task({**load, **labor}, "p90_seconds", "row_id")
+        """The slot inputs of the stores that have in-time slots, with the labor that quoted waits may depend on."""
+        modeled = self.slot_inputs.join(features.stores_with_history(self.slot_inputs), STORE, "left_semi")
+        return features.with_quoting_labor_only(modeled)
 
     @built_once
-    def slot_model(self) -> TreeModel:
-        """The boosted model of the time within which nine orders in ten finish."""
+    def slot_model(self) -> TreeModels:
+        """Each store's boosted model of the time within which nine orders in ten finish."""
         if self.settings.inputs.quoted_wait_model:
-            return self.load_model(self.settings.inputs.quoted_wait_model, self.slot_task)
-        return self.fit(self.slot_rows.where(IN_TIME), self.slot_task, SLOT_BOOSTING)
+            return self.load_model(self.settings.inputs.quoted_wait_model, SLOT_TASK)
+        return self.fit(self.slot_rows.where(IN_TIME), SLOT_TASK, SLOT_BOOSTING)

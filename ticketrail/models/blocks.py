@@ -15,7 +15,7 @@ from itertools import chain, groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,29 @@ def as_matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return matrix
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as values for an array column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def serialize(table: pa.Table) -> bytes:
+    """A table as a value for a binary column."""
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(table)
+    return sink.getvalue()
+
+
+def deserialize(value: pa.Buffer) -> pa.Table:
+    """The table that `serialize` was given."""
+    return pa.ipc.open_stream(value).read_all()
+
+
+def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    """The keys as the rows have them, followed by columns declared in SQL."""
+    return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)]).toNullable()
+
+
 def with_results(table: pa.Table, keys: Sequence[str], **results: Sequence | pa.Array) -> pa.Table:
     """Result columns of equal length, beside the keys that all rows of a group share."""
     length = len(next(iter(results.values())))
@@ -61,12 +84,14 @@ def with_results(table: pa.Table, keys: Sequence[str], **results: Sequence | pa.
 
 @dataclass(frozen=True)
 class Blocks:
-    """`rows` with their `block` and their key's number of `blocks`, of which no key has more than `most`."""
+    """`rows` with their `block`, dealt to `tasks`. `counts` has each key's number of `blocks`, at the `most`."""
 
     rows: DataFrame
     keys: Sequence[str]
     row_id: str
+    counts: DataFrame
     most: int
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str, block_rows: int = BLOCK_ROWS) -> "Blocks":
@@ -82,9 +107,16 @@ class Blocks:
         # A task per full block's worth of rows. A few blocks get spare tasks, as hashing would double some up.
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(4 * total, 2 * cores), min(n_rows // block_rows, _MAX_WAVES * cores), 1)
-        blocked = rows.join(counts.select(*keys, "blocks"), list(keys))
-        blocked = blocked.withColumn("block", F.expr(f"pmod(xxhash64({row_id}), blocks)"))
-        return cls(blocked.repartition(partitions, *keys, "block"), keys, row_id, most)
+        counts = counts.select(*keys, "blocks")
+        blocked = rows.join(counts, list(keys)).withColumn("block", F.expr(f"pmod(xxhash64({row_id}), blocks)"))
+        return cls(blocked.repartition(partitions, *keys, "block"), keys, row_id, counts, most, partitions)
+
+    def beside(self, shared: DataFrame) -> PandasCogroupedOps:
+        """Pair every block, even one that got no rows, with a copy of its key's `shared` rows, such as a model."""
+        group = [*self.keys, "block"]
+        numbers = self.counts.selectExpr(*self.keys, "explode(sequence(0L, blocks - 1)) AS block")
+        copies = shared.join(numbers, list(self.keys)).repartition(self.tasks, *group)
+        return self.rows.drop("blocks").groupBy(*group).cogroup(copies.groupBy(*group))
 
     def summarize(self, summarize_block: Callable[[pa.Table], np.ndarray], merge: Merge) -> DataFrame:
         """One row per key with the packed `summary` of all its blocks."""
@@ -94,7 +126,7 @@ class Blocks:
     @contextmanager
     def cached(self) -> Iterator["CachedBlocks"]:
         """Keep the blocks on the executors for repeated passes. A lost block is rebuilt from its stored source."""
-        rows = self._map("content", _serialize).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self._map("content", serialize).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             yield CachedBlocks(rows, self.keys, self.most)
         finally:
@@ -135,7 +167,7 @@ class CachedBlocks:
             rows, summed_by, arguments = rows.join(copies, group), group, ["state"]
 
         def summarize(block: pa.RecordBatch) -> np.ndarray:
-            table = pa.ipc.open_stream(block["content"][0].as_buffer()).read_all()
+            table = deserialize(block["content"][0].as_buffer())
             return summarize_block(table, *[unpack(block[name][0].as_py()) for name in arguments])
 
         def summarize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +181,10 @@ class CachedBlocks:
 
 
 def _added(summaries: Iterable[np.ndarray]) -> np.ndarray:
-    """The sum in double precision, so that how single-precision summaries were grouped does not show in their digits."""
+    """The sum in double precision, so that the grouping of single-precision summaries does not show."""
     return reduce(partial(np.add, dtype=float), summaries)
 
 
-def _serialize(table: pa.Table) -> bytes:
-    sink = io.BytesIO()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
-        writer.write_table(table)
-    return sink.getvalue()
-
-
 def _with_binary(rows: DataFrame, columns: Sequence[str], name: str) -> StructType:
     return StructType([rows.schema[column] for column in columns]).add(name, "binary")
 

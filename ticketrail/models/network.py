@@ -2,11 +2,12 @@
 
 In each pass every block of rows improves the current weights on its own with mini-batch Adam, and Spark averages the
 results by block size (McMahan and others, 2017). Only weights leave the executors. Many networks can share the same
-passes, which is how a grid of sizes and penalties is validated.
+passes, which is how a grid of sizes and penalties is validated. Rows are shuffled and cached with their own inputs
+only, and are widened to all of the network's inputs one batch at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from ticketrail.errors import NotConverged
 from ticketrail.functions.numbers import LEAST_DEVIATION
-from ticketrail.models.blocks import Blocks, unpack
-from ticketrail.models.task import Inputs, Task, input_values
-from ticketrail.operators.grouping import stack
-from ticketrail.operators.scaling import fit_scaling
+from ticketrail.models.blocks import Blocks, as_lists, unpack
+from ticketrail.models.task import Inputs, SparseRows, Task
+from ticketrail.operators.grouping import aggregate, stack
 from ticketrail.sources.outputs import read_json, write_json
 
+# How many numbers are held at once when sparse rows are widened for scoring.
+_SCORED_VALUES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -52,9 +55,10 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Network:
-    """A fitted network. `means` and `deviations` standardize the inputs and, in last place, the target."""
+    """A fitted network. `means` and `deviations` standardize the inputs in `names` and, in last place, the target."""
 
     inputs: Inputs
+    names: list[str]
     means: list[float]
     deviations: list[float]
     weights: list[float]
@@ -63,6 +67,27 @@ class Network:
         """Add `predicted_seconds`."""
         return rows.withColumn("predicted_seconds", _predictions([self])[0])
 
+    def seconds(self, rows: SparseRows) -> np.ndarray:
+        """The predictions for rows inside a task."""
+        means, deviations = np.array(self.means), np.array(self.deviations)
+        into, out_of, bias, last = _layers(np.array(self.weights), len(self.names))
+        outputs, step = np.empty(len(rows.values)), 1 + _SCORED_VALUES // max(into.shape)
+        for first in range(0, len(outputs), step):
+            data = _standardized(rows.dense(slice(first, first + step)), means[:-1], deviations[:-1])
+            # One product per row, so that equal inputs give equal results wherever they stand in the batch.
+            outputs[first : first + step] = (np.maximum(data[:, None, :] @ into + bias, 0) @ out_of + last)[:, 0]
+        return outputs * deviations[-1] + means[-1]
+
+    def restricted_to(self, names: Iterable[str]) -> "Network":
+        """The network for rows that have only these inputs. What the others add at 0 becomes part of the biases."""
+        kept = np.isin(np.array(self.names, object), np.array(list(names), object))
+        means, deviations = np.array(self.means), np.array(self.deviations)
+        into, out_of, bias, last = _layers(np.array(self.weights), len(self.names))
+        bias = bias + _standardized(0, means[:-1], deviations[:-1])[~kept] @ into[~kept]
+        scaling = [values[np.append(kept, True)].tolist() for values in (means, deviations)]
+        weights = np.concatenate([into[kept].ravel(), out_of, bias, last]).tolist()
+        return Network(self.inputs, [name for name, keep in zip(self.names, kept) if keep], *scaling, weights)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the network with its input list and its scaling to a new folder."""
         write_json(spark, path, asdict(self))
@@ -70,7 +95,8 @@ class Network:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Network":
         """Read what `save` wrote."""
-        return cls(**read_json(spark, path))
+        saved = read_json(spark, path)
+        return cls(**{**saved, "inputs": Inputs(**saved["inputs"])})
 
 
 def fit_network(rows: DataFrame, task: Task, shape: Shape, seed: int, schedule: Schedule = Schedule()) -> Network:
@@ -105,12 +131,11 @@ def _fit_many(
     Each fold's rows are cached once, and serve all the sets that they belong to. Each network stops on its own, so
     none depends on which others share its passes.
     """
-    width = len(task.inputs)
-    values = F.array_append(input_values(task.inputs), F.col(task.target).cast("double"))
-    narrow = rows.select("fold", task.row_id, values.alias("values"))
-    scalings = _scalings(narrow, sets, width + 1)
+    target = F.col(task.target).cast("double").alias("target")
+    narrow = rows.select("fold", task.row_id, task.inputs.sparse().alias("inputs"), target)
+    names, scalings = _scalings(narrow, list(task.inputs.columns), sets)
 
-    initial = [_initial_weights(width, shape.hidden_units, seed) for shape in shapes]
+    initial = [_initial_weights(len(names), shape.hidden_units, seed) for shape in shapes]
     sizes = [len(weights) for weights in initial]
     boundaries = np.cumsum(sizes)[:-1]
     current = np.tile(np.concatenate(initial), (sets, 1))
@@ -123,15 +148,14 @@ def _fit_many(
 
             def train_block(table: pa.Table, done: int = done) -> np.ndarray:
                 fold, block = table["fold"][0].as_py(), table["block"][0].as_py()
-                raw = table["values"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+                raw = SparseRows.of(table["inputs"], pa.array(names, pa.string())), table["target"].to_numpy()
                 weighted = np.zeros(report, np.float32)
                 for number in set(range(sets)) - {fold}:
-                    data = _standardized(raw, *scalings[number]).astype(np.float32)
-                    batches = _batches(data, schedule, np.random.default_rng([seed, done, block]))
+                    batches = _Batches(*raw, *scalings[number], schedule, np.random.default_rng([seed, done, block]))
                     trained, met = np.split(current[number].copy(), boundaries), np.zeros(len(shapes))
                     for place in np.flatnonzero(learning[number]):
                         met[place] = _train(trained[place], batches, shapes[place].alpha, schedule.rate(done))
-                    weighted[number] = len(data) * np.concatenate([[1.0], met, *trained])
+                    weighted[number] = len(table) * np.concatenate([[1.0], met, *trained])
                 return weighted
 
             by_fold = [unpack(summary) for _, summary in sorted(blocks.total(train_block).collect())]
@@ -149,22 +173,31 @@ def _fit_many(
             raise NotConverged(f"These networks have not settled after {schedule.max_passes} passes: {unsettled}.")
 
     return [
-        [Network(task.inputs, *scaling.tolist(), part.tolist()) for part in np.split(weights, boundaries)]
+        [Network(task.inputs, names, *scaling.tolist(), part.tolist()) for part in np.split(weights, boundaries)]
         for scaling, weights in zip(scalings, current)
     ]
 
 
-def _scalings(rows: DataFrame, sets: int, width: int) -> np.ndarray:
-    """Each set's means and deviations in single precision, where the order in which Spark summed no longer shows."""
-    by_column = rows.select("fold", F.posexplode("values").alias("column", "value"))
-    in_sets = {f"set{number}": F.expr(f"if(fold <> {number}, value, NULL)") for number in range(sets)}
-    scalings = np.zeros((sets, 2, width), np.float32)
-    for moments in fit_scaling(by_column.withColumns(in_sets), ["column"], list(in_sets)).fillna(0).collect():
-        scalings[:, :, moments["column"]] = [[moments[f"mean_{name}"], moments[f"sd_{name}"]] for name in in_sets]
-    return scalings.astype(float)
+def _scalings(rows: DataFrame, columns: list[str], sets: int) -> tuple[list[str], np.ndarray]:
+    """The names of all inputs, and each set's means and deviations of them and of the target.
 
-
-def _standardized(data: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    The rows that lack an input count as zeros. In single precision, the order in which Spark summed no longer shows.
+    """
+    with_target = "arrays_zip(array_append(inputs.names, NULL), array_append(inputs.values, target))"
+    entries = rows.selectExpr("fold", f"inline({with_target}) AS (name, value)").fillna({"value": 0})
+    moments = {
+        moment: F.array(*[F.expr(f"coalesce({moment}(value) FILTER (WHERE fold <> {n}), 0D)") for n in range(sets)])
+        for moment in ("count", "avg", "var_pop")
+    }
+    found = {name: of_sets for name, *of_sets in aggregate(entries, ["name"], **moments).collect()}
+    names = columns + sorted(found.keys() - {None, *columns})
+    counts, means, variances = np.dstack([found.get(name, np.zeros((3, sets))) for name in (*names, None)])
+    shares = counts / np.maximum(counts[:, -1:], 1)
+    deviations = np.sqrt(shares * (variances + (1 - shares) * means**2))
+    return names, np.stack([shares * means, deviations], axis=1).astype(np.float32).astype(float)
+
+
+def _standardized(data: np.ndarray | float, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     return (data - means) / np.where(deviations < LEAST_DEVIATION, np.inf, deviations)
 
 
@@ -184,48 +217,58 @@ def _initial_weights(width: int, units: int, seed: int) -> np.ndarray:
     return weights
 
 
-def _batches(data: np.ndarray, schedule: Schedule, random: np.random.Generator) -> list[np.ndarray]:
-    """Shuffled batches that use every row. A small block is gone through repeatedly, to take as many steps."""
-    order = np.concatenate([random.permutation(len(data)) for _ in range(max(schedule.block_rows // len(data), 1))])
-    return np.array_split(data[order], max(len(order) // schedule.batch_rows, 1))
+class _Batches:
+    """Shuffled, standardized batches that use every row. A small block is repeated, to take as many steps."""
 
+    def __init__(
+        self,
+        rows: SparseRows,
+        targets: np.ndarray,
+        means: np.ndarray,
+        deviations: np.ndarray,
+        schedule: Schedule,
+        random: np.random.Generator,
+    ) -> None:
+        values = _standardized(rows.values, means[rows.positions], deviations[rows.positions])
+        self.rows = replace(rows, values=values.astype(np.float32))
+        self._absent = _standardized(0, means[:-1], deviations[:-1]).astype(np.float32)
+        self._targets = _standardized(targets, means[-1], deviations[-1]).astype(np.float32)
+        repeats = max(schedule.block_rows // len(targets), 1)
+        order = np.concatenate([random.permutation(len(targets)) for _ in range(repeats)])
+        self._members = np.array_split(order, max(len(order) // schedule.batch_rows, 1))
 
-def _train(weights: np.ndarray, batches: list[np.ndarray], alpha: float, rate: float) -> float:
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((self.rows.dense(members, self._absent), self._targets[members]) for members in self._members)
+
+
+def _train(weights: np.ndarray, batches: _Batches, alpha: float, rate: float) -> float:
     """Improve the weights in place, and return the mean squared error met on the way.
 
     Each batch gives one Adam step (Kingma and Ba, 2015), on its squared errors plus alpha times the squared weights.
     """
-    width, squares = batches[0].shape[1] - 1, 0.0
+    width, squares, n_rows = batches.rows.width, 0.0, 0
     gradient, momentum, energy = np.zeros((3, len(weights)), dtype=np.float32)
     into, out_of, hidden_bias, output_bias = _layers(weights, width)
     d_into, d_out_of, d_hidden_bias, d_output_bias = _layers(gradient, width)
-    for step, batch in enumerate(batches, start=1):
-        inputs, target = batch[:, :-1], batch[:, -1]
+    for step, (inputs, target) in enumerate(batches, start=1):
         hidden = np.maximum(inputs @ into + hidden_bias, 0)
         error = hidden @ out_of + output_bias - target
-        squares += float(error @ error)
+        squares, n_rows = squares + float(error @ error), n_rows + len(error)
         blame = np.outer(error, out_of) * (hidden > 0)
         d_into[:], d_out_of[:] = inputs.T @ blame + alpha * into, error @ hidden + alpha * out_of
         d_hidden_bias[:], d_output_bias[:] = blame.sum(axis=0), error.sum()
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         weights -= rate * (momentum / (1 - 0.9**step)) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-6)
-    return squares / sum(map(len, batches))
+    return squares / n_rows
 
 
 def _predictions(networks: Sequence[Network]) -> Column:
-    """An array with each network's prediction. The networks share their inputs and scaling."""
-    first = networks[0]
-    means, deviations, width = np.array(first.means), np.array(first.deviations), len(first.inputs)
-    layers = [_layers(np.array(network.weights), width) for network in networks]
+    """An array with each network's prediction. The networks share their inputs."""
 
     @F.arrow_udf("array<double>")
     def predict(inputs: pa.Array) -> pa.Array:
-        data = _standardized(inputs.flatten().to_numpy().reshape(-1, width), means[:-1], deviations[:-1])
-        # One product per row, so that equal inputs give equal results wherever they stand in the batch.
-        each_row = data[:, None, :]
-        outputs = [np.maximum(each_row @ into + bias, 0) @ out_of + last for into, out_of, bias, last in layers]
-        seconds = np.hstack(outputs) * deviations[-1] + means[-1]
-        return pa.FixedSizeListArray.from_arrays(seconds.ravel(), len(layers)).cast(pa.list_(pa.float64()))
-
-    return predict(input_values(first.inputs))
+        rows = SparseRows.of(inputs, pa.array(networks[0].names, pa.string()))
+        return as_lists(np.column_stack([network.seconds(rows) for network in networks]))
+
+    return predict(networks[0].inputs.sparse())

@@ -1,36 +1,89 @@
-"""What a tree ensemble or a network is asked to learn."""
+"""What a tree ensemble or a network is asked to learn, and the sparse form in which its inputs travel.
+
+A row carries the names and values of its own inputs only, so its size follows its store's labor variables and not the
+chain's. Models find their inputs by name. One that a row lacks is 0, and one that a model lacks is ignored.
+"""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The column of each input, by name. Labor variables come last and have None: they are entries of the map `labor`.
-Inputs = Mapping[str, str | None]
+
+@dataclass(frozen=True)
+class Inputs:
+    """The `columns` that a model reads, by input name, and with `labor` every entry of the rows' map of that name."""
+
+    columns: Mapping[str, str]
+    labor: bool = False
+
+    def sparse(self) -> Column:
+        """A row's own inputs, as a struct of their `names` and their `values`. Null is 0."""
+        names = F.array(*map(F.lit, self.columns)).cast("array<string>")
+        values = F.array(*self.columns.values()).cast("array<double>")
+        if self.labor:
+            labor = F.coalesce("labor", F.create_map())
+            names, values = F.concat(names, F.map_keys(labor)), F.concat(values, F.map_values(labor))
+        return F.struct(names.alias("names"), values.alias("values"))
+
+    def named_in(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key and `input` that the key's rows have."""
+        layouts = rows.select(*keys, self.sparse()["names"].alias("names")).distinct()
+        return layouts.select(*keys, F.explode("names").alias("input")).distinct()
+
+    def require(self, names: Iterable[str]) -> None:
+        """Raise unless these are all among the columns. Only a labor variable may be missing from the data."""
+        missing = [name for name in names if name not in self.columns]
+        if missing:
+            raise ValueError(f"The data lacks these inputs of the model: {', '.join(missing)}.")
 
 
 @dataclass(frozen=True)
 class Task:
-    """Predict `target` from `inputs`. `row_id` is unique and fixes the order of rows."""
+    """Predict `target` from `inputs`. `row_id` is a unique integer and fixes the order of rows."""
 
     inputs: Inputs
     target: str
     row_id: str
 
 
-def labor_values(inputs: Inputs) -> Column:
-    """The labor inputs as an array of doubles. A variable that a row lacks is 0."""
-    names = [name for name, column in inputs.items() if not column]
-    hours = F.transform(text_array(names), lambda name: F.coalesce(F.col("labor")[name], F.lit(0.0)))
-    return hours if names else F.array()
+@dataclass(frozen=True)
+class SparseRows:
+    """Each row's `values` and their `positions` among a model's `width` inputs. Position `width` stands for none."""
+
+    positions: np.ndarray
+    values: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, sparse: pa.Array | pa.ChunkedArray, known: pa.Array) -> "SparseRows":
+        """Look up the names of an `Inputs.sparse` column among the `known` ones."""
+        names, values = (pc.struct_field(sparse, field) for field in ("names", "values"))
+        sizes = pc.list_value_length(names).to_numpy()
+        positions = pc.index_in(pc.list_flatten(names), known).fill_null(len(known)).to_numpy()
+        amounts = pc.list_flatten(values).fill_null(0).to_numpy()
+        return cls(padded(positions, sizes, len(known)), padded(amounts, sizes, 0), len(known))
+
+    def dense(self, rows: np.ndarray | slice, absent: np.ndarray | float = 0.0) -> np.ndarray:
+        """A few of the rows with one column per input of the model."""
+        positions = self.positions[rows]
+        matrix = np.empty((len(positions), self.width + 1), self.values.dtype)
+        matrix[:, :-1] = absent
+        np.put_along_axis(matrix, positions, self.values[rows], axis=1)
+        return matrix[:, :-1]
 
 
-def input_values(inputs: Inputs, labor: Column | None = None) -> Column:
-    """All inputs as one array of doubles. `labor` gives the `labor_values` where rows already hold them."""
-    plain = F.array(*[column for column in inputs.values() if column]).cast("array<double>")
-    return F.concat(plain, labor_values(inputs) if labor is None else labor)
+def padded(flat: np.ndarray, sizes: np.ndarray, filler: float) -> np.ndarray:
+    """Runs of the given sizes as the rows of a matrix."""
+    is_used = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    matrix = np.full(is_used.shape, filler, flat.dtype)
+    matrix[is_used] = flat
+    return matrix
 
 
 def text_array(texts: Iterable[str]) -> Column:

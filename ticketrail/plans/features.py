@@ -1,6 +1,6 @@
 """The tables that models learn from: orders, or slots, with the load and the labor that they met."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -87,15 +87,6 @@ def store_variables(entries: DataFrame) -> DataFrame:
     return aggregate(names, STORE, variables="sort_array(collect_list(variable))")
 
 
-def quoting_variables(variables: Iterable[str]) -> list[str]:
-    """All station variables, and the category variables of the `QUOTING_CATEGORIES`."""
-    return [
-        name
-        for name in variables
-        if name.startswith(STATION_PREFIX) or name.removeprefix(CATEGORY_PREFIX) in QUOTING_CATEGORIES
-    ]
-
-
 def labor_per_hour(entries: DataFrame) -> DataFrame:
     """One row per store and hour, with the staffing mix, the totals of each kind and the hours `recorded` by name."""
 
@@ -131,6 +122,13 @@ def with_station_labor_only(rows: DataFrame) -> DataFrame:
     return rows.withColumn("labor", F.map_filter("labor", lambda name, _: name.startswith(STATION_PREFIX)))
 
 
+def with_quoting_labor_only(rows: DataFrame) -> DataFrame:
+    """Keep in `labor` all station variables, and the category variables of the `QUOTING_CATEGORIES`."""
+    listed = [CATEGORY_PREFIX + name for name in QUOTING_CATEGORIES]
+    labor = F.map_filter("labor", lambda name, _: name.startswith(STATION_PREFIX) | name.isin(listed))
+    return rows.withColumn("labor", labor)
+
+
 def describe_labor(rows: DataFrame, keys: Sequence[str], **statistics: str) -> DataFrame:
     """Per key, which includes the store, maps like `labor` that hold each variable's `median`, `mean` or `sd`.
 

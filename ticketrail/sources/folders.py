@@ -81,6 +81,10 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that `Folder.create_child` made in this run: the only kind that the library ever removes."""
 
+    def own_child(self, name: str) -> "OwnFolder":
+        """An entry of the folder, which is therefore this run's too."""
+        return OwnFolder(self.spark, (self / name).path)
+
     def discard(self) -> None:
         """Remove the folder."""
         file_system, path = self._resolve()
