@@ -164,6 +164,14 @@ def test_a_large_item_file_is_parsed_in_splits(spark: SparkSession, configure: C
     assert tuples(files.quarantine, "raw_text") == sorted((line,) for line in lines[::100])
 
 
+def test_one_stray_quote_in_an_item_file_costs_one_row(spark: SparkSession, tmp_path: Path) -> None:
+    # The stray quote is made up for the test.
+    lines = [item_line(line_id=str(n), channel_name='"Bar' if n == 10 else "Bar") for n in range(1000)]
+    write_item_file(tmp_path / "store 7" / "june.csv", lines)
+    files = read_item_files(spark, str(tmp_path))
+    assert (files.items.count(), tuples(files.quarantine, "store_key", "raw_text")) == (999, [(7, lines[10])])
+
+
 def test_a_header_without_a_column_is_refused_by_name(spark: SparkSession, tmp_path: Path) -> None:
     write_item_file(tmp_path / "store 7" / "good.csv", [item_line()])
     write_item_file(tmp_path / "store 8" / "bad.csv", [], [name for name in ITEMS.names if name != "sent_time"])

@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stores", type=_stores, default=DEFAULTS.stores, help="a range, 100..160, or a list, 100,102")
     run.add_argument("--dates", type=_dates, help="business dates, such as 2019-04-01..2019-06-30")
     run.add_argument("--input", type=_stored_input, action="append", default=[], help="an earlier output, as name=path")
+    run.add_argument("--catalog", help="a database of published tables, to read instead of their files")
     run.add_argument("--seed", type=int, default=DEFAULTS.seed)
     run.add_argument("--max-trees", type=int, help="grow fewer trees than the full 1,500 or 2,000, for a rough fit")
     for name, meaning in _THRESHOLDS.items():
@@ -142,6 +143,7 @@ def _settings(options: argparse.Namespace) -> Settings:
     inputs = StoredInputs(**dict(options.input))
     thresholds = {name: getattr(options, name) for name in _THRESHOLDS}
     settings = Settings(options.stores, inputs, seed=options.seed, max_trees=options.max_trees or None, **thresholds)
+    settings = replace(settings, catalog=options.catalog)
     return replace(settings, item_dates=options.dates, station_dates=options.dates) if options.dates else settings
 
 

@@ -32,7 +32,7 @@ class Flow:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
         """The flow over the warehouse in `data_dir`, limited to the stores of the settings."""
-        return cls(Warehouse(spark, data_dir, settings.stores), settings)
+        return cls(settings.warehouse(spark, data_dir), settings)
 
     @property
     def dates(self) -> Dates:

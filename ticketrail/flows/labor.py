@@ -6,7 +6,7 @@ from ticketrail.concurrency import side_by_side
 from ticketrail.flows.base import Flow, built_once, stored_as
 from ticketrail.plans import features, labor
 from ticketrail.sources import schemas
-from ticketrail.sources.csv_format import read_csv
+from ticketrail.sources.csv_records import read_csv
 from ticketrail.sources.scope import ALL_DATES, Dates
 from ticketrail.sources.scratch import materialize
 from ticketrail.sources.warehouse import Warehouse

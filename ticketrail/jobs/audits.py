@@ -10,7 +10,6 @@ from ticketrail.operators.profiling import frequencies, histogram, profile_colum
 from ticketrail.plans import audits
 from ticketrail.plans.load import LOAD_COUNTS
 from ticketrail.settings import DEFAULTS, Settings
-from ticketrail.sources.warehouse import Warehouse
 
 DATED_SOURCES = ("kitchen_lines", "guest_checks", "labor_shifts", "employee_labor", "category_labor")
 
@@ -23,7 +22,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def source_coverage_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that each store's check and labor sources cover the dates of its kitchen data."""
-    warehouse = Warehouse(spark, data_dir, settings.stores)
+    warehouse = settings.warehouse(spark, data_dir)
     sources = {name: warehouse.table(name) for name in DATED_SOURCES}
     return audits.source_coverage(sources, warehouse.table("calendar_days"), anchor="kitchen_lines")
 
@@ -69,4 +68,4 @@ def approx_ticket_percentiles(spark: SparkSession, data_dir: str, settings: Sett
 
 def approx_product_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate on how many checks and store-days every product was cooked, to see which are too rare to analyze."""
-    return audits.sketch_product_reach(Warehouse(spark, data_dir, settings.stores).table("kitchen_lines"))
+    return audits.sketch_product_reach(settings.warehouse(spark, data_dir).table("kitchen_lines"))

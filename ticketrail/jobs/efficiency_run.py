@@ -13,8 +13,9 @@ from ticketrail.jobs.store_groups import LABOR_CLASSES
 from ticketrail.operators.grouping import stack
 from ticketrail.plans import efficiency, labor, stations
 from ticketrail.settings import DEFAULTS, Settings
-from ticketrail.sources.csv_format import read_csv
+from ticketrail.sources.csv_records import read_csv
 from ticketrail.sources.outputs import Outputs, read_parquet
+from ticketrail.sources.scope import ALL_STORES
 
 # A stage's control total sums the first of these columns that it has.
 CONTROL_AMOUNTS = {
@@ -35,9 +36,10 @@ def labor_efficiency_run(
 
     Only the first five stages read the warehouse; the rest read what earlier ones wrote. Each stage holds what the job
     of its name returns, over `settings.stores` and `settings.station_dates`. `n_rows` and `control_total` are read
-    back from the files, so that a recipient can check them.
+    back from the files, so that a recipient can check them. A rerun replaces all of every stage, whatever stores it
+    covers, since the chain-wide reports must agree with the tables beside them.
     """
-    outputs = Outputs(spark, output_dir, data_dir, *settings.inputs.paths, stores=settings.stores)
+    outputs = Outputs(spark, output_dir, data_dir, *settings.inputs.paths, stores=ALL_STORES)
     staff, stored = Labor.open(spark, data_dir, settings), {}
 
     def run(**stages: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -73,15 +75,13 @@ def labor_efficiency_run(
 
 
 def _store(outputs: Outputs, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write a stage and read it back: extracts as CSV, tables by store, and chain-wide reports as a new version."""
+    """Replace a stage and read it back: extracts as CSV, tables by store, and chain-wide reports as they are."""
     rows = build()
     if name.endswith("_extract"):
-        outputs.write_csv(name, rows)
-        return read_csv(outputs.spark, outputs.new_version(name), rows.schema)
+        return read_csv(outputs.spark, outputs.replace(name, rows, "csv"), rows.schema)
     if "store_key" in rows.columns:
         return outputs.publish(name, rows)
-    rows.write.parquet(outputs.new_version(name))
-    return read_parquet(outputs.spark, outputs.new_version(name), rows.schema)
+    return read_parquet(outputs.spark, outputs.replace(name, rows), rows.schema)
 
 
 def _control_totals(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from dataclasses import astuple, dataclass, replace
 
+from pyspark.sql import SparkSession
+
 from ticketrail.plans.cleaning import ValidityLimits
 from ticketrail.plans.features import ModelPeriods
 from ticketrail.plans.orders import OrderCaps
 from ticketrail.plans.stations import REPORT_QUARTER
 from ticketrail.sources.scope import ALL_DATES, ALL_STORES, Dates, Stores
+from ticketrail.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class StoredInputs:
     order_time_model: str | None = None
     quoted_wait_model: str | None = None
     store_models: str | None = None
+    model_library: str | None = None
 
     @property
     def paths(self) -> list[str]:
@@ -41,7 +45,7 @@ class Settings:
 
     `item_dates` limits the kitchen analyses and `station_dates` the station and efficiency reports. `seed` fixes
     samples, splits, clusterings and fits. Tree ensembles have 1,500 or 2,000 trees, unless `max_trees` asks for a
-    quicker, rougher fit.
+    quicker, rougher fit. `catalog` names a database of published tables, which are then read instead of their files.
     """
 
     stores: Stores = ALL_STORES
@@ -53,6 +57,11 @@ class Settings:
     periods: ModelPeriods = ModelPeriods()
     seed: int = 0
     max_trees: int | None = None
+    catalog: str | None = None
+
+    def warehouse(self, spark: SparkSession, data_dir: str) -> Warehouse:
+        """The chosen stores' part of the warehouse."""
+        return Warehouse(spark, data_dir, self.stores, catalog=self.catalog)
 
     def reading(self, **paths: str) -> "Settings":
         """The same settings with further stored inputs."""

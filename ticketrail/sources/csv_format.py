@@ -1,8 +1,5 @@
 """The one CSV dialect that the library reads and writes."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
 # RFC 4180 quoting, with white space and microseconds kept, so that a file gives back exactly what was written.
 WRITE_OPTIONS = {
     "header": "true",
@@ -15,18 +12,3 @@ WRITE_OPTIONS = {
 
 # With a null marker that never occurs, an empty field reads as null while a quoted empty text stays a text.
 READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\0"}
-
-
-def has_broken_records(spark: SparkSession, path: str, **listing: str | bool) -> bool:
-    """Whether any record spans lines, which shows as a line that leaves a quote open.
-
-    Only then must each file be parsed by a single task. This check itself reads files in splits.
-    """
-    lines = spark.read.options(**listing).text(path)
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read strictly: a header that differs from the schema, or a field that does not fit it, fails the job."""
-    reader = spark.read.options(**READ_OPTIONS, multiLine=has_broken_records(spark, path))
-    return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")

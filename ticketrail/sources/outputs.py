@@ -60,13 +60,18 @@ class Outputs:
         A store of the run that has no rows any more is replaced by an empty table. Rebalancing gives each small store
         one file and spreads a large store over several tasks.
         """
-        table = self.folder / name
-        earlier = [(folder, folder.children()) for folder in self._own_folders(table)]
-        writer = rows.hint("rebalance", "store_key").write.partitionBy("store_key")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, mode="overwrite")
-        for folder, files in earlier:
-            if folder.children() == files:
-                rows.drop("store_key").limit(0).write.parquet(folder.path, mode="overwrite")
+        self._replace_stores(name, rows.hint("rebalance", "store_key"), "parquet")
+
+    def write_lines_by_store(self, name: str, lines: DataFrame, order_by: Sequence[str]) -> None:
+        """Like `write_by_store`, for one CSV file per store from ready-made text in `line`, without quotes or tabs."""
+        ordered = lines.repartition("store_key").sortWithinPartitions("store_key", *order_by)
+        self._replace_stores(name, ordered.select("store_key", "line"), "csv", sep="\t")
+
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        """Write a table that is not kept by store in place of its earlier rows, and return its folder."""
+        options = WRITE_OPTIONS if file_format == "csv" else {}
+        rows.write.save((self.folder / name).path, file_format, "overwrite", **options)
+        return (self.folder / name).path
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """`write_by_store`, and return the stored rows."""
@@ -75,8 +80,12 @@ class Outputs:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read the run's stores of a per-store table."""
-        rows = read_parquet(self.spark, (self.folder / name).path, schema)
-        return rows if self._stores is None else rows.where(self._stores.condition())
+        return self._of_own_stores(read_parquet(self.spark, (self.folder / name).path, schema))
+
+    def read_lines(self, name: str) -> DataFrame:
+        """Read the run's stores of what `write_lines_by_store` wrote."""
+        reader = self.spark.read.schema("line string, store_key bigint")
+        return self._of_own_stores(reader.csv((self.folder / name).path, sep="\t"))
 
     def write_csv(self, name: str, rows: DataFrame, order_by: Sequence[str | Column] = ()) -> None:
         """Write a report as CSV with a header. With `order_by`, its part files hold the rows in that order."""
@@ -91,6 +100,17 @@ class Outputs:
         """The folder of the newest version of a report or model."""
         return (self.folder / name / max((self.folder / name).children())).path
 
+    def _replace_stores(self, name: str, rows: DataFrame, file_format: str, **options: str) -> None:
+        table = self.folder / name
+        earlier = [(folder, folder.children()) for folder in self._own_folders(table)]
+        rows.write.save(table.path, file_format, "overwrite", "store_key", partitionOverwriteMode="dynamic", **options)
+        for folder, files in earlier:
+            if folder.children() == files:
+                rows.drop("store_key").limit(0).write.save(folder.path, file_format, "overwrite", **options)
+
+    def _of_own_stores(self, rows: DataFrame) -> DataFrame:
+        return rows if self._stores is None else rows.where(self._stores.condition())
+
     def _own_folders(self, table: Folder) -> list[Folder]:
         if self._stores is None:
             return []

@@ -200,6 +200,16 @@ LABELED_ITEMS = extended(
     time_class=INT,
 )
 
+PUNCHES = _schema(
+    shift_id=BIGINT,
+    store_key=BIGINT,
+    date_key=BIGINT,
+    employee_num=BIGINT,
+    location_name=TEXT,
+    actual_start=WALL_CLOCK,
+    actual_end=WALL_CLOCK,
+)
+
 SLOT_LOAD = _schema(
     store_key=BIGINT,
     business_date=DATE,

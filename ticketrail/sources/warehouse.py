@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.sources.csv_format import read_csv
+from ticketrail.concurrency import side_by_side
+from ticketrail.sources.catalog import CALENDAR, FACTS, MONTH, Catalog, buckets_for, month_of_date
+from ticketrail.sources.csv_records import read_csv
 from ticketrail.sources.folders import Folder
 from ticketrail.sources.outputs import read_parquet
 from ticketrail.sources.schemas import WAREHOUSE_TABLES, SchemaError, schema_problems
@@ -17,13 +19,26 @@ from ticketrail.sources.scope import ALL_DATES, ALL_STORES, Dates, Stores
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads tables with their declared schemas. Limits on stores and dates reach the file scans."""
+    """Reads tables with their declared schemas. Limits on stores and dates reach the file scans.
+
+    With `catalog`, the name of a database that `publish` filled, the facts and the calendar are read from there.
+    """
 
     spark: SparkSession
     root: str
     stores: Stores = ALL_STORES
     dates: Dates = ALL_DATES
     date_keys: tuple[int | None, int | None] | None = None
+    catalog: str | None = None
+
+    def publish(self, database: str, folder: Folder, buckets: int | None = None) -> "Warehouse":
+        """Store the facts and the calendar in the folder as tables of a database, and return the warehouse on them."""
+        catalog, calendar = Catalog(self.spark, database), self.table(CALENDAR)
+        buckets = buckets or buckets_for(self.location("kitchen_lines").size())
+        catalog.create(folder)
+        publish = partial(catalog.publish, calendar=calendar, folder=folder, buckets=buckets)
+        side_by_side(self.spark, *[partial(publish, name, self.table(name)) for name in (*FACTS, CALENDAR)])
+        return replace(self, catalog=database)
 
     def between(self, dates: Dates) -> "Warehouse":
         """The same warehouse with a calendar of only these dates.
@@ -40,22 +55,19 @@ class Warehouse:
     def table(self, name: str, more_paths: Sequence[str] = ()) -> DataFrame:
         """One table, stacked with any further files of the same layout."""
         schema = WAREHOUSE_TABLES[name]
-        parts = [
-            (read_csv if _is_csv(path) else read_parquet)(self.spark, path, schema)
-            for path in (self.location(name).path, *more_paths)
-        ]
-        rows = reduce(DataFrame.unionByName, parts)
-        if self.stores != ALL_STORES and "store_key" in schema.names:
-            rows = rows.where(self.stores.condition())
-        if self.dates != ALL_DATES and "business_date" in schema.names:
-            rows = rows.where(self.dates.condition())
-        if self.date_keys is not None and "date_key" in schema.names:
-            rows = rows.where(F.col("date_key").between(*self.date_keys))
-        return rows
+        stored = self._published(name).select(*schema.names) if self._is_published(name) else self._read(name)
+        return self._in_scope(reduce(DataFrame.unionByName, [self._read(name, path) for path in more_paths], stored))
 
     def dated(self, name: str) -> DataFrame:
-        """The rows of a fact table that the calendar knows, with their `business_date`."""
-        return self.table(name).join(self.table("calendar_days").select("date_key", "business_date"), "date_key")
+        """The rows of a fact table that the calendar knows, with their `business_date`.
+
+        A published table is joined on its month too, so that Spark prunes months by any later filter on the date.
+        """
+        days = self.table(CALENDAR).select("date_key", "business_date")
+        if not self._is_published(name):
+            return self.table(name).join(days, "date_key")
+        rows = self._in_scope(self._published(name))
+        return rows.join(days.select("*", month_of_date()), ["date_key", MONTH]).drop(MONTH)
 
     def location(self, name: str) -> Folder:
         """Where a table lies. Parquet is preferred, since a scan can skip nothing of a CSV file."""
@@ -80,6 +92,25 @@ class Warehouse:
         if problems:
             raise SchemaError(f"The tables in {self.root} cannot be used: {'; '.join(problems)}.")
 
+    def _is_published(self, name: str) -> bool:
+        return self.catalog is not None and name in (*FACTS, CALENDAR)
+
+    def _published(self, name: str) -> DataFrame:
+        return Catalog(self.spark, self.catalog).table(name, self.dates)
+
+    def _read(self, name: str, path: str | None = None) -> DataFrame:
+        path = path or self.location(name).path
+        return (read_csv if _is_csv(path) else read_parquet)(self.spark, path, WAREHOUSE_TABLES[name])
+
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        if self.stores != ALL_STORES and "store_key" in rows.columns:
+            rows = rows.where(self.stores.condition())
+        if self.dates != ALL_DATES and "business_date" in rows.columns:
+            rows = rows.where(self.dates.condition())
+        if self.date_keys is not None and "date_key" in rows.columns:
+            rows = rows.where(F.col("date_key").between(*self.date_keys))
+        return rows
+
 
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
