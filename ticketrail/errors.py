@@ -3,3 +3,7 @@
 
 class NotConverged(RuntimeError):
     """A fit reached its limit of iterations. It is never returned as if it were finished."""
+
+
+class TooManyColumns(ValueError):
+    """A wide table would need more columns than allowed. None is ever left out to make it fit."""

@@ -1,0 +1,89 @@
+"""A wide CSV table for each store, each with columns of its own, all written and read back by one Spark job.
+
+A DataFrame has one schema, so it would take a job per store to write such tables, or else every store would get the
+columns of all. Here a row's further cells travel as one array, and become columns only in the text of the file.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ticketrail.keys import STORE
+from ticketrail.operators.grouping import aggregate, stack
+from ticketrail.operators.pivot import MAX_COLUMNS, find_columns
+from ticketrail.sources.csv_format import WRITE_OPTIONS
+from ticketrail.sources.csv_records import read_csv
+from ticketrail.sources.outputs import Outputs
+from ticketrail.sources.schemas import BIGINT, INT, TEXT, extended
+
+
+@dataclass(frozen=True)
+class WideTables:
+    """The tables under `name`: the `fixed` columns, then a count for each measure and each store's values of `column`.
+
+    The fixed columns include the store and hold no text. A table is one file, so its rows should be bounded, as by the
+    quarter hours of the calendar. The table `<name>_columns` records what each further column holds.
+    """
+
+    outputs: Outputs
+    name: str
+    fixed: StructType
+    column: str
+
+    def write(
+        self,
+        rows: DataFrame,
+        cells: DataFrame,
+        keys: Sequence[str],
+        measures: Sequence[str],
+        max_columns: int = MAX_COLUMNS,
+    ) -> None:
+        """Replace the run's stores. `cells` has the measures once per key of `rows` and value; all others are 0.
+
+        Nothing is written if any table would have too many columns.
+        """
+        columns = find_columns(cells, self.column, measures, self.fixed.names, STORE, max_columns)
+        in_order = f"sort_array(collect_list(struct(position, column_name, {self.column} AS value)))"
+        layouts = aggregate(columns, STORE, names=f"{in_order}.column_name", own=f"array_distinct({in_order}.value)")
+
+        counts = F.concat_ws(",", *[F.coalesce(measure, F.lit(0)).cast("string") for measure in measures])
+        found = aggregate(cells, keys, found=F.map_from_entries(F.collect_list(F.struct(F.array(self.column), counts))))
+        zeros = ",".join("0" * len(measures))
+        own = F.expr(f"transform(own, value -> coalesce(found[array(value)], '{zeros}'))")
+        line = F.concat_ws(",", F.to_csv(F.struct(*self.fixed.names), WRITE_OPTIONS), own)
+        body = rows.join(found, list(keys), "left").join(layouts, STORE, "left").select(*keys, line.alias("line"))
+        header = F.concat_ws(",", F.lit(",".join(self.fixed.names)), "names").alias("line")
+        headers = rows.select(*STORE).distinct().join(layouts, STORE, "left").select(*STORE, header)
+
+        lines = stack([headers, body.withColumn("is_row", F.lit(True))])
+        self.outputs.write_lines_by_store(self.name, lines, ["is_row", *keys])
+        self.outputs.write_by_store(f"{self.name}_columns", columns)
+
+    @property
+    def columns(self) -> DataFrame:
+        """Per store and `column_name`: its `position` in the table, its value and its `measure`."""
+        described = {"store_key": BIGINT, "column_name": TEXT, "position": INT, self.column: TEXT, "measure": TEXT}
+        return self.outputs.read(f"{self.name}_columns", extended(StructType(), **described))
+
+    def of_store(self, store: int) -> DataFrame:
+        """One store's table, with typed columns."""
+        own = self.columns.where(F.col("store_key") == store).orderBy("position").collect()
+        schema = extended(self.fixed, **{row["column_name"]: BIGINT for row in own})
+        return read_csv(self.outputs.spark, (self.outputs.folder / self.name / f"store_key={store}").path, schema)
+
+    def cells(self) -> DataFrame:
+        """All tables of the run's stores, with a row per further `cell`: the fixed columns and those of `columns`.
+
+        A cell is identified by the name above it in its file's header.
+        """
+        lines = self.outputs.read_lines(self.name)
+        is_header = F.col("line").startswith(",".join(self.fixed.names))
+        further = F.posexplode(F.expr(f"slice(split(line, ','), {len(self.fixed) + 1}, length(line))"))
+        headings = lines.where(is_header).select(*STORE, further.alias("place", "column_name"))
+        fixed = F.from_csv(F.substring_index("line", ",", len(self.fixed)), self.fixed.toDDL(), WRITE_OPTIONS)
+        rows = lines.where(~is_header).select(fixed.alias("fixed"), "line")
+        cells = rows.select("fixed.*", further.alias("place", "cell")).withColumn("cell", F.col("cell").cast(BIGINT))
+        return cells.join(headings.join(self.columns, [*STORE, "column_name"]), [*STORE, "place"]).drop("place")
