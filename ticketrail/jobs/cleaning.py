@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.kitchen import Kitchen
 from ticketrail.keys import CHECK, DAY, ORDER, STORE_PRODUCT
+from ticketrail.operators.aggregate_fills import Aggregate, plan_aggregate_fills
+from ticketrail.operators.imputation import FillStep
 from ticketrail.plans import audits, cleaning, items, orders
 from ticketrail.plans.load import LOAD_COLUMNS
 from ticketrail.settings import DEFAULTS, Settings
@@ -75,6 +77,25 @@ def imputation_by_aggregate(
     return cleaning.compare_fills(Kitchen.open(spark, data_dir, settings).scoped_items, statistics)
 
 
+def caller_aggregate_fill(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    measure: Aggregate = "sum(ticket_seconds * party_size) / sum(party_size)",
+    steps: Sequence[FillStep] = cleaning.TICKET_STEPS,
+) -> DataFrame:
+    """Replace unusable ticket times with the caller's own aggregate, by default the mean weighted by party size.
+
+    `measure` is SQL, or a function of the column, over the items of a group that have a known `ticket_seconds`. It may
+    read their other columns. `steps` are the groups and thresholds; what they leave takes the dish's standard time.
+    """
+    scoped = Kitchen.open(spark, data_dir, settings).scoped_items
+    fills = plan_aggregate_fills(scoped, "ticket_seconds", STORE_PRODUCT, steps, measure)
+    return cleaning.fill_ticket_times(scoped, fills, len(steps)).selectExpr(
+        "line_id", "store_key", "party_size", "ticket_seconds", "ticket_fill_step AS fill_step"
+    )
+
+
 def kitchen_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll items up to orders, appetizers included, and name the station that finished each order last."""
     kitchen = Kitchen.open(spark, data_dir, settings)

@@ -55,6 +55,11 @@ class FillStep:
         _check_statistic(self.statistic)
 
 
+def cell_columns(keys: Sequence[str], steps: Sequence[FillStep]) -> list[str]:
+    """The keys and every column that a step looks at."""
+    return list(dict.fromkeys([*keys, *(name for step in steps for name in (*step.among, *step.by, *step.within))]))
+
+
 def plan_fills(
     rows: DataFrame,
     column: str,
@@ -75,7 +80,7 @@ def plan_fills(
     if row_orders and row_id is None:
         raise ValueError("Filling with the first or the last value needs a row id.")
 
-    cell = list(dict.fromkeys([*keys, *(name for step in steps for name in (*step.among, *step.by, *step.within))]))
+    cell = cell_columns(keys, steps)
     valued = rows.dropna(subset=cell).withColumn("value", F.col(column).cast("double"))
     counts = aggregate(valued, [*cell, "value"], weight="count(*)", **row_orders)
     counts = counts.withColumns({"fill_step": F.lit(0), **dict.fromkeys(results, F.col("value"))}).drop("value")

@@ -45,7 +45,7 @@ TICKET_STEPS = (
     *(FillStep(by, 25, 0.5, within=_WEEKLY_TIMES[-1]) for by in _WEEKLY_TIMES),
 )
 STANDARD_TIME_STEP = len(TICKET_STEPS) + 1
-_TICKET_FILL_STEP = f"coalesce(fill_step, if(sent_time IS NULL, NULL, {STANDARD_TIME_STEP}))"
+_TICKET_FILL_STEP = "coalesce(fill_step, if(sent_time IS NULL, NULL, {}))"
 
 # Within a store and party size. Believable table times take so few values that no key needs splitting.
 TABLE_STEPS = (
@@ -106,12 +106,12 @@ def plan_ticket_fills(items: DataFrame) -> DataFrame:
     return plan_fills(items, "ticket_seconds", STORE_PRODUCT, TICKET_STEPS)
 
 
-def fill_ticket_times(items: DataFrame, fills: DataFrame) -> DataFrame:
+def fill_ticket_times(items: DataFrame, fills: DataFrame, n_steps: int = len(TICKET_STEPS)) -> DataFrame:
     """Complete `ticket_seconds`, note the `ticket_fill_step`, and rebuild the finish time as `repaired_bump_at`."""
     seconds = F.coalesce("ticket_seconds", "sent_time")
     repairs = {
         "ticket_seconds": seconds,
-        "ticket_fill_step": F.expr(_TICKET_FILL_STEP),
+        "ticket_fill_step": F.expr(_TICKET_FILL_STEP.format(n_steps + 1)),
         "repaired_bump_at": add_seconds("normal_at", seconds),
     }
     return apply_fills(items, "ticket_seconds", fills).withColumns(repairs).drop("fill_step")
@@ -140,7 +140,8 @@ def compare_fills(items: DataFrame, statistics: Sequence[str]) -> DataFrame:
         cell = fills.drop("fill_step", *results).columns
         return rows.where(f"{column} IS NULL").join(fills, cell, "left").withColumn("column_name", F.lit(column))
 
-    standard = {"fill_step": F.expr(_TICKET_FILL_STEP), **{name: F.coalesce(name, "sent_time") for name in results}}
+    standard = {name: F.coalesce(name, "sent_time") for name in results}
+    standard["fill_step"] = F.expr(_TICKET_FILL_STEP.format(STANDARD_TIME_STEP))
     tickets = gaps(items, "ticket_seconds", STORE_PRODUCT, TICKET_STEPS).withColumns(standard)
     tables = gaps(items.where("off_site = 0"), "table_minutes", _STORE_PARTY, TABLE_STEPS)
     return stack(rows.select("column_name", "line_id", *STORE, "fill_step", *results) for rows in (tickets, tables))
