@@ -72,7 +72,8 @@ def test_a_chain_may_have_thousands_of_station_names(spark: SparkSession) -> Non
 
     task = Task(Inputs({}, labor=True), "seconds", "id")
     model = fit_trees(rows, task, Boosting(1, 1, trees=1), seed=0)
-    assert tuples(model.importances(["store_key"]).where("store_key = 5 AND place = 1"), "feature") == [("station:5/1",)]
+    ranked = model.importances(["store_key"]).where("store_key = 5")
+    assert tuples(ranked, "place", "feature")[0] == (1, "station:5/1")
     with workspace(spark) as folder:
         pooled = TrainingSets.of(with_keys(rows, CHAIN), task, CHAIN, 0, folder)
         assert pooled.bins.select("input").distinct().count() == len(names)

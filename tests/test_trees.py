@@ -139,7 +139,9 @@ def test_a_stopped_fit_goes_on_from_its_last_complete_stage(
     def attempts() -> list[str]:
         return sorted(stage.name.rsplit("-", 1)[0] for stage in tmp_path.glob("fit-*/trees-*"))
 
-    def stop_before_the_second_mark(folder: Folder, name: str, mark=Folder.mark) -> None:
+    mark = Folder.mark
+
+    def stop_before_the_second_mark(folder: Folder, name: str) -> None:
         if "trees-3-4" in folder.path:
             # A write that was cut off, made up for the test.
             next(Path(folder.path).rglob("*.parquet")).write_bytes(b"PAR1")

@@ -1,6 +1,7 @@
 """From orders and labor to modeling tables and fitted models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ _SLOT_INPUTS = {name: name for name in [*SLOT_LOAD_VARIABLES, "party_size", "hol
 ORDER_TASK = Task(Inputs(_ORDER_INPUTS, labor=True), "order_seconds", "order_id")
 SLOT_TASK = Task(Inputs(_SLOT_INPUTS, labor=True), "p90_seconds", "row_id")
 
+# The terms of the linear models: labor, and the load variables separately for each time class.
+ORDER_DESIGN = Design({}, LOAD_VARIABLES, week.BY_LOAD.classes, labor=())
+
 # For slot rows with their station labor only.
 SLOT_DESIGN = Design({}, [*SLOT_LOAD_VARIABLES, "party_size"], week.BY_LOAD.classes, indicator=False, labor=())
 
@@ -141,8 +145,8 @@ class Modeling(Flow):
 
     @built_once
     def order_design(self) -> Design:
-        """The terms of the linear models: labor, and the load variables separately for each time class."""
-        return Design({}, LOAD_VARIABLES, week.BY_LOAD.classes, labor=self.labor.variables)
+        """The design of the linear models, whose coefficient tables list all labor variables of the chain."""
+        return replace(ORDER_DESIGN, labor=self.labor.variables)
 
     @built_once
     def train_factors(self) -> DataFrame:

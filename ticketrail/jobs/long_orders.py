@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.flows.modeling import Modeling
 from ticketrail.keys import STORE
-from ticketrail.models.classifiers import fit_classifier, logistic, sparse_svm
+from ticketrail.models.classifiers import fit_classifier, probability, sparse_svm
 from ticketrail.models.metrics import confusion
 from ticketrail.operators.grouping import top_per_key
 from ticketrail.plans.features import IN_TIME
@@ -79,9 +79,8 @@ def long_order_feature_selection(
 
 def _classify(flow: Modeling, minutes: int, threshold: float) -> DataFrame:
     orders = flow.split_rows.withColumn("long_order", long_order_flag(minutes))
-    models = fit_classifier(orders.where("split = 'train'"), flow.order_design, "long_order", "order_id", logistic())
     return (
-        flow.order_design.score(orders, models, "log_odds")
-        .withColumn("probability", F.expr("coalesce(CAST(only_label AS DOUBLE), 1 / (1 + exp(-log_odds)))"))
+        flow.order_design.score(orders, flow.long_order_models(minutes), "log_odds")
+        .withColumn("probability", probability("log_odds"))
         .withColumn("flagged", (F.col("probability") >= threshold).cast("int"))
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.errors import NotConverged
@@ -97,6 +97,11 @@ def fit_classifier(
     return materialize(stores.join(models, STORE, "left"), "classifiers")
 
 
+def probability(log_odds: str) -> Column:
+    """The chance of label 1 from SQL for a logistic model's log odds, or the `only_label` of a store that has one."""
+    return F.expr(f"coalesce(CAST(only_label AS DOUBLE), 1 / (1 + exp(-({log_odds}))))")
+
+
 def _fit_in_passes(
     blocks: CachedBlocks, states: DataFrame, signed_terms: Callable[[pa.Table], np.ndarray], objective: Objective
 ) -> DataFrame:

@@ -74,13 +74,17 @@ class Design:
 
     def score(self, rows: DataFrame, models: DataFrame, result: str) -> DataFrame:
         """Join each row to its store's model and add the sum of its terms under the model's `weights`."""
-        total = _weighted_sum(_array("1", *self.plain.values()), 0)
+        return rows.join(models, STORE).selectExpr("*", f"{self.weighted_sum()} AS {result}")
+
+    def weighted_sum(self, weights: str = "weights", labor: str = "map_values(labor)") -> str:
+        """SQL for the sum of a row's terms under an array of weights. `labor` has the hours in the weights' order."""
+        total = _weighted_sum(_array("1", *self.plain.values()), weights, 0)
         if self.classes:
             first = f"{1 + len(self.plain)} + time_class * {len(self._class_terms)}"
-            total += f" + coalesce({_weighted_sum(_array(*self._class_terms.values()), first)}, 0)"
+            total += f" + coalesce({_weighted_sum(_array(*self._class_terms.values()), weights, first)}, 0)"
         if self.labor is not None:
-            total += f" + {_weighted_sum('map_values(labor)', len(self.terms))}"
-        return rows.join(models, STORE).selectExpr("*", f"{total} AS {result}")
+            total += f" + {_weighted_sum(labor, weights, len(self.terms))}"
+        return total
 
     def by_term(self, models: DataFrame, rows: DataFrame) -> DataFrame:
         """Repeat each store's model per `term`, with its `weight`, leaving out classes that its `rows` never have.
@@ -103,10 +107,10 @@ def _array(*values: str) -> str:
     return f"array({', '.join(values)})"
 
 
-def _weighted_sum(values: str, first: int | str) -> str:
+def _weighted_sum(values: str, weights: str, first: int | str) -> str:
     """SQL for an array of values times the `weights` from position `first` on.
 
     Written out term by term, the sum would compile to a method too long for the JVM to optimize.
     """
-    products = f"zip_with({values}, slice(weights, {first} + 1, size({values})), (x, w) -> x * w)"
+    products = f"zip_with({values}, slice({weights}, {first} + 1, size({values})), (x, w) -> x * w)"
     return f"aggregate({products}, 0D, (total, product) -> total + product)"
