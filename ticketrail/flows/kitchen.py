@@ -61,12 +61,16 @@ class Kitchen(Flow):
         stored = materialize(narrow, "timed-items", self.scratch, compact=True)
         return cleaning.with_valid_times(items.with_time_of_week(stored), self.settings.limits)
 
+    @built_once
+    def frequent_products(self) -> DataFrame:
+        """Each store's products that were rung often enough within opening hours."""
+        products = cleaning.frequent_products(self.timed_items.where("is_open"), self.settings.limits)
+        return materialize(products, "frequent-products", self.scratch)
+
     @built_once
     def frequent_items(self) -> DataFrame:
-        """The items of frequent products that were rung within opening hours."""
-        within_hours = self.timed_items.where("is_open")
-        products = cleaning.frequent_products(within_hours, self.settings.limits)
-        return within_hours.join(materialize(products, "frequent-products", self.scratch), STORE_PRODUCT)
+        """The items of those products that were rung within opening hours."""
+        return self.timed_items.where("is_open").join(self.frequent_products, STORE_PRODUCT)
 
     @built_once
     def party_estimates(self) -> DataFrame:
@@ -83,7 +87,8 @@ class Kitchen(Flow):
     @built_once
     def ticket_fills(self) -> DataFrame:
         """What to fill missing ticket times with."""
-        return materialize(cleaning.plan_ticket_fills(self.frequent_items), "ticket-fills", self.scratch)
+        fills = cleaning.plan_ticket_fills(self.frequent_items, self.frequent_products)
+        return materialize(fills, "ticket-fills", self.scratch)
 
     @built_once
     def table_fills(self) -> DataFrame:

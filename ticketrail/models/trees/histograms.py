@@ -29,7 +29,8 @@ class Entries(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> "Entries":
         """Those that a mask chooses."""
-        return Entries(self.rows[chosen], self.places[chosen], self.tallies[chosen])
+        positions = np.flatnonzero(chosen)
+        return Entries(*[column.take(positions) for column in self])
 
     def totals(self, n_places: int) -> np.ndarray:
         """The tally of each place."""
@@ -67,8 +68,10 @@ class Block:
         """The sample of each lane at its root. Lanes go by leaf size, then by tree."""
         samples = [ensemble.sample(self.tickets, tree) for tree in trees] * len(self.residuals)
         rows, lanes = np.concatenate(samples), np.repeat(np.arange(len(samples)), list(map(len, samples)))
-        quanta = np.rint(self.residuals[lanes // len(trees), rows] / self.bins.quantum)
-        return Entries(rows, lanes, 1 + 1j * self.bins.quantum * quanta)
+        residuals = [self.residuals[lane // len(trees)].take(sample) for lane, sample in enumerate(samples)]
+        tallies = np.ones(len(rows), complex)
+        tallies.imag = np.rint(np.concatenate(residuals) / self.bins.quantum) * self.bins.quantum
+        return Entries(rows, lanes, tallies)
 
     def histograms(self, entries: Entries, n_places: int) -> np.ndarray:
         """The tally of each place and bin. A row is counted only under the inputs that it has."""

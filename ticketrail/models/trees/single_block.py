@@ -66,7 +66,8 @@ def _grow(block: Block, ensemble: Ensemble, leaf_sizes: Sequence[int], trees: ra
         if not goes_on.all():
             ended, entries = entries.take(~goes_on), entries.take(goes_on)
             if ensemble.corrects_residuals:
-                block.residuals[lanes[ended.places], ended.rows] -= values[ended.places]
+                positions = (lanes * len(block.tickets)).take(ended.places) + ended.rows
+                np.subtract.at(block.residuals.ravel(), positions, values.take(ended.places))
         parents = np.flatnonzero(branches)
         if not len(parents):
             break

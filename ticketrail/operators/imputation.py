@@ -4,11 +4,11 @@ Each step treats earlier fills as known values, so the steps cannot run side by
 sort the whole table again. But rows that agree on all the columns the steps look at, a *cell*, are filled alike. So
 Spark counts each value per cell, and the steps run on those counts, which are bounded by the cells times the distinct
 values however many rows there are. Steps whose groups nest in the same parts of a key run together in one pass, part
-by part, and parts without a missing value never leave the JVM.
+by part, and parts without a missing value never leave the JVM. Keys that are known to be small need no parts.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 import numpy as np
@@ -91,6 +91,11 @@ def plan_fills(
     return counts.where("fill_step > 0").select(*cell, *results, "fill_step")
 
 
+def plan_fills_of_small_keys(rows: DataFrame, column: str, keys: Sequence[str], steps: Sequence[FillStep]) -> DataFrame:
+    """`plan_fills` where one task can take all rows of a key: a single shuffle serves the counting and every step."""
+    return plan_fills(rows.repartition(*keys), column, keys, [replace(step, within=()) for step in steps])
+
+
 def apply_fills(rows: DataFrame, column: str, fills: DataFrame) -> DataFrame:
     """Fill the column from `plan_fills`. `fill_step` is 0 for a value that was known and null for one still missing."""
     cell = [name for name in fills.columns if name not in ("fill_value", "fill_step")]
@@ -122,7 +127,7 @@ def _fill_pass(
     takes_part = " AND ".join(["true", *(f"{name} = {value}" for name, value in sorted(shared))])
     is_gap = F.col(next(iter(results))).isNull() | (F.col("fill_step") > 0)
     ordered = counts.where(takes_part).repartition(*part).sortWithinPartitions(*part)
-    if is_last:
+    if is_last and first.within:
         ordered = ordered.withColumn("has_gap", F.bool_or(is_gap).over(Window.partitionBy(*part)))
         ordered = ordered.where("has_gap").drop("has_gap")
     return ordered.mapInArrow(fill_partition, counts.schema.toNullable()).union(counts.where(f"NOT ({takes_part})"))

@@ -10,8 +10,9 @@ from ticketrail.functions.clock import add_seconds
 from ticketrail.functions.dates import day_number
 from ticketrail.functions.numbers import nan_to_null
 from ticketrail.keys import CHECK, STORE, STORE_PRODUCT
+from ticketrail.operators import intervals
 from ticketrail.operators.grouping import aggregate, join_for_missing, stack
-from ticketrail.operators.imputation import FillStep, apply_fills, plan_fills
+from ticketrail.operators.imputation import FillStep, apply_fills, plan_fills, plan_fills_of_small_keys
 
 
 @dataclass(frozen=True)
@@ -101,9 +102,16 @@ def with_valid_times(items: DataFrame, limits: ValidityLimits) -> DataFrame:
     )
 
 
-def plan_ticket_fills(items: DataFrame) -> DataFrame:
-    """The ticket time to assume for each store, product and time of week."""
-    return plan_fills(items, "ticket_seconds", STORE_PRODUCT, TICKET_STEPS)
+def plan_ticket_fills(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The ticket time to assume for each store, product and time of week.
+
+    `products` are the stored `frequent_products`. Only those too large for one task are split by hour.
+    """
+    is_crowded = F.col("product_items") > intervals.CROWDED_ROWS
+    fills = plan_fills_of_small_keys(items.where(~is_crowded), "ticket_seconds", STORE_PRODUCT, TICKET_STEPS)
+    if products.where(is_crowded).isEmpty():
+        return fills
+    return fills.unionByName(plan_fills(items.where(is_crowded), "ticket_seconds", STORE_PRODUCT, TICKET_STEPS))
 
 
 def fill_ticket_times(items: DataFrame, fills: DataFrame, n_steps: int = len(TICKET_STEPS)) -> DataFrame:
