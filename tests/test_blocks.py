@@ -1,5 +1,7 @@
 """Summing the summaries of cached blocks."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,7 +25,7 @@ def test_a_task_sends_one_sum_per_key_and_the_total_is_exact(blocks: Blocks, tas
     def count_and_sum(table: pa.Table) -> np.ndarray:
         return np.array([table.num_rows, 101 * table["id"].to_numpy().sum()], np.float32)
 
-    dealt = Blocks(blocks.rows.repartition(tasks, "key", "block"), blocks.keys, blocks.row_id, blocks.most)
+    dealt = replace(blocks, rows=blocks.rows.repartition(tasks, "key", "block"), tasks=tasks)
     with dealt.cached() as cached:
         assert cached.partial_sums(count_and_sum).count() == tasks + 1
         totals = {key: unpack(summary).tolist() for key, summary in cached.total(count_and_sum).collect()}

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import SqlWarehouse, assert_same_rows, read_csv
+from tests.support import FEW_TREES, SqlWarehouse, assert_same_rows, read_csv
 from ticketrail.concurrency import side_by_side
 from ticketrail.jobs.cleaning import filled_items_job, ticket_time_imputation
 from ticketrail.jobs.order_models import model_error_report, order_time_boosting, saved_model_scoring
@@ -90,18 +90,18 @@ def test_a_saved_quoted_wait_model_states_its_size_and_scores_as_the_fitted_one(
 
 
 def test_each_stores_own_models_fit_it_and_ignore_other_stores(spark: SparkSession, small: str, tmp_path: Path) -> None:
-    compared = store_boosting_models(spark, small, QUICK, str(tmp_path))
+    compared = store_boosting_models(spark, small, FEW_TREES, str(tmp_path))
     in_time = compared.where("period = 'in_time'").toPandas()
     can_branch = in_time.n_rows >= 120
     assert len(in_time) == 4 and (in_time.own_rmse <= in_time.sd_seconds * (1.000001 - 0.05 * can_branch)).all()
     assert list(in_time.own_mean) == pytest.approx(list(in_time.mean_seconds))
-    of_chain = model_error_report(spark, small, QUICK).where("segment = 'all'").select("store_key", "period", "rmse")
+    of_chain = model_error_report(spark, small, FEW_TREES).where("segment = 'all'")
     beside = compared.where("target = 'order_seconds'").selectExpr("store_key", "period", "chain_rmse AS rmse")
-    assert_same_rows(beside, of_chain)
+    assert_same_rows(beside, of_chain.select(*beside.columns))
     importances = [float(row["importance"]) for row in read_csv(tmp_path / "store_model_importances")]
     assert sum(importances) == pytest.approx(can_branch.sum())
 
-    alone, own = Settings(Stores(only=(101,)), max_trees=4), ["target", "period", "own_mean", "own_rmse"]
+    alone, own = replace(FEW_TREES, stores=Stores(only=(101,))), ["target", "period", "own_mean", "own_rmse"]
     saved = Outputs(spark, str(tmp_path)).latest_version("store_models")
     variants = alone, replace(alone, max_trees=1).reading(store_models=saved)
     for run in side_by_side(spark, *[partial(store_boosting_models, spark, small, variant) for variant in variants]):
