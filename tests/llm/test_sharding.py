@@ -1,5 +1,7 @@
 """Rendezvous hashing balances by weight and moves only what it must."""
 
+import math
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,14 @@ def test_shards_fill_in_proportion_to_their_weights(keys: DataFrame) -> None:
     assert counts == [(shard, pytest.approx(KEYS * weight / 8, rel=0.04)) for shard, weight in [(3, 1), (5, 2), (9, 5)]]
 
 
+def test_a_key_goes_to_the_shard_with_the_highest_weighted_score(keys: DataFrame) -> None:
+    weights = {3: 1, 5: 2, 9: 5}
+    draws = keys.limit(2000).selectExpr("*", *[f"xxhash64(0, string(doc_id), {shard})" for shard in weights])
+    for _, *hashes, chosen in tuples(draws.select("*", rendezvous_shard("doc_id", weights))):
+        scores = {shard: math.pow(draw % 2**64 / 2**64, 1 / weights[shard]) for shard, draw in zip(weights, hashes)}
+        assert chosen == max(scores, key=scores.get)
+
+
 def test_a_new_or_heavier_shard_takes_its_share_and_nothing_else_moves(keys: DataFrame) -> None:
     for after, taker, share in [(equal_shards(9), 8, 1 / 9), ({**equal_shards(8), 2: 3.0}, 2, 3 / 10 - 1 / 8)]:
         moves = resharding_moves(keys, equal_shards(8), after)

@@ -1,5 +1,7 @@
 """Rules, and how their verdicts spread over redirects and canonical links. All sites are made up."""
 
+import random
+from pathlib import Path
 from urllib.parse import urljoin
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import tuples
+from ticketrail.llm.jobs import judged_pages
 from ticketrail.llm.support import urls
 from ticketrail.llm.url_filter import ALLOW, BLOCK, declared_aliases, judge_urls, rule_table
 
@@ -102,3 +105,25 @@ def test_no_rows_give_no_rows_and_no_rules_allow_all(spark: SparkSession) -> Non
 def test_an_unknown_action_is_refused(spark: SparkSession) -> None:
     with pytest.raises(ValueError, match="action"):
         rule_table(spark, {"net/": "maybe"})
+
+
+def test_the_job_equals_merging_alias_sets_on_a_random_graph(spark: SparkSession, tmp_path: Path) -> None:
+    draw = random.Random(0)
+    sites = {"a.net/x/": "net/", "b.org/fr/": "org/fr/", "example.com/de/": "example.com/de/", "c.example/": None}
+    chosen = draw.choices(list(sites), [2, 1, 1, 16], k=300)
+    own = {f"https://{site}{number}": sites[site] for number, site in enumerate(chosen)}
+    links = [tuple(draw.sample(list(own), 2)) for _ in range(150)]
+    canonical = dict(links[:40])
+    pages = [(n, url, f'<link rel="canonical" href="{canonical.get(url, url)}">') for n, url in enumerate(own)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(links[40:], "source string, target string").write.parquet(f"{tmp_path}/redirects.parquet")
+    rule_table(spark, RULES).write.parquet(f"{tmp_path}/url_rules.parquet")
+
+    aliases = {url: {url} for url in own}
+    for source, target in [*canonical.items(), *links[40:]]:
+        merged = aliases[source] | aliases[target]
+        aliases |= dict.fromkeys(merged, merged)
+    only_blocked = {url: {RULES[own[alias]] for alias in aliases[url] if own[alias]} == {BLOCK} for url in own}
+    expected = {url: RULES[rule] if rule else BLOCK if only_blocked[url] else ALLOW for url, rule in own.items()}
+    assert dict(tuples(judged_pages(spark, str(tmp_path)), "url", "verdict")) == expected
+    assert sum(only_blocked[url] for url in own if not own[url]) > 10

@@ -13,6 +13,8 @@ TABLE_COLUMNS = {
     "labels": ["doc_id", "toxic"],
     "benchmark": ["item_id", "text"],
     "pages": ["page_id", "url", "html"],
+    "url_rules": ["host", "path", "action"],
+    "redirects": ["source", "target"],
     "embeddings": ["vec_id", "embedding", "label"],
 }
 
@@ -23,6 +25,11 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str, *more_columns: s
     return table.select(*TABLE_COLUMNS[name], *more_columns)
 
 
+def has_table(spark: SparkSession, corpus_dir: str, name: str) -> bool:
+    """Whether the folder holds one of the tables that a corpus may lack."""
+    return (Folder(spark, corpus_dir) / f"{name}.parquet").exists()
+
+
 def is_language_holdout() -> Column:
     """The quarter of the documents from which the language classifier never learns."""
     return _fold(4).eqNullSafe(2)

@@ -11,11 +11,12 @@ from ticketrail.llm.filter_audit import STANDARD_FILTERS, audit_orders, flag_doc
 from ticketrail.llm.language import identify_languages
 from ticketrail.llm.likelihood.model import fit_masked_model, score_likelihood
 from ticketrail.llm.manifest import build_manifest
-from ticketrail.llm.packing import pack_documents
+from ticketrail.llm.packing import fill_batches, pack_documents
 from ticketrail.llm.sharding import assign_shards, equal_shards, rendezvous_shard
 from ticketrail.llm.similarity.classes import similarity_classes
 from ticketrail.llm.spot_signatures import SpotSigs
 from ticketrail.llm.toxicity.model import score_toxicity
+from ticketrail.llm.url_filter import declared_aliases, judge_urls
 from ticketrail.llm.warc.captures import assemble_captures, field_value, resolve_revisits
 from ticketrail.llm.warc.reader import read_warc
 from ticketrail.llm.warc.writer import PAGE_ID_FIELD, write_warc
@@ -111,6 +112,21 @@ def packed_batches(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, corpus_dir, "documents"))
 
 
+def token_batches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The batches of `packed_batches` as a trainer reads them: padded matrices of tokens, with the true lengths."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return fill_batches(docs, pack_documents(docs))
+
+
+def judged_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every page's verdict under the table `url_rules`, spread over the pages' own links and any table `redirects`."""
+    pages = read_table(spark, corpus_dir, "pages")
+    aliases = declared_aliases(pages)
+    if corpus.has_table(spark, corpus_dir, "redirects"):
+        aliases = aliases.union(read_table(spark, corpus_dir, "redirects"))
+    return judge_urls(pages.select("page_id", "url"), read_table(spark, corpus_dir, "url_rules"), aliases)
+
+
 def document_shards(spark: SparkSession, corpus_dir: str, shards: int = 8) -> DataFrame:
     """A manifest of every document's shard and slot, and of the shard it would have if there were one more.
 

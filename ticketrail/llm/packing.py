@@ -99,7 +99,8 @@ def fill_batches(
 ) -> DataFrame:
     """The batches that `pack_documents` laid out: `batch_id`, the rows' true `lengths`, and the matrix `tokens`.
 
-    Rows are in the order of their slots, and filled up to their bucket's length with `PADDING`.
+    Rows are in the order of their slots, and filled up to their bucket's length with `PADDING`. A null or empty text
+    is its end-of-text token, a repeated row fills each of its slots, and no sequences give no batches.
     """
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).alias("document")
     distinct = docs.select(identity, F.col(text).alias("text")).dropDuplicates(["document"])

@@ -51,6 +51,9 @@ def assign_shards(rows: DataFrame, weights: Weights, key: str = "doc_id", seed:
 
 
 def resharding_moves(rows: DataFrame, before: Weights, after: Weights, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """The rows that must move when the shards change, with their `from_shard` and `to_shard`. Needs no shuffle."""
+    """The rows that must move when the shards change, with their `from_shard` and `to_shard`. Needs no shuffle.
+
+    Rows with equal keys, or with null keys, move together, and no rows give no rows.
+    """
     shards = {"from_shard": rendezvous_shard(key, before, seed), "to_shard": rendezvous_shard(key, after, seed)}
     return rows.withColumns(shards).where(F.col("from_shard") != F.col("to_shard"))

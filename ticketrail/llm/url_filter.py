@@ -35,7 +35,10 @@ def rule_table(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
 
 
 def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """`source` and `target` for every canonical link and refresh redirect in the pages, as absolute URLs."""
+    """`source` and `target` for every canonical link and refresh redirect in the pages, as absolute URLs.
+
+    A page with null or empty html declares none, a repeated page repeats its own, and no pages give no rows.
+    """
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(_LINK_TAGS), 1), "")
     tagged = pages.select(F.col(url).alias("source"), F.explode_outer(tags).alias("tag"))
     canonical = F.when(F.col("tag").rlike(_IS_CANONICAL), F.regexp_extract("tag", _HREF, 1))
