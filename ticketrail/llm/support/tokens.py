@@ -2,7 +2,10 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +23,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 12 << 20
 
+# The split pattern overflows the tokenizer's stack on a very long run of white space.
+MAX_BLANK_RUN = 4096
+_LONG_BLANK_RUN = re.compile(rf"(?<!\s)\s{{{MAX_BLANK_RUN + 1},}}")
+
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -37,6 +44,15 @@ def build_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text. A run of white space is cut after every `MAX_BLANK_RUN` characters, and none is lost."""
+    if len(text) <= MAX_BLANK_RUN:
+        return encoding.encode_ordinary(text)
+    cuts = [cut for run in _LONG_BLANK_RUN.finditer(text) for cut in range(*run.span(), MAX_BLANK_RUN)[1:]]
+    parts = (text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]))
+    return [token for part in parts for token in encoding.encode_ordinary(part)]
+
+
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     """The number of tokens in a whole text, 0 for null. Only the submitting machine needs the vocabulary file."""
     ranks = read_ranks(vocabulary)
@@ -58,7 +74,7 @@ def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
         encoding = build_encoding(ranks)
         for batch in batches:
             texts = (text for _, chunk in text_chunks(batch) for text in chunk)
-            encoded = [np.array([*encoding.encode_ordinary(text), encoding.n_vocab], np.int32) for text in texts]
+            encoded = [np.array([*encode_text(encoding, text), encoding.n_vocab], np.int32) for text in texts]
             yield pa.array(encoded, pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(text)
@@ -77,5 +93,5 @@ def _count_tokens(texts: list[bytes], encoding: tiktoken.Encoding) -> np.ndarray
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     distinct = (piece.decode(errors="replace") for piece in pieces.dictionary.to_pylist())
-    sizes = np.fromiter(map(len, map(encoding.encode_ordinary, distinct)), np.int64)
+    sizes = np.fromiter(map(len, map(partial(encode_text, encoding), distinct)), np.int64)
     return np.diff(offsets_of(sizes[pieces.indices.to_numpy()])[np.searchsorted(cuts, text_offsets)])
