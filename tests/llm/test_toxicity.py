@@ -34,6 +34,26 @@ def model(spark: SparkSession) -> ToxicityModel:
     return fit_toxicity_model(*map(with_clashing_columns, tables), ToxicityTraining(300, searches=2, steps=80))
 
 
+def test_the_logit_equals_that_of_a_plain_loop_over_steps_and_directions() -> None:
+    draw = np.random.default_rng(1)
+    network, sequence = AttentiveGru(4, 6, draw), np.column_stack([draw.normal(size=(7, 3)), np.ones(7)])
+    weights = network.weights
+
+    def states(direction: int, steps: np.ndarray) -> list[np.ndarray]:
+        seen = [np.zeros(6)]
+        for step in steps:
+            drive = (weights["input"][direction] @ step).reshape(3, 6)
+            echo = (weights["recurrent"][direction] @ seen[-1]).reshape(3, 6)
+            update, reset = 1 / (1 + np.exp(-2 * (drive[:2] + echo[:2])))
+            seen.append((1 - update) * seen[-1] + update * np.tanh(drive[2] + reset * echo[2]))
+        return seen[1:]
+
+    both = np.hstack([states(0, sequence), states(1, sequence[::-1])[::-1]])
+    attention = [np.exp(weights["query"] @ np.tanh(weights["attention"] @ state)) for state in both]
+    expected = weights["output"] @ np.average(both, axis=0, weights=attention) + weights["bias"]
+    assert network.logits(sequence[:, None]) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences_and_padding_has_no_effect() -> None:
     draw, labels = np.random.default_rng(0), np.array([1, 0, 1])
     network = AttentiveGru(4, 4, draw)

@@ -28,6 +28,16 @@ def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
+def _rows_of(features: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Each feature's position in the vocabulary, or -1. The smaller side is hashed, as a training batch is small."""
+    if len(features) >= len(vocabulary):
+        return positions_in(features, vocabulary)
+    distinct, numbers = factorize(features)
+    rows = np.full(len(distinct) + 1, -1)
+    rows[positions_in(vocabulary, distinct)] = np.arange(len(vocabulary))
+    return rows[numbers]
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The known features of `size` words. Each adds `share` times embedding `row` to one of its word's two inputs.
@@ -45,7 +55,7 @@ class Lexicon:
         """Look the words' features up. Unknown ones are left out."""
         owners, hashes = word_features(words)
         slots = 2 * owners + (np.arange(len(owners)) >= len(words))
-        rows = positions_in(feature_keys(hashes), vocabulary)
+        rows = _rows_of(feature_keys(hashes), vocabulary)
         known = np.flatnonzero(rows >= 0)
         return cls(len(words), slots[known], rows[known], 1 / np.sqrt(np.bincount(slots)[slots[known]]))
 

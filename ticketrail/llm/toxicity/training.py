@@ -25,7 +25,7 @@ from ticketrail.sources.scratch import materialize, workspace
 
 # A feature's evidence starts as if it had been seen in this many ordinary documents.
 PRIOR_DOCUMENTS = 4
-# Among tens of thousands of features, a few reach this log-likelihood ratio by chance. It counts as no evidence.
+# Among so many features, a few reach this log-likelihood ratio by chance. It counts as no evidence.
 CHANCE_LEVEL = 7.0
 CLEAN_PER_TOXIC = 3
 UNTRAINED_LOGIT = -30.0
@@ -35,12 +35,11 @@ UNTRAINED_LOGIT = -30.0
 class ToxicityTraining:
     """The model learns from at most `examples_per_class` whole toxic documents, and as many clean ones.
 
-    Its vocabulary is the `max_features` most telling words and n-grams that occur in `min_documents` of them. Windows
-    of `window` words start every `stride` words. Each of the `searches` is followed by `steps` steps of training.
+    Its vocabulary is every word and n-gram that occurs in `min_documents` of them. Windows of `window` words start
+    every `stride` words. Each of the `searches` is followed by `steps` steps of training.
     """
 
     examples_per_class: int = 3000
-    max_features: int = 60_000
     min_documents: int = 3
     window: int = 32
     stride: int = 24
@@ -125,11 +124,12 @@ def _weigh_features(sample: DataFrame, training: ToxicityTraining) -> tuple[np.n
         F.when(seen > 0, seen * F.log(seen / (total * expected))).otherwise(0)
         for seen, expected in ((toxic, base_rate), (total - toxic, 1 - base_rate))
     )
-    telling = counts.where(total >= training.min_documents).orderBy(surprise.desc(), "feature")
     rate = (toxic + PRIOR_DOCUMENTS * base_rate) / (total + PRIOR_DOCUMENTS)
     log_odds = F.log(rate / (1 - rate) * (1 - base_rate) / base_rate)
     evidence = F.when((log_odds > 0) & (surprise > CHANCE_LEVEL), log_odds * (1 - CHANCE_LEVEL / surprise)).otherwise(0)
-    table = telling.limit(training.max_features).select("feature", evidence.alias("evidence")).toArrow()
+    recurring = counts.where(total >= training.min_documents)
+    table = recurring.select("feature", evidence.alias("evidence"), surprise.alias("surprise")).toArrow()
+    table = table.sort_by([("surprise", "descending"), ("feature", "ascending")])
     return table["feature"].to_numpy(), table["evidence"].to_numpy()
 
 
