@@ -96,15 +96,35 @@ def test_every_whole_item_is_found_where_it_lies_and_nothing_else(spark: SparkSe
     assert tuples(found) == [*expected, (len(ITEMS), 3, 14, 8, 1.0), (len(ITEMS), 9, 0, 14, 1.0)]
 
 
+def test_nothing_is_found_that_the_hamming_search_does_not_propose(monkeypatch: pytest.MonkeyPatch) -> None:
+    index = BenchmarkIndex(pa.array(range(len(ITEMS))), ITEMS, LeakSearch())
+    assert all(index.leaks(ITEMS).to_pylist())
+    monkeypatch.setattr(HammingIndex, "search", lambda *_: iter(()))
+    assert not any(index.leaks(ITEMS).to_pylist())
+
+
+def test_items_shorter_than_a_shingle_are_matched_whole() -> None:
+    items = ["it is so now", "quadrilaterals tessellate hyperbolically", "今天晚上的月亮为什么这么圆"]
+    texts = {
+        "It is so, now!": [0],
+        f"{prose(1, 9)} {items[0]} {prose(2, 9)}": [],
+        f"{prose(3, 9)} {items[1]} {prose(4, 9)}。{items[2]}？": [1, 2],
+        "hyperbolically tessellate quadrilaterals": [],
+        items[2][:-1]: [],
+    }
+    leaks = BenchmarkIndex(pa.array(range(3)), items, LeakSearch()).leaks(list(texts)).to_pylist()
+    assert [[leak["item_id"] for leak in found] for found in leaks] == list(texts.values())
+
+
 def test_odd_rows_in_both_tables(spark: SparkSession) -> None:
     ending = " ".join(LONG_TEXT.split()[-30:])
     items = benchmark(spark, [(None, ending), (1, None), (2, ""), (3, "ka"), *[(4, prose(1002, 40))] * 2])
     docs = with_clashing_columns(keyed_documents(spark, ODD_ROWS)).withColumn("leaks", F.lit("mine"))
     leaked = find_leaks(docs, items).where(F.size("leaks") > 0)
-    assert tuples(leaked, "doc_id", "leaks.item_id") == [(4, [4]), (4, [4]), (7, [None])]
+    assert tuples(leaked, "doc_id", "leaks.item_id") == [(4, [4]), (4, [4]), (5, [3]), (7, [None])]
 
     kept = drop_contaminated(docs, items)
-    assert tuples(kept, "leaks") == [("mine",)] * (len(ODD_ROWS) - 3)
+    assert tuples(kept, "leaks") == [("mine",)] * (len(ODD_ROWS) - 4)
     samples.assert_clashing_columns_survive(kept)
 
 

@@ -4,8 +4,8 @@ Window sizes form a ladder, and an item is indexed by all its windows of the lar
 of an item always has a window at distance 0, a few changed words move that window by a few bits, and the cost grows
 with the logarithm of the item lengths rather than with their number.
 
-No radius covers every shortened or edited copy that reaches the threshold. So each item is also indexed by its shortest
-sub-windows, its shingles, and every passage that holds enough of them to reach the threshold is verified as well.
+A shortened copy moves further. So an item is also indexed by its windows of the least length that a quote must have to
+reach the threshold. Every candidate comes from the Hamming search, and the passages around it are verified exactly.
 """
 
 import math
@@ -22,29 +22,40 @@ from ticketrail.llm.decontamination.simhash import MAX_CANDIDATES_AT_ONCE, Hammi
 from ticketrail.llm.support.arrays import offsets_of, owners_of, portions, ranges, sorted_set
 from ticketrail.llm.support.tasks import text_function
 from ticketrail.llm.support.words import Words, run_hashes
+from ticketrail.operators.grouping import stack
 from ticketrail.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """A passage is a candidate when the SimHash of its words is within `radius` bits of a window of an item,
-    or when it holds enough of the item's shingles.
+    """A passage is a candidate when the SimHash of its words is within `radius` bits of an item's full window, or
+    within `quote_radius` bits of one of its shorter windows.
 
     It is a leak when its similarity to the item is at least `threshold`. Similarity is the share of the two texts'
     shingles of `shingle_words` words that they have in common, each weighted by its length (the Dice coefficient).
+    An item of fewer words is a single shingle, and must be matched whole. Unless it has `telling_bytes` in UTF-8, such
+    as a sentence in a script without spaces has, it could be ordinary prose and must also be the whole document.
+
     Each window size is at most `size_step` times the last; 1 gives every item length its own. The benchmark is
     indexed in blocks of about `block_bytes`, with one pass over the documents for each.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
+    radius: int = 11
+    quote_radius: int = 3
+    telling_bytes: int = 24
     size_step: float = 1.25
-    block_bytes: int = 4 << 20
+    block_bytes: int = 2 << 20
+
+    def least_quotes(self, lengths: np.ndarray) -> np.ndarray:
+        """For each item length, the fewest words that can reach the threshold, even if they are the longer ones."""
+        share = 0.85 * self.threshold / (2 - self.threshold)
+        return lengths - np.floor((1 - share) * np.maximum(lengths - self.shingle_words + 1, 0)).astype(int)
 
     def window_sizes(self, lengths: np.ndarray) -> np.ndarray:
         """For each item length, the largest size of the ladder that fits; 0 if none does."""
-        ladder = [0, self.shingle_words]
+        ladder = [0]
         while ladder[-1] < lengths.max(initial=0):
             ladder.append(max(ladder[-1] + 1, int(ladder[-1] * self.size_step)))
         return np.array(ladder)[np.searchsorted(ladder, lengths, side="right") - 1]
@@ -60,37 +71,49 @@ class BenchmarkIndex:
         words = Words.of(texts)
         hashes, self._lengths = words.hashes(), words.counts
 
-        sizes = search.window_sizes(self._lengths)
-        self._max_size = int(sizes.max(initial=0))
+        sizes, quotes = map(search.window_sizes, (self._lengths, search.least_quotes(self._lengths)))
+        self._max_size, self._slack = int(sizes.max(initial=0)), self._lengths - search.least_quotes(self._lengths)
+        is_short = self._lengths < search.shingle_words
         rolling = RollingSimHash(hashes, self._max_size)
-        self._windows = []
-        for size in sorted_set(sizes[sizes > 0]).tolist():
-            items = np.flatnonzero(sizes == size)
-            counts = self._lengths[items] - size + 1
-            index = HammingIndex(rolling.fingerprints(size)[ranges(words.offsets[items], counts)], search.radius)
-            self._windows.append((size, index, np.repeat(items, counts), ranges(0, counts)))
+        self._windows: dict[int, list[tuple[HammingIndex, np.ndarray, np.ndarray]]] = {}
+        rungs = sizes * is_short, sizes * ~is_short, quotes * (quotes < sizes)
+        for own_sizes, radius in zip(rungs, (0, search.radius, search.quote_radius)):
+            for size in sorted_set(own_sizes[own_sizes > 0]).tolist():
+                items = np.flatnonzero(own_sizes == size)
+                counts = self._lengths[items] - size + 1
+                index = HammingIndex(rolling.fingerprints(size)[ranges(words.offsets[items], counts)], radius)
+                self._windows.setdefault(size, []).append((index, np.repeat(items, counts), ranges(0, counts)))
+        self._short_items = {item: words.spell(*words.offsets[item : item + 2]) for item in np.flatnonzero(is_short)}
 
         shingles, weights = self._weighted_shingles(words, hashes)
         counts = np.maximum(self._lengths - search.shingle_words + 1, 0)
         items, places = owners_of(counts), ranges(words.offsets[:-1], counts)
         keys = shingles[places] + items.view(np.uint64)
-        self._shingles, firsts, entries = np.unique(keys, return_index=True, return_inverse=True)
+        self._shingles, entries = np.unique(keys, return_inverse=True)
         self._shingle_weights = np.bincount(entries, weights[places])
         self._item_weights = np.bincount(items, weights[places], len(texts))
-        firsts.sort()
-        self._sub_windows, self._sub_window_items = shingles[places[firsts]], items[firsts]
-        self._sub_window_offsets = offsets_of(np.bincount(self._sub_window_items, minlength=len(texts)))
 
     def leaks(self, texts: list[str]) -> pa.Array:
         """For each text, the list of items that it holds, each with its best and then its earliest passage."""
         words = Words.of(texts)
         hashes = words.hashes()
         shingles, weights = self._weighted_shingles(words, hashes)
-        candidates = [*self._near_passages(words, hashes), *self._overlapping_passages(words, shingles, weights)]
-        start, item = np.divmod(sorted_set(np.concatenate([np.zeros(0, np.int64), *candidates])), len(self._ids))
-        text = np.searchsorted(words.offsets, start, side="right") - 1
-        length = np.minimum(self._lengths[item], words.counts[text])
-        similarity = self._similarities(shingles, weights, start, length, item)
+
+        def verify(passages: np.ndarray) -> tuple[np.ndarray, ...]:
+            start, item = np.divmod(sorted_set(passages), len(self._ids))
+            text = np.searchsorted(words.offsets, start, side="right") - 1
+            length = np.minimum(self._lengths[item], words.counts[text])
+            long, similarity = length >= self._search.shingle_words, np.zeros(len(start))
+            similarity[long] = self._similarities(shingles, weights, start[long], length[long], item[long])
+            similarity[~long] = [self._is_whole(words, *hit) for hit in zip(text[~long], start[~long], item[~long])]
+            return text, start, length, item, similarity
+
+        aligned = verify(np.concatenate([np.zeros(0, np.int64), *self._near_passages(words, hashes)]))
+        text, start, length, item, _ = (part[aligned[-1] > 0] for part in aligned)
+        # The best passage may lie a few words off where the item's ends are missing.
+        first = np.maximum(start - self._slack[item], words.offsets[text])
+        shifts = np.minimum(start + self._slack[item], words.offsets[text + 1] - length) - first + 1
+        text, start, length, item, similarity = verify(ranges(first, shifts) * len(self._ids) + item.repeat(shifts))
 
         order = np.lexsort((start, -similarity, item, text))
         order = order[similarity[order] >= self._search.threshold]
@@ -102,47 +125,21 @@ class BenchmarkIndex:
     def _near_passages(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
         """The passages that line up with a window of an item, each as one number for its start and that item."""
         rolling = RollingSimHash(hashes, self._max_size)
-        for size, index, items, shifts in self._windows:
-            for position, entry in index.search(rolling.fingerprints(size)):
-                text = np.searchsorted(words.offsets, position, side="right") - 1
-                first, end, item = words.offsets[text], words.offsets[text + 1], items[entry]
-                start = np.maximum(first, np.minimum(position - shifts[entry], end - self._lengths[item]))
-                yield sorted_set((start * len(self._ids) + item)[position + size <= end])
-
-    def _overlapping_passages(self, words: Words, shingles: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
-        """The passages that would reach the threshold if every repeat of an item's shingle counted, numbered likewise.
-
-        That is an upper bound of the similarity, so no leak is missing from them.
-        """
-        size, all_weights = self._search.shingle_words, offsets_of(weights)
-        for hits in self._shared_shingles(words, shingles):
-            item, position = np.divmod(hits, len(words))
-            text = np.searchsorted(words.offsets, position, side="right") - 1
-            first, end = words.offsets[text], words.offsets[text + 1]
-            length = np.minimum(self._lengths[item], end - first)
-            # A passage is listed under the first hit that it holds.
-            low = item * len(words) + np.maximum(first, position + size - length)
-            high = item * len(words) + np.minimum(position, end - length)
-            low[1:] = np.maximum(low[1:], high[:-1] + 1)
-            passages, counts = ranges(low, high - low + 1), np.repeat(length - size + 1, high - low + 1)
-
-            shared = offsets_of(weights[position])
-            common = shared[np.searchsorted(hits, passages + counts)] - shared[np.searchsorted(hits, passages)]
-            item, start = np.divmod(passages, len(words))
-            total = all_weights[start + counts] - all_weights[start] + self._item_weights[item]
-            yield (start * len(self._ids) + item)[2 * common / total >= self._search.threshold]
-
-    def _shared_shingles(self, words: Words, shingles: np.ndarray) -> Iterator[np.ndarray]:
-        """Each item with each position of a shingle of it, as ascending numbers, for a few items at a time."""
-        places = ranges(words.offsets[:-1], np.maximum(words.counts - self._search.shingle_words + 1, 0))
-        places = places[np.argsort(shingles[places])]
-        low, high = (np.searchsorted(shingles[places], self._sub_windows, side=side) for side in ("left", "right"))
-        counts = high - low
-        hits_of_items = np.diff(offsets_of(counts)[self._sub_window_offsets])
-        for items in portions(np.minimum(hits_of_items * self._lengths, len(words)), MAX_CANDIDATES_AT_ONCE):
-            part = slice(self._sub_window_offsets[items.start], self._sub_window_offsets[items.stop])
-            item = np.repeat(self._sub_window_items[part], counts[part])
-            yield np.sort(item * len(words) + places[ranges(low[part], counts[part])])
+        for size, indexes in self._windows.items():
+            fingerprints = rolling.fingerprints(size)
+            for index, items, shifts in indexes:
+                for position, entry in index.search(fingerprints):
+                    text = np.searchsorted(words.offsets, position, side="right") - 1
+                    first, end, item = words.offsets[text], words.offsets[text + 1], items[entry]
+                    start = np.maximum(first, np.minimum(position - shifts[entry], end - self._lengths[item]))
+                    yield sorted_set((start * len(self._ids) + item)[position + size <= end])
+
+    def _is_whole(self, words: Words, text: int, start: int, item: int) -> bool:
+        """Whether an item shorter than a shingle stands at this place, and says enough or is all of the text."""
+        spelled, length = self._short_items[item], self._lengths[item]
+        is_all = words.offsets[text + 1] - words.offsets[text] == length
+        is_telling = len(spelled.encode()) >= self._search.telling_bytes
+        return (is_all or is_telling) and words.spell(start, start + length) == spelled
 
     def _similarities(
         self, shingles: np.ndarray, weights: np.ndarray, start: np.ndarray, length: np.ndarray, item: np.ndarray
@@ -172,21 +169,27 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks` to every row: a sorted list of `item_id`, `first_word`, `n_words` and `similarity`.
 
-    `benchmark` has `item_id` and `text`. An item is found wherever a passage of its length reaches the threshold,
-    be it whole, shortened or edited, and whatever its case and punctuation. A document shorter than the item is
-    compared with it as a whole. The documents are never shuffled.
+    `benchmark` has `item_id` and `text`. A whole item is always found, whatever its case and punctuation, and a
+    shortened or edited one wherever a window stays within the radius. A document shorter than the item is compared with
+    it as a whole. A benchmark of one block needs no shuffle. With more, only the hits of each block are stored, and
+    they are joined to the documents once.
 
-    Null and empty texts hold nothing. An item that is null or shorter than a shingle cannot be told from ordinary prose
-    and matches nothing, a repeated item counts once, and an empty benchmark leaks nowhere. Repeated documents stay
-    repeated, and no rows give no rows. Other columns pass through, except one named `leaks`.
+    Null and empty texts hold nothing. An item without words matches nothing, a repeated item counts once, and an empty
+    benchmark leaks nowhere. Repeated documents stay repeated, and no rows give no rows. Other columns pass through,
+    except one named `leaks`.
     """
-    indexes = _index_blocks(benchmark, search)
-    scanned = docs.select(F.struct("*").alias("row"), F.array().alias("leaks"))
-    for block, index in enumerate(indexes):
-        if block:
-            scanned = materialize(scanned, "scanned")
-        found = text_function(index.leaks, from_arrow_type(pa.list_(index.leak_type)))(F.col("row")[text])
-        scanned = scanned.withColumn("leaks", F.concat("leaks", found))
+    rows, own_text = docs.select(F.struct("*").alias("row")), F.col("row")[text]
+    digest, hits = F.sha2(own_text, 256).alias("digest"), []
+    for index, is_last in _index_blocks(benchmark, search):
+        found = text_function(index.leaks, from_arrow_type(pa.list_(index.leak_type)))(own_text).alias("leaks")
+        if not is_last:
+            of_block = rows.select(digest, F.explode_outer(found).alias("leak")).where("leak IS NOT NULL")
+            hits.append(materialize(of_block.distinct(), "leaks"))
+    scanned = rows.select("row", found)
+    if hits:
+        earlier = materialize(stack(hits).groupBy("digest").agg(F.collect_list("leak").alias("earlier")), "leaks")
+        scanned = scanned.select("*", digest).join(earlier, "digest", "left")
+        scanned = scanned.withColumn("leaks", F.concat("leaks", F.coalesce("earlier", F.array())))
     return scanned.select(F.col("row").withField("leaks", F.sort_array("leaks")).alias("row")).select("row.*")
 
 
@@ -198,10 +201,10 @@ def drop_contaminated(
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
-def _index_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[BenchmarkIndex]:
-    """At least one index. Only one block of items at a time is collected, and sent to the executors."""
+def _index_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[tuple[BenchmarkIndex, bool]]:
+    """At least one index, and whether it is the last. Only one block of items at a time is collected."""
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).dropna(subset="text")
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / search.block_bytes)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        yield BenchmarkIndex(table["item_id"].combine_chunks(), table["text"].to_pylist(), search)
+        yield BenchmarkIndex(table["item_id"].combine_chunks(), table["text"].to_pylist(), search), block == blocks - 1

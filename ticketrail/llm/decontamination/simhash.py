@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from ticketrail.llm.support.arrays import offsets_of, portions, ranges
+from ticketrail.llm.support.arrays import offsets_of, owners_of, portions
 
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
@@ -62,6 +62,8 @@ class HammingIndex:
             starts = offsets.take(keys).astype(np.intp)
             sizes = offsets.take(keys + 1) - starts
             for part in portions(sizes, MAX_CANDIDATES_AT_ONCE):
-                asked, found = np.repeat(hits[part], sizes[part]), listed.take(ranges(starts[part], sizes[part]))
-                is_near = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found)) <= self._radius
-                yield asked[is_near], found[is_near]
+                ends, owners = np.cumsum(sizes[part]), owners_of(sizes[part])
+                found = listed.take((starts[part] + sizes[part] - ends).take(owners) + np.arange(len(owners)))
+                differences = queries.take(hits[part]).take(owners) ^ self._fingerprints.take(found)
+                near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+                yield hits[part][owners[near]], found[near]
