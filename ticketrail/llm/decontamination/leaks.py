@@ -25,6 +25,8 @@ from ticketrail.llm.support.words import Words, run_hashes
 from ticketrail.operators.grouping import stack
 from ticketrail.sources.scratch import materialize
 
+_BUCKET_BITS = 20
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -43,7 +45,7 @@ class LeakSearch:
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 11
-    quote_radius: int = 3
+    quote_radius: int = 1
     telling_bytes: int = 24
     size_step: float = 1.25
     block_bytes: int = 2 << 20
@@ -92,15 +94,22 @@ class BenchmarkIndex:
         self._shingles, entries = np.unique(keys, return_inverse=True)
         self._shingle_weights = np.bincount(entries, weights[places])
         self._item_weights = np.bincount(items, weights[places], len(texts))
+        self._is_item_bucket = np.zeros(1 << _BUCKET_BITS, bool)
+        self._is_item_bucket[_buckets(shingles[places])] = True
 
     def leaks(self, texts: list[str]) -> pa.Array:
         """For each text, the list of items that it holds, each with its best and then its earliest passage."""
         words = Words.of(texts)
         hashes = words.hashes()
         shingles, weights = self._weighted_shingles(words, hashes)
+        hopeful = offsets_of(self._is_item_bucket.take(_buckets(shingles)))
 
         def verify(passages: np.ndarray) -> tuple[np.ndarray, ...]:
             start, item = np.divmod(sorted_set(passages), len(self._ids))
+            # Windows full of common words look alike. Such a candidate shares no shingle, and needs no closer look.
+            is_hopeful = hopeful.take(start + self._lengths[item], mode="clip") > hopeful.take(start, mode="clip")
+            is_hopeful |= self._lengths[item] < self._search.shingle_words
+            start, item = start[is_hopeful], item[is_hopeful]
             text = np.searchsorted(words.offsets, start, side="right") - 1
             length = np.minimum(self._lengths[item], words.counts[text])
             long, similarity = length >= self._search.shingle_words, np.zeros(len(start))
@@ -164,6 +173,10 @@ class BenchmarkIndex:
         return run_hashes(hashes, size), words.gaps[size:] - words.gaps[:-size] - size
 
 
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> (64 - _BUCKET_BITS)).view(np.int64)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch(), text: str = "text"
 ) -> DataFrame:

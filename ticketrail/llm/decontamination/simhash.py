@@ -8,7 +8,8 @@ from ticketrail.llm.support.arrays import offsets_of, owners_of, portions
 
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
-MAX_CANDIDATES_AT_ONCE = 1 << 20
+MAX_CANDIDATES_AT_ONCE = 1 << 16
+_QUERIES_AT_ONCE = 1 << 15
 _CACHED_WINDOWS = 4096
 
 
@@ -41,29 +42,33 @@ class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.
 
     Fingerprints within `radius` of each other differ in at most `radius // 4` bits in one of the blocks. Each block's
-    table lists a fingerprint under all values that near to its own, so one lookup per block misses nothing.
+    table lists a fingerprint under all values that near to its own, so one lookup per block misses nothing. A radius
+    under 3 cannot touch every block, and needs only one block more than it has bits.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS).astype(np.uint16)
         self._tables = []
-        for values in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T:
+        for values in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T[: radius + 1]:
             near = (values[:, None] ^ flips).ravel()
             sizes, compact = np.bincount(near, minlength=BLOCK_VALUES), np.min_scalar_type(len(near))
             listed = np.argsort(near, kind="stable") // len(flips)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(compact), listed.astype(compact)))
+            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), listed.astype(compact)))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of queries and of the fingerprints within the radius, in bounded portions. A pair may recur."""
         for values, (is_used, offsets, listed) in zip(queries.view(np.uint16).reshape(-1, BLOCKS).T, self._tables):
-            hits = np.flatnonzero(is_used.take(values))
-            keys = values[hits].astype(np.intp)
-            starts = offsets.take(keys).astype(np.intp)
-            sizes = offsets.take(keys + 1) - starts
-            for part in portions(sizes, MAX_CANDIDATES_AT_ONCE):
-                ends, owners = np.cumsum(sizes[part]), owners_of(sizes[part])
-                found = listed.take((starts[part] + sizes[part] - ends).take(owners) + np.arange(len(owners)))
-                differences = queries.take(hits[part]).take(owners) ^ self._fingerprints.take(found)
-                near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
-                yield hits[part][owners[near]], found[near]
+            for first in range(0, len(values), _QUERIES_AT_ONCE):
+                keys = values[first : first + _QUERIES_AT_ONCE].astype(np.intp)
+                hits = np.flatnonzero(is_used.take(keys))
+                keys, hits = keys.take(hits), hits + first
+                stops = offsets.take(keys + 1)
+                sizes = stops - offsets.take(keys)
+                for part in portions(sizes, MAX_CANDIDATES_AT_ONCE):
+                    ends, owners = np.cumsum(sizes[part]), owners_of(sizes[part])
+                    found = listed.take((stops[part] - ends).take(owners) + np.arange(len(owners)))
+                    differences = queries.take(hits[part]).take(owners) ^ self._fingerprints.take(found)
+                    near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+                    if len(near):
+                        yield hits[part][owners[near]], found[near]
