@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.llm.support.arrays import factorize, owners_of, positions_in, ranges
+from ticketrail.llm.support.arrays import factorize, offsets_of, owners_of, ranges, scramble
 from ticketrail.llm.support.presence import feature_keys
 from ticketrail.llm.support.tasks import text_function
 from ticketrail.llm.support.words import Words
@@ -28,14 +28,30 @@ def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _rows_of(features: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each feature's position in the vocabulary, or -1. The smaller side is hashed, as a training batch is small."""
-    if len(features) >= len(vocabulary):
-        return positions_in(features, vocabulary)
-    distinct, numbers = factorize(features)
-    rows = np.full(len(distinct) + 1, -1)
-    rows[positions_in(vocabulary, distinct)] = np.arange(len(vocabulary))
-    return rows[numbers]
+class Vocabulary:
+    """Feature hashes, sorted and with a directory of their leading bits, so that a lookup takes a few steps."""
+
+    def __init__(self, features: np.ndarray) -> None:
+        keys = scramble(features.view(np.uint64))
+        order, bits = np.argsort(keys), 1 + len(features).bit_length()
+        self._rows, self._shift = np.append(order, -1).astype(np.int32), 64 - bits
+        self._keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self._firsts = offsets_of(np.bincount((keys >> self._shift).view(np.int64), minlength=2**bits)).astype(np.int32)
+
+    def __len__(self) -> int:
+        return len(self._rows) - 1
+
+    def rows_of(self, features: np.ndarray) -> np.ndarray:
+        """Each feature's position among those that the vocabulary was given, or -1."""
+        keys = scramble(features.view(np.uint64))
+        places = self._firsts.take((keys >> self._shift).view(np.int64)).astype(np.intp)
+        met = self._keys.take(places)
+        behind = np.flatnonzero(met < keys)
+        while len(behind):
+            places[behind] += 1
+            met[behind] = self._keys.take(places[behind])
+            behind = behind[met[behind] < keys[behind]]
+        return self._rows.take(np.where(met == keys, places, -1))
 
 
 @dataclass(frozen=True)
@@ -51,26 +67,29 @@ class Lexicon:
     share: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, vocabulary: np.ndarray) -> "Lexicon":
+    def of(cls, words: Words, vocabulary: Vocabulary) -> "Lexicon":
         """Look the words' features up. Unknown ones are left out."""
         owners, hashes = word_features(words)
         slots = 2 * owners + (np.arange(len(owners)) >= len(words))
-        rows = _rows_of(feature_keys(hashes), vocabulary)
+        rows = vocabulary.rows_of(feature_keys(hashes)).astype(np.intp)
         known = np.flatnonzero(rows >= 0)
         return cls(len(words), slots[known], rows[known], 1 / np.sqrt(np.bincount(slots)[slots[known]]))
 
     def pool(self, values: np.ndarray) -> np.ndarray:
         """From one value per embedding row, one value per word and input."""
-        return np.bincount(self.slot, values.take(self.row) * self.share, 2 * self.size).reshape(self.size, 2)
+        return self._added(values.take(self.row))
 
     def inputs(self, embeddings: np.ndarray) -> np.ndarray:
         """The network's input for each word, and a last row for padding."""
         inputs = np.zeros((self.size + 1, 2 * len(embeddings) + 1), np.float32)
-        for dimension, values in enumerate(embeddings):
-            inputs[:-1, 2 * dimension : 2 * dimension + 2] = self.pool(values)
+        for dimension, values in enumerate(embeddings.T.take(self.row, axis=0).T):
+            inputs[:-1, 2 * dimension : 2 * dimension + 2] = self._added(values)
         inputs[:-1, -1] = 1
         return inputs
 
+    def _added(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.slot, values * self.share, 2 * self.size).reshape(self.size, 2)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -105,9 +124,9 @@ class Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`embeddings` has one column for each feature in `vocabulary`."""
+    """`embeddings` has one column for each feature in `vocabulary`, and is stored column by column."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     embeddings: np.ndarray
     network: AttentiveGru
     window: int

@@ -19,7 +19,7 @@ from ticketrail.llm.support.frames import lookup_table, sample_per_label
 from ticketrail.llm.support.presence import Presence
 from ticketrail.llm.support.tasks import Batches, text_chunks, text_function
 from ticketrail.llm.support.words import Words
-from ticketrail.llm.toxicity.model import Lexicon, ToxicityModel, Windows, word_features
+from ticketrail.llm.toxicity.model import Lexicon, ToxicityModel, Vocabulary, Windows, word_features
 from ticketrail.llm.toxicity.network import AttentiveGru
 from ticketrail.sources.scratch import materialize, workspace
 
@@ -81,7 +81,7 @@ def fit_toxicity_model(
     with workspace(docs.sparkSession) as folder:
         sample = materialize(labeled, "sample", folder)
         vocabulary, evidence = _weigh_features(sample, training)
-        embeddings = (0.02 * random.standard_normal((training.embedding, len(vocabulary)))).astype(np.float32)
+        embeddings = (0.02 * random.standard_normal((training.embedding, len(vocabulary)))).astype(np.float32, "F")
         embeddings[0] = evidence
         network = AttentiveGru(2 * training.embedding + 1, training.hidden, random)
         model = ToxicityModel(vocabulary, embeddings, network, training.window, training.stride)
@@ -102,7 +102,7 @@ def fit_toxicity_model(
     return model
 
 
-def _weigh_features(sample: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
+def _weigh_features(sample: DataFrame, training: ToxicityTraining) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, and for each feature the log of how much it raises the odds that a document is toxic."""
 
     def count(batches: Batches) -> Batches:
@@ -130,7 +130,7 @@ def _weigh_features(sample: DataFrame, training: ToxicityTraining) -> tuple[np.n
     recurring = counts.where(total >= training.min_documents)
     table = recurring.select("feature", evidence.alias("evidence"), surprise.alias("surprise")).toArrow()
     table = table.sort_by([("surprise", "descending"), ("feature", "ascending")])
-    return table["feature"].to_numpy(), table["evidence"].to_numpy()
+    return Vocabulary(table["feature"].to_numpy()), table["evidence"].to_numpy()
 
 
 def _suspicious_windows(
