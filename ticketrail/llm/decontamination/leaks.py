@@ -1,6 +1,6 @@
 """Scanning every window of every document for benchmark items.
 
-Window sizes form a ladder, and an item is indexed by all its windows of the largest size that fits into it. So a copy
+Window sizes form a ladder, and an item is indexed by its first and last window of the largest size that fits. So a copy
 of an item always has a window at distance 0, a few changed words move that window by a few bits, and the cost grows
 with the logarithm of the item lengths rather than with their number.
 
@@ -83,8 +83,10 @@ class BenchmarkIndex:
             for size in sorted_set(own_sizes[own_sizes > 0]).tolist():
                 items = np.flatnonzero(own_sizes == size)
                 counts = self._lengths[items] - size + 1
-                index = HammingIndex(rolling.fingerprints(size)[ranges(words.offsets[items], counts)], radius)
-                self._windows.setdefault(size, []).append((index, np.repeat(items, counts), ranges(0, counts)))
+                items, shifts = np.repeat(items, counts), ranges(0, counts)
+                listed = (size < sizes[items]) | (shifts == 0) | (shifts + size == self._lengths[items])
+                index = HammingIndex(rolling.fingerprints(size)[(words.offsets[items] + shifts)[listed]], radius)
+                self._windows.setdefault(size, []).append((index, items[listed], shifts[listed]))
         self._short_items = {item: words.spell(*words.offsets[item : item + 2]) for item in np.flatnonzero(is_short)}
 
         shingles, weights = self._weighted_shingles(words, hashes)
