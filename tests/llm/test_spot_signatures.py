@@ -4,7 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, edited, keyed_documents, prose, with_clashing_columns, words_of
@@ -90,3 +90,19 @@ def test_odd_rows_all_get_a_class(spark: SparkSession) -> None:
 
 def test_no_rows_give_no_rows(spark: SparkSession) -> None:
     assert tuples(SpotSigs().classes(documents(spark, []))) == []
+
+
+def test_texts_that_share_only_a_template_form_no_pair(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    def phrases(label: str, count: int) -> str:
+        return " ".join(f"the {label}a{number} {label}b{number}" for number in range(count))
+
+    def counted(spots: SpotSigs, index: DataFrame) -> DataFrame:
+        pairs = unconnected_pairs(spots, index)
+        sizes.extend([index.count(), pairs.count()])
+        return pairs
+
+    sizes, unconnected_pairs = [], SpotSigs._unconnected_pairs
+    monkeypatch.setattr(SpotSigs, "_unconnected_pairs", counted)
+    docs = documents(spark, [f"{phrases('form', 85)} {phrases(f'own{number}', 15)}" for number in range(200)])
+    assert set(tuples(SpotSigs().classes(docs), "class_size")) == {(1,)}
+    assert sizes[0] >= 200 and sizes[1] == 0

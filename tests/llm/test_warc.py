@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -122,3 +123,27 @@ def test_a_truncated_file_is_named(spark: SparkSession, tmp_path: Path) -> None:
 def test_no_pages_give_no_captures(spark: SparkSession, tmp_path: Path) -> None:
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert tuples(archived_pages(spark, str(tmp_path))) == []
+
+
+def test_assembly_equals_following_each_records_links_by_hand(spark: SparkSession, tmp_path: Path) -> None:
+    draw = random.Random(0)
+    kinds = {f"r{number:03}": draw.choice(["response", "request", "metadata"]) for number in range(200)}
+    links = {name: draw.sample([*kinds, "lost"], draw.choice([0, 1, 1, 2])) for name in kinds}
+    for part in range(3):
+        records = [record(kinds[name], name, *links[name]) for name in list(kinds)[part::3]]
+        (tmp_path / f"{part}.warc").write_bytes(b"".join(records))
+    responses = [name for name in kinds if kinds[name] == "response"]
+
+    def linked_responses(name: str) -> list[str]:
+        is_companion = kinds.get(name, "response") != "response"
+        return [other for other in responses if is_companion and (other in links[name] or name in links[other])]
+
+    expected = {name: {"request": [], "metadata": []} for name in responses}
+    for name in sorted(kinds.keys() - responses):
+        further = [response for other in links[name] for response in linked_responses(other)]
+        capture = min(linked_responses(name) or further or links[name] or [name])
+        expected.setdefault(capture, {"request": [], "metadata": []})[kinds[name]].append(f"<{name}>")
+
+    captures = assemble_captures(read_warc(spark, str(tmp_path)))
+    listed = captures.selectExpr("capture_id", "requests.record_id AS requests", "metadata.record_id AS metadata")
+    assert tuples(listed) == [(f"<{name}>", *expected[name].values()) for name in sorted(expected)]

@@ -103,7 +103,8 @@ class SpotSigs:
     def _index(self, sets: DataFrame, folder: Folder) -> DataFrame:
         """An inverted index for each length partition, of those rarest signatures of each set that another has too.
 
-        Two sets that share none of their rarest `1 - threshold` part, plus one, cannot reach the threshold.
+        Two sets that share none of their rarest `1 - threshold` part, plus one, cannot reach the threshold. `reach`
+        counts a set's signatures from the listed one on: the most that it can share if that is the rarest in common.
         """
         length, partition = F.size("signatures").alias("length"), self.length_partition(F.col("signatures"))
         postings = sets.select("node", length, partition.alias("partition"), F.explode("signatures").alias("signature"))
@@ -112,16 +113,23 @@ class SpotSigs:
         needed = F.col("length") - F.ceil(F.col("length") * self.threshold - _ROUNDING) + 1
         rarest = postings.join(frequencies, "signature").groupBy("node", "length", "partition")
         rarest = rarest.agg(F.slice(by_rarity, 1, needed.cast("int")).alias("rarest"))
-        return rarest.select("node", "length", "partition", F.inline("rarest")).where(F.col("count") > 1).drop("count")
+        entries = rarest.select("*", F.posexplode("rarest").alias("position", "entry")).where("entry.count > 1")
+        return entries.selectExpr("node", "length", "partition", "entry.signature", "length - position AS reach")
 
     def _unconnected_pairs(self, index: DataFrame) -> DataFrame:
-        """Sets of fitting lengths that share an entry but no component. Components meet first, and then their sets."""
+        """Sets of fitting lengths that share an entry but no component. Components meet first, and then their sets.
+
+        The shorter set probes, and only with signatures from which it could match a set of its own length. So texts
+        that share a template, but have too much of their own to match, form no pair at all (Xiao and others, 2008).
+        """
         own_and_next = F.explode(F.array("partition", F.col("partition") + 1)).alias("partition")
-        probes = index.select(own_and_next, "signature", F.struct("length", "node", "component").alias("probe"))
+        member = F.struct("length", "node", "component", "reach")
+        hopeful = index.where(self._within_reach(F.col("reach"), 2 * F.col("length")))
+        probes = hopeful.select(own_and_next, "signature", member.alias("probe"))
         foreign = probes.join(index.select(*_ENTRY, "component").distinct(), _ENTRY)
         met = foreign.where(F.col("probe.component") != F.col("component")).join(index, [*_ENTRY, "component"])
-        is_shorter = F.col("probe") < F.struct("length", "node", "component")
-        fitting = met.where(is_shorter & self._lengths_fit(F.col("probe.length"), F.col("length")))
+        in_reach = self._within_reach(F.least("reach", "probe.reach"), F.col("length") + F.col("probe.length"))
+        fitting = met.where((F.col("probe") < member) & in_reach)
         return fitting.select(F.col("probe.node").alias("source"), F.col("node").alias("target"))
 
     def _matching(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -130,6 +138,9 @@ class SpotSigs:
             compared = compared.join(sets.withColumnsRenamed({"node": end, "signatures": f"of_{end}"}), end)
         return compared.where(self.matches(F.col("of_source"), F.col("of_target"))).select("source", "target")
 
+    def _within_reach(self, overlap: Column, both_lengths: Column) -> Column:
+        return overlap >= both_lengths * self.threshold / (1 + self.threshold) - _ROUNDING
+
     def _lengths_fit(self, left: Column, right: Column) -> Column:
         return F.least(left, right) / F.greatest(left, right) >= self.threshold
 
