@@ -1,6 +1,8 @@
 """Filling with the caller's aggregate equals filling row by row."""
 
+import json
 from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_frames, assert_same_rows, final_plan
+from ticketrail.cli import main
 from ticketrail.operators.aggregate_fills import Aggregate, fill_by_group
 from ticketrail.operators.imputation import FillStep, apply_fills, plan_fills
 from ticketrail.sources.scratch import materialize
@@ -73,5 +76,24 @@ def test_the_callers_median_gives_what_the_named_one_does(items: DataFrame) -> N
     assert_same_rows(fill_by_group(items, "seconds", ["product"], STEPS, F.median), named)
 
 
+def test_the_job_repairs_another_column_by_the_callers_own_groups(
+    spark: SparkSession, small: str, tmp_path: Path
+) -> None:
+    choices = {
+        "column": "table_minutes",
+        "measure": "max(table_minutes)",
+        "keys": ["store_key"],
+        "steps": [{"by": ["party_size"], "min_known": 100, "min_share": 0}],
+        "otherwise": "NULL",
+    }
+    settings = [f"--set={name}={json.dumps(value)}" for name, value in choices.items()]
+    main(["run", "caller_aggregate_fill", small, "--output", str(tmp_path), *settings])
+    filled = pd.read_parquet(tmp_path / "results" / "caller_aggregate_fill")
+    assert set(filled.fill_step.fillna(-1)) == {-1, 0, 1}
+    for _, group in filled.groupby(["store_key", "party_size"]):
+        known, gaps = group.table_minutes[group.fill_step == 0], group.table_minutes[group.fill_step != 0]
+        assert (gaps == known.max()).all() if len(known) >= 100 else gaps.isna().all()
+
+
 def test_no_rows_give_no_rows(items: DataFrame) -> None:
     assert fill_by_group(items.limit(0), "seconds", ["product"], STEPS, F.mode).isEmpty()

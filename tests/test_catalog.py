@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_warehouse import write_awkward_warehouse
 from tests.support import SqlWarehouse, assert_same_rows, final_plan
+from ticketrail.cli import main
 from ticketrail.concurrency import side_by_side
 from ticketrail.jobs import extracts
 from ticketrail.jobs.catalog import warehouse_catalog_job
@@ -25,8 +26,13 @@ SOME_DAYS = Dates(date(2019, 6, 12), date(2019, 6, 20))
 
 
 @pytest.fixture(scope="module")
-def published(spark: SparkSession, small: str, tmp_path_factory: pytest.TempPathFactory) -> Warehouse:
-    return Warehouse(spark, small).publish("published", Folder(spark, str(tmp_path_factory.mktemp("published"))))
+def folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Folder:
+    return Folder(spark, str(tmp_path_factory.mktemp("published")))
+
+
+@pytest.fixture(scope="module")
+def published(spark: SparkSession, small: str, folder: Folder) -> Warehouse:
+    return Warehouse(spark, small).publish("published", folder)
 
 
 def test_every_row_is_published(published: Warehouse) -> None:
@@ -60,6 +66,21 @@ def test_the_extracts_read_the_named_tables(
         assert_same_rows(rows, small_sql.result(name))
 
 
+def test_a_published_folder_is_attached_under_new_names_with_its_buckets(
+    spark: SparkSession, published: Warehouse, folder: Folder, small_sql: SqlWarehouse, tmp_path: Path
+) -> None:
+    no_files, output = str(tmp_path / "empty"), str(tmp_path / "out")
+    main(["run", "cook_labor_extract", no_files, "--output", output, "--catalog", f"attached={folder.path}"])
+    assert spark.read.parquet(f"{output}/cook_labor").count() == small_sql.result("cook_labor_extract").num_rows
+
+    ours, theirs = (
+        match_lines_to_checks(warehouse.table("kitchen_lines"), warehouse.table("guest_checks"))
+        for warehouse in (replace(published, catalog="attached"), published)
+    )
+    assert "Exchange" not in final_plan(ours)
+    assert_same_rows(ours, theirs)
+
+
 def test_publishing_again_replaces_all_rows_and_narrower_ranges_give_the_matching_ones(
     spark: SparkSession, small: str, small_sql: SqlWarehouse, tmp_path_factory: pytest.TempPathFactory
 ) -> None:

@@ -117,7 +117,7 @@ def test_files_without_records_give_no_rows_and_a_wrong_header_is_refused(
     spark: SparkSession, notes: StructType, tmp_path: Path
 ) -> None:
     assert read_records(spark, str(tmp_path), notes).rows.isEmpty()
-    write(tmp_path / "blank.csv", ['﻿"id"', *notes.names[1:]], ["", ""])
+    write(tmp_path / "blank.csv", ['\ufeff"id"', *notes.names[1:]], ["", ""])
     records = read_records(spark, str(tmp_path), notes)
     assert records.rows.isEmpty() and records.quarantine.isEmpty()
 

@@ -11,9 +11,9 @@ from tests.support import SqlWarehouse, assert_same_frames, read_csv, tuples
 from ticketrail.errors import TooManyColumns
 from ticketrail.jobs.wide_files import chain_station_week
 from ticketrail.operators.pivot import pivot_measures
+from ticketrail.operators.wide_tables import WideTables
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.scope import ALL_STORES, Stores
-from ticketrail.sources.wide_tables import WideTables
 
 STATIONS = ["FRY", "Fry", "FRY ", "", None, "null", "a.b`c,\n", "前菜", "焼き場", "x" * 300, "x" * 301]
 SLOT = ["store_key", "slot"]
@@ -24,11 +24,13 @@ def cells_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "store_key long, slot int, station string, items long, orders long").coalesce(1)
 
 
-def write(spark: SparkSession, folder: Path, slots: list[tuple], cells: list[tuple], **choices) -> WideTables:
-    outputs = Outputs(spark, str(folder), stores=choices.pop("stores", ALL_STORES))
+def write(
+    spark: SparkSession, folder: Path, slots: list, cells: list, stores: Stores = ALL_STORES, max_columns: int = 24
+) -> WideTables:
+    outputs = Outputs(spark, str(folder), stores=stores)
     tables = WideTables(outputs, "load", StructType.fromDDL("store_key long, slot int"), "station")
     rows = spark.createDataFrame(slots, tables.fixed).coalesce(1)
-    tables.write(rows, cells_of(spark, cells), SLOT, MEASURES, **choices)
+    tables.write(rows, cells_of(spark, cells), SLOT, MEASURES, max_columns)
     return tables
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import FEW_TREES, SqlWarehouse, assert_same_rows, read_csv
 from ticketrail.concurrency import side_by_side
+from ticketrail.flows.modeling import ORDER_BOOSTING, ORDER_TASK, Modeling
 from ticketrail.jobs.cleaning import filled_items_job, ticket_time_imputation
 from ticketrail.jobs.order_models import model_error_report, order_time_boosting, saved_model_scoring
 from ticketrail.jobs.order_times import order_file_job
@@ -18,6 +19,8 @@ from ticketrail.jobs.staffing import staffed_order_file_job
 from ticketrail.jobs.stations import station_item_counts, station_load_report
 from ticketrail.jobs.store_models import store_boosting_models
 from ticketrail.jobs.week import time_slot_clusters
+from ticketrail.models.metrics import regression_errors
+from ticketrail.models.trees.models import CHAIN
 from ticketrail.plans.cleaning import ValidityLimits
 from ticketrail.settings import Settings, StoredInputs
 from ticketrail.sources import schemas
@@ -95,9 +98,15 @@ def test_each_stores_own_models_fit_it_and_ignore_other_stores(spark: SparkSessi
     can_branch = in_time.n_rows >= 120
     assert len(in_time) == 4 and (in_time.own_rmse <= in_time.sd_seconds * (1.000001 - 0.05 * can_branch)).all()
     assert list(in_time.own_mean) == pytest.approx(list(in_time.mean_seconds))
-    of_chain = model_error_report(spark, small, FEW_TREES).where("segment = 'all'")
-    beside = compared.where("target = 'order_seconds'").selectExpr("store_key", "period", "chain_rmse AS rmse")
-    assert_same_rows(beside, of_chain.select(*beside.columns))
+    flow = Modeling.open(spark, small, FEW_TREES)
+    pooled = flow.fit(flow.order_rows.where("period = 'in_time'"), ORDER_TASK, ORDER_BOOSTING, CHAIN)
+    errors = {
+        "own": model_error_report(spark, small, FEW_TREES).where("segment = 'all'"),
+        "chain": regression_errors(pooled.predict(flow.order_rows), ["store_key", "period"], "order_seconds"),
+    }
+    for model, expected in errors.items():
+        beside = compared.where("target = 'order_seconds'").selectExpr("store_key", "period", f"{model}_rmse AS rmse")
+        assert_same_rows(beside, expected.select(*beside.columns))
     importances = [float(row["importance"]) for row in read_csv(tmp_path / "store_model_importances")]
     assert sum(importances) == pytest.approx(can_branch.sum())
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from ticketrail import jobs
 from ticketrail.session import build_session
 from ticketrail.settings import DEFAULTS, Settings, StoredInputs
+from ticketrail.sources.catalog import Catalog
+from ticketrail.sources.folders import Folder
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.scope import Dates, Stores
 from ticketrail.streaming.live_tables import OffPremiseShare, OrderCompletion, StationSlotLoad
@@ -60,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stores", type=_stores, default=DEFAULTS.stores, help="a range, 100..160, or a list, 100,102")
     run.add_argument("--dates", type=_dates, help="business dates, such as 2019-04-01..2019-06-30")
     run.add_argument("--input", type=_stored_input, action="append", default=[], help="an earlier output, as name=path")
-    run.add_argument("--catalog", help="a database of published tables, to read instead of their files")
+    run.add_argument("--catalog", help="published tables to read instead of files: a database, or database=folder")
     run.add_argument("--seed", type=int, default=DEFAULTS.seed)
     run.add_argument("--max-trees", type=int, help="grow fewer trees than the full 1,500 or 2,000, for a rough fit")
     for name, meaning in _THRESHOLDS.items():
@@ -113,7 +115,9 @@ def _typed_like(default: Any, value: Any) -> Any:
         return type(default)(**fields)
     if isinstance(default, date) and value is not None:
         return date.fromisoformat(value)
-    return tuple(value) if isinstance(default, tuple) else value
+    if isinstance(default, tuple):
+        return tuple(_typed_like(default[0] if default else None, entry) for entry in value)
+    return value
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -132,6 +136,9 @@ def _run(options: argparse.Namespace) -> None:
     parameters |= {name: _typed_like(accepted[name].default, value) for name, value in options.set}
 
     spark = build_session(f"ticketrail {options.job}")
+    if options.catalog and "=" in options.catalog:
+        database, path = options.catalog.split("=", 1)
+        Catalog(spark, database).attach(Folder(spark, path))
     rows = job(spark, options.data_dir, **parameters)
     if options.output:
         rows.write.parquet(Outputs(spark, options.output, options.data_dir).new_version(f"results/{options.job}"))
@@ -143,7 +150,7 @@ def _settings(options: argparse.Namespace) -> Settings:
     inputs = StoredInputs(**dict(options.input))
     thresholds = {name: getattr(options, name) for name in _THRESHOLDS}
     settings = Settings(options.stores, inputs, seed=options.seed, max_trees=options.max_trees or None, **thresholds)
-    settings = replace(settings, catalog=options.catalog)
+    settings = replace(settings, catalog=options.catalog and options.catalog.partition("=")[0])
     return replace(settings, item_dates=options.dates, station_dates=options.dates) if options.dates else settings
 
 

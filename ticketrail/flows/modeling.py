@@ -152,17 +152,17 @@ class Modeling(Flow):
     def train_factors(self) -> DataFrame:
         """Each store's training orders, reduced for linear fits."""
         training = self.split_rows.where("split = 'train'")
-        return linear.factorize(training, self.order_design, "order_seconds", "order_id")
+        return linear.factorize(training, ORDER_DESIGN, "order_seconds", "order_id")
 
     @built_once
     def fold_factors(self) -> DataFrame:
         """Each store's folds, reduced for linear fits."""
-        return linear.factorize(self.folded_rows, self.order_design, "order_seconds", "order_id", by=["fold"])
+        return linear.factorize(self.folded_rows, ORDER_DESIGN, "order_seconds", "order_id", by=["fold"])
 
     @built_once
     def linear_models(self) -> DataFrame:
         """Each store's least squares model of order time."""
-        return materialize(linear.fit_least_squares(self.train_factors, self.order_design), "linear-models")
+        return materialize(linear.fit_least_squares(self.train_factors, ORDER_DESIGN), "linear-models")
 
     @built_once
     def eliminated_models(self) -> DataFrame:
@@ -174,7 +174,7 @@ class Modeling(Flow):
     def long_order_models(self, minutes: int) -> DataFrame:
         """Each store's logistic regression of whether a training order took over so many minutes."""
         training = self.split_rows.where("split = 'train'").withColumn("long_order", long_order_flag(minutes))
-        return fit_classifier(training, self.order_design, "long_order", "order_id", logistic())
+        return fit_classifier(training, ORDER_DESIGN, "long_order", "order_id", logistic())
 
     def order_network(self, schedule: Schedule) -> Network:
         """The chain's network of order time."""

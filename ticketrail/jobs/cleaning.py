@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketrail.concurrency import side_by_side
 from ticketrail.flows.kitchen import Kitchen
 from ticketrail.keys import CHECK, DAY, ORDER, STORE_PRODUCT
-from ticketrail.operators.aggregate_fills import Aggregate, plan_aggregate_fills
+from ticketrail.operators.aggregate_fills import Aggregate, fill_by_group
 from ticketrail.operators.imputation import FillStep
 from ticketrail.plans import audits, cleaning, items, orders
 from ticketrail.plans.load import LOAD_COLUMNS
@@ -82,17 +82,24 @@ def caller_aggregate_fill(
     data_dir: str,
     settings: Settings = DEFAULTS,
     measure: Aggregate = "sum(ticket_seconds * party_size) / sum(party_size)",
+    column: str = "ticket_seconds",
+    keys: Sequence[str] = tuple(STORE_PRODUCT),
     steps: Sequence[FillStep] = cleaning.TICKET_STEPS,
+    otherwise: str = "sent_time",
 ) -> DataFrame:
     """Replace unusable ticket times with the caller's own aggregate, by default the mean weighted by party size.
 
-    `measure` is SQL, or a function of the column, over the items of a group that have a known `ticket_seconds`. It may
-    read their other columns. `steps` are the groups and thresholds; what they leave takes the dish's standard time.
+    `measure` is SQL, or a function of the column, over the items of a group whose `column` is known. It may read their
+    other columns. `steps` give the groups within the `keys`, and both thresholds. What they leave takes the SQL
+    expression `otherwise`, as one more step. `table_minutes` can be repaired in the same way.
     """
-    scoped = Kitchen.open(spark, data_dir, settings).scoped_items
-    fills = plan_aggregate_fills(scoped, "ticket_seconds", STORE_PRODUCT, steps, measure)
-    return cleaning.fill_ticket_times(scoped, fills, len(steps)).selectExpr(
-        "line_id", "store_key", "party_size", "ticket_seconds", "ticket_fill_step AS fill_step"
+    filled = fill_by_group(Kitchen.open(spark, data_dir, settings).scoped_items, column, keys, steps, measure)
+    return filled.selectExpr(
+        "line_id",
+        "store_key",
+        "party_size",
+        f"coalesce({column}, {otherwise}) AS {column}",
+        f"coalesce(fill_step, if(({otherwise}) IS NULL, NULL, {len(steps) + 1})) AS fill_step",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.flows.modeling import Modeling
+from ticketrail.flows.modeling import ORDER_DESIGN, Modeling
 from ticketrail.keys import STORE
 from ticketrail.models.classifiers import fit_classifier, probability, sparse_svm
 from ticketrail.models.metrics import confusion
@@ -80,7 +80,7 @@ def long_order_feature_selection(
 def _classify(flow: Modeling, minutes: int, threshold: float) -> DataFrame:
     orders = flow.split_rows.withColumn("long_order", long_order_flag(minutes))
     return (
-        flow.order_design.score(orders, flow.long_order_models(minutes), "log_odds")
+        ORDER_DESIGN.score(orders, flow.long_order_models(minutes), "log_odds")
         .withColumn("probability", probability("log_odds"))
         .withColumn("flagged", (F.col("probability") >= threshold).cast("int"))
     )

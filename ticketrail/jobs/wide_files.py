@@ -6,11 +6,11 @@ from ticketrail.flows.kitchen import Kitchen
 from ticketrail.keys import SLOT
 from ticketrail.operators.grouping import aggregate
 from ticketrail.operators.pivot import MAX_COLUMNS, pivot_measures
+from ticketrail.operators.wide_tables import WideTables
 from ticketrail.plans import week
 from ticketrail.settings import DEFAULTS, Settings
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.schemas import SLOT_LOAD
-from ticketrail.sources.wide_tables import WideTables
 
 # Each measure of a station, and the result column that tells where it is stored.
 _STORED_IN = {"open_items": "items_column", "bottleneck_orders": "orders_column"}

@@ -82,7 +82,8 @@ class ModelLibrary:
     def unknown_inputs(self, rows: DataFrame) -> DataFrame:
         """Each store and labor variable, as `input`, that its models have not learned, with the `n_orders` it met.
 
-        A variable is not learned if it is not saved, or if it never varied in the fit and so has no weight.
+        That is one that they do not list, or one that `is_saved` but has no weight in the linear and long-order models,
+        as when a station opened after the training period.
         """
         weighted = "filter(labor_variables, name -> linear[name] <> 0 OR coalesce(long_order[name], 0) <> 0)"
         entries = rows.select(*STORE, F.explode("labor").alias("input", "hours"))

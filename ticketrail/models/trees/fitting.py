@@ -7,6 +7,7 @@ pass through the submitting machine.
 
 import hashlib
 import logging
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -41,11 +42,16 @@ _SPARE_TASKS = 8
 class Pace:
     """How a fit is divided. Neither choice changes a tree.
 
-    Progress is saved after every `stage_trees` trees. A model with more than `block_rows` rows is spread over tasks.
+    Progress is saved after every `stage_trees` trees. A model with more than `block_rows` rows is spread over tasks,
+    at the price of a Spark aggregation per tree level. A full block of thirty inputs takes about 400 MB.
     """
 
     stage_trees: int = 250
-    block_rows: int = 250_000
+    block_rows: int = 1_000_000
+
+    def rows_for(self, lanes: int) -> int:
+        """The rows of a block in which so many trees grow at once. Four of them take as much memory as the rows."""
+        return math.ceil(self.block_rows / math.ceil(lanes / 4))
 
 
 def fit_trees(
@@ -68,7 +74,8 @@ def fit_trees(
         raise ValueError("An ensemble needs at least one tree, one level, and one row in a leaf.")
     with workspace(spark) as scratch:
         sets = TrainingSets.of(with_keys(rows, keys), task, list(keys), seed, scratch)
-        is_large = f"n_rows > {pace.block_rows}"
+        block_rows = pace.rows_for(len(sizes) * min(ensemble.grown_together, ensemble.trees))
+        is_large = f"n_rows > {block_rows}"
         census = sets.sizes.selectExpr(f"count_if(NOT {is_large})", f"count_if({is_large})", "bit_xor(fingerprint)")
         n_small, n_large, fingerprint = census.first()
         identity = repr((fingerprint, type(ensemble).__name__, ensemble.depth, ensemble.weight, sizes, MAX_BINS))
@@ -83,7 +90,7 @@ def fit_trees(
                 grown = [grow_in_tasks(*small, ensemble, sizes, trees, tasks)]
                 if n_large:
                     large = _among(binned, sets, is_large)
-                    grown.append(grow_by_level(*large, ensemble, sizes, trees, pace.block_rows, folder))
+                    grown.append(grow_by_level(*large, ensemble, sizes, trees, block_rows, folder))
                 stages.save(stack(grown), trees)
 
         each_size = sets.sizes.withColumn("min_leaf", F.explode(F.lit(sizes)))

@@ -1,19 +1,23 @@
 """Warehouse tables under names in the session's catalog, laid out for the way that jobs read them.
 
 Fact tables are partitioned by business month and sorted by store, so that ranges of dates skip folders and ranges of
-stores skip row groups. The tables of checks are also bucketed alike, so that they are joined without a shuffle. The
-names last as long as the session's catalog does; no server is needed.
+stores skip row groups. The tables of checks are also bucketed alike, so that they are joined without a shuffle. No
+server is needed: a session whose catalog does not know the names can attach the published folder.
 """
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.concurrency import side_by_side
 from ticketrail.keys import WAREHOUSE_CHECK
 from ticketrail.sources.folders import Folder
+from ticketrail.sources.schemas import WAREHOUSE_TABLES
 from ticketrail.sources.scope import Dates
 
 CALENDAR = "calendar_days"
@@ -49,12 +53,48 @@ class Catalog:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.database):
             raise ValueError(f"{self.database!r} cannot name a database. Use letters, digits and underscores.")
 
-    def create(self, folder: Folder) -> None:
-        """Make the database, unless the session has it."""
+    def publish(self, table: Callable[[str], DataFrame], folder: Folder, buckets: int) -> None:
+        """Store all rows of each `table` in the folder and name them, in place of an earlier publication.
+
+        The folder's `layout` is emptied first and filled in last, so that a publication that was cut off is not used.
+        """
+        layout = self.spark.range(1, numPartitions=1).select(F.lit(buckets).alias("buckets"))
+        self._create_database(folder)
+        layout.limit(0).write.parquet((folder / "layout").path, mode="overwrite")
+        store = partial(self._store, calendar=table(CALENDAR), folder=folder, buckets=buckets)
+        side_by_side(self.spark, *[partial(store, name, table(name)) for name in (*FACTS, CALENDAR)])
+        layout.write.parquet((folder / "layout").path, mode="overwrite")
+
+    def attach(self, folder: Folder) -> None:
+        """Name the tables that another session published in the folder, with their buckets. No row is read or moved."""
+        layout = self.spark.read.parquet((folder / "layout").path).first()
+        if layout is None:
+            raise ValueError(f"The publication in {folder.path} is unfinished.")
+        self._create_database(folder)
+        check = ", ".join(WAREHOUSE_CHECK)
+        for name in (*FACTS, CALENDAR):
+            clauses = [
+                f"CREATE TABLE {self.database}.{name} ({WAREHOUSE_TABLES[name].toDDL()}) USING parquet",
+                f"PARTITIONED BY ({MONTH} DATE)" * (name in FACTS),
+                f"CLUSTERED BY ({check}) SORTED BY ({check}) INTO {layout['buckets']} BUCKETS" * (name in BY_CHECK),
+            ]
+            self.spark.sql(f"{' '.join(clauses)} LOCATION {{folder}}", folder=(folder / name).uri())
+            if name in FACTS:
+                self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
+
+    def table(self, name: str, dates: Dates) -> DataFrame:
+        """A published table. Of a fact table, only the months of these dates are read."""
+        rows = self.spark.table(f"{self.database}.{name}")
+        if name in FACTS and dates.first:
+            rows = rows.where(F.col(MONTH) >= dates.first.replace(day=1))
+        if name in FACTS and dates.last:
+            rows = rows.where(F.col(MONTH) <= dates.last)
+        return rows
+
+    def _create_database(self, folder: Folder) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{folder}}", folder=folder.uri())
 
-    def publish(self, name: str, rows: DataFrame, calendar: DataFrame, folder: Folder, buckets: int) -> None:
-        """Store all rows of a table in the folder and name them, in place of any earlier table of that name."""
+    def _store(self, name: str, rows: DataFrame, calendar: DataFrame, folder: Folder, buckets: int) -> None:
         if name == CALENDAR:
             writer = rows.write
         else:
@@ -68,12 +108,3 @@ class Catalog:
             writer = writer.partitionBy(MONTH)
         options = {"path": (folder / name).uri(), "partitionOverwriteMode": "static"}
         writer.saveAsTable(f"{self.database}.{name}", "parquet", "overwrite", **options)
-
-    def table(self, name: str, dates: Dates) -> DataFrame:
-        """A published table. Of a fact table, only the months of these dates are read."""
-        rows = self.spark.table(f"{self.database}.{name}")
-        if name in FACTS and dates.first:
-            rows = rows.where(F.col(MONTH) >= dates.first.replace(day=1))
-        if name in FACTS and dates.last:
-            rows = rows.where(F.col(MONTH) <= dates.last)
-        return rows

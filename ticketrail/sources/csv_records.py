@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.operators.grouping import aggregate
 from ticketrail.sources.csv_format import READ_OPTIONS
 from ticketrail.sources.csv_spans import QUOTED_CONTENT, find_spans, line_moves
 from ticketrail.sources.folders import Folder
@@ -82,7 +81,7 @@ def _lines(scan: DataFrame, schema: StructType, folder: Folder) -> DataFrame:
         line_moves(F.col("value"), [field.dataType == TEXT for field in schema]).alias("moves"),
     )
     lines = materialize(read, "csv-lines", folder, compact=True)
-    splits = aggregate(lines, ["file", "split"], size="count(*)", last="max(place)")
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("size"), F.max("place").alias("last"))
     shifts = splits.selectExpr("file", "split", "sum(size) OVER (PARTITION BY file ORDER BY split) - last AS shift")
     shifted = lines.join(materialize(shifts, "line-shifts", folder), ["file", "split"], "left")
     return shifted.selectExpr("file", "split", "place + shift AS line", "text", "moves")
@@ -95,7 +94,7 @@ def _record_texts(lines: DataFrame, folder: Folder) -> DataFrame:
         covered = find_spans(lines, folder).selectExpr("file", "first", "explode(sequence(first, last)) AS line")
         placed = records.join(materialize(covered, "spanned-lines", folder), ["file", "line"], "left")
         joined = "array_join(sort_array(collect_list(struct(line, text))).text, '\\n')"
-        spanning = aggregate(placed.where("first IS NOT NULL"), ["file", "first"], text=joined)
+        spanning = placed.where("first IS NOT NULL").groupBy("file", "first").agg(F.expr(joined))
         records = placed.where("first IS NULL").drop("first").union(spanning)
     without_return = F.expr("if(endswith(text, '\\r'), left(text, length(text) - 1), text)")
     return records.where("line = 1 OR text NOT IN ('', '\\r')").withColumn("text", without_return)

@@ -2,13 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.concurrency import side_by_side
 from ticketrail.sources.catalog import CALENDAR, FACTS, MONTH, Catalog, buckets_for, month_of_date
 from ticketrail.sources.csv_records import read_csv
 from ticketrail.sources.folders import Folder
@@ -33,11 +32,8 @@ class Warehouse:
 
     def publish(self, database: str, folder: Folder, buckets: int | None = None) -> "Warehouse":
         """Store the facts and the calendar in the folder as tables of a database, and return the warehouse on them."""
-        catalog, calendar = Catalog(self.spark, database), self.table(CALENDAR)
         buckets = buckets or buckets_for(self.location("kitchen_lines").size())
-        catalog.create(folder)
-        publish = partial(catalog.publish, calendar=calendar, folder=folder, buckets=buckets)
-        side_by_side(self.spark, *[partial(publish, name, self.table(name)) for name in (*FACTS, CALENDAR)])
+        Catalog(self.spark, database).publish(self.table, folder, buckets)
         return replace(self, catalog=database)
 
     def between(self, dates: Dates) -> "Warehouse":
