@@ -1,11 +1,12 @@
 """Training the window network on a whole corpus, and scoring documents by their pseudo-log-likelihood.
 
-Every word that reaches a minimum count is a token of its own, so the vocabulary grows with the corpus. Any other word
+Every word that is common enough is a token of its own, so the vocabulary grows with the corpus. Any other word
 is predicted as "rare" and then spelled out by a second network, which sees the same neighbors on both sides. As a
 neighbor it is the sum of all its pieces. So every word is predicted from its context, and gibberish is improbable.
 """
 
 import copy
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,14 +36,15 @@ BATCH_TOKENS = 4096
 class MaskedTraining:
     """The network sees `reach` words on each side, and trains on every word of the corpus once per epoch.
 
-    All words that occur `min_count` times are tokens. Where that gives fewer than `vocabulary`, as in a small corpus,
-    the next commonest fill up to that number.
+    A word is a token if it occurs `min_count` times, and `count_growth` times the square root of the corpus's words.
+    So the vocabulary grows with the corpus, but never beyond that root divided by `count_growth`.
 
-    An epoch has `merges` parts. In each, every partition trains its own copy on its share of the documents, and the
-    copies are averaged. The weights therefore depend a little on how the input is partitioned.
+    An epoch has at least `merges` parts, which double in size. A part's documents are dealt by hash into blocks of
+    about `block_bytes`, or of the model's size if that is more. Each block trains its own copy of the model, and the
+    copies are merged. The first parts are single blocks, since only copies of a trained model agree well enough to be
+    averaged. Nothing depends on how the input is partitioned.
     """
 
-    vocabulary: int = 4000
     reach: int = 2
     embedding: int = 8
     hidden: int = 24
@@ -52,7 +54,9 @@ class MaskedTraining:
     batch: int = BATCH_TOKENS
     rate: float = 0.02
     seed: int = 0
-    min_count: int = 100
+    min_count: int = 5
+    count_growth: float = 0.01
+    block_bytes: int = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -139,23 +143,36 @@ class MaskedModel:
         return pa.StructArray.from_arrays(columns, ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"])
 
 
-def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(), text: str = "text") -> MaskedModel:
+def fit_masked_model(
+    docs: DataFrame, training: MaskedTraining = MaskedTraining(), key: str = "doc_id", text: str = "text"
+) -> MaskedModel:
     """Count and train on all words of all documents. Only the model is collected; it grows with the vocabulary.
 
-    Repeated documents count as often as they occur. A corpus without words gives a model to which every word is rare.
+    Repeated documents count as often as they occur, and their keys spread them over the blocks. A corpus without words
+    gives a model to which every word is rare.
     """
-    texts = docs.select(F.col(text).alias("text"))
-    vocabulary, counts = _count_words(texts, training.min_count, training.vocabulary)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    vocabulary, counts = _count_words(texts, training)
     inputs, neighbors = len(counts) + SYMBOLS + PIECES, 2 * training.reach
     shape = (training.embedding, training.hidden, training.classes, training.seed)
     network = WindowNetwork(counts, inputs, neighbors, *shape)
     spelling = WindowNetwork(np.ones(SYMBOLS), inputs, neighbors + 2, *shape)
     model = MaskedModel(vocabulary, training.reach, network, spelling)
+    block_bytes = max(training.block_bytes, sum(values.nbytes for values in _weights_of(model)))
+    blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes
+    parts = max(training.merges, 1 + math.ceil(math.log2(blocks)))
     for epoch in range(training.epochs):
-        turn = F.pmod(F.xxhash64(F.lit(training.seed + epoch), "text"), F.lit(training.merges))
-        for part in range(training.merges):
-            rate = training.rate * (1 - (epoch + part / training.merges) / training.epochs)
-            _train_and_merge(texts.where(turn == part), model, training, rate)
+        drawn = texts.select("text", F.xxhash64(F.lit(training.seed + epoch), "key", "text").alias("ticket"))
+        halvings = F.expr(f"least({parts - 1}, int(-log2((shiftrightunsigned(ticket, 24) + 1) / pow(2, 40))))")
+        with workspace(docs.sparkSession) as folder:
+            dealt = drawn.withColumn("part", parts - 1 - halvings)
+            dealt.write.parquet(folder.path, mode="append", partitionBy="part", compression="zstd")
+            dealt = docs.sparkSession.read.schema(dealt.schema).parquet(folder.path)
+            for part in range(parts):
+                tasks = math.ceil(blocks / 2 ** (parts - max(part, 1)))
+                in_blocks = dealt.where(F.col("part") == part).repartition(tasks, "ticket")
+                rate = training.rate * (1 - (epoch + part / parts) / training.epochs)
+                _train_and_merge(in_blocks.sortWithinPartitions("ticket").select("text"), model, training, rate)
     return model
 
 
@@ -173,7 +190,7 @@ def _slices(total: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, total, size))
 
 
-def _count_words(texts: DataFrame, min_count: int, min_size: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_words(texts: DataFrame, training: MaskedTraining) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the vocabulary, commonest first, and the frequencies of "rare" and of each of its words."""
 
     def count(batches: Batches) -> Batches:
@@ -185,20 +202,29 @@ def _count_words(texts: DataFrame, min_count: int, min_size: int) -> tuple[np.nd
     with workspace(texts.sparkSession) as folder:
         totals = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
         totals = materialize(totals, "word-counts", folder)
-        common = totals.where(F.col("count") >= min_count).toArrow()
-        if len(common) < min_size:
-            common = totals.orderBy(F.desc("count"), "word").limit(min_size).toArrow()
         tokens = totals.agg(F.sum("count")).first()[0] or 0
+        least = max(training.min_count, training.count_growth * math.sqrt(tokens))
+        common = totals.where(F.col("count") >= least).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     counts = common["count"].to_numpy()
     return common["word"].to_numpy(), np.append(tokens - counts.sum() + 1, counts)
 
 
-def _train_and_merge(texts: DataFrame, model: MaskedModel, training: MaskedTraining, rate: float) -> None:
-    """Move both networks to the mean of their trained copies, weighted by words. Only changes are shuffled."""
+def _weights_of(model: MaskedModel) -> list[np.ndarray]:
+    """Views of both networks' weights, each as a matrix with a row per input, output or unit."""
+    layers = [*model.network.weights.values(), *model.spelling.weights.values()]
+    return [values.reshape(len(values), math.prod(values.shape[1:])) for values in layers]
+
+
+def _train_and_merge(blocks: DataFrame, model: MaskedModel, training: MaskedTraining, rate: float) -> None:
+    """Train a copy of the model in each partition, and move each row of weights by the mean of its changes.
+
+    The mean is over the copies that changed the row, weighted by their words, so a rare word's lesson is not diluted.
+    """
 
     def train(batches: Batches) -> np.ndarray:
-        networks, random = copy.deepcopy([model.network, model.spelling]), np.random.default_rng(training.seed)
+        own, random = copy.deepcopy(model), np.random.default_rng(training.seed)
+        networks = [own.network, own.spelling]
         optimizers, seen = [Adam(network.weights) for network in networks], 0
         for batch in batches:
             for _, chunk in text_chunks(batch["text"]):
@@ -209,11 +235,12 @@ def _train_and_merge(texts: DataFrame, model: MaskedModel, training: MaskedTrain
                     for part in _slices(len(order), training.batch):
                         optimizer.step(network.gradients(*examples(order[part])), rate)
                 seen += len(tokens.targets)
-        changes = (own.as_vector() - old.as_vector() for own, old in zip(networks, [model.network, model.spelling]))
-        return seen * np.concatenate([[1], *changes])
-
-    ends = np.cumsum([1, len(model.network.as_vector()), len(model.spelling.as_vector())])
-    seen, of_network, of_spelling = np.split(sum_over_partitions(texts, train, int(ends[-1]), np.float32), ends[:-1])
-    if seen[0]:
-        model.network.load(model.network.as_vector() + of_network / seen)
-        model.spelling.load(model.spelling.as_vector() + of_spelling / seen)
+        changes = [new - old for new, old in zip(_weights_of(own), _weights_of(model))]
+        return seen * np.concatenate([np.column_stack([change, change.any(axis=1)]).ravel() for change in changes])
+
+    layers = _weights_of(model)
+    ends = np.cumsum([values.size + len(values) for values in layers])
+    totals = sum_over_partitions(blocks, train, int(ends[-1]), np.float32)
+    for values, total in zip(layers, np.split(totals, ends[:-1])):
+        changes, seen = np.hsplit(total.reshape(len(values), values.shape[1] + 1), [-1])
+        values += changes / np.maximum(seen, 1)
