@@ -1,6 +1,8 @@
 """The string kernel against its definition, the fit against exact kernel ridge regression, and held-out accuracy."""
 
 import math
+import random
+import string
 
 import numpy as np
 import pytest
@@ -66,6 +68,20 @@ def test_the_whole_text_decides(spark: SparkSession, classifier: LanguageClassif
     assert predicted == [(0, "cc", 1), (1, "und", 0), (2, "aa", 0)]
 
 
+def test_unlearned_scripts_and_random_letters_score_low(spark: SparkSession, classifier: LanguageClassifier) -> None:
+    def made_up(letters: str, seed: int) -> str:
+        return "".join(random.Random(seed).choices(letters + " " * 5, k=600))
+
+    foreign = [f"{made_up('абвгдежзиклмнопрстуфхцчшыэюя', seed)} {prose(seed, 3)}" for seed in range(50)]
+    noise = [made_up(string.ascii_lowercase, seed) for seed in range(50)]
+    assert identify_languages(documents(spark, foreign + noise), classifier).where("score >= 0.4").count() == 0
+
+
+def test_a_single_word_of_a_learned_language_scores_high(spark: SparkSession, classifier: LanguageClassifier) -> None:
+    words = sorted({word for name in SYLLABLES for word in prose(9, 60, name).split()} - set(samples.COMMON))
+    assert identify_languages(documents(spark, words), classifier).where("score >= 0.4").count() == len(words)
+
+
 def test_odd_rows_all_get_a_prediction(spark: SparkSession, classifier: LanguageClassifier) -> None:
     docs = with_clashing_columns(keyed_documents(spark, ODD_ROWS)).withColumn("score", F.lit("old"))
     identified = identify_languages(docs, classifier)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ticketrail.llm.decontamination.simhash import MAX_CANDIDATES_AT_ONCE, HammingIndex, RollingSimHash
 from ticketrail.llm.support.arrays import offsets_of, owners_of, portions, ranges, sorted_set
+from ticketrail.llm.support.passages import Passages, in_passages
 from ticketrail.llm.support.tasks import text_function
 from ticketrail.llm.support.words import Words, run_hashes
 from ticketrail.operators.grouping import stack
@@ -101,7 +102,18 @@ class BenchmarkIndex:
 
     def leaks(self, texts: list[str]) -> pa.Array:
         """For each text, the list of items that it holds, each with its best and then its earliest passage."""
-        words = Words.of(texts)
+        overlap = int((self._lengths + 2 * self._slack).max(initial=0))
+        matches = map(self._matches, in_passages(texts, overlap))
+        text, first_word, length, item, similarity = map(np.concatenate, zip(*matches))
+        order = np.lexsort((first_word, -similarity, item, text))
+        best = order[np.flatnonzero(np.diff(text[order] * len(self._ids) + item[order], prepend=-1))]
+        columns = [self._ids.take(item[best]), first_word[best], length[best], similarity[best]]
+        found = pa.StructArray.from_arrays(columns, fields=list(self.leak_type))
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(text[best], minlength=len(texts))), found)
+
+    def _matches(self, searched: Passages) -> list[np.ndarray]:
+        """The text, first word, length, item and similarity of the passages that reach the threshold."""
+        words = Words.of(searched.texts)
         hashes = words.hashes()
         shingles, weights = self._weighted_shingles(words, hashes)
         hopeful = offsets_of(self._is_item_bucket.take(_buckets(shingles)))
@@ -125,13 +137,8 @@ class BenchmarkIndex:
         first = np.maximum(start - self._slack[item], words.offsets[text])
         shifts = np.minimum(start + self._slack[item], words.offsets[text + 1] - length) - first + 1
         text, start, length, item, similarity = verify(ranges(first, shifts) * len(self._ids) + item.repeat(shifts))
-
-        order = np.lexsort((start, -similarity, item, text))
-        order = order[similarity[order] >= self._search.threshold]
-        best = order[np.flatnonzero(np.diff(text[order] * len(self._ids) + item[order], prepend=-1))]
-        columns = [self._ids.take(item[best]), (start - words.offsets[text])[best], length[best], similarity[best]]
-        found = pa.StructArray.from_arrays(columns, fields=list(self.leak_type))
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(text[best], minlength=len(texts))), found)
+        columns = searched.rows[text], searched.first_word + start - words.offsets[text], length, item, similarity
+        return [column[similarity >= self._search.threshold] for column in columns]
 
     def _near_passages(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
         """The passages that line up with a window of an item, each as one number for its start and that item."""

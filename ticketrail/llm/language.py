@@ -24,6 +24,11 @@ UNDETERMINED = "und"
 BATCH_TEXTS = 128
 CHUNK_BYTES = 1 << 17
 
+# The outputs of a text in any learned language add up to about 1. What they lack of this sum counts as a vote for none.
+LEAST_VOTES = 0.75
+# A few words have weak outputs in any language, so a text with fewer n-grams needs only its share of that sum.
+TELLING_GRAMS = 100
+
 
 @dataclass(frozen=True)
 class KernelTraining:
@@ -43,9 +48,12 @@ class KernelTraining:
 
 def spectrum(texts: Sequence[str], max_gram: int) -> Presence:
     """Which texts contain which character n-grams of 1 to `max_gram` characters."""
-    words = Words.of(texts)
-    owners, hashes = map(np.concatenate, zip(*words.character_grams(range(1, max_gram + 1))))
-    return Presence.of(len(texts), owners_of(words.counts).take(owners), hashes)
+
+    def grams(words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners, hashes = map(np.concatenate, zip(*words.character_grams(range(1, max_gram + 1))))
+        return rows.repeat(words.counts).take(owners), hashes
+
+    return Presence.of(texts, grams)
 
 
 class Landmarks:
@@ -100,8 +108,9 @@ class LanguageClassifier:
     def predict(self, text: Column | str) -> Column:
         """A struct of `lang_pred` and `score`, the winner's share of all positive outputs, for a whole text.
 
-        A text that is null or has no letter is `und` with score 0, and so is every text if nothing was learned. A text
-        that shares no n-gram with any landmark has score 0. Ties go to the first language in alphabetical order.
+        A text that is null or has no letter is `und` with score 0, and so is every text if nothing was learned. Weak
+        outputs, as of random letters or an unlearned script, give a low score however they are shared, and a text that
+        has no n-gram of any landmark has score 0. Ties go to the first language in alphabetical order.
         """
         return text_function(self._predict, "struct<lang_pred: string, score: double>", CHUNK_BYTES)(text)
 
@@ -109,12 +118,20 @@ class LanguageClassifier:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         readable = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
         if self.languages:
-            outputs = self.outputs([texts[row] for row in readable]).round(10)
+            lettered = [texts[row] for row in readable]
+            outputs = self.outputs(lettered).round(10)
             votes = np.maximum(outputs, 0)
             names[readable] = np.array(self.languages, object)[outputs.argmax(axis=1)]
-            scores[readable] = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-12)
+            scores[readable] = votes.max(axis=1) / self._all_votes(lettered, votes.sum(axis=1))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def _all_votes(self, texts: list[str], for_languages: np.ndarray) -> np.ndarray:
+        """Each text's votes, with those for none of the languages."""
+        weak, least = np.flatnonzero(for_languages < LEAST_VOTES), np.zeros(len(texts))
+        grams = spectrum([texts[row] for row in weak], self.landmarks.max_gram).row_sizes
+        least[weak] = LEAST_VOTES * grams.clip(1, TELLING_GRAMS) / TELLING_GRAMS
+        return np.maximum(for_languages, least)
+
 
 def fit_language_classifier(
     examples: DataFrame, training: KernelTraining = KernelTraining(), text: str = "text", language: str = "lang"

@@ -19,7 +19,8 @@ from ticketrail.llm.likelihood.network import Bags, WindowNetwork
 from ticketrail.llm.support.adam import Adam
 from ticketrail.llm.support.arrays import factorize, offsets_of, owners_of, positions_in, ranges
 from ticketrail.llm.support.frames import with_fields
-from ticketrail.llm.support.tasks import Batches, sum_over_partitions, text_chunks, text_function
+from ticketrail.llm.support.passages import in_passages
+from ticketrail.llm.support.tasks import CHUNK_BYTES, Batches, sum_over_partitions, text_chunks, text_function
 from ticketrail.llm.support.words import Words
 from ticketrail.sources.scratch import materialize, workspace
 
@@ -136,10 +137,16 @@ class MaskedModel:
         return text_function(self._score, fields)(text)
 
     def _score(self, texts: list[str]) -> pa.Array:
-        words = Words.of(texts)
-        sums = np.bincount(owners_of(words.counts), self.word_log_probabilities(words), len(texts)).astype(float)
-        surprise = np.minimum(-sums / np.maximum(words.counts, 1), np.log(np.finfo(float).max) - 1)
-        columns = [pa.array(words.counts), pa.array(sums), pa.array(np.exp(surprise), mask=words.counts == 0)]
+        counts, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for part in in_passages(texts, 2 * self.reach):
+            words = Words.of(part.texts)
+            # A word near a cut counts in the passage that has all its neighbors.
+            own = slice(self.reach if part.first_word else 0, None if part.is_last else len(words) - self.reach)
+            rows = part.rows.repeat(words.counts)[own]
+            counts += np.bincount(rows, minlength=len(texts))
+            sums += np.bincount(rows, self.word_log_probabilities(words)[own], len(texts))
+        surprise = np.minimum(-sums / np.maximum(counts, 1), np.log(np.finfo(float).max) - 1)
+        columns = [pa.array(counts), pa.array(sums), pa.array(np.exp(surprise), mask=counts == 0)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"])
 
 
@@ -190,14 +197,20 @@ def _slices(total: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, total, size))
 
 
+def _all_words(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+    """Every word once, a bounded number at a time. The passages of a very long text come as texts of their own."""
+    for batch in batches:
+        for _, chunk in text_chunks(batch["text"], chunk_bytes):
+            yield from (Words.of(part.texts) for part in in_passages(chunk))
+
+
 def _count_words(texts: DataFrame, training: MaskedTraining) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the vocabulary, commonest first, and the frequencies of "rare" and of each of its words."""
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for _, chunk in text_chunks(batch["text"], 1 << 20):
-                hashes, ids = factorize(Words.of(chunk).hashes().view(np.int64))
-                yield pa.record_batch({"word": hashes, "count": np.bincount(ids)})
+        for words in _all_words(batches, 1 << 20):
+            hashes, ids = factorize(words.hashes().view(np.int64))
+            yield pa.record_batch({"word": hashes, "count": np.bincount(ids)})
 
     with workspace(texts.sparkSession) as folder:
         totals = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
@@ -226,15 +239,14 @@ def _train_and_merge(blocks: DataFrame, model: MaskedModel, training: MaskedTrai
         own, random = copy.deepcopy(model), np.random.default_rng(training.seed)
         networks = [own.network, own.spelling]
         optimizers, seen = [Adam(network.weights) for network in networks], 0
-        for batch in batches:
-            for _, chunk in text_chunks(batch["text"]):
-                tokens = MaskedTokens.of(Words.of(chunk), model.vocabulary, model.reach)
-                shuffled = random.permutation(len(tokens.targets))
-                lessons = [(tokens.batch, shuffled), (tokens.spelling_batch, tokens.symbols_of(shuffled))]
-                for network, optimizer, (examples, order) in zip(networks, optimizers, lessons):
-                    for part in _slices(len(order), training.batch):
-                        optimizer.step(network.gradients(*examples(order[part])), rate)
-                seen += len(tokens.targets)
+        for words in _all_words(batches):
+            tokens = MaskedTokens.of(words, model.vocabulary, model.reach)
+            shuffled = random.permutation(len(tokens.targets))
+            lessons = [(tokens.batch, shuffled), (tokens.spelling_batch, tokens.symbols_of(shuffled))]
+            for network, optimizer, (examples, order) in zip(networks, optimizers, lessons):
+                for part in _slices(len(order), training.batch):
+                    optimizer.step(network.gradients(*examples(order[part])), rate)
+            seen += len(tokens.targets)
         changes = [new - old for new, old in zip(_weights_of(own), _weights_of(model))]
         return seen * np.concatenate([np.column_stack([change, change.any(axis=1)]).ravel() for change in changes])
 

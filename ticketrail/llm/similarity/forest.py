@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from ticketrail.llm.support.arrays import offsets_of, owners_of, scramble
+from ticketrail.llm.support.arrays import offsets_of, scramble
+from ticketrail.llm.support.passages import in_passages
 from ticketrail.llm.support.presence import Presence
 from ticketrail.llm.support.tasks import text_function
 from ticketrail.llm.support.words import Words
@@ -69,8 +70,7 @@ class Forest:
 
     def similarities(self, texts: list[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The exact Jaccard similarity of the texts at `left` to those at `right`, by products of presence matrices."""
-        hashes, counts = Words.of(texts).shingles(self.shingle_words)
-        presence = Presence.of(len(texts), owners_of(counts), hashes)
+        presence = Presence.of(texts, self._shingles, self.shingle_words)
         shared = np.zeros((len(left), len(right)))
         for _, block in presence.dense_blocks(np.flatnonzero(presence.frequencies > 1)):
             shared += block[left] @ block[right].T
@@ -88,12 +88,21 @@ class Forest:
         """For the least similar pair of each band, the chance to share a prefix of `depth` digits in some tree."""
         return 1 - (1 - self._band_floors() ** depth) ** self.trees
 
+    def _shingles(self, words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, counts = words.shingles(self.shingle_words)
+        return rows.repeat(counts), hashes
+
     def _sign(self, texts: list[str]) -> pa.Array:
-        hashes, counts = Words.of(texts).shingles(self.shingle_words)
-        values, starts = (hashes >> 32).astype(np.uint32), offsets_of(counts)[:-1][counts > 0]
         factors = np.random.default_rng(self.seed).integers(2**32, size=self.trees * MAX_DEPTH, dtype=np.uint32) | 1
-        minima = np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors], axis=1)
-        digits = scramble(minima.astype(np.uint64)).astype(np.uint8)
+        minima, counts = np.full((len(texts), len(factors)), 2**32 - 1, np.uint32), np.zeros(len(texts), np.int64)
+        for part in in_passages(texts, self.shingle_words - 1):
+            hashes, sizes = Words.of(part.texts).shingles(self.shingle_words)
+            values, starts = (hashes >> 32).astype(np.uint32), offsets_of(sizes)[:-1][sizes > 0]
+            least = np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors], axis=1)
+            rows = part.rows[sizes > 0]
+            minima[rows] = np.minimum(minima[rows], least)
+            counts[part.rows] += sizes
+        digits = scramble(minima[counts > 0].astype(np.uint64)).astype(np.uint8)
         labels = pa.ListArray.from_arrays(offsets_of(self.trees * (counts > 0)), digits.ravel().view(np.int64))
         return pa.StructArray.from_arrays([pa.array(counts), labels], ["size", "labels"])
 

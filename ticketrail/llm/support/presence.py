@@ -1,15 +1,20 @@
 """Which of a batch of texts contain which hashed features, as a sparse matrix that multiplies block by block."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from ticketrail.llm.support.arrays import owners_of, ranges, sorted_set
+from ticketrail.llm.support.passages import in_passages
+from ticketrail.llm.support.words import Words
 
 ROW_BITS = 16
 BLOCK_CELLS = 1 << 19
 
+# From the words of some texts and each text's row, the row and the hash of every occurrence of a feature.
+Occurrences = Callable[[Words, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def feature_keys(hashes: np.ndarray) -> np.ndarray:
     """The part of 64-bit hashes by which `Presence` knows a feature."""
@@ -26,15 +31,16 @@ class Presence:
     rows: np.ndarray
 
     @classmethod
-    def of(cls, n_rows: int, rows: np.ndarray, hashes: np.ndarray) -> "Presence":
-        """Build the matrix with one sort, from the row and the hash of every occurrence."""
-        if n_rows > 1 << ROW_BITS:
+    def of(cls, texts: Sequence[str], occurrences: Occurrences, feature_words: int = 1) -> "Presence":
+        """Build the matrix by sorting, with a row per text. A feature spans at most `feature_words` words."""
+        if len(texts) > 1 << ROW_BITS:
             raise ValueError(f"A presence matrix holds at most {1 << ROW_BITS} rows.")
         row_mask = np.uint64((1 << ROW_BITS) - 1)
-        cells = sorted_set(hashes & ~row_mask | rows.view(np.uint64))
+        found = (occurrences(Words.of(part.texts), part.rows) for part in in_passages(texts, feature_words - 1))
+        cells = _union([sorted_set(hashes & ~row_mask | rows.view(np.uint64)) for rows, hashes in found])
         keys = feature_keys(cells)
         starts = np.flatnonzero(np.diff(keys, prepend=-1) != 0)
-        return cls(n_rows, keys[starts], np.append(starts, len(keys)), (cells & row_mask).view(np.int64))
+        return cls(len(texts), keys[starts], np.append(starts, len(keys)), (cells & row_mask).view(np.int64))
 
     @property
     def row_sizes(self) -> np.ndarray:
@@ -56,3 +62,7 @@ class Presence:
             block = np.zeros((len(sizes), self.n_rows), np.float32)
             block[owners_of(sizes), self.rows[ranges(self.offsets[columns[part]], sizes)]] = 1
             yield part, block.T
+
+
+def _union(sets: list[np.ndarray]) -> np.ndarray:
+    return sets[0] if len(sets) == 1 else sorted_set(np.concatenate(sets))

@@ -3,6 +3,7 @@
 A word is a run of letters, marks and digits, in lower case. All else only separates words.
 """
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ import numpy as np
 from ticketrail.llm.support.arrays import offsets_of, owners_of, ranges, scramble, sorted_set
 
 _BASE = 0x9E3779B97F4A7C15
+_MARK_OR_BREAK = re.compile(r"[\W_]")
 
 
 def _fold(code_point: int) -> int:
@@ -108,6 +110,12 @@ class Words:
         return run_hashes(padded, size)[ranges(padded_starts[:-1], shingle_counts)], shingle_counts
 
 
+def next_break(text: str, position: int) -> int:
+    """The first place from `position` on whose character belongs to no word, or else the text's length."""
+    breaks = (found.start() for found in _MARK_OR_BREAK.finditer(text, position) if not _fold(ord(found[0])))
+    return next(breaks, len(text))
+
+
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every run of `size` consecutive hashes."""
     combined = np.zeros(max(0, len(hashes) - size + 1), np.uint64)

@@ -1,6 +1,6 @@
 """From texts to toxicity scores: word and character inputs, overlapping windows, and the network over them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.support.arrays import factorize, offsets_of, owners_of, ranges, scramble
+from ticketrail.llm.support.passages import in_passages
 from ticketrail.llm.support.presence import feature_keys
 from ticketrail.llm.support.tasks import text_function
 from ticketrail.llm.support.words import Words
@@ -116,6 +117,13 @@ class Windows:
         stop = np.minimum(start + size, words.offsets[text + 1])
         return cls(words, words.take(examples), word_ids, text, start, stop, size)
 
+    @classmethod
+    def in_portions(cls, texts: Sequence[str], size: int, stride: int) -> Iterator[tuple[np.ndarray, "Windows"]]:
+        """The same windows as `of` gives, a bounded number at a time, with each one's place among all the texts."""
+        for part in in_passages(texts, size - stride, stride):
+            windows = cls.of(part.texts, size, stride)
+            yield part.rows[windows.text], windows
+
     def ids(self, chosen: np.ndarray | slice) -> np.ndarray:
         """By step and window, the positions in `distinct` of the chosen windows' words; -1 past a text's end."""
         positions = self.start[chosen] + np.arange(self.size)[:, None]
@@ -143,9 +151,9 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of each text's most toxic window; 0 for a text without words."""
-        windows = Windows.of(texts, self.window, self.stride)
         worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, windows.text, self.window_logits(windows))
+        for rows, windows in Windows.in_portions(texts, self.window, self.stride):
+            np.maximum.at(worst, rows, self.window_logits(windows))
         return sigmoid(worst)
 
     def score(self, text: Column | str) -> Column:

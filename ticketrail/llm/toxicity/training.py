@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.support.adam import Adam
-from ticketrail.llm.support.arrays import offsets_of, owners_of
+from ticketrail.llm.support.arrays import offsets_of
 from ticketrail.llm.support.frames import lookup_table, sample_per_label
 from ticketrail.llm.support.presence import Presence
 from ticketrail.llm.support.tasks import Batches, text_chunks, text_function
@@ -105,13 +105,15 @@ def fit_toxicity_model(
 def _weigh_features(sample: DataFrame, training: ToxicityTraining) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, and for each feature the log of how much it raises the odds that a document is toxic."""
 
+    def features(words: Words, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners, hashes = word_features(words)
+        return rows.repeat(words.counts)[owners], hashes
+
     def count(batches: Batches) -> Batches:
         for batch in batches:
             labels = batch["label"].to_numpy(zero_copy_only=False)
             for rows, texts in text_chunks(batch["text"]):
-                words = Words.of(texts)
-                owners, hashes = word_features(words)
-                presence = Presence.of(len(texts), owners_of(words.counts)[owners], hashes)
+                presence = Presence.of(texts, features)
                 toxic = np.diff(offsets_of(labels[rows][presence.rows])[presence.offsets])
                 yield pa.record_batch({"feature": presence.features, "toxic": toxic, "total": presence.frequencies})
 
@@ -139,11 +141,13 @@ def _suspicious_windows(
     """The label and the words of one window per document."""
 
     def search(texts: list[str]) -> pa.Array:
-        windows = Windows.of(texts, training.window, training.stride)
-        order = np.lexsort((-suspicion(windows), windows.text))
-        found = [None] * len(texts)
-        for window in order[np.flatnonzero(np.diff(windows.text, prepend=-1))]:
-            found[windows.text[window]] = windows.words.spell(windows.start[window], windows.stop[window])
+        found, worst = [None] * len(texts), np.full(len(texts), -np.inf)
+        for rows, windows in Windows.in_portions(texts, training.window, training.stride):
+            suspicions = suspicion(windows)
+            for window in np.lexsort((-suspicions, rows))[np.flatnonzero(np.diff(rows, prepend=-1))]:
+                if suspicions[window] > worst[rows[window]]:
+                    worst[rows[window]] = suspicions[window]
+                    found[rows[window]] = windows.words.spell(windows.start[window], windows.stop[window])
         return pa.array(found, pa.string())
 
     rows = sample.select("label", text_function(search, "string")("text")).collect()
