@@ -115,12 +115,16 @@ def predict_across_folds(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Each row once per `min_leaf`, predicted by the model of that leaf size that was fitted without its `fold`."""
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold").cast("int"))
-    training = rows.withColumn("fold", F.explode(others))
-    models = fit_trees(training, task, ensemble, seed, [*keys, "fold"], leaf_sizes, pace=pace)
+    models = fit_trees(outside_each_fold(rows, folds), task, ensemble, seed, [*keys, "fold"], leaf_sizes, pace=pace)
     return models.predict_by_leaf_size(rows).select("min_leaf", "fold", task.target, "predicted_seconds")
 
 
+def outside_each_fold(rows: DataFrame, folds: int) -> DataFrame:
+    """Each row once under every `fold` but its own: the training rows of all folds' models."""
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold").cast("int"))
+    return rows.withColumn("fold", F.explode(others))
+
+
 def _among(binned: DataFrame, sets: TrainingSets, condition: str) -> tuple[DataFrame, TrainingSets]:
     sizes = sets.sizes.where(condition)
     rows, bins = (table.join(sizes, list(sets.keys), "left_semi") for table in (binned, sets.bins))

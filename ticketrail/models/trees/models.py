@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ CHAIN = ["chain"]
 _KINDS = {kind.__name__: kind for kind in (Boosting, Forest)}
 
 # How many pairs of a row and a tree are walked at once.
-_WALKERS = 1 << 15
+WALKERS = 1 << 15
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,6 +72,12 @@ class TreeModels:
         pairs = F.inline(F.arrays_zip(F.lit(self.leaf_sizes), "predictions")).alias("min_leaf", "predicted_seconds")
         return scored.select("*", pairs).drop("predictions")
 
+    def predict_by_setting(self, rows: DataFrame, rounds: Sequence[int]) -> DataFrame:
+        """Each row that has models once per `min_leaf` and number of `rounds`, with its `predicted_seconds` there."""
+        settings = [F.lit(list(values)) for values in zip(*product(self.leaf_sizes, rounds))]
+        triples = F.inline(F.arrays_zip(*settings, "predictions")).alias("min_leaf", "rounds", "predicted_seconds")
+        return self._score(with_keys(rows, self.keys), rounds).select("*", triples).drop("predictions")
+
     def importances(self, by: Sequence[str] = (), also: DataFrame | None = None) -> DataFrame:
         """Each input as `feature`, with its share of the error reduction as `importance`, and its `place` from 1.
 
@@ -150,7 +157,7 @@ class TreeModels:
         sizes = aggregate(keyed, self.keys, n_rows=f"1 + sum(size({variations}))" if variations else "count(*)")
         hashable = ", ".join(f"`{name}`" for name, kind in keyed.dtypes if "map<" not in kind)
         blocks = Blocks.sized(keyed.drop("labor"), materialize(sizes, "block-counts"), self.keys, hashable, BLOCK_ROWS)
-        fields = [*rows.select(carried).schema, *varied, StructField("predictions", ArrayType(DoubleType()))]
+        fields = [*keyed.select(carried).schema, *varied, StructField("predictions", ArrayType(DoubleType()))]
         scored = blocks.beside(self.nodes.drop("gain", "n_rows")).applyInArrow(score_block, StructType(fields))
         return materialize(scored, "predictions", compact=True)
 
@@ -171,7 +178,7 @@ def _walk(
     if len(roots) != shape[0] * shape[1]:
         raise ValueError(f"A model is incomplete: it has {len(roots) - shape[0]} of {shape[1] - 1} trees.")
     predictions = np.empty((len(sources), shape[0] * len(rounds)))
-    step = max(1, _WALKERS // max(len(roots), len(names)))
+    step = max(1, WALKERS // max(len(roots), len(names)))
     for first in range(0, len(sources), step):
         some = slice(first, first + step)
         values = rows.dense(sources[some]).copy()
