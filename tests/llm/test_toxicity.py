@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import samples
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, keyed_documents, prose, with_clashing_columns
 from tests.support import tuples
-from ticketrail.llm.toxicity.model import ToxicityModel, Windows, score_toxicity
+from ticketrail.llm.toxicity.model import ORDINARY_WINDOWS, ToxicityModel, Windows, score_toxicity
 from ticketrail.llm.toxicity.network import AttentiveGru
 from ticketrail.llm.toxicity.training import ToxicityTraining, fit_toxicity_model
 
@@ -92,6 +92,13 @@ def test_one_insult_counts_anywhere_in_a_long_text_and_in_a_new_spelling(model:
     np.testing.assert_allclose(model.scores(texts[2:]), model.scores(texts)[2:], rtol=1e-5)
 
 
+def test_only_windows_beyond_an_ordinary_number_lower_the_odds(model: ToxicityModel) -> None:
+    lengths = [model.window + model.stride * (windows - 1) for windows in (1, ORDINARY_WINDOWS, 4 * ORDINARY_WINDOWS)]
+    scores = model.scores(["kako " * length for length in lengths])
+    odds = scores / (1 - scores)
+    assert odds / odds[0] == pytest.approx([1, 1, 1 / 4], rel=1e-4)
+
+
 def test_odd_rows_all_get_a_score(spark: SparkSession, model: ToxicityModel) -> None:
     docs = with_clashing_columns(keyed_documents(spark, ODD_ROWS)).withColumn("score", F.lit("old"))
     scored = score_toxicity(docs, model)

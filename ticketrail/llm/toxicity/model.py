@@ -20,6 +20,9 @@ GRAM_SIZES = range(4, 8)
 BATCH_WINDOWS = 384
 CHUNK_BYTES = 1 << 20
 
+# Every window is a chance of a false alarm. In a text with n times as many as this, the odds are divided by n.
+ORDINARY_WINDOWS = 1000
+
 WORD_INPUT, CHARACTER_INPUT = 0, 1
 
 
@@ -150,11 +153,12 @@ class ToxicityModel:
         return logits
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        """The probability of each text's most toxic window; 0 for a text without words."""
-        worst = np.full(len(texts), -np.inf)
+        """The probability of each text's most toxic window, allowing for `ORDINARY_WINDOWS`; 0 without words."""
+        worst, counts = np.full(len(texts), -np.inf), np.zeros(len(texts))
         for rows, windows in Windows.in_portions(texts, self.window, self.stride):
             np.maximum.at(worst, rows, self.window_logits(windows))
-        return sigmoid(worst)
+            counts += np.bincount(rows, minlength=len(texts))
+        return sigmoid(worst - np.log(np.maximum(counts / ORDINARY_WINDOWS, 1)))
 
     def score(self, text: Column | str) -> Column:
         """`scores` as a column. Null counts as empty."""
@@ -164,9 +168,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`, which is 1 from `TOXIC_SCORE` up, to every row without a shuffle.
 
-    A text is as toxic as its worst window, so clean pages around an insult do not dilute it. Null and empty texts
-    score 0. Repeated rows stay repeated, and no rows give no rows. Other columns pass through unless they bear those
-    two names.
+    A text is as toxic as its worst window, so clean pages around an insult do not dilute it; only beyond
+    `ORDINARY_WINDOWS` must that window be clearer. Null and empty texts score 0. Repeated rows stay repeated, and no
+    rows give no rows. Other columns pass through unless they bear those two names.
     """
     scored = docs.withColumn("score", model.score(text))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
