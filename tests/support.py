@@ -2,6 +2,7 @@
 
 import csv
 import os
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -95,6 +96,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_by(rows: DataFrame) -> set[str]:
+    """Run the query and return the columns by whose hash it shuffled anything."""
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", final_plan(rows))
+    return set(re.findall(r"(\w+)#\d+", " ".join(keys)))
+
+
 def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs an action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
