@@ -10,6 +10,7 @@ from ticketrail.flows.labor import Labor
 from ticketrail.keys import WAREHOUSE_CHECK
 from ticketrail.operators.intervals import crowded_keys
 from ticketrail.plans import efficiency, stations
+from ticketrail.sources.buckets import Buckets, day_buckets
 from ticketrail.sources.schemas import STATION_ITEMS
 from ticketrail.sources.scope import Dates
 from ticketrail.sources.scratch import materialize
@@ -29,11 +30,16 @@ class Stations(Flow):
         """The labor tables of the same stores and dates."""
         return Labor(replace(self.warehouse, dates=self.dates), self.settings)
 
+    @built_once
+    def buckets(self) -> Buckets:
+        """The store-day buckets in which the entrées are extracted and counted."""
+        return day_buckets(self._within_dates.table("kitchen_lines"), "date_key")
+
     @built_once
     def entrees(self) -> DataFrame:
         """The guests' entrées at cooking stations."""
         names = ("kitchen_lines", "guest_checks", "employee_meals", "calendar_days")
-        return stations.guest_entrees(*map(self._within_dates.table, names))
+        return stations.guest_entrees(*map(self._within_dates.table, names), self.buckets)
 
     @built_once
     def ranked_entrees(self) -> DataFrame:
@@ -44,7 +50,8 @@ class Stations(Flow):
     @built_once
     def cooking(self) -> DataFrame:
         """The entrées with just what counting needs."""
-        return materialize(self.entrees.select(*stations.ITEM_COLUMNS, *stations.COOKING), "station-items")
+        narrow = self.entrees.select(*stations.ITEM_COLUMNS, *stations.COOKING)
+        return materialize(narrow, "station-items", buckets=self.buckets)
 
     @stored_as("station_items", STATION_ITEMS)
     def counted(self) -> DataFrame:
