@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ticketrail.llm.likelihood.network import Bags, WindowNetwork
@@ -20,7 +20,7 @@ from ticketrail.llm.support.adam import Adam
 from ticketrail.llm.support.arrays import factorize, offsets_of, owners_of, positions_in, ranges
 from ticketrail.llm.support.frames import with_fields
 from ticketrail.llm.support.passages import in_passages
-from ticketrail.llm.support.tasks import CHUNK_BYTES, Batches, sum_over_partitions, text_chunks, text_function
+from ticketrail.llm.support.tasks import CHUNK_BYTES, Batches, sum_over_groups, text_chunks, text_function
 from ticketrail.llm.support.words import Words
 from ticketrail.sources.scratch import materialize, workspace
 
@@ -31,6 +31,8 @@ SYMBOLS = 256
 # Their pieces are all their runs of three bytes, hashed into this many inputs. It is a prime.
 PIECES = 16381
 BATCH_TOKENS = 4096
+# Blocks are hashed into tasks, so spare tasks keep most of them from sharing one.
+_SPARE_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -176,10 +178,9 @@ def fit_masked_model(
             dealt.write.parquet(folder.path, mode="append", partitionBy="part", compression="zstd")
             dealt = docs.sparkSession.read.schema(dealt.schema).parquet(folder.path)
             for part in range(parts):
-                tasks = math.ceil(blocks / 2 ** (parts - max(part, 1)))
-                in_blocks = dealt.where(F.col("part") == part).repartition(tasks, "ticket")
+                count = math.ceil(blocks / 2 ** (parts - max(part, 1)))
                 rate = training.rate * (1 - (epoch + part / parts) / training.epochs)
-                _train_and_merge(in_blocks.sortWithinPartitions("ticket").select("text"), model, training, rate)
+                _train_and_merge(_in_blocks(dealt.where(F.col("part") == part), count), model, training, rate)
     return model
 
 
@@ -193,6 +194,13 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     return with_fields(docs, model.score(text))
 
 
+def _in_blocks(texts: DataFrame, count: int) -> GroupedData:
+    """The texts in so many blocks, each in the order of its tickets."""
+    numbered = texts.withColumn("block", F.pmod(F.hash("ticket"), F.lit(count)))
+    ordered = numbered.repartition(_SPARE_TASKS * count, "block").sortWithinPartitions("block", "ticket")
+    return ordered.select("block", "text").groupBy("block")
+
+
 def _slices(total: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, total, size))
 
@@ -229,8 +237,8 @@ def _weights_of(model: MaskedModel) -> list[np.ndarray]:
     return [values.reshape(len(values), math.prod(values.shape[1:])) for values in layers]
 
 
-def _train_and_merge(blocks: DataFrame, model: MaskedModel, training: MaskedTraining, rate: float) -> None:
-    """Train a copy of the model in each partition, and move each row of weights by the mean of its changes.
+def _train_and_merge(blocks: GroupedData, model: MaskedModel, training: MaskedTraining, rate: float) -> None:
+    """Train a copy of the model on each block, and move each row of weights by the mean of its changes.
 
     The mean is over the copies that changed the row, weighted by their words, so a rare word's lesson is not diluted.
     """
@@ -252,7 +260,7 @@ def _train_and_merge(blocks: DataFrame, model: MaskedModel, training: MaskedTrai
 
     layers = _weights_of(model)
     ends = np.cumsum([values.size + len(values) for values in layers])
-    totals = sum_over_partitions(blocks, train, int(ends[-1]), np.float32)
+    totals = sum_over_groups(blocks, train, int(ends[-1]), np.float32)
     for values, total in zip(layers, np.split(totals, ends[:-1])):
         changes, seen = np.hsplit(total.reshape(len(values), values.shape[1] + 1), [-1])
         values += changes / np.maximum(seen, 1)

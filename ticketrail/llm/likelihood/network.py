@@ -206,8 +206,10 @@ def _renumber(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _add_rows(numbers: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """For each number below `size`, the sum of the rows that have it."""
-    width = math.prod(rows.shape[1:])
-    sums = np.zeros(size * width, rows.dtype)
-    np.add.at(sums, (numbers[:, None] * width + np.arange(width)).ravel(), rows.ravel())
-    return sums.reshape(size, *rows.shape[1:])
+    """For each number below `size`, the sum of the rows that have it. Each occurs, and most occur only once."""
+    width, places, firsts = math.prod(rows.shape[1:]), np.arange(len(numbers)), np.full(size, len(numbers))
+    np.minimum.at(firsts, numbers, places)
+    sums, repeats = rows.take(firsts, axis=0), np.flatnonzero(firsts.take(numbers) != places)
+    cells = numbers[repeats, None] * width + np.arange(width)
+    np.add.at(sums.ravel(), cells.ravel(), rows.take(repeats, axis=0).ravel())
+    return sums

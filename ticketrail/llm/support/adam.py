@@ -53,6 +53,9 @@ class Adam:
 
 def _move(values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     gradient = gradient + _FLOOR
-    mean += (1 - _MEAN_DECAY) * (gradient - mean)
-    square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-    values -= rate * mean / (np.sqrt(square) + 1e-7)
+    change = gradient - mean
+    mean += np.multiply(change, 1 - _MEAN_DECAY, out=change)
+    np.subtract(np.square(gradient, out=gradient), square, out=change)
+    square += np.multiply(change, 1 - _SQUARE_DECAY, out=change)
+    scale = np.add(np.sqrt(square, out=gradient), 1e-7, out=gradient)
+    values -= np.divide(np.multiply(mean, rate, out=change), scale, out=change)

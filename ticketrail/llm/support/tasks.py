@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -47,7 +47,19 @@ def sum_over_partitions(
     Vectors are shuffled in pieces and added as they arrive, so neither a task nor the caller ever holds more than
     one of them, however many partitions there are. They travel as `sent_as`, and are added in double precision.
     """
+    return _sum_vectors(rows.mapInArrow, summarize, size, sent_as)
 
+
+def sum_over_groups(
+    groups: GroupedData, summarize: Callable[[Batches], np.ndarray], size: int, sent_as: type = np.float64
+) -> np.ndarray:
+    """Like `sum_over_partitions`, with one vector per group, however the groups are dealt to partitions."""
+    return _sum_vectors(groups.applyInArrow, summarize, size, sent_as)
+
+
+def _sum_vectors(
+    apply: Callable[..., DataFrame], summarize: Callable[[Batches], np.ndarray], size: int, sent_as: type
+) -> np.ndarray:
     def as_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
         contents = pa.array([piece.tobytes() for piece in pieces.values()], pa.binary())
         return pa.record_batch({"start": pa.array(list(pieces), pa.int64()), "piece": contents})
@@ -65,6 +77,6 @@ def sum_over_partitions(
         yield as_batch(sums)
 
     total = np.zeros(size)
-    for start, piece in rows.mapInArrow(cut, _PIECES).repartition("start").mapInArrow(add, _PIECES).collect():
+    for start, piece in apply(cut, _PIECES).repartition("start").mapInArrow(add, _PIECES).collect():
         total[start : start + PIECE_SIZE] = np.frombuffer(piece)
     return total
