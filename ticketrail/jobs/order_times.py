@@ -9,6 +9,7 @@ from ticketrail.keys import STORE
 from ticketrail.plans import audits, order_curves, orders, outliers
 from ticketrail.plans.week import with_time_class
 from ticketrail.settings import DEFAULTS, Settings
+from ticketrail.sources.buckets import bucket_by_bucket
 from ticketrail.sources.outputs import Outputs
 from ticketrail.sources.schemas import TIMED_ORDERS
 from ticketrail.sources.scope import Dates
@@ -102,6 +103,7 @@ def trimming_pass_report(spark: SparkSession, data_dir: str, settings: Settings
 def trimmed_order_time_by_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Redraw the load curves without outlying tickets, to see how much of the slowdown those few cause."""
     kitchen = Kitchen.open(spark, data_dir, settings)
-    survivors = kitchen.trimming.rows.where("removed_in_pass IS NULL")
+    with bucket_by_bucket(spark):
+        survivors = kitchen.buckets.deal(kitchen.trimming.rows.where("removed_in_pass IS NULL"))
     timed = orders.time_orders(orders.roll_up(survivors, entree=F.lit(True)), settings.caps)
     return order_curves.by_load(kitchen.with_load(timed, kitchen.rolled_orders))
