@@ -28,7 +28,7 @@ def order_file_job(
     kitchen = Kitchen.open(spark, data_dir, settings)
     timed, classes = side_by_side(
         spark,
-        lambda: materialize(kitchen.order_file.select(*TIMED_ORDERS.names), "order-file"),
+        lambda: materialize(kitchen.order_file.select(*TIMED_ORDERS.names), "order-file", compact=True),
         lambda: kitchen.time_classes,
     )
     counts = audits.order_filter_counts(kitchen.cleaned_items, kitchen.entrees, timed, settings.caps.minutes * 60)
