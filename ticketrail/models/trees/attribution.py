@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from ticketrail.models.blocks import BLOCK_ROWS, Blocks, keyed_schema
 from ticketrail.models.task import SparseRows
-from ticketrail.models.trees.models import WALKERS, TreeModels, with_keys
+from ticketrail.models.trees.models import TreeModels, with_keys
 from ticketrail.models.trees.nodes import Trees
+from ticketrail.models.trees.routes import Routes
 
 _PARTS = "base_seconds double, contributions map<string, double>"
 
+# So many sums stay in the processor's cache while one tree after another is added to them.
+_SUMS_AT_A_TIME = 1 << 15
+
 
 def attribute_predictions(
     models: TreeModels, rows: DataFrame, row_id: str, carried: Sequence[str] = (), block_rows: int = BLOCK_ROWS
@@ -50,16 +54,27 @@ def attribute_predictions(
 
 def _contributions(trees: Trees, depth: int, names: pa.Array, rows: SparseRows) -> Iterator[pa.Array]:
     """Each row's map from input to seconds, for a bounded number of rows at a time."""
-    roots = trees.roots
-    step = max(1, WALKERS // max(len(roots), len(names)))
+    routes, (tested, changes) = Routes(trees, depth), _paths(trees, depth)
+    step = min(routes.rows_at_a_time(len(names)), 1 + _SUMS_AT_A_TIME // len(names))
     for first in range(0, len(rows.values), step):
-        values = rows.dense(slice(first, first + step)).ravel()
-        starts, seconds, at = np.arange(0, len(values), len(names))[:, None], np.zeros(len(values)), roots
-        for _ in range(depth):
-            tested = starts + trees.inputs.take(at)
-            below = trees.left.take(at) + (values.take(tested) > trees.thresholds.take(at))
-            np.add.at(seconds, tested.ravel(), (trees.values.take(below) - trees.values.take(at)).ravel())
-            at = below
+        values = rows.dense(slice(first, first + step))
+        seconds = np.zeros(values.shape)
+        for leaves, taken in routes.follow(values):
+            places = tested.take(leaves, axis=1) + np.arange(0, len(leaves) * len(names), len(names))
+            by_route = np.bincount(places.ravel(), changes.take(leaves, axis=1).ravel(), len(leaves) * len(names))
+            seconds += by_route.reshape(len(leaves), -1).take(taken, axis=0)
         cells = np.flatnonzero(seconds)
-        offsets = np.searchsorted(cells, np.append(starts, len(values))).astype(np.int32)
-        yield pa.MapArray.from_arrays(offsets, names.take(cells % len(names)), seconds[cells])
+        offsets = np.searchsorted(cells, np.arange(len(values) + 1) * len(names)).astype(np.int32)
+        yield pa.MapArray.from_arrays(offsets, names.take(cells % len(names)), seconds.take(cells))
+
+
+def _paths(trees: Trees, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column per node: the inputs tested on the way to it, and by how much each of those steps changed the value."""
+    at = np.arange(len(trees.left))
+    parents, branches = at.copy(), np.flatnonzero(trees.left != at)
+    parents[trees.left[branches]] = parents[trees.left[branches] + 1] = branches
+    tested, changes = np.empty((depth, len(at)), np.intp), np.empty((depth, len(at)))
+    for step in range(depth):
+        above = parents[at]
+        tested[step], changes[step], at = trees.inputs[above], trees.values[at] - trees.values[above], above
+    return tested, changes
