@@ -44,3 +44,25 @@ def test_trees_grow_in_the_jvm_and_equal_those_of_a_session_that_refuses_it(
     monkeypatch.delattr(fitting, "grow_in_tasks")
     grown = fit_trees(orders, TASK, ensemble, 0, keys, [2, 60, 500], pace=Pace(stage_trees=30)).nodes
     assert_same_rows(grown, expected, tolerance=0)
+
+
+@pytest.mark.parametrize(
+    ("ensemble", "keys", "block_rows"),
+    [(Boosting(4, 1, trees=8), STORE, 200), (Forest(3, 1, trees=30), CHAIN, 3000)],
+)
+def test_models_of_many_blocks_need_no_query_per_level(
+    orders: DataFrame, monkeypatch: pytest.MonkeyPatch, ensemble: Ensemble, keys: list[str], block_rows: int
+) -> None:
+    monkeypatch.delattr(fitting, "grow_by_level")
+    monkeypatch.setattr(compiled, "FAN_IN", 4)
+    spread = fit_trees(orders, TASK, ensemble, 0, keys, [2, 150], pace=Pace(block_rows=block_rows)).nodes
+    assert_same_rows(spread, fit_trees(orders, TASK, ensemble, 0, keys, [2, 150]).nodes, tolerance=0)
+
+
+def test_too_many_large_models_have_the_same_splits_chosen_by_spark(
+    orders: DataFrame, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    monkeypatch.setattr(compiled, "_MOST_NUMBERS", 100)
+    monkeypatch.delattr(compiled, "grow_across_blocks")
+    spread = fit_trees(orders, TASK, Boosting(2, 5, trees=2), 0, CHAIN, pace=Pace(block_rows=500)).nodes
+    assert_same_rows(spread, fit_trees(orders, TASK, Boosting(2, 5, trees=2), 0, CHAIN).nodes, tolerance=0)
