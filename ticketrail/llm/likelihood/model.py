@@ -9,6 +9,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.llm.likelihood.network import Bags, WindowNetwork
 from ticketrail.llm.support.adam import Adam
-from ticketrail.llm.support.arrays import factorize, offsets_of, owners_of, positions_in, ranges
+from ticketrail.llm.support.arrays import Lookup, factorize, offsets_of, owners_of, ranges
 from ticketrail.llm.support.frames import with_fields
 from ticketrail.llm.support.passages import in_passages
 from ticketrail.llm.support.tasks import CHUNK_BYTES, Batches, sum_over_groups, text_chunks, text_function
@@ -80,9 +81,9 @@ class MaskedTokens:
     bags: Bags
 
     @classmethod
-    def of(cls, words: Words, vocabulary: np.ndarray, reach: int) -> "MaskedTokens":
+    def of(cls, words: Words, vocabulary: Lookup, reach: int) -> "MaskedTokens":
         """Look the words up in the hashes of the vocabulary, and take those apart that are not in it."""
-        targets = positions_in(words.hashes().view(np.int64), vocabulary) + 1
+        targets = vocabulary.positions(words.hashes().view(np.int64)) + 1
         rare, tokens = np.flatnonzero(targets == RARE), len(vocabulary) + 1
         encoded = words.take(rare).letters.tobytes().decode("utf-32-le").encode()
         padded = np.frombuffer(b"\0" + encoded, np.uint8).astype(np.intp)
@@ -124,9 +125,14 @@ class MaskedModel:
     network: WindowNetwork
     spelling: WindowNetwork
 
+    @cached_property
+    def lookup(self) -> Lookup:
+        """Finds the hashes of words in the vocabulary."""
+        return Lookup(self.vocabulary)
+
     def word_log_probabilities(self, words: Words) -> np.ndarray:
         """The natural log of each word's probability, given its neighbors in its own text."""
-        tokens, result = MaskedTokens.of(words, self.vocabulary, self.reach), np.zeros(len(words))
+        tokens, result = MaskedTokens.of(words, self.lookup, self.reach), np.zeros(len(words))
         for batch in _slices(len(words), BATCH_TOKENS):
             result[batch] = self.network.log_probabilities(*tokens.batch(batch))
         for batch in _slices(len(tokens.symbols), BATCH_TOKENS):
@@ -248,7 +254,7 @@ def _train_and_merge(blocks: GroupedData, model: MaskedModel, training: MaskedTr
         networks = [own.network, own.spelling]
         optimizers, seen = [Adam(network.weights) for network in networks], 0
         for words in _all_words(batches):
-            tokens = MaskedTokens.of(words, model.vocabulary, model.reach)
+            tokens = MaskedTokens.of(words, model.lookup, model.reach)
             shuffled = random.permutation(len(tokens.targets))
             lessons = [(tokens.batch, shuffled), (tokens.spelling_batch, tokens.symbols_of(shuffled))]
             for network, optimizer, (examples, order) in zip(networks, optimizers, lessons):

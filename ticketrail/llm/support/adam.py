@@ -10,6 +10,8 @@ Weights = dict[str, np.ndarray]
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 # Added to every gradient, so that the averages of unused weights never decay into slow denormal numbers.
 _FLOOR = 1e-15
+# So many weights stay in the processor's cache, with their averages, through the dozen passes of a step.
+_VALUES_AT_A_TIME = 1 << 14
 
 
 class Rows(NamedTuple):
@@ -42,13 +44,25 @@ class Adam:
         unbiased_rate = rate * math.sqrt(1 - _SQUARE_DECAY**self._steps) / (1 - _MEAN_DECAY**self._steps)
         for name, values in self._weights.items():
             gradient, arrays = gradients[name], (values, self._means[name], self._squares[name])
-            if isinstance(gradient, Rows):
-                parts = [array.take(gradient.numbers, axis=0) for array in arrays]
-                _move(*parts, gradient.values, unbiased_rate)
-                for array, part in zip(arrays, parts):
-                    array[gradient.numbers] = part
-            else:
-                _move(*arrays, gradient, unbiased_rate)
+            at_a_time = 1 + _VALUES_AT_A_TIME // max(math.prod(values.shape[1:]), 1)
+            for first in range(0, len(gradient.numbers if isinstance(gradient, Rows) else values), at_a_time):
+                some = slice(first, first + at_a_time)
+                if isinstance(gradient, Rows):
+                    parts = [array.take(gradient.numbers[some], axis=0) for array in arrays]
+                    _move(*parts, gradient.values[some], unbiased_rate)
+                    for array, part in zip(arrays, parts):
+                        _put_rows(array, gradient.numbers[some], part)
+                else:
+                    _move(*(array[some] for array in arrays), gradient[some], unbiased_rate)
+
+
+def _put_rows(array: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """Short rows are copied three times as fast when each is a single item."""
+    if array.ndim == 2 and array.size and array.flags.c_contiguous:
+        whole_row = f"V{rows[0].nbytes}"
+        array.view(whole_row).put(numbers, rows.view(whole_row))
+    else:
+        array[numbers] = rows
 
 
 def _move(values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float) -> None:

@@ -53,6 +53,20 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
 
 
-def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each value's position in `known`, or -1."""
-    return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy().astype(np.intp)
+class Lookup:
+    """Distinct `known` values that are searched many times, and so are put in order only once."""
+
+    def __init__(self, known: np.ndarray) -> None:
+        self._order = np.argsort(known)
+        self._sorted = known[self._order]
+
+    def __len__(self) -> int:
+        return len(self._order)
+
+    def positions(self, values: np.ndarray) -> np.ndarray:
+        """Each value's position among the known ones, or -1."""
+        if not len(self):
+            return np.full(len(values), -1)
+        distinct, numbers = factorize(values)
+        places = np.minimum(np.searchsorted(self._sorted, distinct), len(self) - 1)
+        return np.where(self._sorted[places] == distinct, self._order[places], -1).take(numbers)
