@@ -1,11 +1,12 @@
 """Rows that carry every labor variable are wide, so the modeling jobs move as few of them as they can."""
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_warehouse import write_awkward_warehouse
-from tests.support import FEW_TREES, shuffled_by
+from tests.support import FEW_TREES, Configure, shuffled_by
 from ticketrail.flows.modeling import Modeling
+from ticketrail.jobs import store_models
 from ticketrail.keys import DAY
 from ticketrail.sources.buckets import Buckets
 
@@ -20,3 +21,18 @@ def flow(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Model
 def test_slots_stay_within_their_store_days(flow: Modeling) -> None:
     assert flow.slot_inputs.count() == flow.slot_percentiles.count() > 0
     assert shuffled_by(flow.slot_inputs.groupBy(*DAY).count()) == set()
+
+
+def test_slots_meet_their_first_orders_where_they_lie(
+    flow: Modeling, configure: Configure, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    def note_shuffles(rows: DataFrame, label: str, compact: bool) -> DataFrame:
+        shuffles.append(shuffled_by(rows))
+        return rows
+
+    shuffles: list[set[str]] = []
+    monkeypatch.setattr(flow, "slot_rows", flow.slot_inputs)
+    monkeypatch.setattr(store_models, "materialize", note_shuffles)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store_models._for_both_targets(flow, lambda target: None)
+    assert shuffles == [set()]
