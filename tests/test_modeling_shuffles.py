@@ -1,13 +1,16 @@
 """Rows that carry every labor variable are wide, so the modeling jobs move as few of them as they can."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_warehouse import write_awkward_warehouse
 from tests.support import FEW_TREES, Configure, shuffled_by
 from ticketrail.flows.modeling import Modeling
-from ticketrail.jobs import store_models
+from ticketrail.jobs import order_models, store_models
 from ticketrail.keys import DAY
+from ticketrail.models.trees.models import TreeModels
 from ticketrail.sources.buckets import Buckets
 
 
@@ -36,3 +39,10 @@ def test_slots_meet_their_first_orders_where_they_lie(
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     store_models._for_both_targets(flow, lambda target: None)
     assert shuffles == [set()]
+
+
+def test_the_error_report_scores_every_order_without_columns_that_it_never_reads(flow: Modeling) -> None:
+    with patch.object(TreeModels, "predict", autospec=True, side_effect=TreeModels.predict) as predict:
+        report = order_models.model_error_report(flow.spark, flow.warehouse.root, FEW_TREES)
+    assert not {"order_minute", "business_date", "cook_hours"} & set(predict.call_args.args[1].columns)
+    assert report.where("segment = 'all'").selectExpr("sum(n_orders)").first()[0] == flow.order_rows.count()
