@@ -46,3 +46,10 @@ def test_the_error_report_scores_every_order_without_columns_that_it_never_reads
         report = order_models.model_error_report(flow.spark, flow.warehouse.root, FEW_TREES)
     assert not {"order_minute", "business_date", "cook_hours"} & set(predict.call_args.args[1].columns)
     assert report.where("segment = 'all'").selectExpr("sum(n_orders)").first()[0] == flow.order_rows.count()
+
+
+def test_the_holdout_comparison_scores_just_the_holdout(flow: Modeling) -> None:
+    with patch.object(TreeModels, "predict", autospec=True, side_effect=TreeModels.predict) as predict:
+        order_models.holdout_predicted_vs_actual(flow.spark, flow.warehouse.root, FEW_TREES)
+    n_holdout = flow.order_rows.where("period = 'holdout'").count()
+    assert predict.call_args.args[1].count() == n_holdout < flow.order_rows.count()
