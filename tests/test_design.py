@@ -1,4 +1,4 @@
-"""Scoring with a design does little work for each row."""
+"""Scoring with a design and listing its terms take little work for each row."""
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -20,3 +20,9 @@ def test_rows_are_scored_without_a_copy_of_the_weights(spark: SparkSession, orde
     scored = DESIGN.score(orders, models, "seconds")
     assert "slice" not in final_plan(scored)
     assert tuples(scored, "id", "seconds") == [(0, 128), (1, 167), (2, 167), (3, 104)]
+
+
+def test_classes_are_collected_from_distinct_rows_only(orders: DataFrame) -> None:
+    terms = DESIGN.own_terms(orders)
+    assert " HashAggregate" in final_plan(terms).rpartition("ObjectHashAggregate")[2]
+    assert [(row.labor_terms, sorted(row.classes)) for row in terms.collect()] == [(["FRY"], [0, 1])]
