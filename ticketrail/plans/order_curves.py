@@ -59,7 +59,9 @@ def by_time_class(orders: DataFrame) -> DataFrame:
     """Mean and median order minutes against load and guests, within each `time_class`."""
     keys = [*STORE, "time_class", "measure", "x"]
     measures = {name: name for name in CLASS_CURVE_SUPPORT}
-    points = by_measure(orders.where("time_class IS NOT NULL"), "measure", "x", measures, "BIGINT")
+    # Equal times meet before each order is repeated per measure, so counting them takes no shuffle of the repeats.
+    classed = orders.where("time_class IS NOT NULL").repartition(*STORE, "time_class", "order_minutes")
+    points = by_measure(classed, "measure", "x", measures, "BIGINT")
     support = " ".join(f"WHEN '{name}' THEN {limit}" for name, limit in CLASS_CURVE_SUPPORT.items())
     return (
         describe(points, keys, "order_minutes", {"median_minutes": 0.5})
